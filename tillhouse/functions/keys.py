@@ -6,6 +6,8 @@ its descriptive values. Every function here reads the columns of a clean row.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,7 @@ def _as_text(name: str, missing: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(missing))
 
 
+@cache
 def composite_key(*names: str) -> Column:
     """These columns with '-' between them, a null written as 'n.a.'."""
     return F.concat_ws("-", *(_as_text(name, UNKNOWN_TEXT) for name in names))

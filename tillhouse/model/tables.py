@@ -64,8 +64,9 @@ def _name_list(name: str, entity: str, **parent: str) -> TableSpec:
 
 
 def _dimension(name: str, entity: str, columns: dict[str, str], **unknown: object) -> TableSpec:
-    """``<entity>_src_id`` of a dimension is the member's id in the normalized layer."""
-    return _members(name, _typed(ID, f"{entity}_surr_id {entity}_src_id") | columns | _UPDATED, **unknown)
+    """In a dimension, ``<entity>_src_id`` is the member's normalized id and ``<entity>_key`` its business key."""
+    identity = {f"{entity}_surr_id": ID, f"{entity}_src_id": ID, f"{entity}_key": TEXT}
+    return _members(name, identity | columns | _UPDATED, **unknown)
 
 
 LINEAGE = {

@@ -6,29 +6,27 @@ share of a key to one row before the shuffle, so a key with any number of rows c
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _survivors(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
-) -> DataFrame:
+def _survivors(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str) -> DataFrame:
     columns = rows.columns
     ranked = [*order, *(name for name in columns if name not in keys and name not in order)]
-    chosen = rows.groupBy(*keys).agg(pick(F.struct(*ranked)).alias("_survivor"))
-    return chosen.select(*(name if name in keys else f"_survivor.{name}" for name in columns))
+    chosen = rows.groupBy(*keys).agg(F.expr(f"{pick}(struct(`{'`, `'.join(ranked)}`)) AS _survivor"))
+    return chosen.selectExpr(*(f"`{name}`" if name in keys else f"_survivor.`{name}`" for name in columns))
 
 
 def best_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order`` columns, nulls last. The other columns break ties."""
-    return _survivors(rows, keys, order, F.max)
+    return _survivors(rows, keys, order, "max")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the smallest ``order`` columns, nulls first. The other columns break ties."""
-    return _survivors(rows, keys, order, F.min)
+    return _survivors(rows, keys, order, "min")
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:

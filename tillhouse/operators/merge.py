@@ -6,7 +6,7 @@ Every returned row says in ``merge_action`` what happened to it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,7 +19,7 @@ from tillhouse.model.markers import OPEN_END, UNKNOWN_TIME
 from tillhouse.operators.dedup import best_per_key
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_members
-from tillhouse.operators.numbering import with_surrogates
+from tillhouse.operators.numbering import Numbering, with_surrogates
 from tillhouse.sources.folders import materialize
 
 
@@ -31,7 +31,7 @@ class MergeTarget:
     keys: Sequence[str]
     id_column: str
     max_id: int = 0
-    numbering: Callable[[DataFrame, Sequence[str], str, int], DataFrame] = with_surrogates
+    numbering: Numbering = with_surrogates
 
 
 def differs(names: Sequence[str], other: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import with_true_size
 from tillhouse.sources.folders import materialize
 
+# Takes rows, their key columns, the name of the id column and the greatest id in use.
+Numbering = Callable[[DataFrame, Sequence[str], str, int], DataFrame]
+
 # Ten billion new keys put about 150,000 into each lane.
 ID_LANES = 65536
 
@@ -26,6 +29,13 @@ def with_surrogates(rows: DataFrame, keys: Sequence[str], id_column: str, above:
     return laned.withColumn(id_column, place * ID_LANES + lane + (above + 1)).drop("_lane")
 
 
+def with_shifted_ids(rows: DataFrame, keys: Sequence[str], id_column: str, above: int) -> DataFrame:
+    """For rows whose one key is itself a surrogate: move it past ``above``, which needs no shuffle."""
+    (key,) = map(F.col, keys)
+    shifted = F.when(key >= 0, key + (above + 1)).otherwise(F.raise_error(f"{keys[0]} must not be negative"))
+    return rows.withColumn(id_column, shifted)
+
+
 def with_consecutive_ids(rows: DataFrame, keys: Sequence[str], id_column: str, above: int) -> DataFrame:
     """Add gap-free ids from ``above`` + 1, in key order. This costs a range sort and one more write."""
     placed = materialize(

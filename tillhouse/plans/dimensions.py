@@ -12,6 +12,7 @@ from tillhouse.functions.cleaning import or_unknown
 from tillhouse.model.changes import ACTION, INSERTED, RowCounts
 from tillhouse.operators.frames import named
 from tillhouse.operators.joins import join_members
+from tillhouse.operators.numbering import with_shifted_ids
 from tillhouse.plans.normalized import TABLE_OF
 from tillhouse.plans.setup import with_unknown_member
 from tillhouse.plans.steps import StepRun, step
@@ -28,18 +29,21 @@ DIMENSION_OF = {
 }
 
 
-def full_addresses(warehouse: Warehouse) -> DataFrame:
-    """Every address with its city and state."""
-    addresses = warehouse["nf_addresses"].read().select("address_id", "address_src_id", "zip_code", "city_id")
-    cities = warehouse["nf_cities"].read().select("city_id", "city_src_id", "city_name", "state_id")
-    states = warehouse["nf_states"].read().select("state_id", "state_name")
-    return join_members(addresses, join_members(cities, states, ["state_id"]), ["city_id"])
+def with_places(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Follow ``address_id`` up the hierarchy, adding the keys and names of address, city and state."""
+    for table, link, *columns in (
+        ("nf_addresses", "address_id", "address_src_id", "zip_code", "city_id"),
+        ("nf_cities", "city_id", "city_src_id", "city_name", "state_id"),
+        ("nf_states", "state_id", "state_name"),
+    ):
+        rows = join_members(rows, warehouse[table].read().select(link, *columns), [link])
+    return rows
 
 
 def _unpublished(run: StepRun, entity: str) -> DataFrame:
     """Members written since the last run, with their normalized id as the dimension's source id."""
     members = run.unseen(TABLE_OF[entity]).drop("source_system", "source_table", "insert_dt", "update_dt")
-    return members.withColumn(f"{entity}_src_id", F.col(f"{entity}_id"))
+    return members.withColumnsRenamed({f"{entity}_src_id": f"{entity}_key", f"{entity}_id": f"{entity}_src_id"})
 
 
 def _with_parent_name(run: StepRun, members: DataFrame, parent: str) -> DataFrame:
@@ -49,39 +53,39 @@ def _with_parent_name(run: StepRun, members: DataFrame, parent: str) -> DataFram
 
 def _with_address(run: StepRun, members: DataFrame, owner: str) -> DataFrame:
     parts = {f"{owner}_zip_code": "zip_code", f"{owner}_city": "city_name", f"{owner}_state": "state_name"}
-    addresses = full_addresses(run.warehouse).select("address_id", *parts.values())
-    placed = join_members(members, addresses, ["address_id"])
-    return placed.withColumns({name: or_unknown(part) for name, part in parts.items()})
+    return with_places(run.warehouse, members).withColumns({name: or_unknown(part) for name, part in parts.items()})
 
 
-@step("dim_customers", "nf_customers", "nf_addresses", "nf_cities", "nf_states")
+@step("dim_customers", "nf_customers", "nf_addresses", "nf_cities", "nf_states", numbering=with_shifted_ids)
 def customers(run: StepRun) -> RowCounts:
     return run.overwrite_members(_with_address(run, _unpublished(run, "customer"), "customer"), "customer_src_id")
 
 
-@step("dim_stores", "nf_stores", "nf_addresses", "nf_cities", "nf_states")
+@step("dim_stores", "nf_stores", "nf_addresses", "nf_cities", "nf_states", numbering=with_shifted_ids)
 def stores(run: StepRun) -> RowCounts:
     members = _unpublished(run, "store").withColumnRenamed("store_location_nk", "store_location")
     return run.add_members(_with_address(run, members, "store"), "store_src_id")
 
 
-@step("dim_products", "nf_products", "nf_product_categories")
+@step("dim_products", "nf_products", "nf_product_categories", numbering=with_shifted_ids)
 def products(run: StepRun) -> RowCounts:
     batch = _with_parent_name(run, _unpublished(run, "product"), "product_category")
     return run.overwrite_members(batch, "product_src_id")
 
 
-@step("dim_promotions", "nf_promotions", "nf_promotion_types")
+@step("dim_promotions", "nf_promotions", "nf_promotion_types", numbering=with_shifted_ids)
 def promotions(run: StepRun) -> RowCounts:
-    return run.add_members(_with_parent_name(run, _unpublished(run, "promotion"), "promotion_type"), "promotion_src_id")
+    batch = _with_parent_name(run, _unpublished(run, "promotion"), "promotion_type")
+    return run.add_members(batch, "promotion_src_id")
 
 
-@step("dim_deliveries", "nf_deliveries", "nf_shipping_partners")
+@step("dim_deliveries", "nf_deliveries", "nf_shipping_partners", numbering=with_shifted_ids)
 def deliveries(run: StepRun) -> RowCounts:
-    return run.add_members(_with_parent_name(run, _unpublished(run, "delivery"), "shipping_partner"), "delivery_src_id")
+    batch = _with_parent_name(run, _unpublished(run, "delivery"), "shipping_partner")
+    return run.add_members(batch, "delivery_src_id")
 
 
-@step("dim_engagements", "nf_engagements")
+@step("dim_engagements", "nf_engagements", numbering=with_shifted_ids)
 def engagements(run: StepRun) -> RowCounts:
     batch = _unpublished(run, "engagement").fillna(0, ["website_visits", "customer_support_calls"])
     return run.add_members(batch, "engagement_src_id")

@@ -6,7 +6,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.model.changes import ACTION, UNCHANGED, RowCounts
 from tillhouse.model.tables import DIMENSIONAL, MAPPING, NORMALIZED
@@ -19,9 +18,9 @@ ADOPTED = "adopted"
 
 def unknown_member(table: Table, run_time: datetime) -> DataFrame:
     """The table's row with id -1."""
-    values = {**table.spec.unknown_member, "insert_dt": str(run_time), "update_dt": str(run_time)}
-    columns = (F.lit(values[name]).cast(data_type).alias(name) for name, data_type in table.spec.columns.items())
-    return table.spark.range(1, numPartitions=1).select(*columns, F.lit(UNCHANGED).alias(ACTION))
+    values = {**table.spec.unknown_member, "insert_dt": run_time, "update_dt": run_time}
+    columns = (f"CAST('{values[name]}' AS {data_type}) AS {name}" for name, data_type in table.spec.columns.items())
+    return table.spark.sql(f"SELECT {', '.join(columns)}, '{UNCHANGED}' AS {ACTION}")
 
 
 def with_unknown_member(table: Table, rows: DataFrame, run_time: datetime) -> DataFrame:

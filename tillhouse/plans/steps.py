@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import moment
 from tillhouse.model.changes import RowCounts
 from tillhouse.operators.merge import MergeTarget, new_members, overwrite_changes, version_changes
+from tillhouse.operators.numbering import Numbering, with_surrogates
 from tillhouse.plans.landing import Landing
 from tillhouse.plans.setup import with_unknown_member
 from tillhouse.sources.warehouse import Table, Warehouse
@@ -39,15 +40,18 @@ class Step:
     target: str
     inputs: tuple[str, ...]
     action: Callable[[StepRun], RowCounts]
+    numbering: Numbering = with_surrogates
 
 
-def step(target: str, *inputs: str) -> Callable[[Callable[[StepRun], RowCounts]], Step]:
-    return lambda action: Step(target, inputs, action)
+def step(target: str, *inputs: str, numbering: Numbering = with_surrogates) -> Callable[..., Step]:
+    """Decorator that makes a function the action of a step."""
+    return lambda action: Step(target, inputs, action, numbering)
 
 
-def merge_target(table: Table, keys: Sequence[str]) -> MergeTarget:
+def merge_target(table: Table, keys: Sequence[str], numbering: Numbering = with_surrogates) -> MergeTarget:
     """The current state of a table, as the merge operators take it."""
-    return MergeTarget(None if table.is_empty else table.read(), keys, table.spec.id_column, table.state.max_id)
+    rows = None if table.is_empty else table.read()
+    return MergeTarget(rows, keys, table.spec.id_column, table.state.max_id, numbering)
 
 
 class StepRun:
@@ -82,18 +86,19 @@ class StepRun:
 
     def add_members(self, batch: DataFrame, *keys: str) -> RowCounts:
         """Type 0: append the members that aren't stored yet."""
-        added = new_members(merge_target(self.target, keys), self._with_lineage(batch), self.run_time)
+        target = merge_target(self.target, keys, self.step.numbering)
+        added = new_members(target, self._with_lineage(batch), self.run_time)
         return self.target.append(with_unknown_member(self.target, added, self.run_time), consumed=self._current)
 
     def overwrite_members(self, batch: DataFrame, *keys: str, precedence: Sequence[str] = ()) -> RowCounts:
         """Type 1: add new members and overwrite those that differ in any column of the batch."""
         tracked = [name for name in batch.columns if name in self.target.spec.columns and name not in keys]
-        target = merge_target(self.target, keys)
+        target = merge_target(self.target, keys, self.step.numbering)
         return self._merge(overwrite_changes(target, self._with_lineage(batch), tracked, self.run_time, precedence))
 
     def version_members(self, batch: DataFrame, *keys: str, tracked: Sequence[str]) -> RowCounts:
         """Type 2: open a version for new members and for changes of the tracked columns."""
-        target = merge_target(self.target, keys)
+        target = merge_target(self.target, keys, self.step.numbering)
         return self._merge(version_changes(target, self._with_lineage(batch), tracked, self.run_time))
 
     def _merge(self, merged: DataFrame) -> RowCounts:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -38,7 +37,7 @@ def merge_customers(warehouse: Warehouse, landing: Landing, run_time: datetime)
     survivors = best_per_key(described, key, normalized.CUSTOMER_PRECEDENCE).withColumn("address_id", F.lit(UNKNOWN_ID))
 
     def merge() -> RowCounts:
-        target = replace(merge_target(table, key), numbering=with_consecutive_ids)
+        target = merge_target(table, key, with_consecutive_ids)
         with temporary_folder(warehouse.spark, "customers") as work:
             batch = work.materialize(survivors)
             return table.merge(overwrite_changes(target, batch, normalized.CUSTOMER_ATTRIBUTES, run_time))

@@ -5,23 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.model.channels import CHANNELS, OFFLINE, ONLINE, Channel
-from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.plans.dimensions import DIMENSION_OF, cover_sales
 from tillhouse.plans.landing import Landing
 from tillhouse.plans.normalized import ENGAGEMENT_PRECEDENCE, VERSIONED
 from tillhouse.queries.scenario import BULK_RUN_TIME, INCREMENT_RUN_TIME, after_two_loads, load_no, was_updated
-from tillhouse.reporting.star import StoredStar
 from tillhouse.sources.warehouse import Warehouse
 
 
 def _published(spark: SparkSession, data_dir: str, entity: str, channels: Sequence[Channel] = CHANNELS) -> DataFrame:
     landing = Landing.from_folder(spark, data_dir, channels, with_feed=entity == "employee")
-    members = StoredStar(after_two_loads(landing, [DIMENSION_OF[entity]])).dimension(entity)
-    shown = {f"{entity}_key": F.col(f"{entity}_src_id"), "surr_id": F.col(f"{entity}_surr_id")}
-    return members.withColumns(shown).where(F.col("surr_id") != UNKNOWN_ID)
+    table = DIMENSION_OF[entity]
+    return after_two_loads(landing, [table])[table].members().withColumnRenamed(f"{entity}_surr_id", "surr_id")
 
 
 def load_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:

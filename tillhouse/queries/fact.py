@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import money_total, or_zero
-from tillhouse.model.channels import MEASURES
 from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.model.tables import FACT
 from tillhouse.operators.frames import union_all
@@ -36,19 +35,15 @@ def _compare(before: DataFrame, after: DataFrame, *groups: str) -> DataFrame:
 def load_fact_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after two loads, of which the second adds only new months, with the keys of its members."""
     warehouse = after_two_loads(Landing.from_folder(spark, data_dir, with_feed=True))
-    line = ("row_sig", "source_system", "transaction_src_id", "transaction_date", "transaction_date_sk", "month_key")
-    line = (*line, *MEASURES, "payment_method")
-    entities = "customer product promotion delivery engagement store employee".split()
-    keys = (f"{entity}_src_id" for entity in entities)
-    return (
-        StoredStar(warehouse)
-        .sales(*line, *keys, "employee_surr_id", "start_dt", "insert_dt")
-        .select(
-            *line,
-            *(F.col(f"{entity}_src_id").alias(f"{entity}_key") for entity in entities),
-            F.when(F.col("employee_surr_id") != UNKNOWN_ID, F.col("start_dt")).alias("employee_start_dt"),
-            load_no(),
-        )
+    columns = """row_sig source_system transaction_src_id transaction_date transaction_date_sk month_key quantity
+        unit_price discount_applied total_sales payment_method customer_key product_key promotion_key delivery_key
+        engagement_key store_key""".split()
+    lines = StoredStar(warehouse).sales(*columns, "employee_src_id", "employee_surr_id", "start_dt", "insert_dt")
+    return lines.select(
+        *columns,
+        F.col("employee_src_id").alias("employee_key"),
+        F.when(F.col("employee_surr_id") != UNKNOWN_ID, F.col("start_dt")).alias("employee_start_dt"),
+        load_no(),
     )
 
 

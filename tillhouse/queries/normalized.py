@@ -18,10 +18,10 @@ from tillhouse.sources.warehouse import Warehouse
 
 def _with_parent_keys(warehouse: Warehouse, rows: DataFrame, **aliases: str) -> DataFrame:
     """Follow each named parent's stored id, and add the key that it leads to under the alias."""
-    lookups = [
-        Join(warehouse[TABLE_OF[parent]].read().select(f"{parent}_id", F.col(f"{parent}_src_id").alias(alias)), [f"{parent}_id"])
-        for parent, alias in aliases.items()
-    ]
+    lookups = []
+    for parent, alias in aliases.items():
+        keys = warehouse[TABLE_OF[parent]].read().select(f"{parent}_id", F.col(f"{parent}_src_id").alias(alias))
+        lookups.append(Join(keys.distinct() if parent == "employee" else keys, [f"{parent}_id"]))
     return join_all(rows, lookups)
 
 

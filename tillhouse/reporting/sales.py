@@ -29,9 +29,10 @@ def daily_sales(star: Star, days: int = 31) -> DataFrame:
 
 def recent_transactions(star: Star, as_of: date, days: int = 30) -> DataFrame:
     """The sale lines of the last days, future-dated ones too, with their customer, product and store."""
-    parties = ("customer_src_id", "product_src_id", "store_src_id")
+    parties = {f"{entity}_key": f"{entity}_src_id" for entity in ("customer", "product", "store")}
     since = as_of - timedelta(days=days)
-    return star.sales("row_sig", "transaction_id", "transaction_dt", "total_sales", *parties, since=since)
+    lines = star.sales("row_sig", "transaction_id", "transaction_dt", "total_sales", *parties, since=since)
+    return lines.withColumnsRenamed(parties)
 
 
 def monthly_sales(star: Star) -> DataFrame:
@@ -49,14 +50,14 @@ def monthly_sales(star: Star) -> DataFrame:
 
 def customer_360(star: Star, as_of: date) -> DataFrame:
     """Recency, frequency and value of every known customer across both channels, up to a day."""
-    lines = star.sales("customer_src_id", "source_system", "transaction_id", "transaction_dt", "total_sales")
+    lines = star.sales("customer_key", "source_system", "transaction_id", "transaction_dt", "total_sales")
     by_channel = {
         f"{channel.name}_sales": money_total(F.when(F.col("source_system") == channel.source_system, F.col("total_sales")))
         for channel in CHANNELS
     }
     return (
-        lines.where(is_known("customer_src_id") & (F.col("transaction_dt") < moment(as_of + timedelta(days=1))))
-        .groupBy("customer_src_id")
+        lines.where(is_known("customer_key") & (F.col("transaction_dt") < moment(as_of + timedelta(days=1))))
+        .groupBy(F.col("customer_key").alias("customer_src_id"))
         .agg(
             F.min("transaction_dt").alias("first_transaction_dt"),
             F.max("transaction_dt").alias("last_transaction_dt"),

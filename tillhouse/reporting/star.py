@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import keys
@@ -19,24 +19,28 @@ from tillhouse.functions.cleaning import is_known, or_unknown
 from tillhouse.functions.measures import or_zero
 from tillhouse.model.channels import MEASURES
 from tillhouse.model.markers import UNKNOWN_TEXT
-from tillhouse.model.tables import FACT
+from tillhouse.model.tables import FACT, TABLES
 from tillhouse.operators.dedup import best_per_key
-from tillhouse.operators.joins import Join, join_all, join_members, with_true_size
-from tillhouse.plans.dimensions import DIMENSION_OF, full_addresses
+from tillhouse.operators.joins import Join, join_all, with_true_size
+from tillhouse.plans.dimensions import DIMENSION_OF, with_places
 from tillhouse.plans.landing import Landing, first_arrivals
-from tillhouse.plans.normalized import CUSTOMER_PRECEDENCE, TABLE_OF
+from tillhouse.plans.normalized import CUSTOMER_PRECEDENCE
 from tillhouse.sources.warehouse import Warehouse
 
 _PROFILE = ("customer_src_id", "customer_id_nk", "last_purchase_dt", "address_src_id", "city_src_id", "state_name")
 
 
+def _is_from(day: date) -> Column:
+    return F.col("transaction_dt") >= moment(day)
+
+
 class Star(Protocol):
     def sales(self, *columns: str, since: date | None = None) -> DataFrame:
         """One row per sale line, from the day ``since`` on if given.
 
         Every star offers ``row_sig``, ``source_system``, ``transaction_id``, ``transaction_dt``, the
-        measures, ``product_category`` and the business keys ``customer_src_id``, ``product_src_id``
-        and ``store_src_id``. Attributes of an unknown member are 'n.a.'.
+        measures, ``product_category`` and the business keys ``customer_key``, ``product_key`` and
+        ``store_key``. Attributes of an unknown member are 'n.a.'.
         """
 
     def customer_profiles(self) -> DataFrame:
@@ -49,31 +53,22 @@ class StoredStar:
 
     warehouse: Warehouse
 
-    def dimension(self, entity: str) -> DataFrame:
-        """A dimension, unknown member included, with the member's business key as ``<entity>_src_id``."""
-        rows, key, member_id = self.warehouse[DIMENSION_OF[entity]].read(), f"{entity}_src_id", f"{entity}_id"
-        if entity == "employee":
-            return rows
-        business_keys = self.warehouse[TABLE_OF[entity]].read().select(member_id, key)
-        return rows.withColumnRenamed(key, member_id).join(business_keys, member_id)
-
     def sales(self, *columns: str, since: date | None = None) -> DataFrame:
-        fact = self.warehouse[FACT].read().withColumn("transaction_id", F.col("transaction_src_id"))
+        aliases = {"transaction_id": F.col("transaction_src_id"), "date_surr_id": F.col("transaction_date_sk")}
+        fact = self.warehouse[FACT].read().withColumns(aliases)
         if since:
-            fact = fact.where((F.col("month_key") >= month_key(moment(since))) & (F.col("transaction_dt") >= moment(since)))
+            fact = fact.where((F.col("month_key") >= month_key(moment(since))) & _is_from(since))
         attributes = set(columns) - set(fact.columns)
         lookups = []
-        for entity, name in {**DIMENSION_OF, "date": "dim_dates"}.items():
-            table = self.warehouse[name]
-            if wanted := [column for column in table.spec.columns if column in attributes]:
-                members = self.dimension(entity) if f"{entity}_src_id" in wanted else table.read()
-                lookups.append(Join(members.select(table.spec.id_column, *wanted), [table.spec.id_column]))
-        return join_all(fact.withColumn("date_surr_id", F.col("transaction_date_sk")), lookups).select(*columns)
+        for spec in (TABLES[name] for name in ("dim_dates", *DIMENSION_OF.values())):
+            if wanted := [name for name in spec.columns if name in attributes]:
+                members = self.warehouse.table(spec).read().select(spec.id_column, *wanted)
+                lookups.append(Join(members, [spec.id_column]))
+        return join_all(fact, lookups).select(*columns)
 
     def customer_profiles(self) -> DataFrame:
         customers = self.warehouse["nf_customers"].members()
-        placed = join_members(customers, full_addresses(self.warehouse), ["address_id"])
-        return placed.select(*_PROFILE).fillna(UNKNOWN_TEXT)
+        return with_places(self.warehouse, customers).select(*_PROFILE).fillna(UNKNOWN_TEXT)
 
 
 @dataclass(frozen=True)
@@ -83,18 +78,21 @@ class LandedStar:
     landing: Landing
 
     def sales(self, *columns: str, since: date | None = None) -> DataFrame:
+        landed_names = {name: name.replace("_key", "_src_id") for name in columns}
         entity_of = {name: name.partition("_")[0] for name in columns if name.startswith(("customer_", "product_"))}
         entities = sorted(set(entity_of.values()))
-        recent = self.landing
-        if since:
-            recent = recent.transform(lambda rows: rows.where(F.col("transaction_dt") >= moment(since)))
-        rows = recent.sale_rows(*dict.fromkeys([*columns, *(f"{entity}_src_id" for entity in entities)]))
+        recent = self.landing.transform(lambda rows: rows.where(_is_from(since))) if since else self.landing
+        rows = recent.sale_rows(*dict.fromkeys([*landed_names.values(), *(f"{entity}_src_id" for entity in entities)]))
         lookups = [Join(self._keys_without_member(entity), [f"{entity}_src_id"]) for entity in entities]
+
+        def shown(name: str) -> Column:
+            value = F.col(landed_names[name])
+            if name in entity_of:
+                return F.when(F.col(f"has_no_{entity_of[name]}"), UNKNOWN_TEXT).otherwise(value)
+            return or_zero(value) if name in MEASURES else value
+
         lines = join_all(first_arrivals(rows), lookups, keys_like=rows)
-        shown = {name: or_zero(name) for name in MEASURES} | {
-            name: F.when(F.col(f"has_no_{entity}"), UNKNOWN_TEXT).otherwise(F.col(name)) for name, entity in entity_of.items()
-        }
-        return lines.select(*(shown[name].alias(name) if name in shown else name for name in columns))
+        return lines.select(*(shown(name).alias(name) for name in columns))
 
     def _keys_without_member(self, entity: str) -> DataFrame:
         """The exceptions are few, so unlike the members they can usually be broadcast."""

@@ -21,6 +21,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and cleaning 45 columns in one would exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # These can only be set before a session starts.

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,8 @@ class Table:
         self._versions = Folder(spark, f"{path}/versions")
         published = self._versions.names()
         self._state = self._load(published[-1]) if published else TableState()
+        # Published folders never change, so their files need to be listed only once.
+        self._scan = lru_cache(maxsize=2)(self._plan_scan)
 
     @property
     def state(self) -> TableState:
@@ -104,11 +107,7 @@ class Table:
 
     def read(self, after_version: int = 0) -> DataFrame:
         """The current rows, or only those written after a version."""
-        paths = self.paths(after_version)
-        if not paths:
-            nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in self.spec.columns.items())
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
-        return self.spark.read.schema(self.spec.ddl).option("basePath", self.path).parquet(*paths).drop("write")
+        return self._scan(tuple(self.paths(after_version)))
 
     def members(self, after_version: int = 0) -> DataFrame:
         """Like :meth:`read`, without the unknown member."""
@@ -161,6 +160,12 @@ class Table:
         if not self.exists:
             self._publish(TableState())
 
+    def _plan_scan(self, paths: tuple[str, ...]) -> DataFrame:
+        if not paths:
+            nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in self.spec.columns.items())
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        return self.spark.read.schema(self.spec.ddl).option("basePath", self.path).parquet(*paths).drop("write")
+
     def _write(self, rows: DataFrame, label: str | None = None) -> _Written:
         base = self.state
         folder = WorkFolder(self.spark, self.path, f"write=v{base.version + 1}-")
@@ -172,8 +177,8 @@ class Table:
         if not seen["rows"]:
             folder.discard()
         parts = self._parts_in(folder, base.version + 1, label) if seen["rows"] else []
-        counts = RowCounts(seen[INSERTED], seen[UPDATED], seen[CLOSED])
-        return _Written(base, folder, parts, counts, seen["max_id"] or 0, seen["unknown"] > 0)
+        counts = RowCounts(seen.get(INSERTED, seen["rows"]), seen.get(UPDATED, 0), seen.get(CLOSED, 0))
+        return _Written(base, folder, parts, counts, seen.get("max_id") or 0, bool(seen.get("unknown")))
 
     def _save(self, rows: DataFrame, path: str) -> dict[str, int]:
         """Write the files, measuring the rows on their way out instead of scanning them again."""
@@ -181,18 +186,15 @@ class Table:
         if spec.partition_column:
             # Rebalancing gathers each partition into few files and splits one that is too large.
             rows = rows.hint("rebalance", spec.partition_column)
-        action = F.col(ACTION) if ACTION in rows.columns else F.lit(INSERTED)
-        member_id = F.col(spec.id_column) if spec.id_column else F.lit(0)
+        measures = ["count(*) AS rows"]
+        if spec.id_column:
+            measures += [f"max({spec.id_column}) AS max_id", f"count_if({spec.id_column} = {UNKNOWN_ID}) AS unknown"]
+        if ACTION in rows.columns:
+            measures += [f"count_if({ACTION} = '{kind}') AS {kind}" for kind in (INSERTED, UPDATED, CLOSED)]
         observation = Observation()
-        rows = rows.observe(
-            observation,
-            F.count("*").alias("rows"),
-            F.max(member_id).alias("max_id"),
-            F.count_if(member_id == UNKNOWN_ID).alias("unknown"),
-            *(F.count_if(action == kind).alias(kind) for kind in (INSERTED, UPDATED, CLOSED)),
-        )
-        declared = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in spec.columns.items()))
-        declared.write.parquet(path, partitionBy=spec.partition_column)
+        declared = (f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in spec.columns.items())
+        observed = rows.observe(observation, *map(F.expr, measures)).selectExpr(*declared)
+        observed.write.parquet(path, partitionBy=spec.partition_column)
         return dict(observation.get)
 
     def _parts_in(self, folder: WorkFolder, version: int, label: str | None) -> list[Part]:
