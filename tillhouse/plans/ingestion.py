@@ -79,9 +79,10 @@ def load_raw(warehouse: Warehouse, intake: Intake, channels: Sequence[Channel] =
     """Land every extract of these channels as unchanged text, without consulting the file registry."""
     spark = warehouse.spark
     with Journal(warehouse).batch("load_raw") as batch, temporary_folder(spark, "lines") as work:
-        files = list_extracts(spark, intake.drop_folder)
-        files = files.where(F.col("source_name").isin([channel.name for channel in channels]))
-        _land_files(warehouse, batch, files, intake, channels, work)
+        is_wanted = F.col("source_name").isin([channel.name for channel in channels])
+        if locations := _locations(list_extracts(spark, intake.drop_folder).where(is_wanted), batch):
+            lines = number_lines(read_lines(spark, locations, intake.line_end), work)
+            _land_channels(warehouse, batch, lines, intake, channels)
 
 
 def build_clean(warehouse: Warehouse, raw: Mapping[Channel, DataFrame]) -> None:
@@ -97,23 +98,12 @@ def ingest(warehouse: Warehouse, intake: Intake, *, reload: bool = False) -> Dat
     name also waits under a smaller path. Landed rows count only once the registry confirms them: a run
     begins by withdrawing what an interrupted one left, so a restart never doubles rows.
     """
-    spark = warehouse.spark
-    with Journal(warehouse).batch("master_ingestion_load") as batch, temporary_folder(spark, "lines") as work:
+    with Journal(warehouse).batch("master_ingestion_load") as batch:
         _withdraw_unconfirmed(warehouse)
-        stored_files = materialize(_decide(warehouse, list_extracts(spark, intake.drop_folder), reload))
+        stored_files = materialize(_decide(warehouse, list_extracts(warehouse.spark, intake.drop_folder), reload))
         files = stored_files.drop("location").distinct()
-        register = partial(_register, warehouse, batch.batch_id, intake.run_time)
-        taken = files.where("is_taken").withColumns({"rows_read": F.lit(0), "rows_loaded": F.lit(0)})
-        register(taken, IN_PROGRESS)
-        try:
-            label = f"{_LABEL_PREFIX}{batch.batch_id}"
-            lines = _land_files(warehouse, batch, stored_files.where("is_taken"), intake, CHANNELS, work, label)
-            _build_clean(warehouse, batch, {channel: warehouse[channel.raw_table].read() for channel in CHANNELS})
-            register(taken if lines is None else _with_record_counts(taken, lines), DONE)
-        except Exception as error:
-            _withdraw_unconfirmed(warehouse)
-            register(taken, FAILED, str(error))
-            raise
+        if locations := _locations(stored_files.where("is_taken"), batch):
+            _take(warehouse, batch, files.where("is_taken"), locations, intake)
     return _file_report(warehouse, files, batch.batch_id)
 
 
@@ -125,44 +115,55 @@ def ingest_and_load(
     return run_load(warehouse, Landing.stored(warehouse, employee_feed), run_time=intake.run_time, rules=rules)
 
 
-def _land_files(
+def _locations(stored_files: DataFrame, batch: Batch) -> list[str]:
+    """Only names are fetched: the same list that Spark holds in order to plan any file scan."""
+    chosen = stored_files.select("location", "file_path").collect()
+    batch.file_count = len({file.file_path for file in chosen})
+    return [file.location for file in chosen]
+
+
+def _take(warehouse: Warehouse, batch: Batch, files: DataFrame, locations: Sequence[str], intake: Intake) -> None:
+    register = partial(_register, warehouse, batch.batch_id, intake.run_time)
+    unread = files.withColumns({"rows_read": F.lit(0), "rows_loaded": F.lit(0)})
+    register(unread, IN_PROGRESS)
+    try:
+        with temporary_folder(warehouse.spark, "lines") as work:
+            lines = number_lines(read_lines(warehouse.spark, locations, intake.line_end), work)
+            _land_channels(warehouse, batch, lines, intake, CHANNELS, label=f"{_LABEL_PREFIX}{batch.batch_id}")
+            _build_clean(warehouse, batch, {channel: warehouse[channel.raw_table].read() for channel in CHANNELS})
+            register(_with_record_counts(files, lines), DONE)
+    except Exception as error:
+        _withdraw_unconfirmed(warehouse)
+        register(unread, FAILED, str(error))
+        raise
+
+
+def _land_channels(
     warehouse: Warehouse,
     batch: Batch,
-    stored_files: DataFrame,
+    lines: DataFrame,
     intake: Intake,
     channels: Sequence[Channel],
-    work: WorkFolder,
     label: str | None = None,
-) -> DataFrame | None:
-    """Run the raw step of each channel. Returns the numbered lines, None if there is no file."""
-    # Only names are fetched, the same list that Spark needs in order to plan any file scan.
-    chosen = stored_files.select("location", "file_path").collect()
-    if not chosen:
-        return None
-    lines = number_lines(read_lines(warehouse.spark, [file.location for file in chosen], intake.line_end), work)
-
+) -> None:
     def land(channel: Channel) -> RowCounts:
         write = partial(land_lines, warehouse, channel, lines, intake, batch.batch_id, label)
         return batch.step(10, f"load_raw_{channel.name}", channel.raw_table, write)
 
     landed = sum(run_together(warehouse.spark, [partial(land, channel) for channel in channels]), RowCounts())
-    batch.file_count = len({file.file_path for file in chosen})
     batch.rows_read = landed.inserted + landed.rejected
     batch.rows_loaded = landed.inserted
-    return lines
 
 
 def _build_clean(warehouse: Warehouse, batch: Batch, raw: Mapping[Channel, DataFrame]) -> None:
-    def build(channel: Channel) -> RowCounts:
-        table, consumed = warehouse[channel.clean_table], {channel.raw_table: warehouse[channel.raw_table].state.version}
-        return batch.step(
-            20,
-            f"build_clean_{channel.name}",
-            channel.clean_table,
-            lambda: table.replace(standardize(raw[channel], channel), consumed=consumed),
-        )
+    def rebuild(channel: Channel) -> RowCounts:
+        consumed = {channel.raw_table: warehouse[channel.raw_table].state.version}
+        return warehouse[channel.clean_table].replace(standardize(raw[channel], channel), consumed=consumed)
+
+    def logged(channel: Channel) -> RowCounts:
+        return batch.step(20, f"build_clean_{channel.name}", channel.clean_table, partial(rebuild, channel))
 
-    run_together(warehouse.spark, [partial(build, channel) for channel in raw])
+    run_together(warehouse.spark, [partial(logged, channel) for channel in raw])
 
 
 def _decide(warehouse: Warehouse, stored_files: DataFrame, reload: bool) -> DataFrame:
@@ -178,7 +179,7 @@ def _decide(warehouse: Warehouse, stored_files: DataFrame, reload: bool) -> Data
 def _with_record_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
     records = lines.where(is_record()).groupBy("file_path")
     counts = records.agg(F.count("*").alias("rows_read"), F.count_if("well_formed").alias("rows_loaded"))
-    return files.drop("rows_read", "rows_loaded").join(counts, "file_path", "left").fillna(0)
+    return files.join(counts, "file_path", "left").fillna(0)
 
 
 def _register(
@@ -211,11 +212,11 @@ def _withdraw_unconfirmed(warehouse: Warehouse) -> None:
 
 def _file_report(warehouse: Warehouse, files: DataFrame, batch_id: int) -> DataFrame:
     """What the registry and the typed tables hold for each offered file."""
-    in_batch = F.col("batch_id") == batch_id
-    registered = warehouse[REGISTRY].read().where(in_batch & F.col("update_dt").isNotNull())
-    landed = Landing.stored(warehouse).select("file_path", "total_sales", where=in_batch)
-    report = files.join(registered.select("file_path", "status", "rows_read", "rows_loaded").distinct(), "file_path", "left")
-    report = report.join(landed.groupBy("file_path").agg(money_total("total_sales").alias("sales")), "file_path", "left")
+    entries = warehouse[REGISTRY].read().select(*_FILE_KEY, "status", "rows_read", "rows_loaded").distinct()
+    landed = Landing.stored(warehouse).select("file_path", "total_sales", where=F.col("batch_id") == batch_id)
+    sales = landed.groupBy("file_path").agg(money_total("total_sales").alias("sales"))
+    registered = files.join(entries.withColumn("is_taken", F.lit(True)), [*_FILE_KEY, "is_taken"], "left")
+    report = registered.join(sales, "file_path", "left")
     return report.select(
         "file_path",
         "source_name",

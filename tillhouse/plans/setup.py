@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.calendar import month_key
 from tillhouse.model.changes import ACTION, UNCHANGED, RowCounts
 from tillhouse.model.tables import DIMENSIONAL, MAPPING, NORMALIZED
 from tillhouse.operators.frames import union_all
@@ -41,8 +42,13 @@ def set_up(warehouse: Warehouse, run_time: datetime) -> None:
 
 
 def adopt(warehouse: Warehouse, name: str, rows: DataFrame) -> RowCounts:
-    """Start a table from the rows of an earlier warehouse, keeping their ids."""
+    """Start a table from the rows of an earlier warehouse, keeping their ids.
+
+    Before running the regular load on them, adopt the tables that their ids point to as well.
+    """
     table = warehouse[name]
     if not table.is_empty:
         raise ValueError(f"{name} already has rows")
+    if table.spec.partition_column:
+        rows = rows.withColumn(table.spec.partition_column, month_key("transaction_dt"))
     return table.append(rows, label=ADOPTED)

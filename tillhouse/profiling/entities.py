@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.keys import composite_key
+from tillhouse.functions.cleaning import is_known
+from tillhouse.functions.keys import KEY_PARTS, business_key
 from tillhouse.model.channels import Channel
 from tillhouse.model.tables import TOTAL
 from tillhouse.operators.dedup import top_per_group
-from tillhouse.operators.frames import as_rows
+from tillhouse.operators.frames import as_rows, union_all
 from tillhouse.plans.landing import Landing
+from tillhouse.plans.mapping import ENTITIES
 from tillhouse.sources.folders import materialize
 
 # For each entity, the column that serves as its id and the values that describe it.
@@ -26,6 +30,70 @@ DESCRIPTIONS = {
     "employee": ("employee_name", ("employee_name", "employee_position", "employee_salary", "employee_hire_date")),
 }
 
+# Candidate business keys of each entity, from the loosest to the strictest.
+KEY_VARIANTS = {
+    "customer": (KEY_PARTS["customer"][:4], KEY_PARTS["customer"]),
+    "product": (KEY_PARTS["product"][:3], KEY_PARTS["product"]),
+    "promotion": (
+        ("promotion_type", "promotion_channel"),
+        ("promotion_type", "promotion_channel", "promotion_start_dt", "promotion_end_dt"),
+        KEY_PARTS["promotion"],
+    ),
+    "delivery": (KEY_PARTS["delivery"], (*KEY_PARTS["delivery"], "delivery_status")),
+    "store": (KEY_PARTS["store"], (*KEY_PARTS["store"], "store_zip_code")),
+}
+
+
+def _complete_key(names: Sequence[str]) -> Column:
+    """The values with '-' between them, or null if any is null."""
+    parts = (part for name in names for part in (F.lit("-"), F.col(name).cast("string")))
+    return F.concat(*list(parts)[1:])
+
+
+def key_variants(landing: Landing) -> DataFrame:
+    """How many members each candidate key would give, and how many natural ids it would merge."""
+    natural_ids = {entity.name: entity.natural_id for entity in ENTITIES}
+
+    def candidates(channel: Channel, rows: DataFrame) -> DataFrame:
+        keys = (
+            {"entity": entity, "key_columns": ",".join(names), "key": _complete_key(names), "id": F.col(natural_ids[entity])}
+            for entity, variants in KEY_VARIANTS.items()
+            for names in variants
+            if channel.has(*names)
+        )
+        return rows.select(as_rows(keys))
+
+    return (
+        landing.per_channel(candidates)
+        .where(F.col("key").isNotNull() & is_known("id"))
+        .groupBy("entity", "key_columns", "key")
+        .agg(F.count("*").alias("rows"), F.count_distinct("id").alias("ids"))
+        .groupBy("entity", "key_columns")
+        .agg(
+            F.sum("rows").alias("keyed_rows"),
+            F.count("*").alias("distinct_keys"),
+            F.count_if(F.col("ids") > 1).alias("keys_with_several_ids"),
+            F.max("ids").alias("max_ids_per_key"),
+        )
+    )
+
+
+def repeated_ids(landing: Landing, limit: int = 20) -> DataFrame:
+    """Each entity's natural ids with the most rows, and under how many business keys they appear."""
+    sightings = union_all(
+        landing.select(
+            F.lit(entity.name).alias("entity"),
+            F.col(entity.natural_id).alias("natural_id"),
+            business_key(entity.name).alias("key"),
+            having=[entity.natural_id],
+        )
+        for entity in ENTITIES
+    )
+    counted = sightings.groupBy("entity", "natural_id").agg(
+        F.count("*").alias("row_count"), F.count_distinct("key").alias("distinct_keys")
+    )
+    return top_per_group(counted.where("row_count > 1"), ["entity"], [F.desc("row_count"), F.asc("natural_id")], limit)
+
 
 def repeated_descriptions(landing: Landing, limit: int = 20) -> DataFrame:
     """Each entity's most repeated value combinations, and how many ids share them."""
@@ -34,7 +102,7 @@ def repeated_descriptions(landing: Landing, limit: int = 20) -> DataFrame:
         descriptions = (
             {
                 "entity": entity,
-                "value_key": F.when(sum(F.isnull(name).cast("int") for name in values) == 0, composite_key(*values)),
+                "value_key": _complete_key(values),
                 "id": F.col(id_column),
             }
             for entity, (id_column, values) in DESCRIPTIONS.items()

@@ -18,6 +18,7 @@ from tillhouse.operators.dedup import top_per_group
 from tillhouse.operators.frames import union_all, with_every_label
 from tillhouse.operators.running import max_before, with_running
 from tillhouse.plans import mapping
+from tillhouse.plans.dimensions import with_places
 from tillhouse.plans.landing import Landing
 from tillhouse.quality.grading import FAIL, WARN, pass_if
 from tillhouse.sources.folders import materialize
@@ -36,6 +37,18 @@ def first_load_keys(landing: Landing) -> dict[str, DataFrame]:
     }
 
 
+def store_path_keys(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The stored keys between a sale and its store's address. A repeat among them would multiply sales."""
+    addresses = warehouse["nf_addresses"].members()
+    places = with_places(warehouse, addresses.select("address_id"))
+    return {
+        "mapping_store_key": warehouse["mapping_stores"].read().select("store_src_id"),
+        "store_key": warehouse["nf_stores"].members().select("store_src_id"),
+        "address_key": addresses.select("address_src_id"),
+        "city_state_zip_code": places.select(composite_key("city_name", "state_name", "zip_code")),
+    }
+
+
 def duplicate_keys(keys: Mapping[str, DataFrame], examples: int = 10) -> tuple[DataFrame, DataFrame]:
     """For each named one-column frame, a summary of its repeated values, and the most repeated of them."""
     stacked = union_all(rows.toDF("key").withColumn("check_name", F.lit(name)) for name, rows in keys.items())

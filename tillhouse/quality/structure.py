@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -46,20 +46,20 @@ def table_drift(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     tables = [warehouse[name] for name in names]
     stored = run_together(warehouse.spark, [partial(_stored_columns, table) for table in tables])
     records = [
-        {"table_name": table.spec.name, "found": found, "declared": _declared_columns(table)}
+        {"table_name": table.spec.name, "found": found, "declared": _listed(table.spec.columns)}
         for table, found in zip(tables, stored)
     ]
     compared = literal_rows(warehouse.spark, records, "table_name string, found array<string>, declared array<string>")
     return compared.select("table_name", *_drift(F.col("found"), F.col("declared")))
 
 
-def _declared_columns(table: Table) -> list[str]:
-    return [f"{name} {data_type}" for name, data_type in table.spec.columns.items()]
+def _listed(columns: Mapping[str, str]) -> list[str]:
+    return [f"{name} {data_type}" for name, data_type in columns.items()]
 
 
 def _stored_columns(table: Table) -> list[str]:
     """Read from the footer of the newest write."""
     if table.is_empty:
-        return _declared_columns(table) if table.exists else []
+        return _listed(table.state.columns)
     newest = table.spark.read.option("basePath", table.path).parquet(table.paths()[-1]).drop("write")
-    return [f"{name} {data_type}" for name, data_type in newest.dtypes]
+    return _listed(dict(newest.dtypes))

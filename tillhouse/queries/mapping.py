@@ -8,14 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.channels import CHANNELS, OFFLINE, ONLINE, Channel
 from tillhouse.plans.landing import Landing
+from tillhouse.plans.steps import LoadRules
 from tillhouse.queries.scenario import after_two_loads, load_no
 
+_STORE_COLUMNS = "store_location_nk store_src_id store_name store_zip_code store_city store_state source_system"
+
 
 def _mapped(
-    spark: SparkSession, data_dir: str, table: str, columns: str, channels: Sequence[Channel] = CHANNELS
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    columns: str,
+    channels: Sequence[Channel] = CHANNELS,
+    rules: LoadRules = LoadRules(),
 ) -> DataFrame:
     landing = Landing.from_folder(spark, data_dir, channels, with_feed=table == "mapping_employees")
-    return after_two_loads(landing, [table])[table].read().select(*columns.split(), load_no())
+    return after_two_loads(landing, [table], rules)[table].read().select(*columns.split(), load_no())
 
 
 def load_map_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +35,12 @@ def load_map_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_map_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The descriptions under which a store location was first delivered, with their business key."""
-    columns = "store_location_nk store_src_id store_name store_zip_code store_city store_state source_system"
-    return _mapped(spark, data_dir, "mapping_stores", columns, [OFFLINE])
+    return _mapped(spark, data_dir, "mapping_stores", _STORE_COLUMNS, [OFFLINE])
+
+
+def load_map_stores_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same under the rule that lets a new store in even if its location name is already known."""
+    return _mapped(spark, data_dir, "mapping_stores", _STORE_COLUMNS, [OFFLINE], LoadRules(admit_new_keys=True))
 
 
 def load_map_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,16 @@ def profile_entity_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.repeated_descriptions(Landing.from_folder(spark, data_dir))
 
 
+def profile_repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's 20 most repeated natural ids, and under how many business keys they appear."""
+    return entities.repeated_ids(Landing.from_folder(spark, data_dir))
+
+
+def profile_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Looser and stricter business keys of each entity side by side."""
+    return entities.key_variants(Landing.from_folder(spark, data_dir))
+
+
 def profile_delivery_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 delivery ids with the most different descriptions."""
     return entities.ambiguous_deliveries(Landing.from_folder(spark, data_dir))

@@ -11,7 +11,7 @@ from tillhouse.plans.landing import Landing
 from tillhouse.plans.load import run_load
 from tillhouse.plans.setup import adopt
 from tillhouse.quality import cases, columns, gate, keys, losses, reconciliation, structure
-from tillhouse.queries.scenario import AS_OF, INCREMENT_RUN_TIME, after_two_loads
+from tillhouse.queries.scenario import AS_OF, INCREMENT_RUN_TIME, after_one_load, after_two_loads
 from tillhouse.sources.inputs import read_input, read_optional_input, read_raw
 from tillhouse.sources.warehouse import Warehouse
 
@@ -44,6 +44,14 @@ def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def dq_store_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stores, then look for repeated keys on the way from mapping to address, city and state."""
+    warehouse = after_one_load(Landing.from_folder(spark, data_dir), ["nf_stores"])
+    summary, examples = keys.duplicate_keys(keys.store_path_keys(warehouse), examples=100)
+    warehouse.keep("repeated_store_keys", examples)
+    return summary
+
+
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer and employee ids of earlier transactions that lead nowhere."""
     parents = {name: read_input(spark, data_dir, f"prior_{name}s") for name in ("customer", "employee")}

@@ -7,9 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.landing import Landing
-from tillhouse.queries.scenario import AS_OF
+from tillhouse.queries.scenario import AS_OF, after_one_load
 from tillhouse.reporting import audit, churn, forecast, sales, visibility
-from tillhouse.reporting.star import LandedStar
+from tillhouse.reporting.star import LandedStar, StoredStar
 from tillhouse.sources.folders import materialize
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.warehouse import Warehouse
@@ -49,6 +49,12 @@ def report_fiscal_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.fiscal_seasons(_star(spark, data_dir))
 
 
+def report_sales_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, then total its stored fact by quarter, store state and seller's position."""
+    star = StoredStar(after_one_load(Landing.from_folder(spark, data_dir, with_feed=True)))
+    return sales.totals_by(star, "year_of_date", "quarter_of_year", "store_state", "employee_position")
+
+
 def forecast_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and store a model per channel and category, and forecast four weeks beside the real sales."""
     lines = Landing.from_folder(spark, data_dir).sale_lines(*forecast.SERIES, "transaction_dt", "total_sales")
@@ -93,6 +99,11 @@ def visible_employee_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return visibility.visible_employees(read_input(spark, data_dir, "app_sessions"), versions)
 
 
+def visible_employee_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 versions that each employee session may see, as evidence for an access audit."""
+    return visibility.first_employees_per_session(visible_employee_rows(spark, data_dir))
+
+
 def visible_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles, with address, city and state, that each customer session may see."""
     sessions = read_input(spark, data_dir, "app_sessions")

@@ -22,6 +22,16 @@ def _per_day(star: Star) -> DataFrame:
     )
 
 
+def totals_by(star: Star, *attributes: str) -> DataFrame:
+    """Lines, quantity and sales by any attributes that the star offers."""
+    lines = star.sales(*attributes, "quantity", "total_sales")
+    return lines.groupBy(*attributes).agg(
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("quantity"),
+        money_total("total_sales").alias("total_sales"),
+    )
+
+
 def daily_sales(star: Star, days: int = 31) -> DataFrame:
     """Total sales of the latest days that have any."""
     return _per_day(star).drop("line_count").orderBy(F.desc("transaction_date")).limit(days)

@@ -89,6 +89,12 @@ def latest_per_session(visible: DataFrame, limit: int = 20) -> DataFrame:
     return top_per_group(visible, ["session_id"], [F.desc("transaction_dt"), F.asc("row_sig")], limit)
 
 
+def first_employees_per_session(visible: DataFrame, limit: int = 20) -> DataFrame:
+    """The same evidence for employee sessions: their first visible versions in key order."""
+    order = [F.asc("employee_src_id"), F.asc("start_dt"), F.asc("employee_id")]
+    return top_per_group(visible, ["session_id"], order, limit)
+
+
 def secured_view(warehouse: Warehouse, table: str, session: AppSession) -> DataFrame:
     """The rows of a table that one session may read. Raises PermissionError if its role has no access."""
     rows, role = warehouse[table].read(), session.role_name

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +28,23 @@ class Folder:
     def make(self) -> None:
         self._fs.mkdirs(self._at(""))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The entries of a folder, without those that Spark treats as hidden."""
-        if not self.has(subfolder):
+    def names(self) -> list[str]:
+        """The folder's entries, without those that Spark treats as hidden."""
+        if not self.has():
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._at(subfolder)))
+        names = (status.getPath().getName() for status in self._fs.listStatus(self._at("")))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_number(self, name_of: Callable[[int], str], known: int = 0) -> int:
+        """The last of the entries that are numbered from 1 without gaps, found without listing them."""
+        step = 1
+        while step:
+            if self.has(name_of(known + step)):
+                known, step = known + step, step * 2
+            else:
+                step //= 2
+        return known
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

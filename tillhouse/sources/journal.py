@@ -117,7 +117,7 @@ class Journal:
     def batch(self, job_name: str, trigger_type: str = "MANUAL", source_label: str | None = None) -> Iterator[Batch]:
         """Open a batch that ends as SUCCESS, or as FAILED with the error that leaves the block."""
         spark = self._folder.spark
-        batch_id = 1 + max(map(int, self._folder.names()), default=0)
+        batch_id = self._folder.last_number(str) + 1
         batch = Batch(Folder(spark, f"{self._folder.path}/{batch_id}"), batch_id, job_name)
         run = {
             "job_name": job_name,
@@ -165,6 +165,11 @@ class Journal:
         columns = {name: ID if kind == INT else kind for name, kind in TABLES["etl_log"].columns.items()}
         return self._read(TableSpec("etl_log", columns))
 
+    def register_views(self) -> None:
+        """Offer the audit tables to ``spark.sql``."""
+        for name, rows in (("etl_batch_run", self.batches()), ("etl_step_run", self.steps()), ("etl_log", self.events())):
+            rows.createOrReplaceTempView(name)
+
     def _latest(self, spec: TableSpec, key: str) -> DataFrame:
         return best_per_key(self._read(spec), [key], ["end_ts"])
 

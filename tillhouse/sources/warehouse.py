@@ -43,6 +43,7 @@ class TableState:
     """
 
     version: int = 0
+    columns: Mapping[str, str] = field(default_factory=dict)
     parts: Sequence[Part] = ()
     max_id: int = 0
     has_unknown: bool = False
@@ -81,8 +82,7 @@ class Table:
         self.path = path
         self.spec = spec
         self._versions = Folder(spark, f"{path}/versions")
-        published = self._versions.names()
-        self._state = self._load(published[-1]) if published else TableState()
+        self._state = TableState()
         # Published folders never change, so their files need to be listed only once.
         self._scan = lru_cache(maxsize=2)(self._plan_scan)
 
@@ -90,8 +90,10 @@ class Table:
     def state(self) -> TableState:
         """The latest published version."""
         state = self._state
-        while self._versions.has(newer := _version_file(state.version + 1)):
-            state = self._state = self._load(newer)
+        latest = self._versions.last_number(_version_file, state.version)
+        if latest > state.version:
+            saved = json.loads(self._versions.read_text(_version_file(latest)))
+            state = self._state = TableState(**saved | {"parts": [Part(**part) for part in saved["parts"]]})
         return state
 
     @property
@@ -105,6 +107,12 @@ class Table:
     def paths(self, after_version: int = 0) -> list[str]:
         return [f"{self.path}/{part.path}" for part in self.state.parts if part.version > after_version]
 
+    def obsolete_folders(self) -> list[str]:
+        """Folders of earlier versions and crashed writes. They may be cleared once no job is using the table."""
+        live = {part.path.partition("/")[0] for part in self.state.parts}
+        names = Folder(self.spark, self.path).names()
+        return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in live]
+
     def read(self, after_version: int = 0) -> DataFrame:
         """The current rows, or only those written after a version."""
         return self._scan(tuple(self.paths(after_version)))
@@ -215,14 +223,11 @@ class Table:
 
     def _publish(self, base: TableState, consumed: Versions | None = None, **changes: object) -> None:
         """Fails if another writer has published since ``base`` was read."""
-        state = replace(base, version=base.version + 1, consumed={**base.consumed, **(consumed or {})}, **changes)
+        consumed = {**base.consumed, **(consumed or {})}
+        state = replace(base, version=base.version + 1, columns=self.spec.columns, consumed=consumed, **changes)
         self._versions.publish_text(_version_file(state.version), json.dumps(asdict(state)))
         self._state = state
 
-    def _load(self, version_file: str) -> TableState:
-        saved = json.loads(self._versions.read_text(version_file))
-        return TableState(**saved | {"parts": tuple(Part(**part) for part in saved["parts"])})
-
 
 def _version_file(version: int) -> str:
     return f"{version:010d}.json"
@@ -252,6 +257,20 @@ class Warehouse:
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a result, such as evidence or a model, in place of its previous state and read it back."""
-        table = self.table(TableSpec(name, dict(rows.dtypes)))
-        table.replace(rows)
-        return table.read()
+        self._result_table(name, dict(rows.dtypes)).replace(rows)
+        return self.kept(name)
+
+    def kept(self, name: str) -> DataFrame:
+        """A result stored by :meth:`keep`, in this or an earlier session."""
+        columns = self._result_table(name, {}).state.columns
+        if not columns:
+            raise KeyError(f"Nothing is kept as {name}")
+        return self._result_table(name, columns).read()
+
+    def register_views(self) -> None:
+        """Offer the current state of every existing table to ``spark.sql`` under the table's name."""
+        for name in set(Folder(self.spark, self.root).names()) & set(TABLES):
+            self[name].read().createOrReplaceTempView(name)
+
+    def _result_table(self, name: str, columns: Mapping[str, str]) -> Table:
+        return Table(self.spark, f"{self.root}/results/{name}", TableSpec(name, columns))
