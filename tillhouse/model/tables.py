@@ -19,7 +19,8 @@ class TableSpec:
     """A table's columns and layout.
 
     ``id_column`` holds the surrogate id of a member table, and ``unknown_member`` the values of its
-    row with id -1, which lookups fall back to so that no row is ever lost in a join.
+    row with id -1, which lookups fall back to so that no row is ever lost in a join. Files of a
+    partition are ordered by ``sort_column``, which lets filters on it skip most of their pages.
     """
 
     name: str
@@ -27,6 +28,7 @@ class TableSpec:
     id_column: str | None = None
     unknown_member: Mapping[str, object] = field(default_factory=dict)
     partition_column: str | None = None
+    sort_column: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -190,6 +192,7 @@ NORMALIZED = (
         | _INSERTED
         | {"month_key": INT},
         partition_column="month_key",
+        sort_column="transaction_dt",
     ),
 )
 
@@ -231,6 +234,7 @@ DIMENSIONAL = (
         | _UPDATED
         | {"month_key": INT},
         partition_column="month_key",
+        sort_column="transaction_dt",
     ),
 )
 
@@ -284,6 +288,10 @@ DERIVED = (
         "employee_history",
         {"employee_src_id": TEXT} | _VALIDITY | {"version_no": INT, "employee_position": TEXT, "employee_salary": MONEY},
     ),
+    TableSpec(
+        "counted_sales",
+        {"row_sig": TEXT, "transaction_dt": TIME, "source_system": TEXT, "quantity": INT, "total_sales": MONEY},
+    ),
     TableSpec(
         "daily_sales",
         {"transaction_date": DATE, "source_system": TEXT, "line_count": ID, "quantity": ID, "total_sales": TOTAL},

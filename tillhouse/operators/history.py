@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import moment
 from tillhouse.model.markers import OPEN_END
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import Join, join_all
+from tillhouse.operators.joins import Join, join_all, materialize_if_large
 from tillhouse.operators.merge import differs
 from tillhouse.operators.running import count_before, max_before, min_after, with_running
 from tillhouse.sources.folders import materialize
@@ -21,7 +21,7 @@ def versions_from_observations(observations: DataFrame, keys: Sequence[str], tra
 
     There must be one observation per key and ``observed_ts``. A change back makes a new version.
     """
-    timeline = observations.select(*keys, F.col("observed_ts").alias("start_dt"), *tracked)
+    timeline = materialize_if_large(observations.select(*keys, F.col("observed_ts").alias("start_dt"), *tracked))
     compared = with_running(timeline, keys, "start_dt", _previous=max_before(F.struct("start_dt", *tracked)))
     starts = materialize(compared.where(F.col("_previous").isNull() | differs(tracked, "_previous")).drop("_previous"))
     chained = with_running(starts, keys, "start_dt", _next=min_after(F.col("start_dt")), _earlier=count_before())

@@ -43,22 +43,23 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def with_true_size(rows: DataFrame) -> DataFrame:
-    """Write out a result that Spark overestimates, so that it is broadcast if it turns out small."""
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Write out rows that Spark takes to be large: they are then computed once, and their size is known."""
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
 def join_all(rows: DataFrame, joins: Sequence[Join], keys_like: DataFrame | None = None) -> DataFrame:
     """Apply several joins, with one pass over the key columns to find the hot keys of all of them.
 
-    ``keys_like`` may name a frame that is cheaper to scan than ``rows`` and has the same hot keys.
+    ``keys_like`` may name a frame that is cheaper to scan than ``rows`` and has the same hot keys. The
+    salt reads every column of ``rows``, so select the needed ones first.
     """
-    large = [index for index, join in enumerate(joins) if not fits_broadcast(join.members)]
-    hot = dict(zip(large, _hot_keys(rows if keys_like is None else keys_like, [joins[index] for index in large])))
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = {index: join for index, join in enumerate(joins) if not fits_broadcast(join.members)}
+    hot = dict(zip(large, _hot_keys(rows if keys_like is None else keys_like, list(large.values()), salts)))
     if any(hot.values()):
-        # A retried task reads the same partition again, so unlike a random salt this one is repeatable.
-        rows = rows.withColumn("_spread", F.pmod(F.spark_partition_id(), F.lit(salts)))
+        # Unlike a random salt, this one is the same when a task is retried. The partition parts exact copies.
+        rows = rows.withColumn("_spread", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts)))
     for index, join in enumerate(joins):
         rows = _salted(rows, join, hot[index], salts) if hot.get(index) else _plain(rows, join)
     return rows.drop("_spread")
@@ -69,12 +70,14 @@ def join_members(rows: DataFrame, members: DataFrame, on: Sequence[str], how: st
     return join_all(rows, [Join(members, on, how)])
 
 
-def _hot_keys(rows: DataFrame, joins: Sequence[Join]) -> list[list[int]]:
-    """For each join, the hashes of at most ``HOT_KEYS`` frequent keys."""
+def _hot_keys(rows: DataFrame, joins: Sequence[Join], tasks: int) -> list[list[int]]:
+    """For each join, the hashes of at most ``HOT_KEYS`` keys that would fill over a quarter of a task."""
     if not joins:
         return []
-    sketches = rows.agg(*(frequent_values(F.xxhash64(*join.on), HOT_KEYS) for join in joins)).first()
-    return [[key["item"] for key in keys if key["count"] >= HOT_KEY_MIN_ROWS] for keys in sketches]
+    sketches = (frequent_values(F.xxhash64(*join.on), HOT_KEYS) for join in joins)
+    total, *frequent = rows.agg(F.count("*"), *sketches).first()
+    threshold = max(HOT_KEY_MIN_ROWS, total / tasks / 4)
+    return [[key["item"] for key in keys if key["count"] >= threshold] for keys in frequent]
 
 
 def _salted(rows: DataFrame, join: Join, hot_hashes: list[int], salts: int) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import with_true_size
+from tillhouse.operators.joins import materialize_if_large
 from tillhouse.sources.folders import materialize
 
 # Takes rows, their key columns, the name of the id column and the greatest id in use.
@@ -53,5 +53,5 @@ def number_blocks(rows: DataFrame, groups: Sequence[str], block: str, place: str
     blocks = rows.groupBy(*groups, block).agg(F.count("*").alias("_size"), F.min(place).alias("_first"))
     so_far = F.sum("_size").over(Window.partitionBy(*groups).orderBy(block))
     offsets = blocks.select(*groups, block, (so_far - F.col("_size") - F.col("_first") + 1).alias("_offset"))
-    placed = rows.join(with_true_size(offsets), [*groups, block])
+    placed = rows.join(materialize_if_large(offsets), [*groups, block])
     return placed.withColumn(name, F.col(place) + F.col("_offset")).drop("_offset")

@@ -12,7 +12,7 @@ from tillhouse.functions.calendar import date_key, moment, shift_month
 from tillhouse.model.changes import RowCounts
 from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.model.tables import FACT
-from tillhouse.operators.joins import Join, join_all, with_true_size
+from tillhouse.operators.joins import Join, join_all, materialize_if_large
 from tillhouse.plans.dimensions import DIMENSION_OF
 from tillhouse.plans.normalized import active_versions
 from tillhouse.plans.steps import StepRun, step
@@ -27,7 +27,7 @@ def _surrogates(warehouse: Warehouse, entity: str) -> DataFrame:
         return dimension.select(F.col(f"{entity}_src_id").alias(f"{entity}_id"), f"{entity}_surr_id")
     people = active_versions(warehouse["nf_employees_scd"].members(), "employee_id", "employee_src_id")
     versions = active_versions(dimension, "employee_src_id", "employee_surr_id")
-    return with_true_size(people.join(versions, "employee_src_id").drop("employee_src_id"))
+    return materialize_if_large(people.join(versions, "employee_src_id").drop("employee_src_id"))
 
 
 def fact_rows(warehouse: Warehouse, months: Sequence[int], run_time: datetime) -> DataFrame:

@@ -72,4 +72,5 @@ def run_load(
         with ThreadPoolExecutor(max_workers=len(steps)) as pool:
             for step in steps:
                 started[step.target] = pool.submit(inheritable_thread_target(warehouse.spark)(run), step)
+            batch.rows_read = landing.select("source_name").count()
         return LoadResult(batch.batch_id, {target: future.result() for target, future in started.items()})

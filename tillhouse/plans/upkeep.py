@@ -19,7 +19,7 @@ from tillhouse.operators.numbering import with_consecutive_ids
 from tillhouse.plans import mapping, normalized
 from tillhouse.plans.landing import Landing
 from tillhouse.plans.steps import merge_target
-from tillhouse.sources.folders import temporary_folder
+from tillhouse.sources.folders import materialize
 from tillhouse.sources.journal import Journal
 from tillhouse.sources.warehouse import Warehouse
 
@@ -38,9 +38,7 @@ def merge_customers(warehouse: Warehouse, landing: Landing, run_time: datetime)
 
     def merge() -> RowCounts:
         target = merge_target(table, key, with_consecutive_ids)
-        with temporary_folder(warehouse.spark, "customers") as work:
-            batch = work.materialize(survivors)
-            return table.merge(overwrite_changes(target, batch, normalized.CUSTOMER_ATTRIBUTES, run_time))
+        return table.merge(overwrite_changes(target, materialize(survivors), normalized.CUSTOMER_ATTRIBUTES, run_time))
 
     return Journal(warehouse).run("merge_customers", "nf_customers", merge)
 

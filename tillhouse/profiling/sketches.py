@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.model.channels import Channel
-from tillhouse.operators.frames import aggregate_to_rows
+from tillhouse.operators.frames import aggregate_to_rows, named
 from tillhouse.operators.joins import frequent_values
 from tillhouse.plans.landing import Landing
 
@@ -20,20 +20,18 @@ def distinct_estimates(landing: Landing, precision_bits: int = 14) -> DataFrame:
     """The approximate number of distinct clean values of every source column; 14 bits give about 0.8%."""
 
     def estimate(channel: Channel, rows: DataFrame) -> DataFrame:
-        def sketched(name: str):
-            return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), precision_bits)
-
+        hashes = {column.name: F.when(F.isnotnull(column.name), F.xxhash64(column.name)) for column in channel.columns}
         columns = [
             {
                 "source_name": channel.name,
                 "column_name": column.raw_name,
                 "total_rows": F.count("*"),
                 "filled_rows": F.count(column.name),
-                "approx_distinct": F.hll_sketch_estimate(sketched(column.name)),
+                "approx_distinct": F.hll_sketch_estimate(F.hll_sketch_agg(column.name, precision_bits)),
             }
             for column in channel.columns
         ]
-        return aggregate_to_rows(rows, columns)
+        return aggregate_to_rows(rows.select(*named(hashes)), columns)
 
     return landing.per_channel(estimate)
 

@@ -19,14 +19,15 @@ from tillhouse.operators.frames import union_all, with_every_label
 from tillhouse.operators.running import max_before, with_running
 from tillhouse.plans import mapping
 from tillhouse.plans.dimensions import with_places
-from tillhouse.plans.landing import Landing
+from tillhouse.plans.landing import ARRIVAL, Landing
 from tillhouse.quality.grading import FAIL, WARN, pass_if
 from tillhouse.sources.folders import materialize
+from tillhouse.sources.warehouse import Warehouse
 
 
 def first_load_keys(landing: Landing) -> dict[str, DataFrame]:
     """The keys that landing, mapping and fact would hold after loading these rows, by check name."""
-    lines = landing.sale_lines("transaction_id", F.to_date("transaction_dt").alias("day"))
+    lines = materialize(landing.sale_lines("transaction_id", F.to_date("transaction_dt").alias("day")).drop(*ARRIVAL))
     entities = (mapping.CUSTOMER, mapping.PRODUCT, mapping.DELIVERY, mapping.ENGAGEMENT)
     return {
         **{f"{channel.name}_transaction_id": rows.select("transaction_id") for channel, rows in landing.clean.items()},

@@ -11,7 +11,7 @@ from tillhouse.functions.cleaning import is_known
 from tillhouse.functions.keys import is_sale
 from tillhouse.model.channels import MEASURES, Channel
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import Join, join_all, join_members, with_true_size
+from tillhouse.operators.joins import Join, join_all, join_members, materialize_if_large
 from tillhouse.operators.merge import differs
 from tillhouse.plans import mapping
 from tillhouse.plans.landing import ARRIVAL, Landing, standardize
@@ -41,7 +41,7 @@ def dropped_rows(raw: Mapping[Channel, DataFrame]) -> DataFrame:
         .when(F.col("transaction_dt").isNull(), "no_transaction_time")
         .when(is_copy, F.when(differs(MEASURES, "kept"), "conflict").otherwise("repeat"))
     )
-    judged = join_members(rows, with_true_size(resent), ["row_sig"]).select(
+    judged = join_members(rows, materialize_if_large(resent), ["row_sig"]).select(
         "source_name",
         "batch_id",
         "source_row_num",

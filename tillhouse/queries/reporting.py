@@ -112,8 +112,10 @@ def visible_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visible_customer_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earlier sales that each customer session may see; the 20 latest of each are stored as evidence."""
-    names = ("app_sessions", "prior_customers", "prior_transactions")
-    visible = visibility.visible_transactions(*(read_input(spark, data_dir, name) for name in names))
-    visible = materialize(visible.select("session_id", "row_sig", "transaction_id", "transaction_dt", "total_sales"))
+    sessions, customers, lines = (
+        read_input(spark, data_dir, name) for name in ("app_sessions", "prior_customers", "prior_transactions")
+    )
+    lines = lines.select("row_sig", "transaction_id", "transaction_dt", "total_sales", "customer_id")
+    visible = materialize(visibility.visible_transactions(sessions, customers, lines).drop("customer_id"))
     Warehouse.scratch(spark).keep("access_evidence", visibility.latest_per_session(visible))
     return visible

@@ -21,7 +21,7 @@ from tillhouse.model.channels import MEASURES
 from tillhouse.model.markers import UNKNOWN_TEXT
 from tillhouse.model.tables import FACT, TABLES
 from tillhouse.operators.dedup import best_per_key
-from tillhouse.operators.joins import Join, join_all, with_true_size
+from tillhouse.operators.joins import Join, join_all, materialize_if_large
 from tillhouse.plans.dimensions import DIMENSION_OF, with_places
 from tillhouse.plans.landing import Landing, first_arrivals
 from tillhouse.plans.normalized import CUSTOMER_PRECEDENCE
@@ -64,7 +64,8 @@ class StoredStar:
             if wanted := [name for name in spec.columns if name in attributes]:
                 members = self.warehouse.table(spec).read().select(spec.id_column, *wanted)
                 lookups.append(Join(members, [spec.id_column]))
-        return join_all(fact, lookups).select(*columns)
+        needed = {*columns, *(lookup.on[0] for lookup in lookups)}
+        return join_all(fact.select(*(name for name in fact.columns if name in needed)), lookups).select(*columns)
 
     def customer_profiles(self) -> DataFrame:
         customers = self.warehouse["nf_customers"].members()
@@ -101,7 +102,7 @@ class LandedStar:
         if entity == "product":
             is_member &= F.col(key) != keys.blank_key(entity)
         judged = self.landing.select(key, f"{entity}_id").groupBy(key).agg(F.bool_and(~is_member).alias(f"has_no_{entity}"))
-        return with_true_size(judged.where(f"has_no_{entity}"))
+        return materialize_if_large(judged.where(f"has_no_{entity}"))
 
     def customer_profiles(self) -> DataFrame:
         place = {

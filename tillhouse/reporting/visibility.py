@@ -80,7 +80,7 @@ def visible_customers(sessions: DataFrame, customers: DataFrame) -> DataFrame:
 
 def visible_transactions(sessions: DataFrame, customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """The sales of the customers that each session may see."""
-    own = visible_customers(sessions, customers).select("session_id", "customer_id")
+    own = visible_customers(sessions, customers.select("customer_id", "customer_id_nk")).drop("customer_id_nk")
     return join_members(transactions, own, ["customer_id"], "inner").select("session_id", *transactions.columns)
 
 

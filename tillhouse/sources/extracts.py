@@ -19,7 +19,7 @@ from tillhouse.model.channels import CHANNELS, Channel
 from tillhouse.operators.numbering import number_blocks
 from tillhouse.sources.folders import Folder, WorkFolder
 
-PIECE_LINES = 200_000
+MIN_PIECE_LINES, MAX_PIECE_LINES = 2_000, 1_000_000
 PIECE_LINE_END = "\r\n"
 
 _PIECE_PATH = r"/extract=([^/]+)/first_line=(-?\d+)/[^/]+$"
@@ -27,13 +27,16 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"'}
 
 
-def write_extracts(lines: DataFrame, folder: str, piece_lines: int = PIECE_LINES) -> None:
+def write_extracts(lines: DataFrame, folder: str, piece_lines: int | None = None) -> None:
     """Restore archived lines (``file_path``, ``line_no``, ``line_text``) as CSV files in a drop folder.
 
-    Each extract is written in pieces of ``piece_lines`` lines, so that many tasks share a large one.
-    Absent lines are written blank, which keeps every line at its number. Read the result with
-    ``line_end=PIECE_LINE_END``.
+    Each extract is written in pieces of ``piece_lines`` lines, by default a few per core, so that many
+    tasks share a large one. Absent lines are written blank, which keeps every line at its number. Read
+    the result with ``line_end=PIECE_LINE_END``.
     """
+    if piece_lines is None:
+        even_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+        piece_lines = min(max(even_share, MIN_PIECE_LINES), MAX_PIECE_LINES)
     first_line = F.col("line_no") - F.pmod(F.col("line_no") - 1, F.lit(piece_lines))
     safe_name = F.translate(F.replace(F.url_encode("file_path"), F.lit("*"), F.lit("%2A")), "%", "~")
     placed = lines.withColumns({"extract": safe_name, "first_line": first_line})

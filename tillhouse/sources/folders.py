@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -109,6 +110,24 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[WorkFolder]:
         folder.discard()
 
 
+_intermediates: ContextVar[list[WorkFolder]] = ContextVar("intermediates")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared checkpoint area."""
-    return work_folder(rows.sparkSession, "rows").materialize(rows)
+    folder = work_folder(rows.sparkSession, "rows")
+    _intermediates.get([]).append(folder)
+    return folder.materialize(rows)
+
+
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """Remove what :func:`materialize` writes within the block, for work whose results end up in tables."""
+    token = _intermediates.set([])
+    try:
+        yield
+    finally:
+        made = _intermediates.get()
+        _intermediates.reset(token)
+        for folder in made:
+            folder.discard()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.changes import RowCounts
 from tillhouse.model.tables import ID, INT, TABLES, TableSpec
 from tillhouse.operators.dedup import best_per_key
-from tillhouse.sources.folders import Folder
+from tillhouse.sources.folders import Folder, discarding_intermediates
 from tillhouse.sources.warehouse import Warehouse
 
 STARTED, SUCCESS, FAILED = "STARTED", "SUCCESS", "FAILED"
@@ -55,7 +55,8 @@ class Batch:
         }
         self.record(etl_step_run=step | {"status": STARTED})
         try:
-            counts = work()
+            with discarding_intermediates():
+                counts = work()
         except Exception as error:
             self.record(
                 etl_step_run=step | {"status": FAILED, "end_ts": utc_now(), "error_message": str(error)},

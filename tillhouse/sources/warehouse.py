@@ -202,6 +202,8 @@ class Table:
         observation = Observation()
         declared = (f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in spec.columns.items())
         observed = rows.observe(observation, *map(F.expr, measures)).selectExpr(*declared)
+        if spec.sort_column:
+            observed = observed.sortWithinPartitions(spec.partition_column, spec.sort_column)
         observed.write.parquet(path, partitionBy=spec.partition_column)
         return dict(observation.get)
 

@@ -12,6 +12,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_members
 from tillhouse.plans.landing import Landing
 from tillhouse.plans.upkeep import HISTORY, dated_observations, employee_history
+from tillhouse.sources.folders import discarding_intermediates
 from tillhouse.sources.journal import utc_now
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start, table_stream
@@ -36,5 +37,7 @@ def merge_observations(warehouse: Warehouse, observations: DataFrame, epoch: int
         stored.append(observations.withColumn("insert_dt", moment(utc_now())), label=f"epoch-{epoch}")
     arrived, consumed = history.unseen_in(stored)
     touched = arrived.select(*key).distinct()
-    rebuilt = employee_history(join_members(stored.read(), touched, key, "left_semi"))
-    history.replace(union_all([join_members(history.read(), touched, key, "left_anti"), rebuilt]), consumed=consumed)
+    untouched = join_members(history.read(), touched, key, "left_anti")
+    with discarding_intermediates():
+        rebuilt = employee_history(join_members(stored.read(), touched, key, "left_semi"))
+        history.replace(union_all([untouched, rebuilt]), consumed=consumed)

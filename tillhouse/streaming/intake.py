@@ -57,8 +57,8 @@ def _extend_clean(warehouse: Warehouse, channel: Channel) -> RowCounts:
 
 
 def _extend_mapping(warehouse: Warehouse) -> RowCounts:
-    clean, consumed = {}, {}
+    table, clean, consumed = warehouse["mapping_transactions"], {}, {}
     for channel in CHANNELS:
-        clean[channel], versions = warehouse["mapping_transactions"].unseen_in(warehouse[channel.clean_table])
+        clean[channel], versions = table.unseen_in(warehouse[channel.clean_table])
         consumed |= versions
-    return append_first_sightings(warehouse, mapped_sale_rows(Landing(clean)), consumed)
+    return append_first_sightings(table, mapped_sale_rows(Landing(clean)), consumed)

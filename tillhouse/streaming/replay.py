@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model.channels import INCREMENTAL, Channel
+from tillhouse.operators.frames import union_all
 from tillhouse.plans.ingestion import Intake
 from tillhouse.plans.landing import is_increment
 from tillhouse.session import run_together
@@ -31,8 +32,9 @@ def _replay(deliveries: Iterable[Column], deliver: Callable[[Column], object], j
 
 
 def _scattered(*names: str) -> list[Column]:
-    """Two deliveries of about equal size, in no meaningful order."""
-    return [F.xxhash64(*names) < 0, F.xxhash64(*names) >= 0]
+    """Three deliveries of about equal size, in no meaningful order."""
+    lot, edge = F.xxhash64(*names), 2**63 // 3
+    return [lot < -edge, lot.between(-edge, edge), lot > edge]
 
 
 def replay_raw(
@@ -40,7 +42,9 @@ def replay_raw(
     raw: Mapping[Channel, DataFrame],
     start_job: Callable[[Warehouse, Mapping[Channel, str]], StreamingQuery],
 ) -> None:
-    """Deliver raw rows to a sales stream in arrival order: the bulk, then the increment."""
+    """Deliver raw rows to a sales stream in arrival order: the bulk, the earlier increments, the latest."""
+    (latest,) = union_all(rows.select("batch_id") for rows in raw.values()).agg(F.max("batch_id")).first()
+    is_latest = F.col("batch_id") == latest
     with temporary_folder(warehouse.spark, "inbox") as work:
         inboxes = {channel: f"{work.path}/{channel.name}" for channel in raw}
 
@@ -48,7 +52,8 @@ def replay_raw(
             writes = [partial(rows.where(belongs).write.parquet, inboxes[channel], "append") for channel, rows in raw.items()]
             run_together(warehouse.spark, writes)
 
-        _replay([~is_increment(), is_increment()], deliver, partial(start_job, warehouse, inboxes))
+        deliveries = [~is_increment(), is_increment() & ~is_latest, is_increment() & is_latest]
+        _replay(deliveries, deliver, partial(start_job, warehouse, inboxes))
 
 
 def replay_extracts(warehouse: Warehouse, lines: DataFrame) -> None:

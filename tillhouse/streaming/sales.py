@@ -16,13 +16,14 @@ from tillhouse.operators.frames import union_all
 from tillhouse.plans.landing import Landing
 from tillhouse.plans.mapping import mapped_sale_rows, new_sale_lines
 from tillhouse.sources.journal import utc_now
-from tillhouse.sources.warehouse import Versions, Warehouse
+from tillhouse.sources.warehouse import Table, Versions, Warehouse
 from tillhouse.streaming.runner import start, table_stream
 
+Inboxes = Mapping[Channel, str]
 
-def append_first_sightings(warehouse: Warehouse, sale_rows: DataFrame, consumed: Versions | None = None) -> RowCounts:
-    """Add the signatures that ``mapping_transactions`` lacks."""
-    table = warehouse["mapping_transactions"]
+
+def append_first_sightings(table: Table, sale_rows: DataFrame, consumed: Versions | None = None) -> RowCounts:
+    """Add the signatures that a table of sale lines lacks."""
     lines = new_sale_lines(sale_rows, table.read()).withColumn("insert_dt", moment(utc_now()))
     return table.append(lines, consumed=consumed)
 
@@ -30,7 +31,7 @@ def append_first_sightings(warehouse: Warehouse, sale_rows: DataFrame, consumed:
 def update_daily_sales(warehouse: Warehouse) -> None:
     """Add the sale lines that ``daily_sales`` hasn't counted yet to their days, however old those are."""
     table = warehouse["daily_sales"]
-    lines, consumed = table.unseen_in(warehouse["mapping_transactions"])
+    lines, consumed = table.unseen_in(warehouse["counted_sales"])
     additions = lines.withColumns({"transaction_date": F.to_date("transaction_dt"), "line_count": F.lit(1)})
     totals = (
         union_all([table.read(), additions.select(*table.spec.columns)])
@@ -44,22 +45,25 @@ def update_daily_sales(warehouse: Warehouse) -> None:
     table.replace(totals, consumed=consumed)
 
 
-def _sale_stream(warehouse: Warehouse, inboxes: Mapping[Channel, str]) -> DataFrame:
+def _streamed_landing(warehouse: Warehouse, inboxes: Inboxes) -> Landing:
     raw = {channel: table_stream(warehouse.spark, inbox, channel.raw_table) for channel, inbox in inboxes.items()}
-    return mapped_sale_rows(Landing.from_raw(raw))
+    return Landing.from_raw(raw)
 
 
-def start_deduplication(warehouse: Warehouse, inboxes: Mapping[Channel, str], every: str | None = None) -> StreamingQuery:
+def start_deduplication(warehouse: Warehouse, inboxes: Inboxes, every: str | None = None) -> StreamingQuery:
     """Carry raw rows from each channel's inbox into ``mapping_transactions``, each sale once."""
-    stream = _sale_stream(warehouse, inboxes)
-    return start(warehouse, "deduplication", stream, lambda rows, _: append_first_sightings(warehouse, rows), every)
+    lines = warehouse["mapping_transactions"]
+    stream = mapped_sale_rows(_streamed_landing(warehouse, inboxes))
+    return start(warehouse, "deduplication", stream, lambda rows, _: append_first_sightings(lines, rows), every)
 
 
-def start_daily_sales(warehouse: Warehouse, inboxes: Mapping[Channel, str], every: str | None = None) -> StreamingQuery:
-    """Like :func:`start_deduplication`, and update ``daily_sales`` after each micro-batch."""
+def start_daily_sales(warehouse: Warehouse, inboxes: Inboxes, every: str | None = None) -> StreamingQuery:
+    """Update ``daily_sales`` after each micro-batch. A narrow table of its own remembers what was counted."""
+    counted = warehouse["counted_sales"]
 
     def process(rows: DataFrame, _: int) -> None:
-        append_first_sightings(warehouse, rows)
+        append_first_sightings(counted, rows)
         update_daily_sales(warehouse)
 
-    return start(warehouse, "daily_sales", _sale_stream(warehouse, inboxes), process, every)
+    stream = _streamed_landing(warehouse, inboxes).sale_rows(*counted.spec.columns)
+    return start(warehouse, "daily_sales", stream, process, every)
