@@ -35,15 +35,19 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     """Equal as multisets; floats may differ by rounding noise."""
 
     def exact(row: tuple) -> tuple:
-        return tuple(tuple(value) if isinstance(value, list) else value for value in row if not isinstance(value, float))
+        return tuple(
+            tuple(value) if isinstance(value, list) else value for value in row if not isinstance(value, float)
+        )
 
     def floats(rows: list[tuple]) -> dict[tuple, float]:
-        return {(*exact(row), place): value for row in rows for place, value in enumerate(row) if isinstance(value, float)}
+        return {
+            (*exact(row), place): value for row in rows for place, value in enumerate(row) if isinstance(value, float)
+        }
 
     actual, expected = list(actual), list(expected)
     found, wanted = Counter(map(exact, actual)), Counter(map(exact, expected))
     extra, missing = list(found - wanted), list(wanted - found)
-    assert not extra and not missing, f"{len(extra)} extra, e.g. {extra[:2]}; {len(missing)} missing, e.g. {missing[:2]}"
+    assert not extra + missing, f"{len(extra)} extra, e.g. {extra[:2]}; {len(missing)} missing, e.g. {missing[:2]}"
     assert floats(actual) == pytest.approx(floats(expected), rel=1e-9, abs=1e-7)
 
 

@@ -6,7 +6,7 @@ import csv
 import io
 import random
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -78,7 +78,9 @@ def frame(spark: SparkSession, table: str, rows: Sequence[Mapping[str, object]])
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), schema))
 
 
-def raw_frames(spark: SparkSession, offline: Sequence[dict] = (), online: Sequence[dict] = ()) -> dict[Channel, DataFrame]:
+def raw_frames(
+    spark: SparkSession, offline: Sequence[dict] = (), online: Sequence[dict] = ()
+) -> dict[Channel, DataFrame]:
     """Raw tables whose rows differ from an ordinary one in the given fields."""
     return {
         channel: frame(spark, channel.raw_table, [raw_row(channel, no, **values) for no, values in enumerate(rows, 1)])
@@ -102,10 +104,12 @@ def csv_line(channel: Channel, row: Mapping[str, object] | None = None) -> str:
 def odd_rows(seed: int, size: int = 150) -> dict[str, list[dict[str, object]]]:
     """Rows for every input table, drawn from so few values that ties, copies and edge cases abound."""
     draw = random.Random(seed)
-    pick = lambda *values: draw.choice(values)
     times = [datetime(2022, 5, 1) + timedelta(minutes=20 * step) for step in range(8)]
     people = ["employee_name1-2000-02-01", "a-2000-02-01", "A-2000-02-01", "n.a.-1900-01-01", "n.a.", "stranger", ""]
 
+    def pick(*values: object) -> object:
+        return draw.choice(values)
+
     def odd_raw(channel: Channel) -> list[dict[str, object]]:
         rows = []
         for row_no in range(1, size + 1):
@@ -122,7 +126,12 @@ def odd_rows(seed: int, size: int = 150) -> dict[str, list[dict[str, object]]]:
 
     def run() -> dict[str, object]:
         status = pick("SUCCESS", "SUCCESS", "FAILED", "STARTED", "success")
-        return {"status": status, "start_ts": pick(*times), "end_ts": pick(None, *times), "error_message": pick(None, "x")}
+        return {
+            "status": status,
+            "start_ts": pick(*times),
+            "end_ts": pick(None, *times),
+            "error_message": pick(None, "x"),
+        }
 
     raw = {channel: odd_raw(channel) for channel in CHANNELS}
     lines = []
@@ -139,7 +148,10 @@ def odd_rows(seed: int, size: int = 150) -> dict[str, list[dict[str, object]]]:
         **{channel.raw_table: rows for channel, rows in raw.items()},
         "extract_lines": lines,
         "employee_feed": [
-            job() | {"employee_src_id": pick(None, *people), "transaction_dt": pick(None, datetime(2024, 12, 28), *times)}
+            job() | {
+                "employee_src_id": pick(None, *people),
+                "transaction_dt": pick(None, datetime(2024, 12, 28), *times),
+            }
             for _ in range(40)
         ]
         + [job() | {"employee_src_id": "undated", "transaction_dt": pick(None, datetime(1899, 1, 1))}],
@@ -173,7 +185,11 @@ def odd_rows(seed: int, size: int = 150) -> dict[str, list[dict[str, object]]]:
             for no in range(40)
         ],
         "etl_batch_run": [
-            run() | {"batch_id": batch, "job_name": pick("one", "other"), "trigger_type": "MANUAL"} for batch in range(900, 930)
+            run() | {
+                "batch_id": batch,
+                "job_name": pick("one", "other"),
+                "trigger_type": "MANUAL",
+            } for batch in range(900, 930)
         ],
         "etl_step_run": [
             run()
@@ -190,7 +206,11 @@ def odd_rows(seed: int, size: int = 150) -> dict[str, list[dict[str, object]]]:
         ],
         "etl_log": [
             {"log_id": 900_000 + no, "log_ts": pick(None, *times[:2]), "procedure_name": pick("p", "P")}
-            | {"table_name": pick(None, "n.a.", "t"), "status": pick(None, "FAILED"), "log_type": pick("ERROR", "error")}
+            | {
+                "table_name": pick(None, "n.a.", "t"),
+                "status": pick(None, "FAILED"),
+                "log_type": pick("ERROR", "error"),
+            }
             | {"batch_id": pick(None, 901)}
             for no in range(30)
         ],

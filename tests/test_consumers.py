@@ -63,7 +63,10 @@ def test_an_employee_sees_own_rows_and_allowed_positions(loaded, table):
 
 
 def test_a_customer_sees_own_profiles_sales_and_places(loaded):
-    rows = {name: loaded[f"nf_{name}"].read().collect() for name in ("customers", "transactions", "addresses", "cities", "states")}
+    rows = {
+        name: loaded[f"nf_{name}"].read().collect()
+        for name in ("customers", "transactions", "addresses", "cities", "states")
+    }
     card = min(row.customer_id_nk for row in rows["customers"] if row.address_id > 0)
 
     def linked(name: str, link: str, origin: list) -> list:
@@ -76,7 +79,9 @@ def test_a_customer_sees_own_profiles_sales_and_places(loaded):
     expected["states"] = linked("states", "state_id", expected["cities"])
     for name, own in expected.items():
         assert 0 < len(own) < len(rows[name])
-        assert_same_rows(secured_view(loaded, f"nf_{name}", AppSession(CUSTOMER_ROLE, current_customer_id_nk=card)).collect(), own)
+        assert_same_rows(
+            secured_view(loaded, f"nf_{name}", AppSession(CUSTOMER_ROLE, current_customer_id_nk=card)).collect(), own
+        )
 
 
 @pytest.mark.parametrize("card", [None, "", "n.a."])
@@ -86,7 +91,12 @@ def test_an_unidentified_customer_sees_nothing(loaded, card):
 
 def test_roles_reach_only_their_tables(loaded):
     assert secured_view(loaded, FACT, AppSession("role_bi_reader")).count() == loaded[FACT].read().count()
-    for role, table in (("role_bi_reader", "nf_customers"), (CUSTOMER_ROLE, FACT), (EMPLOYEE_ROLE, "nf_states"), ("guest", FACT)):
+    for role, table in (
+        ("role_bi_reader", "nf_customers"),
+        (CUSTOMER_ROLE, FACT),
+        (EMPLOYEE_ROLE, "nf_states"),
+        ("guest", FACT),
+    ):
         with pytest.raises(PermissionError):
             secured_view(loaded, table, AppSession(role))
 

@@ -43,7 +43,9 @@ def test_hot_keys_include_every_frequent_value_and_no_rare_one(spark, mixed_data
         SELECT source_name, column_name, cell, count(*) / sum(count(*)) OVER (PARTITION BY source_name, column_name)
         FROM clean_cells WHERE column_name IN {LOOKUP_IDS} GROUP BY source_name, column_name, cell"""
     shares = {row[:3]: row[3] for row in from_cells(mixed_data, statement)}
-    found = {row[:3]: row.approx_rows / row.total_rows for row in profiling.approx_hot_keys(spark, mixed_data).collect()}
+    found = {
+        row[:3]: row.approx_rows / row.total_rows for row in profiling.approx_hot_keys(spark, mixed_data).collect()
+    }
     assert {key for key, share in shares.items() if share >= 0.01} <= set(found)
     assert all(shares[key] >= 0.005 and abs(shares[key] - share) <= 0.005 for key, share in found.items())
 
@@ -76,7 +78,9 @@ def test_forecast_equals_a_dense_least_squares_fit(spark):
         "source_system string, product_category string, day date, sales decimal(20,2)",
     )
     training = forecast.TrainingDays(first, first + timedelta(44))
-    result = forecast.forecast(forecast.fit(daily, training), daily, training, days=10).orderBy("forecast_date").collect()
+    result = forecast.forecast(
+        forecast.fit(daily, training), daily, training, days=10
+    ).orderBy("forecast_date").collect()
 
     design = np.array([[day, *(day % 7 == weekday for weekday in range(7))] for day in range(55)], dtype=float)
     weights = np.linalg.lstsq(design[:45], [sales.get(day, 0) for day in range(45)])[0]

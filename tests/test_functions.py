@@ -29,7 +29,9 @@ READINGS = {
     },
     Reading.TIME: {
         "31/12/2024 23:59": datetime(2024, 12, 31, 23, 59),
-        **dict.fromkeys(["31-12-2024 24:00", "31-12-2024 10:60", "31-12-2024", "31-12-2024 10:00:00", "31-04-2024 10:00"]),
+        **dict.fromkeys(
+            ["31-12-2024 24:00", "31-12-2024 10:60", "31-12-2024", "31-12-2024 10:00:00", "31-04-2024 10:00"]
+        ),
     },
     Reading.COUNT: {"007": 7, "2147483647": 2147483647, **dict.fromkeys(["2147483648", "-1", "+1", "1.0", "٣", "1\n"])},
     Reading.SIGNED_COUNT: {" -5 ": -5, **dict.fromkeys(["--5", "5-", "1e3"])},
@@ -63,7 +65,13 @@ def test_signature_is_the_md5_of_source_ids_and_times(spark):
 
 
 def test_keys_of_a_sale_fall_back_where_values_are_missing(spark):
-    row = {"date_of_birth": "", "store_location": "", "store_state": "", "employee_hire_date": "", "employee_name": "Bo"}
+    row = {
+        "date_of_birth": "",
+        "store_location": "",
+        "store_state": "",
+        "employee_hire_date": "",
+        "employee_name": "Bo",
+    }
     keys = landing_of(spark, [row]).select("customer_src_id", "store_src_id", "city_src_id", "employee_src_id").first()
     assert tuple(keys) == (
         "gender1-marital_status1-n.a.-2000-02-01-customer_zip_code1-customer_city1-customer_state1",
@@ -93,7 +101,9 @@ def test_calendar_agrees_with_python_across_year_ends_and_a_leap_day(spark):
     ],
 )
 def test_fiscal_periods(spark, day, first_month, expected):
-    assert tuple(spark.range(1).select(*named(fiscal_attributes(F.to_date(F.lit(day)), first_month))).first()) == expected
+    assert tuple(
+        spark.range(1).select(*named(fiscal_attributes(F.to_date(F.lit(day)), first_month))).first()
+    ) == expected
 
 
 def test_months_shift_across_years():

@@ -42,7 +42,9 @@ def test_values_and_row_numbers_survive_a_file_split_among_tasks(warehouse, drop
     settings({"spark.sql.files.maxPartitionBytes": "5000"})
     draw = random.Random(1)
     rows = [
-        {name: "".join(draw.choices('a"",\\ \t#é', k=draw.randrange(5))) for name in ONLINE.raw_names} for _ in range(300)
+        {
+            name: "".join(draw.choices('a"",\\ \t#é', k=draw.randrange(5))) for name in ONLINE.raw_names
+        } for _ in range(300)
     ]
     text = line_end.join([csv_line(ONLINE), *(csv_line(ONLINE, row) for row in rows)])
     (drop / "odd [1] 100%+_on.csv").write_bytes(text.encode())

@@ -27,13 +27,22 @@ INCREMENT = [
     {"transaction_id": "t2", "total_sales": "99"},
     {"transaction_id": "late", "transaction_date": "20-01-2024 09:00"},
     {"transaction_id": "gap", "transaction_date": "20-02-2024 09:00", "product_id": "p2", "product_stock": "9"},
-    {"transaction_id": "new", "transaction_date": "02-05-2024 09:00", "employee_salary": "20", "customer_id": "d", "gender": "x"},
+    {
+        "transaction_id": "new",
+        "transaction_date": "02-05-2024 09:00",
+        "employee_salary": "20",
+        "customer_id": "d",
+        "gender": "x",
+    },
 ]
 
 
 def contents(warehouse: Warehouse) -> list:
     """Every row of every table, ids and times included."""
-    tables = (warehouse[name].read().select(F.lit(name).alias("name"), F.to_json(F.struct("*")).alias("row")) for name in STEPS)
+    tables = (
+        warehouse[name].read().select(F.lit(name).alias("name"), F.to_json(F.struct("*")).alias("row"))
+        for name in STEPS
+    )
     return sorted(union_all(tables).collect())
 
 
@@ -100,9 +109,13 @@ def test_a_resumed_load_ends_exactly_like_an_undisturbed_one(spark, after_bulk,
     assert failed.target_object == "nf_transactions" and "executor lost" in failed.error_message
 
 
-@pytest.mark.parametrize("table", ["nf_customers", "nf_products", "nf_employees_scd", "dim_products", "dim_employees_scd"])
+@pytest.mark.parametrize(
+    "table", ["nf_customers", "nf_products", "nf_employees_scd", "dim_products", "dim_employees_scd"]
+)
 def test_surrogates_are_kept_across_loads(after_bulk, after_increment, table):
-    before, after = ({row[:2] for row in warehouse[table].read().collect()} for warehouse in (after_bulk, after_increment))
+    before, after = (
+        {row[:2] for row in warehouse[table].read().collect()} for warehouse in (after_bulk, after_increment)
+    )
     assert before <= after
 
 
@@ -151,14 +164,20 @@ def test_a_given_span_adds_only_the_missing_days(warehouse):
 
 def test_adopted_sale_lines_are_not_loaded_again(spark, after_bulk, warehouse):
     adopt(warehouse, "nf_transactions", after_bulk["nf_transactions"].read().drop("month_key"))
-    assert run_load(warehouse, landing_of(spark, INCREMENT), ["nf_transactions"]).counts["nf_transactions"].inserted == 3
+    assert run_load(
+        warehouse, landing_of(spark, INCREMENT), ["nf_transactions"]
+    ).counts["nf_transactions"].inserted == 3
     with pytest.raises(ValueError, match="already has rows"):
         adopt(warehouse, "nf_transactions", after_bulk["nf_transactions"].read())
 
 
 def test_merging_the_same_batch_or_feed_again_changes_nothing(spark, loaded):
     landing = landing_of(spark, [{"last_purchase_date": ""}, {"gender": "y"}])
-    change = {"employee_src_id": "employee_name1-2000-02-01", "employee_salary": Decimal(30), "transaction_dt": SECOND_RUN}
+    change = {
+        "employee_src_id": "employee_name1-2000-02-01",
+        "employee_salary": Decimal(30),
+        "transaction_dt": SECOND_RUN,
+    }
     feed = frame(spark, "employee_feed", [change])
     assert upkeep.merge_customers(loaded, landing, SECOND_RUN) == RowCounts(inserted=1, updated=1)
     assert upkeep.merge_employee_feed(loaded, feed, SECOND_RUN) == RowCounts(inserted=1, closed=1)

@@ -16,7 +16,9 @@ STAMPS = "insert_dt timestamp, update_dt timestamp"
 @pytest.fixture
 def members(spark):
     rows = [(place, key, value, JANUARY, JANUARY) for place, (key, value) in enumerate(STORED.items(), 1)]
-    return MergeTarget(spark.createDataFrame(rows, f"id bigint, key string, value int, {STAMPS}"), ["key"], "id", max_id=6)
+    return MergeTarget(
+        spark.createDataFrame(rows, f"id bigint, key string, value int, {STAMPS}"), ["key"], "id", max_id=6
+    )
 
 
 STORED = {"same": 1, "both null": None, "raised": 1, "emptied": 1, "filled": None, "absent": 1}
@@ -49,7 +51,10 @@ def test_type_1_with_precedence_keeps_the_better_stored_row(members, batch):
 def test_type_2_versions_only_changes_that_are_later_than_the_current_version(spark):
     active = ["changed", "same", "stale", "simultaneous", "doubled"]
     stored = [(place, key, 1, MARCH, OPEN_END, True, JANUARY, JANUARY) for place, key in enumerate(active, 1)]
-    stored += [(6, "doubled", 0, JANUARY, OPEN_END, True, JANUARY, JANUARY), (7, "left", 1, JANUARY, MARCH, False, JANUARY, JANUARY)]
+    stored += [
+        (6, "doubled", 0, JANUARY, OPEN_END, True, JANUARY, JANUARY),
+        (7, "left", 1, JANUARY, MARCH, False, JANUARY, JANUARY),
+    ]
     schema = f"id bigint, key string, pay int, start_dt timestamp, end_dt timestamp, is_active boolean, {STAMPS}"
     observed = [
         ("changed", None, MAY),

@@ -29,7 +29,9 @@ def plan_of(rows) -> str:
 
 
 def test_survivors_put_nulls_lowest_and_break_ties_by_the_other_columns(spark):
-    rows = spark.createDataFrame([("a", None, "z"), ("a", 2, "x"), ("a", 2, "y"), (None, 1, "n")], "key string, rank int, note string")
+    rows = spark.createDataFrame(
+        [("a", None, "z"), ("a", 2, "x"), ("a", 2, "y"), (None, 1, "n")], "key string, rank int, note string"
+    )
     assert set(best_per_key(rows, ["key"], ["rank"]).collect()) == {("a", 2, "y"), (None, 1, "n")}
     assert set(first_per_key(rows, ["key"], ["rank"]).collect()) == {("a", None, "z"), (None, 1, "n")}
 
@@ -149,7 +151,9 @@ def test_as_of_join_picks_the_latest_of_heavily_overlapping_versions(spark):
         covering = [(start, name) for owner, start, end, name in versions if owner == key and start <= time < end]
         return max(covering)[1] if covering else None
 
-    assert sorted(found.select("no", "version.name").collect()) == [(no, brute_force(key, time)) for no, key, time in events]
+    assert sorted(found.select("no", "version.name").collect()) == [
+        (no, brute_force(key, time)) for no, key, time in events
+    ]
 
 
 def test_components_of_long_chains_hubs_and_loops(spark):

@@ -115,11 +115,17 @@ def test_the_gate_keeps_a_replayed_batch_out_until_it_is_graded_again(spark, war
 
 def test_dropped_rows_keep_their_raw_values(spark):
     (row,) = dropped_rows(raw_frames(spark, [{}], [{"transaction_date": " Soon "}])).collect()
-    assert (row.reason, row.raw_values.transaction_date, row.raw_values.store_city) == ("no_transaction_time", " Soon ", None)
+    assert (row.reason, row.raw_values.transaction_date, row.raw_values.store_city) == (
+        "no_transaction_time",
+        " Soon ",
+        None,
+    )
 
 
 def test_key_diagnostics_keep_their_worst_keys_and_handle_nulls(spark):
-    rows = spark.createDataFrame([("a", "x"), ("a", "y"), ("a", None), ("b", "x"), (None, "x")], "card string, key string")
+    rows = spark.createDataFrame(
+        [("a", "x"), ("a", "y"), ("a", None), ("b", "x"), (None, "x")], "card string, key string"
+    )
     cards = rows.select("card")
 
     assert duplicate_keys({"cards": cards})[1].collect() == [("cards", "a", 3, 1)]

@@ -70,7 +70,9 @@ def test_late_observations_split_and_merge_versions_across_a_crash(spark, wareho
         frame(spark, "employee_feed", rows).write.parquet(inbox, "append")
         employees.start_employee_history(warehouse, inbox).awaitTermination()
 
-    deliver_and_run(("split", 1, 10), ("split", 5, 10), ("merged", 1, 10), ("merged", 3, 5), ("merged", 5, 10), ("calm", 1, 1))
+    deliver_and_run(
+        ("split", 1, 10), ("split", 5, 10), ("merged", 1, 10), ("merged", 3, 5), ("merged", 5, 10), ("calm", 1, 1)
+    )
     with crashing_at(monkeypatch, employees, "employee_history"):
         deliver_and_run(("split", 3, 20))
     deliver_and_run(("merged", 3, 10))

@@ -143,7 +143,9 @@ MAPPING = (
 NORMALIZED = (
     _name_list("nf_states", "state"),
     _name_list("nf_cities", "city", state_id=ID),
-    _normalized("nf_addresses", {"address_id": ID, "address_src_id": TEXT, "zip_code": TEXT, "city_id": ID} | _INSERTED),
+    _normalized(
+        "nf_addresses", {"address_id": ID, "address_src_id": TEXT, "zip_code": TEXT, "city_id": ID} | _INSERTED
+    ),
     _name_list("nf_product_categories", "product_category"),
     _name_list("nf_promotion_types", "promotion_type"),
     _name_list("nf_shipping_partners", "shipping_partner"),
@@ -286,7 +288,9 @@ DERIVED = (
     TableSpec("employee_observations", _OBSERVATION),
     TableSpec(
         "employee_history",
-        {"employee_src_id": TEXT} | _VALIDITY | {"version_no": INT, "employee_position": TEXT, "employee_salary": MONEY},
+        {"employee_src_id": TEXT}
+        | _VALIDITY
+        | {"version_no": INT, "employee_position": TEXT, "employee_salary": MONEY},
     ),
     TableSpec(
         "counted_sales",

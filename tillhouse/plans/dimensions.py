@@ -124,9 +124,12 @@ def load_dates(
     return table.append(with_unknown_member(table, stamped, run_time), consumed=consumed)
 
 
-def cover_sales(warehouse: Warehouse, sales: DataFrame, run_time: datetime, consumed: Versions | None = None) -> RowCounts:
+def cover_sales(
+    warehouse: Warehouse, sales: DataFrame, run_time: datetime, consumed: Versions | None = None
+) -> RowCounts:
     """Widen the date dimension, without leaving gaps, until it holds the days of these sales."""
-    days = sales.select(F.to_date("transaction_dt")).union(warehouse["dim_dates"].members().select("full_date")).toDF("day")
+    covered = warehouse["dim_dates"].members().select("full_date")
+    days = sales.select(F.to_date("transaction_dt")).union(covered).toDF("day")
     first, last = days.agg(F.min("day"), F.max("day")).first()
     return load_dates(warehouse, first or date.max, last or date.min, run_time, consumed)
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,14 +85,16 @@ def transactions(run: StepRun) -> RowCounts:
 
 def rebuild_month(warehouse: Warehouse, year: int, month: int, run_time: datetime | None = None) -> RowCounts:
     """Rebuild one month from the normalized lines, late ones included, and touch no other."""
-    key = int(date(year, month, 1).strftime("%Y%m"))
-    return Journal(warehouse).run("load_fact_month", FACT, lambda: build_months(warehouse, [key], run_time or utc_now()))
+    if not 1 <= month <= 12:
+        raise ValueError(f"There is no month {month}")
+    build = partial(build_months, warehouse, [year * 100 + month], run_time or utc_now())
+    return Journal(warehouse).run("load_fact_month", FACT, build)
 
 
 def refresh_late_months(warehouse: Warehouse, run_time: datetime | None = None) -> RowCounts:
     """Rebuild exactly the months that lack sale lines."""
-    months = stale_months(warehouse)
-    return Journal(warehouse).run("refresh_fact", FACT, lambda: build_months(warehouse, months, run_time or utc_now()))
+    build = partial(build_months, warehouse, stale_months(warehouse), run_time or utc_now())
+    return Journal(warehouse).run("refresh_fact", FACT, build)
 
 
 def roll_window(warehouse: Warehouse, current_month: int, window_months: int) -> RowCounts:

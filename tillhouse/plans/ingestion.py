@@ -21,7 +21,7 @@ from tillhouse.plans.load import LoadResult, run_load
 from tillhouse.plans.steps import LoadRules, merge_target
 from tillhouse.session import run_together
 from tillhouse.sources.extracts import is_record, list_extracts, number_lines, parse_records, read_lines
-from tillhouse.sources.folders import WorkFolder, materialize, temporary_folder
+from tillhouse.sources.folders import materialize, temporary_folder
 from tillhouse.sources.journal import Batch, Journal, utc_now
 from tillhouse.sources.warehouse import Warehouse
 

@@ -61,7 +61,8 @@ VERSIONED = ("employee_position", "employee_salary")
 
 def active_versions(history: DataFrame, key: str, *columns: str) -> DataFrame:
     """Each key's active version; of several, which only an adopted history can have, the latest."""
-    return best_per_key(history.where("is_active").select(key, "start_dt", *columns), [key], ["start_dt"]).drop("start_dt")
+    active = history.where("is_active").select(key, "start_dt", *columns)
+    return best_per_key(active, [key], ["start_dt"]).drop("start_dt")
 
 
 def with_parent_ids(run: StepRun, rows: DataFrame, *parents: str, keys_like: DataFrame | None = None) -> DataFrame:
@@ -102,9 +103,11 @@ def _add_names(run: StepRun, entity: str, names: DataFrame) -> RowCounts:
 
 
 def _name_list(entity: str, mapping_table: str) -> Step:
-    return Step(
-        TABLE_OF[entity], (mapping_table,), lambda run: _add_names(run, entity, run.unseen(mapping_table).select(entity))
-    )
+    @step(TABLE_OF[entity], mapping_table)
+    def names(run: StepRun) -> RowCounts:
+        return _add_names(run, entity, run.unseen(mapping_table).select(entity))
+
+    return names
 
 
 @step("nf_states", "mapping_customers", "mapping_stores")
@@ -129,7 +132,9 @@ def addresses(run: StepRun) -> RowCounts:
 @step("nf_customers", "mapping_customers", "nf_addresses")
 def customers(run: StepRun) -> RowCounts:
     """The stored row is the survivor of all earlier descriptions, so only new ones have to compete with it."""
-    candidates = run.unseen("mapping_customers").select("customer_src_id", *CUSTOMER_ATTRIBUTES, placed_address("customer"))
+    candidates = run.unseen("mapping_customers").select(
+        "customer_src_id", *CUSTOMER_ATTRIBUTES, placed_address("customer")
+    )
     survivors = best_per_key(candidates, ["customer_src_id"], CUSTOMER_PRECEDENCE)
     batch = with_parent_ids(run, survivors, "address", keys_like=candidates)
     return run.overwrite_members(batch, "customer_src_id", precedence=CUSTOMER_PRECEDENCE)
@@ -163,8 +168,8 @@ def products(run: StepRun) -> RowCounts:
 @step("nf_promotions", "mapping_promotions", "nf_promotion_types")
 def promotions(run: StepRun) -> RowCounts:
     survivors = best_per_key(_candidates(run, "mapping_promotions"), ["promotion_src_id"], PROMOTION_PRECEDENCE)
-    batch = with_parent_ids(run, survivors.withColumnRenamed("promotion_type", "promotion_type_src_id"), "promotion_type")
-    return run.add_members(batch, "promotion_src_id")
+    survivors = survivors.withColumnRenamed("promotion_type", "promotion_type_src_id")
+    return run.add_members(with_parent_ids(run, survivors, "promotion_type"), "promotion_src_id")
 
 
 @step("nf_deliveries", "mapping_deliveries", "nf_shipping_partners")

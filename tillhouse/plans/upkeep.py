@@ -33,7 +33,9 @@ def merge_customers(warehouse: Warehouse, landing: Landing, run_time: datetime)
     gap-free ids in key order, which two copies of a warehouse will agree on, and no address.
     """
     table, key = warehouse["nf_customers"], ["customer_src_id"]
-    described = mapping.CUSTOMER.descriptions(landing, *key, *normalized.CUSTOMER_ATTRIBUTES, "source_system", "source_table")
+    described = mapping.CUSTOMER.descriptions(
+        landing, *key, *normalized.CUSTOMER_ATTRIBUTES, "source_system", "source_table"
+    )
     survivors = best_per_key(described, key, normalized.CUSTOMER_PRECEDENCE).withColumn("address_id", F.lit(UNKNOWN_ID))
 
     def merge() -> RowCounts:
@@ -82,7 +84,9 @@ def replay_employee_history(warehouse: Warehouse, landing: Landing) -> RowCounts
     """Replace ``employee_history`` with the complete history, which the regular load only samples."""
     table = warehouse[HISTORY]
     observations = dated_observations(landing)
-    return Journal(warehouse).run("replay_employee_history", HISTORY, lambda: table.replace(employee_history(observations)))
+    return Journal(warehouse).run(
+        "replay_employee_history", HISTORY, lambda: table.replace(employee_history(observations))
+    )
 
 
 def with_seller_versions(sales: DataFrame, history: DataFrame) -> DataFrame:

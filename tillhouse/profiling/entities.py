@@ -56,7 +56,12 @@ def key_variants(landing: Landing) -> DataFrame:
 
     def candidates(channel: Channel, rows: DataFrame) -> DataFrame:
         keys = (
-            {"entity": entity, "key_columns": ",".join(names), "key": _complete_key(names), "id": F.col(natural_ids[entity])}
+            {
+                "entity": entity,
+                "key_columns": ",".join(names),
+                "key": _complete_key(names),
+                "id": F.col(natural_ids[entity]),
+            }
             for entity, variants in KEY_VARIANTS.items()
             for names in variants
             if channel.has(*names)
@@ -118,7 +123,9 @@ def repeated_descriptions(landing: Landing, limit: int = 20) -> DataFrame:
     )
     ranked = top_per_group(counted.where("row_count > 1"), ["entity"], [F.desc("row_count"), F.asc("value_key")], limit)
     totals = counted.groupBy("entity").agg(F.count("*").alias("entity_keys"))
-    return ranked.join(totals, "entity").select("entity", "value_key", "rank_no", "row_count", "distinct_ids", "entity_keys")
+    return ranked.join(totals, "entity").select(
+        "entity", "value_key", "rank_no", "row_count", "distinct_ids", "entity_keys"
+    )
 
 
 def ambiguous_deliveries(landing: Landing, limit: int = 20) -> DataFrame:
@@ -138,7 +145,8 @@ def ambiguous_deliveries(landing: Landing, limit: int = 20) -> DataFrame:
 
 def employee_workload(landing: Landing) -> DataFrame:
     """Rows per employee name, beside the spread of that count over all employees."""
-    counts = landing.select("employee_name", having=["employee_name"]).groupBy("employee_name").agg(F.count("*").alias("trx_cnt"))
+    sellers = landing.select("employee_name", having=["employee_name"])
+    counts = sellers.groupBy("employee_name").agg(F.count("*").alias("trx_cnt"))
     spread = F.struct(
         F.count("*").alias("employee_cnt"),
         F.min("trx_cnt").alias("min_trx_cnt"),
@@ -158,4 +166,6 @@ def shared_store_locations(stores: DataFrame, limit: int = 100) -> DataFrame:
         .where("distinct_store_src_ids > 1")
     )
     order = [F.desc("distinct_store_src_ids"), F.desc("total_rows"), F.asc("store_location_nk")]
-    return top_per_group(shared, [], order, limit).select("store_location_nk", "rank_no", "distinct_store_src_ids", "total_rows")
+    return top_per_group(shared, [], order, limit).select(
+        "store_location_nk", "rank_no", "distinct_store_src_ids", "total_rows"
+    )

@@ -53,7 +53,9 @@ def transaction_grain(landing: Landing) -> DataFrame:
     transactions = (
         _rows(landing, "transaction_id", *_CONTENTS.values())
         .groupBy(*_TRANSACTION)
-        .agg(F.count("*").alias("rows"), *((F.min(name) != F.max(name)).alias(what) for what, name in _CONTENTS.items()))
+        .agg(
+            F.count("*").alias("rows"), *((F.min(name) != F.max(name)).alias(what) for what, name in _CONTENTS.items())
+        )
     )
     return transactions.groupBy("source_name").agg(
         F.count("*").alias("transaction_count"),
@@ -65,6 +67,7 @@ def transaction_grain(landing: Landing) -> DataFrame:
 def candidate_keys(landing: Landing) -> DataFrame:
     """How close three composite keys come to identifying a row. Combinations with a null count too."""
     line = ("transaction_id", "product_id")
+    with_customer = F.struct(*line, "customer_id", "transaction_dt")
     in_shop = F.when(
         F.col("store_location").isNotNull(), F.struct(*line, "store_location", "employee_name", "transaction_dt")
     )
@@ -74,7 +77,7 @@ def candidate_keys(landing: Landing) -> DataFrame:
         .agg(
             F.count("*").alias("total_rows"),
             F.count_distinct(F.struct(*line)).alias("distinct_trx_product"),
-            F.count_distinct(F.struct(*line, "customer_id", "transaction_dt")).alias("distinct_trx_product_customer_dt"),
+            F.count_distinct(with_customer).alias("distinct_trx_product_customer_dt"),
             F.count_distinct(in_shop).alias("distinct_trx_product_store_employee_dt"),
         )
     )

@@ -31,7 +31,8 @@ def customer_clusters(landing: Landing) -> DataFrame:
     shared = linking.groupBy("profile").agg(F.min("node").alias("root"), F.count("*").alias("ids")).where("ids > 1")
     roots = component_roots(join_members(linking, shared, ["profile"], "inner"))
 
-    members = sightings.select("node").distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    ids = sightings.select("node").distinct()
+    members = ids.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
     return join_all(members, [Join(sizes, ["root"])], keys_like=roots).select(
         F.col("node").alias("customer_id_nk"),

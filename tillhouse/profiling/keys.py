@@ -105,5 +105,7 @@ def mapping_lookups(landing: Landing) -> dict[str, tuple[DataFrame, DataFrame]]:
         )
         for entity in entities
     }
-    places = union_all(owner.descriptions(landing).select(placed_address(owner.name)) for owner in (mapping.CUSTOMER, mapping.STORE))
+    places = union_all(
+        owner.descriptions(landing).select(placed_address(owner.name)) for owner in (mapping.CUSTOMER, mapping.STORE)
+    )
     return lookups | {"stores_to_addresses": (mapped["store"].select(address_key("store")), places.distinct())}

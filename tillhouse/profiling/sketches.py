@@ -58,5 +58,9 @@ def hot_keys(landing: Landing, columns: Sequence[str] = LOOKUP_IDS, min_share: f
 
     values = landing.per_channel(sketch).select("*", F.inline("frequent"))
     return values.where(F.col("count") >= 0.75 * min_share * F.col("total_rows")).select(
-        "source_name", "column_name", F.col("item").alias("key_value"), "total_rows", F.col("count").alias("approx_rows")
+        "source_name",
+        "column_name",
+        F.col("item").alias("key_value"),
+        "total_rows",
+        F.col("count").alias("approx_rows"),
     )

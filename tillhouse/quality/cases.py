@@ -48,7 +48,8 @@ def _example_column(table: str) -> str:
 
 def _never(table: str, finding: str, violation: Column, dimension: str, severity: str, level: str = UNIT) -> Case:
     example = F.min(F.when(violation, F.col(_example_column(table))))
-    return Case(table, finding, level, dimension, severity, [Total(table, F.count_if(violation), F.count("*"), example)])
+    probe = Total(table, F.count_if(violation), F.count("*"), example)
+    return Case(table, finding, level, dimension, severity, [probe])
 
 
 def _filled(table: str, column: str, severity: str = HIGH) -> Case:
@@ -60,7 +61,8 @@ def _not_negative(table: str, *names: str) -> Case:
 
 
 def _unique(table: str, *key: str, severity: str = HIGH) -> Case:
-    return Case(table, f"repeated {' and '.join(key)}", UNIT, "uniqueness", severity, [Keys(table, composite_key(*key), UNIQUE)])
+    probe = Keys(table, composite_key(*key), UNIQUE)
+    return Case(table, f"repeated {' and '.join(key)}", UNIT, "uniqueness", severity, [probe])
 
 
 def _found_in(table: str, column: str, other: str, other_column: str, level: str, severity: str = HIGH) -> Case:
@@ -108,7 +110,10 @@ def _landing_cases(as_of: date) -> Iterator[Case]:
         yield _adds_up(clean, [raw], "rows", F.count("*"), INTEGRATION)
         yield _found_in(clean, "transaction_id", "mapping_transactions", "transaction_id", INTEGRATION)
         is_done = (F.col("source_system") == channel.name) & (F.col("status") == DONE)
-        files = [Keys(raw, F.col("source_file_name"), CHILD), Keys(REGISTRY, F.when(is_done, F.col("file_name")), PARENT)]
+        files = [
+            Keys(raw, F.col("source_file_name"), CHILD),
+            Keys(REGISTRY, F.when(is_done, F.col("file_name")), PARENT),
+        ]
         yield Case(raw, "rows of files that aren't registered as done", INTEGRATION, "integrity", HIGH, files)
     yield _covers_channels(REGISTRY, [channel.name for channel in CHANNELS])
 
@@ -183,13 +188,17 @@ def _transaction_cases() -> Iterator[Case]:
     yield _unique(FACT, "transaction_date", "transaction_src_id", severity=MEDIUM)
     yield _not_negative(FACT, *MEASURES)
     yield _never(FACT, "total that breaks the amount formula", breaks_amount_formula(), "accuracy", HIGH)
-    yield from (_filled(FACT, name) for name in ("transaction_date_sk", "customer_surr_id", "store_surr_id", "product_surr_id"))
+    yield from (
+        _filled(FACT, name) for name in ("transaction_date_sk", "customer_surr_id", "store_surr_id", "product_surr_id")
+    )
     yield _found_in(FACT, "transaction_date_sk", "dim_dates", "date_surr_id", INTEGRATION)
     yield _adds_up(FACT, [lines], "rows", F.count("*"), SYSTEM, CRITICAL)
     yield _adds_up(FACT, [lines], "sales", sales, SYSTEM)
     yield _adds_up(FACT, _CLEAN_TABLES, "sales", sales, ACCEPTANCE)
     for entity in DIMENSION_OF:
-        yield _never(FACT, f"unknown {entity}", F.col(f"{entity}_surr_id") == UNKNOWN_ID, "completeness", MEDIUM, ACCEPTANCE)
+        yield _never(
+            FACT, f"unknown {entity}", F.col(f"{entity}_surr_id") == UNKNOWN_ID, "completeness", MEDIUM, ACCEPTANCE
+        )
 
 
 def _freshness_cases(as_of: date) -> Iterator[Case]:

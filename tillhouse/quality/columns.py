@@ -69,7 +69,8 @@ def column_completeness(raw: Mapping[Channel, DataFrame]) -> DataFrame:
         }
 
     counts = union_all(
-        aggregate_to_rows(rows, [measure(channel, column) for column in channel.columns]) for channel, rows in raw.items()
+        aggregate_to_rows(rows, [measure(channel, column) for column in channel.columns])
+        for channel, rows in raw.items()
     )
     return counts.withColumn("status", pass_if(F.col("blank_rows") + F.col("unreadable_rows") == 0))
 

@@ -65,7 +65,9 @@ def grade_batches(landing: Landing, warn_share: Decimal = WARN_SHARE) -> DataFra
     return (
         findings.select("batch_id", as_rows(checks))
         .withColumn("status", graded(failed == 0, is_minor(failed, F.col("checked_rows"), warn_share)))
-        .withColumn("decision", F.when(F.bool_or(is_blocking()).over(Window.partitionBy("batch_id")), NO_GO).otherwise(GO))
+        .withColumn(
+            "decision", F.when(F.bool_or(is_blocking()).over(Window.partitionBy("batch_id")), NO_GO).otherwise(GO)
+        )
     )
 
 

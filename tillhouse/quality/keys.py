@@ -55,7 +55,9 @@ def duplicate_keys(keys: Mapping[str, DataFrame], examples: int = 10) -> tuple[D
     stacked = union_all(rows.toDF("key").withColumn("check_name", F.lit(name)) for name, rows in keys.items())
     repeated = materialize(stacked.groupBy("check_name", "key").agg(F.count("*").alias("rows")).where("rows > 1"))
     summary = repeated.groupBy("check_name").agg(
-        F.count("*").alias("duplicate_groups"), F.sum("rows").alias("duplicate_rows"), F.max("rows").alias("largest_group")
+        F.count("*").alias("duplicate_groups"),
+        F.sum("rows").alias("duplicate_rows"),
+        F.max("rows").alias("largest_group"),
     )
     summary = with_every_label(summary, "check_name", list(keys), zeros=summary.columns[1:])
     return (

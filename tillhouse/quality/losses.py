@@ -34,7 +34,9 @@ def dropped_rows(raw: Mapping[Channel, DataFrame]) -> DataFrame:
         .agg(F.min(F.struct(*ARRIVAL, *MEASURES)).alias("kept"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    rows = landing.select("source_name", "row_sig", "transaction_id", "transaction_dt", *ARRIVAL, *MEASURES, "raw_values")
+    rows = landing.select(
+        "source_name", "row_sig", "transaction_id", "transaction_dt", *ARRIVAL, *MEASURES, "raw_values"
+    )
     is_copy = F.col("kept").isNotNull() & differs(ARRIVAL, "kept")
     reason = (
         F.when(~is_known("transaction_id"), "no_transaction_id")

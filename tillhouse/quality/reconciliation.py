@@ -41,10 +41,13 @@ def transaction_layers(warehouse: Warehouse, landing: Landing) -> dict[str, Data
 def layer_totals(layers: Mapping[str, DataFrame], warn_share: Decimal = WARN_SHARE) -> DataFrame:
     """Rows, quantity and sales of each channel in each layer, and what was lost since the layer before."""
     stacked = union_all(
-        rows.select("source_system", F.lit(layer).alias("layer"), "quantity", "total_sales") for layer, rows in layers.items()
+        rows.select("source_system", F.lit(layer).alias("layer"), "quantity", "total_sales")
+        for layer, rows in layers.items()
     )
     totals = stacked.groupBy("source_system", "layer").agg(
-        F.count("*").alias("row_count"), F.sum("quantity").alias("quantity"), money_total("total_sales").alias("total_sales")
+        F.count("*").alias("row_count"),
+        F.sum("quantity").alias("quantity"),
+        money_total("total_sales").alias("total_sales"),
     )
     cells = [
         {"source_system": system, "layer": layer, "place": place}
@@ -74,9 +77,15 @@ def missing_ids(layers: Mapping[str, DataFrame], hops: Mapping[str, tuple[str, s
     All layers are counted per id in a single aggregation, which answers every hop at once.
     """
     stacked = union_all(rows.select("transaction_id", F.lit(layer).alias("layer")) for layer, rows in layers.items())
-    counts = stacked.groupBy("transaction_id").agg(*(F.count_if(F.col("layer") == layer).alias(layer) for layer in layers))
+    counts = stacked.groupBy("transaction_id").agg(
+        *(F.count_if(F.col("layer") == layer).alias(layer) for layer in layers)
+    )
     compared = [
-        {"hop": hop, "transaction_id": F.col("transaction_id"), "missing_rows": F.when(F.col(later) == 0, F.col(earlier))}
+        {
+            "hop": hop,
+            "transaction_id": F.col("transaction_id"),
+            "missing_rows": F.when(F.col(later) == 0, F.col(earlier)),
+        }
         for hop, (earlier, later) in hops.items()
     ]
     return counts.select(as_rows(compared)).where("missing_rows > 0")
@@ -103,7 +112,8 @@ def unknown_member_usage(fact: DataFrame) -> DataFrame:
         *(F.count_if(F.col(f"{entity}_surr_id") == UNKNOWN_ID).alias(entity) for entity in DIMENSION_OF),
     )
     usage = [
-        {"dimension_name": entity, "fact_rows": F.col("fact_rows"), "unknown_rows": F.col(entity)} for entity in DIMENSION_OF
+        {"dimension_name": entity, "fact_rows": F.col("fact_rows"), "unknown_rows": F.col(entity)}
+        for entity in DIMENSION_OF
     ]
     return (
         with_every_label(counts, "source_system", _SOURCE_SYSTEMS, zeros=counts.columns[1:])

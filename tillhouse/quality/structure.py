@@ -18,7 +18,9 @@ from tillhouse.sources.warehouse import Table, Warehouse
 
 
 def _drift(found: Column, declared: Column) -> list[Column]:
-    misplaced = F.filter(declared, lambda name, place: F.array_contains(found, name) & ~F.get(found, place).eqNullSafe(name))
+    misplaced = F.filter(
+        declared, lambda name, place: F.array_contains(found, name) & ~F.get(found, place).eqNullSafe(name)
+    )
     return [
         F.array_sort(F.array_except(declared, found)).alias("missing_columns"),
         F.array_sort(F.array_except(found, declared)).alias("extra_columns"),
@@ -36,8 +38,12 @@ def header_drift(lines: DataFrame) -> DataFrame:
         .agg(F.get(F.collect_set(F.when(F.col("line_no") == 1, F.col("line_text"))), 0).alias("header"))
     )
     names = F.transform(F.split(F.replace(header, F.lit('"')), ","), lambda name: F.lower(F.trim(name)))
-    declared = F.coalesce(*(F.when(path.endswith(channel.file_suffix), F.lit(channel.raw_names)) for channel in CHANNELS))
-    compared = headers.select(path, F.when(is_blank(header), F.array()).otherwise(names).alias("found"), declared.alias("declared"))
+    declared = F.coalesce(
+        *(F.when(path.endswith(channel.file_suffix), F.lit(channel.raw_names)) for channel in CHANNELS)
+    )
+    compared = headers.select(
+        path, F.when(is_blank(header), F.array()).otherwise(names).alias("found"), declared.alias("declared")
+    )
     return compared.select(path, *_drift(F.col("found"), F.col("declared")))
 
 

@@ -73,7 +73,8 @@ def run_cases(tables: Mapping[str, DataFrame], cases: Sequence[Case], warn_share
                 )
     findings = [aggregate_to_rows(tables[name], records) for name, records in totals.items()]
     if keys:
-        findings.append(_key_findings(union_all(tables[name].select(as_rows(records)) for name, records in keys.items())))
+        emitted = union_all(tables[name].select(as_rows(records)) for name, records in keys.items())
+        findings.append(_key_findings(emitted))
     measured = (
         union_all(findings)
         .groupBy("case_no")

@@ -61,7 +61,8 @@ def load_dim_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_dim_employees_scd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee versions, mirrored from the normalized history."""
     validity = ("employee_src_id", "start_dt", "end_dt", "is_active")
-    return _published(spark, data_dir, "employee", [OFFLINE]).select(*validity, *VERSIONED, load_no(), was_updated(), "surr_id")
+    versions = _published(spark, data_dir, "employee", [OFFLINE])
+    return versions.select(*validity, *VERSIONED, load_no(), was_updated(), "surr_id")
 
 
 def load_dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,9 @@ def refresh_fact_late_months(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def roll_fact_window(spark: SparkSession, data_dir: str, current_month: int = 202501, window_months: int = 12) -> DataFrame:
+def roll_fact_window(
+    spark: SparkSession, data_dir: str, current_month: int = 202501, window_months: int = 12
+) -> DataFrame:
     """Trim a complete fact to a window of recent months, and tell which months went."""
     warehouse = after_one_load(Landing.from_folder(spark, data_dir, with_feed=True))
     before = warehouse[FACT].read()

@@ -35,7 +35,8 @@ def _landed(spark: SparkSession, data_dir: str, channel: Channel) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     with _restored_drop_folder(spark, data_dir) as intake:
         load_raw(warehouse, intake, [channel])
-    return warehouse[channel.raw_table].read().select("file_path", "source_row_num", "source_file_name", *channel.raw_names)
+    raw = warehouse[channel.raw_table].read()
+    return raw.select("file_path", "source_row_num", "source_file_name", *channel.raw_names)
 
 
 def _cleaned(spark: SparkSession, data_dir: str, channel: Channel) -> DataFrame:

@@ -22,7 +22,12 @@ def master_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing.from_folder(spark, data_dir, with_feed=True)
     result = run_load(Warehouse.scratch(spark), landing, run_time=INCREMENT_RUN_TIME, source_label="all channels")
     steps = [
-        {"step_order": STEP_ORDER[table], "target_table": table, "rows_inserted": counts.inserted, "status": counts.status}
+        {
+            "step_order": STEP_ORDER[table],
+            "target_table": table,
+            "rows_inserted": counts.inserted,
+            "status": counts.status,
+        }
         for table, counts in result.counts.items()
     ]
     return literal_rows(spark, steps, "step_order int, target_table string, rows_inserted bigint, status string")
@@ -63,7 +68,9 @@ def load_single_target(spark: SparkSession, data_dir: str, target: str = "dim_st
         }
         for table in first
     ]
-    return literal_rows(spark, steps, "step_order int, target_table string, rows_inserted bigint, rerun_inserted bigint")
+    return literal_rows(
+        spark, steps, "step_order int, target_table string, rows_inserted bigint, rerun_inserted bigint"
+    )
 
 
 def insert_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:

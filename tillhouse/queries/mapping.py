@@ -72,7 +72,8 @@ def load_map_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_map_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation of an employee's position and salary, from shop sales and the change feed."""
-    columns = "employee_src_id employee_name_nk employee_position employee_salary employee_hire_date observed_ts source_table"
+    columns = """employee_src_id employee_name_nk employee_position employee_salary employee_hire_date
+        observed_ts source_table"""
     return _mapped(spark, data_dir, "mapping_employees", columns, [OFFLINE])
 
 

@@ -28,7 +28,8 @@ def _with_parent_keys(warehouse: Warehouse, rows: DataFrame, **aliases: str) ->
 def _members(
     spark: SparkSession, data_dir: str, entity: str, channels: Sequence[Channel] = CHANNELS, **parents: str
 ) -> DataFrame:
-    warehouse = after_two_loads(Landing.from_folder(spark, data_dir, channels, with_feed=entity == "employee"), [TABLE_OF[entity]])
+    landing = Landing.from_folder(spark, data_dir, channels, with_feed=entity == "employee")
+    warehouse = after_two_loads(landing, [TABLE_OF[entity]])
     return _with_parent_keys(warehouse, warehouse[TABLE_OF[entity]].members(), **parents)
 
 
@@ -67,14 +68,17 @@ def load_nf_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(
         warehouse[TABLE_OF[entity]]
         .members()
-        .select(F.lit(entity).alias("lookup_name"), F.col(f"{entity}_name").alias("member_name"), load_no(), _nf_id(entity))
+        .select(
+            F.lit(entity).alias("lookup_name"), F.col(f"{entity}_name").alias("member_name"), load_no(), _nf_id(entity)
+        )
         for entity in entities
     )
 
 
 def load_nf_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One surviving record per customer key, overwritten when a more recent one arrives."""
-    columns = "customer_src_id customer_id_nk gender marital_status birth_of_dt membership_dt last_purchase_dt address_src_id"
+    columns = """customer_src_id customer_id_nk gender marital_status birth_of_dt membership_dt
+        last_purchase_dt address_src_id"""
     members = _members(spark, data_dir, "customer", address="address_src_id")
     return members.select(*columns.split(), load_no(), was_updated(), _nf_id("customer"))
 
@@ -82,7 +86,9 @@ def load_nf_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_nf_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per store key, linked to an address and never changed."""
     members = _members(spark, data_dir, "store", address="address_src_id")
-    return members.select("store_src_id", "store_name", "store_location_nk", "address_src_id", load_no(), _nf_id("store"))
+    return members.select(
+        "store_src_id", "store_name", "store_location_nk", "address_src_id", load_no(), _nf_id("store")
+    )
 
 
 def load_nf_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +122,9 @@ def load_nf_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_nf_employees_scd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee versions: each load adds at most one per employee, if position or salary has changed."""
     versions = _members(spark, data_dir, "employee", [OFFLINE])
-    return versions.select("employee_src_id", "start_dt", "end_dt", "is_active", *VERSIONED, load_no(), _nf_id("employee"))
+    return versions.select(
+        "employee_src_id", "start_dt", "end_dt", "is_active", *VERSIONED, load_no(), _nf_id("employee")
+    )
 
 
 def load_nf_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,5 +133,12 @@ def load_nf_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     parents = "customer product promotion delivery engagement store employee city".split()
     keys = {parent: f"{parent}_key" for parent in parents}
     return _with_parent_keys(warehouse, warehouse["nf_transactions"].read(), **keys).select(
-        "row_sig", "source_system", "transaction_id", "transaction_dt", *MEASURES, "payment_method", *keys.values(), load_no()
+        "row_sig",
+        "source_system",
+        "transaction_id",
+        "transaction_dt",
+        *MEASURES,
+        "payment_method",
+        *keys.values(),
+        load_no(),
     )

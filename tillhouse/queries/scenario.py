@@ -26,7 +26,9 @@ def after_one_load(landing: Landing, targets: Sequence[str] = tuple(STEPS)) -> W
     return warehouse
 
 
-def after_two_loads(landing: Landing, targets: Sequence[str] = tuple(STEPS), rules: LoadRules = LoadRules()) -> Warehouse:
+def after_two_loads(
+    landing: Landing, targets: Sequence[str] = tuple(STEPS), rules: LoadRules = LoadRules()
+) -> Warehouse:
     """A fresh warehouse after loading the bulk and then the increment."""
     warehouse = Warehouse.scratch(landing.spark)
     run_load(warehouse, landing.bulk(), targets, run_time=BULK_RUN_TIME, rules=rules)

@@ -16,7 +16,8 @@ graded AS (
         CASE check_name WHEN 'repeated_signature' THEN 'CRITICAL' WHEN 'promotion_window' THEN 'MEDIUM' ELSE 'HIGH' END
             AS severity,
         checked_rows, failed_rows,
-        CASE WHEN failed_rows = 0 THEN 'PASS' WHEN 20 * failed_rows <= checked_rows THEN 'WARN' ELSE 'FAIL' END AS status
+        CASE WHEN failed_rows = 0 THEN 'PASS' WHEN 20 * failed_rows <= checked_rows THEN 'WARN'
+            ELSE 'FAIL' END AS status
     FROM counted UNPIVOT (failed_rows FOR check_name IN (COLUMNS(* EXCLUDE (batch_id, checked_rows))))
 )
 SELECT *, if(bool_or(severity = 'CRITICAL' AND status = 'FAIL') OVER (PARTITION BY batch_id), 'NO_GO', 'GO') AS decision

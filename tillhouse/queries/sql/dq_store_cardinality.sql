@@ -3,7 +3,8 @@ WITH keys AS (
     SELECT 'mapping_store_key' AS check_name, store_src_id AS key FROM mapped_stores
     UNION ALL SELECT 'store_key', store_key FROM stores
     UNION ALL SELECT 'address_key', src_id FROM geography WHERE geo_level = 'address'
-    UNION ALL SELECT 'city_state_zip_code', parent_src_id || '-' || member_name FROM geography WHERE geo_level = 'address'
+    UNION ALL SELECT 'city_state_zip_code', parent_src_id || '-' || member_name
+        FROM geography WHERE geo_level = 'address'
 )
 SELECT check_name, count(size) AS duplicate_groups, coalesce(sum(size), 0)::BIGINT AS duplicate_rows,
     coalesce(max(size), 0) AS largest_group, if(duplicate_groups = 0, 'PASS', 'FAIL') AS status

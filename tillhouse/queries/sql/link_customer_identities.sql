@@ -11,5 +11,6 @@ reached(customer_id, origin) AS (
     FROM reached JOIN profiles AS own USING (customer_id) JOIN profiles AS other USING (customer_key)
     WHERE other.customer_id > origin
 )
-SELECT customer_id AS customer_id_nk, min(origin) AS cluster_id, count(*) OVER (PARTITION BY min(origin)) AS cluster_size
+SELECT customer_id AS customer_id_nk, min(origin) AS cluster_id,
+    count(*) OVER (PARTITION BY min(origin)) AS cluster_size
 FROM reached GROUP BY customer_id

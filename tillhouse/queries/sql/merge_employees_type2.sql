@@ -3,7 +3,8 @@ WITH latest AS (
     SELECT employee_src_id, coalesce(transaction_dt, TIMESTAMP '1900-01-01') AS observed,
         coalesce(employee_position, 'n.a.') AS new_position, employee_salary AS new_salary
     FROM employee_feed WHERE employee_src_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY employee_src_id ORDER BY observed DESC, new_salary DESC, new_position DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY employee_src_id
+        ORDER BY observed DESC, new_salary DESC, new_position DESC) = 1
 ),
 current_versions AS (
     SELECT * FROM prior_employees WHERE is_active

@@ -31,7 +31,8 @@ def merge_customers_type1(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, run_time = Warehouse.scratch(spark), utc_now()
     adopt(warehouse, "nf_customers", read_input(spark, data_dir, "prior_customers"))
     upkeep.merge_customers(warehouse, Landing.from_folder(spark, data_dir), run_time)
-    columns = "customer_src_id customer_id customer_id_nk gender marital_status birth_of_dt membership_dt last_purchase_dt"
+    columns = """customer_src_id customer_id customer_id_nk gender marital_status birth_of_dt
+        membership_dt last_purchase_dt"""
     return warehouse["nf_customers"].read().select(*columns.split(), _action_at(run_time, UPDATED))
 
 
@@ -42,7 +43,8 @@ def merge_employees_type2(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_input(spark, data_dir, "employee_feed")
     upkeep.merge_employee_feed(warehouse, feed, run_time, undated_start=INCREMENT_RUN_TIME)
     validity = ("employee_src_id", "start_dt", "end_dt", "is_active")
-    return warehouse["nf_employees_scd"].read().select(*validity, *VERSIONED, _action_at(run_time, CLOSED), "employee_id")
+    history = warehouse["nf_employees_scd"].read()
+    return history.select(*validity, *VERSIONED, _action_at(run_time, CLOSED), "employee_id")
 
 
 def replay_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:

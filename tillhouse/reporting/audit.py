@@ -35,7 +35,9 @@ def batch_summary(batches: DataFrame, steps: DataFrame, files: DataFrame, events
         files.groupBy("batch_id").agg(F.count("*").alias("registered_files"), F.sum("rows_read").alias("rows_read")),
         events.where(F.col("log_type") == "ERROR").groupBy("batch_id").agg(F.count("*").alias("error_events")),
     ]
-    summary = batches.select("batch_id", "job_name", "status", seconds_between("start_ts", "end_ts").alias("duration_seconds"))
+    summary = batches.select(
+        "batch_id", "job_name", "status", seconds_between("start_ts", "end_ts").alias("duration_seconds")
+    )
     for part in totals:
         summary = summary.join(part, "batch_id", "left").fillna(0, part.columns[1:])
     return summary
@@ -44,7 +46,9 @@ def batch_summary(batches: DataFrame, steps: DataFrame, files: DataFrame, events
 def restart_points(batches: DataFrame, steps: DataFrame) -> DataFrame:
     """For every failed or abandoned run, where it stopped and which later run of the job succeeded."""
     succeeded = F.col("status") == SUCCESS
-    in_order = F.struct(F.isnull("step_order").alias("unordered"), "step_order", "step_run_id", "step_name", "error_message")
+    in_order = F.struct(
+        F.isnull("step_order").alias("unordered"), "step_order", "step_run_id", "step_name", "error_message"
+    )
     progress = steps.groupBy("batch_id").agg(
         F.count_if(succeeded).alias("finished_steps"), F.min(F.when(~succeeded, in_order)).alias("stop")
     )

@@ -35,7 +35,8 @@ def _features() -> dict[str, Column]:
 def purchase_days(landing: Landing) -> DataFrame:
     """The number of sale ``lines`` of each known customer id on each ``day``."""
     rows = landing.sale_rows("customer_id_nk", F.to_date("transaction_dt").alias("day"))
-    return rows.where(is_known("customer_id_nk")).groupBy("customer_id_nk", "day").agg(F.count_distinct("row_sig").alias("lines"))
+    known = rows.where(is_known("customer_id_nk"))
+    return known.groupBy("customer_id_nk", "day").agg(F.count_distinct("row_sig").alias("lines"))
 
 
 def customer_standing(purchases: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
@@ -59,7 +60,8 @@ def train(purchases: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
     with temporary_folder(purchases.sparkSession, "churn") as work:
         # Customers with equal histories become one weighted example.
         examples = work.materialize(standing.groupBy("recency_days", "tenure_days", "visits", "churned").count())
-        outcomes = examples.agg(*(F.sum(F.when(F.col("churned") == left, F.col("count"))) for left in (True, False))).first()
+        sizes = (F.sum(F.when(F.col("churned") == outcome, F.col("count"))) for outcome in (True, False))
+        outcomes = examples.agg(*sizes).first()
         model = _RECENCY_ONLY
         if min(count or 0 for count in outcomes) >= MIN_EXAMPLES:
             fitted = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-9).fit(

@@ -39,7 +39,8 @@ class TrainingDays:
 
 def daily_series(lines: DataFrame) -> DataFrame:
     """The ``sales`` of each series on each ``day`` that has any."""
-    return lines.groupBy(*SERIES, F.to_date("transaction_dt").alias("day")).agg(money_total("total_sales").alias("sales"))
+    day = F.to_date("transaction_dt").alias("day")
+    return lines.groupBy(*SERIES, day).agg(money_total("total_sales").alias("sales"))
 
 
 def fit(daily: DataFrame, training: TrainingDays) -> DataFrame:

@@ -62,7 +62,9 @@ def customer_360(star: Star, as_of: date) -> DataFrame:
     """Recency, frequency and value of every known customer across both channels, up to a day."""
     lines = star.sales("customer_key", "source_system", "transaction_id", "transaction_dt", "total_sales")
     by_channel = {
-        f"{channel.name}_sales": money_total(F.when(F.col("source_system") == channel.source_system, F.col("total_sales")))
+        f"{channel.name}_sales": money_total(
+            F.when(F.col("source_system") == channel.source_system, F.col("total_sales"))
+        )
         for channel in CHANNELS
     }
     return (

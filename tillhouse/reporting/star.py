@@ -101,7 +101,8 @@ class LandedStar:
         is_member = is_known(f"{entity}_id")
         if entity == "product":
             is_member &= F.col(key) != keys.blank_key(entity)
-        judged = self.landing.select(key, f"{entity}_id").groupBy(key).agg(F.bool_and(~is_member).alias(f"has_no_{entity}"))
+        sightings = self.landing.select(key, f"{entity}_id")
+        judged = sightings.groupBy(key).agg(F.bool_and(~is_member).alias(f"has_no_{entity}"))
         return materialize_if_large(judged.where(f"has_no_{entity}"))
 
     def customer_profiles(self) -> DataFrame:

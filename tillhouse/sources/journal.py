@@ -127,7 +127,9 @@ class Journal:
             "initiated_by": spark.sparkContext.sparkUser(),
             "start_ts": utc_now(),
         }
-        batch.record(etl_batch_run=run | {"status": STARTED}, etl_log=batch.event(job_name, None, STARTED, "Batch opened."))
+        batch.record(
+            etl_batch_run=run | {"status": STARTED}, etl_log=batch.event(job_name, None, STARTED, "Batch opened.")
+        )
 
         def close(status: str, error: Exception | None = None) -> None:
             total = sum(batch.counts.values(), RowCounts())
@@ -139,7 +141,9 @@ class Journal:
                 "total_rows_loaded": total.inserted if batch.rows_loaded is None else batch.rows_loaded,
                 "error_message": str(error) if error else None,
             }
-            batch.record(etl_batch_run=run | outcome, etl_log=batch.event(job_name, None, status, "Batch closed.", total, error))
+            batch.record(
+                etl_batch_run=run | outcome, etl_log=batch.event(job_name, None, status, "Batch closed.", total, error)
+            )
 
         try:
             yield batch
@@ -168,8 +172,9 @@ class Journal:
 
     def register_views(self) -> None:
         """Offer the audit tables to ``spark.sql``."""
-        for name, rows in (("etl_batch_run", self.batches()), ("etl_step_run", self.steps()), ("etl_log", self.events())):
-            rows.createOrReplaceTempView(name)
+        self.batches().createOrReplaceTempView("etl_batch_run")
+        self.steps().createOrReplaceTempView("etl_step_run")
+        self.events().createOrReplaceTempView("etl_log")
 
     def _latest(self, spec: TableSpec, key: str) -> DataFrame:
         return best_per_key(self._read(spec), [key], ["end_ts"])

@@ -44,7 +44,8 @@ def take_in(warehouse: Warehouse, intake: Intake, lines: DataFrame, epoch: int)
         def land(channel: Channel) -> None:
             raw = partial(land_lines, warehouse, channel, numbered, intake, batch.batch_id, f"epoch-{epoch}")
             batch.step(10, f"load_raw_{channel.name}", channel.raw_table, raw)
-            batch.step(20, f"extend_clean_{channel.name}", channel.clean_table, partial(_extend_clean, warehouse, channel))
+            clean = partial(_extend_clean, warehouse, channel)
+            batch.step(20, f"extend_clean_{channel.name}", channel.clean_table, clean)
 
         run_together(spark, [partial(land, channel) for channel in CHANNELS])
         batch.step(30, "load_mapping_transactions", "mapping_transactions", partial(_extend_mapping, warehouse))

@@ -25,7 +25,9 @@ from tillhouse.streaming.employees import start_employee_history
 from tillhouse.streaming.intake import start_file_intake
 
 
-def _replay(deliveries: Iterable[Column], deliver: Callable[[Column], object], job: Callable[[], StreamingQuery]) -> None:
+def _replay(
+    deliveries: Iterable[Column], deliver: Callable[[Column], object], job: Callable[[], StreamingQuery]
+) -> None:
     for belongs in deliveries:
         deliver(belongs)
         job().awaitTermination()
@@ -49,7 +51,9 @@ def replay_raw(
         inboxes = {channel: f"{work.path}/{channel.name}" for channel in raw}
 
         def deliver(belongs: Column) -> None:
-            writes = [partial(rows.where(belongs).write.parquet, inboxes[channel], "append") for channel, rows in raw.items()]
+            writes = [
+                partial(rows.where(belongs).write.parquet, inboxes[channel], "append") for channel, rows in raw.items()
+            ]
             run_together(warehouse.spark, writes)
 
         deliveries = [~is_increment(), is_increment() & ~is_latest, is_increment() & is_latest]
