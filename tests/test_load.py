@@ -18,6 +18,8 @@ from tillhouse.plans import fact, normalized, upkeep
 from tillhouse.plans.dimensions import load_dates
 from tillhouse.plans.load import STEP_ORDER, STEPS, run_load, steps_for
 from tillhouse.plans.setup import adopt, set_up
+from tillhouse.plans.steps import LoadRules
+from tillhouse.reporting.star import StoredStar
 from tillhouse.sources.journal import Journal
 from tillhouse.sources.warehouse import Warehouse
 
@@ -144,6 +146,36 @@ def test_the_window_drops_old_months_from_the_fact_only(loaded):
     assert fact.roll_window(loaded, current_month=202404, window_months=2) == RowCounts(deleted=1)
     assert fact.roll_window(loaded, current_month=202404, window_months=2).status == "NO_CHANGE"
     assert fact_ids(loaded) == ["new", "t2"] and loaded["nf_transactions"].read().count() == 5
+    assert fact.window_start(loaded) == 202402
+
+
+def test_facts_can_refer_to_the_sellers_version_at_the_time_of_the_sale(loaded):
+    def salaries(rules: LoadRules) -> dict[str, int]:
+        fact.build_months(loaded, [202401, 202403, 202405], SECOND_RUN, rules)
+        return dict(StoredStar(loaded).sales("transaction_id", "employee_salary").collect())
+
+    assert salaries(LoadRules()) == {"t1": 20, "late": 20, "t2": 20, "new": 20}
+    assert salaries(LoadRules(sellers_as_of=True)) == {"t1": -1, "late": -1, "t2": 10, "new": 20}
+
+
+def test_a_dimension_reads_only_the_members_that_a_merge_changed(after_bulk, after_increment):
+    for table, changed in (("nf_customers", 1), ("nf_products", 1), ("nf_employees_scd", 2)):
+        assert after_increment[table].read(after_version=after_bulk[table].state.version).count() == changed
+
+
+def test_a_dimension_that_missed_several_merges_catches_up(spark, warehouse):
+    run_load(warehouse, landing_of(spark, [{}]), ["dim_products"])
+    run_load(warehouse, landing_of(spark, [{"product_id": "p2", "product_stock": "9"}]), ["nf_products"])
+    run_load(warehouse, landing_of(spark, [{"product_id": "p3", "product_name": "other"}]), ["dim_products"])
+    stocks = warehouse["dim_products"].members().select("product_name", "product_stock")
+    assert dict(stocks.collect()) == {"product_name1": 9, "other": 3}
+
+
+def test_of_places_that_share_a_key_the_smallest_name_wins(spark, warehouse):
+    places = [{"customer_city": "a-b", "customer_state": "c"}, {"customer_city": "a", "customer_state": "b-c"}]
+    run_load(warehouse, landing_of(spark, online=places), ["nf_cities"])
+    cities = warehouse["nf_cities"].members().join(warehouse["nf_states"].read(), "state_id")
+    assert cities.select("city_src_id", "city_name", "state_name").collect() == [("a-b-c", "a", "b-c")]
 
 
 def test_setting_up_gives_unknown_members_that_a_load_keeps(spark, warehouse):

@@ -79,6 +79,13 @@ def test_small_members_are_broadcast_without_salt(spark, skewed):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+@pytest.mark.parametrize(("how", "expected"), [("left", [(-5,), (5,)]), ("left_anti", [(-5,)])])
+def test_a_small_batch_narrows_a_long_history_before_the_shuffle(spark, how, expected):
+    joined = join_members(spark.range(-5, 6, 10), spark.range(5_000_000), ["id"], how)
+    assert "LeftSemi, BuildRight" in plan_of(joined)
+    assert sorted(joined.collect()) == expected
+
+
 def test_surrogates_are_unique_and_independent_of_partitioning(spark):
     keys = spark.range(150_000).select(F.col("id").cast("string").alias("key"))
     first, second = (with_surrogates(rows, ["key"], "id", above=41) for rows in (keys, keys.repartition(3)))

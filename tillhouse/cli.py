@@ -65,19 +65,19 @@ def _load(warehouse: Warehouse, args: Namespace) -> None:
     if args.gate:
         gate.run_gate(warehouse, landing)
         landing = gate.admitted(warehouse, landing)
-    rules = LoadRules(args.admit_new_keys, args.refresh_late_months)
+    rules = LoadRules(args.admit_new_keys, args.refresh_late_months, args.sellers_as_of)
     for table, counts in run_load(warehouse, landing, args.target or tuple(STEPS), rules=rules).counts.items():
         _tell(table, counts)
 
 
 def _rebuild_month(warehouse: Warehouse, args: Namespace) -> None:
     """Rebuild one month of the fact."""
-    _tell(FACT, fact.rebuild_month(warehouse, args.year, args.month))
+    _tell(FACT, fact.rebuild_month(warehouse, args.year, args.month, rules=LoadRules(sellers_as_of=args.sellers_as_of)))
 
 
 def _refresh_months(warehouse: Warehouse, args: Namespace) -> None:
     """Rebuild the months of the fact that lack late sales."""
-    _tell(FACT, fact.refresh_late_months(warehouse))
+    _tell(FACT, fact.refresh_late_months(warehouse, rules=LoadRules(sellers_as_of=args.sellers_as_of)))
 
 
 def _roll_window(warehouse: Warehouse, args: Namespace) -> None:
@@ -117,6 +117,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--as-of", type=date.fromisoformat, default=utc_now().date(), help="today's date, yyyy-mm-dd")
     parser.add_argument("--rows", type=int, default=50, help="how many result rows to print")
     parser.add_argument("--output", help="write the whole result to this new Parquet folder instead")
+    parser.add_argument("--sellers-as-of", action="store_true", help="link facts to the seller's version at the sale")
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run: Command) -> ArgumentParser:

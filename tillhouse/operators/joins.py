@@ -1,14 +1,19 @@
 """Joins of many rows to a table of members, safe when one key holds a large share of the rows.
 
-A member table that Spark measures as small is broadcast by Spark itself, and no key can hurt. For a
-larger one, a sketch finds the frequent keys first; their rows are spread over many tasks, and their
-few members are repeated for each of those tasks.
+Sizes decide how a join runs:
+
+* Small members are broadcast by Spark itself, and no key can hurt.
+* If only the rows are few, as in a micro-batch, their keys are broadcast to pick out the members that
+  matter, so a long history is scanned but not shuffled.
+* If both are large, a sketch finds the frequent keys first. Their rows are spread over many tasks, and
+  their few members are repeated for each of those tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +29,16 @@ _SKETCH_SIZE = 3000
 
 @dataclass(frozen=True)
 class Join:
-    """Members to join on equally named columns, as 'left', 'inner', 'left_semi' or 'left_anti'."""
+    """Members to join on equally named columns, as 'left', 'inner', 'left_semi' or 'left_anti'.
+
+    ``unique_rows`` promises that no two rows share a key, which saves looking for hot ones.
+    """
 
     members: DataFrame
     on: Sequence[str]
     how: str = "left"
     nulls_equal: bool = False
+    unique_rows: bool = False
 
 
 def frequent_values(value: Column, limit: int, sketch_size: int = _SKETCH_SIZE) -> Column:
@@ -56,7 +65,11 @@ def join_all(rows: DataFrame, joins: Sequence[Join], keys_like: DataFrame | None
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     large = {index: join for index, join in enumerate(joins) if not fits_broadcast(join.members)}
-    hot = dict(zip(large, _hot_keys(rows if keys_like is None else keys_like, list(large.values()), salts)))
+    if large and fits_broadcast(rows):
+        narrowed = (_narrowed(join, rows) if index in large else join for index, join in enumerate(joins))
+        return reduce(_plain, list(narrowed), rows)
+    risky = {index: join for index, join in large.items() if not join.unique_rows}
+    hot = dict(zip(risky, _hot_keys(rows if keys_like is None else keys_like, list(risky.values()), salts)))
     if any(hot.values()):
         # Unlike a random salt, this one is the same when a task is retried. The partition parts exact copies.
         rows = rows.withColumn("_spread", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts)))
@@ -70,6 +83,16 @@ def join_members(rows: DataFrame, members: DataFrame, on: Sequence[str], how: st
     return join_all(rows, [Join(members, on, how)])
 
 
+def only_new(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch with unique keys that have no stored counterpart."""
+    return join_all(batch, [Join(stored.select(*keys), keys, "left_anti", unique_rows=True)])
+
+
+def _narrowed(join: Join, rows: DataFrame) -> Join:
+    wanted = Join(rows.select(*join.on), join.on, "left_semi", join.nulls_equal)
+    return replace(join, members=_plain(join.members, wanted))
+
+
 def _hot_keys(rows: DataFrame, joins: Sequence[Join], tasks: int) -> list[list[int]]:
     """For each join, the hashes of at most ``HOT_KEYS`` keys that would fill over a quarter of a task."""
     if not joins:

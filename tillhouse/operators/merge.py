@@ -18,7 +18,7 @@ from tillhouse.model.changes import ACTION, CLOSED, INSERTED, UNCHANGED, UPDATED
 from tillhouse.model.markers import OPEN_END, UNKNOWN_TIME
 from tillhouse.operators.dedup import best_per_key
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import join_members
+from tillhouse.operators.joins import fits_broadcast, join_members, materialize_if_large, only_new
 from tillhouse.operators.numbering import Numbering, with_surrogates
 from tillhouse.sources.folders import materialize
 
@@ -54,7 +54,7 @@ def _numbered(rows: DataFrame, target: MergeTarget) -> DataFrame:
 def new_members(target: MergeTarget, batch: DataFrame, run_time: datetime) -> DataFrame:
     """Type 0: the batch rows whose key isn't stored, with new ids, ready to be appended."""
     if target.rows is not None:
-        batch = batch.join(target.rows.select(*target.keys), list(target.keys), "left_anti")
+        batch = only_new(batch, target.rows, target.keys)
     return _stamped(_numbered(batch, target), run_time)
 
 
@@ -67,9 +67,11 @@ def overwrite_changes(
     With ``precedence``, it does so only if it is greater in those tracked columns. Only overwritten
     rows get a new ``update_dt``, and every stored row keeps its id.
     """
-    inserted = new_members(target, batch, run_time)
     if target.rows is None:
-        return inserted
+        return new_members(target, batch, run_time)
+    if not fits_broadcast(target.rows):
+        # Once its size is known, a small batch is broadcast and the table is rewritten without a shuffle.
+        batch = materialize_if_large(batch)
     offered = batch.select(*target.keys, F.struct(*tracked).alias("_offered"))
     wins = _exceeds(precedence, "_offered") if precedence else differs(tracked, "_offered")
     changed = F.col(ACTION) == UPDATED
@@ -79,7 +81,7 @@ def overwrite_changes(
         .withColumns({name: F.when(changed, F.col(f"_offered.{name}")).otherwise(F.col(name)) for name in tracked})
         .withColumn("update_dt", F.when(changed, moment(run_time)).otherwise(F.col("update_dt")))
     )
-    return union_all([stored.drop("_offered"), inserted])
+    return union_all([stored.drop("_offered"), new_members(target, batch, run_time)])
 
 
 def version_changes(

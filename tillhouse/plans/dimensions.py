@@ -27,6 +27,7 @@ DIMENSION_OF = {
     "customer": "dim_customers",
     "engagement": "dim_engagements",
 }
+_PLACES = ("nf_addresses", "nf_cities", "nf_states")
 
 
 def with_places(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -56,30 +57,30 @@ def _with_address(run: StepRun, members: DataFrame, owner: str) -> DataFrame:
     return with_places(run.warehouse, members).withColumns({name: or_unknown(part) for name, part in parts.items()})
 
 
-@step("dim_customers", "nf_customers", "nf_addresses", "nf_cities", "nf_states", numbering=with_shifted_ids)
+@step("dim_customers", "nf_customers", lookups=_PLACES, numbering=with_shifted_ids)
 def customers(run: StepRun) -> RowCounts:
     return run.overwrite_members(_with_address(run, _unpublished(run, "customer"), "customer"), "customer_src_id")
 
 
-@step("dim_stores", "nf_stores", "nf_addresses", "nf_cities", "nf_states", numbering=with_shifted_ids)
+@step("dim_stores", "nf_stores", lookups=_PLACES, numbering=with_shifted_ids)
 def stores(run: StepRun) -> RowCounts:
     members = _unpublished(run, "store").withColumnRenamed("store_location_nk", "store_location")
     return run.add_members(_with_address(run, members, "store"), "store_src_id")
 
 
-@step("dim_products", "nf_products", "nf_product_categories", numbering=with_shifted_ids)
+@step("dim_products", "nf_products", lookups=["nf_product_categories"], numbering=with_shifted_ids)
 def products(run: StepRun) -> RowCounts:
     batch = _with_parent_name(run, _unpublished(run, "product"), "product_category")
     return run.overwrite_members(batch, "product_src_id")
 
 
-@step("dim_promotions", "nf_promotions", "nf_promotion_types", numbering=with_shifted_ids)
+@step("dim_promotions", "nf_promotions", lookups=["nf_promotion_types"], numbering=with_shifted_ids)
 def promotions(run: StepRun) -> RowCounts:
     batch = _with_parent_name(run, _unpublished(run, "promotion"), "promotion_type")
     return run.add_members(batch, "promotion_src_id")
 
 
-@step("dim_deliveries", "nf_deliveries", "nf_shipping_partners", numbering=with_shifted_ids)
+@step("dim_deliveries", "nf_deliveries", lookups=["nf_shipping_partners"], numbering=with_shifted_ids)
 def deliveries(run: StepRun) -> RowCounts:
     batch = _with_parent_name(run, _unpublished(run, "delivery"), "shipping_partner")
     return run.add_members(batch, "delivery_src_id")

@@ -13,29 +13,45 @@ from tillhouse.functions.calendar import date_key, moment, shift_month
 from tillhouse.model.changes import RowCounts
 from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.model.tables import FACT
+from tillhouse.operators.history import join_as_of
 from tillhouse.operators.joins import Join, join_all, materialize_if_large
 from tillhouse.plans.dimensions import DIMENSION_OF
 from tillhouse.plans.normalized import active_versions
-from tillhouse.plans.steps import StepRun, step
+from tillhouse.plans.steps import LoadRules, StepRun, step
+from tillhouse.sources.folders import materialize
 from tillhouse.sources.journal import Journal, utc_now
 from tillhouse.sources.warehouse import Warehouse
 
 
-def _surrogates(warehouse: Warehouse, entity: str) -> DataFrame:
-    """The dimension surrogate for each normalized id; for an employee, that of the active version."""
-    dimension = warehouse[DIMENSION_OF[entity]].members()
-    if entity != "employee":
-        return dimension.select(F.col(f"{entity}_src_id").alias(f"{entity}_id"), f"{entity}_surr_id")
-    people = active_versions(warehouse["nf_employees_scd"].members(), "employee_id", "employee_src_id")
-    versions = active_versions(dimension, "employee_src_id", "employee_surr_id")
-    return materialize_if_large(people.join(versions, "employee_src_id").drop("employee_src_id"))
+def _surrogates(warehouse: Warehouse, entity: str) -> Join:
+    """The lookup from normalized ids to the surrogates of a dimension without history."""
+    members = warehouse[DIMENSION_OF[entity]].members()
+    return Join(members.select(F.col(f"{entity}_src_id").alias(f"{entity}_id"), f"{entity}_surr_id"), [f"{entity}_id"])
 
 
-def fact_rows(warehouse: Warehouse, months: Sequence[int], run_time: datetime) -> DataFrame:
+def _seller_versions(warehouse: Warehouse) -> DataFrame:
+    """Every employee version with both its normalized id and its surrogate."""
+    version = ["employee_src_id", "start_dt"]
+    history = warehouse["nf_employees_scd"].members().select(*version, "employee_id", "end_dt", "is_active")
+    published = warehouse["dim_employees_scd"].members().select(*version, "employee_surr_id")
+    return history.join(published, version).drop("employee_src_id")
+
+
+def fact_rows(warehouse: Warehouse, months: Sequence[int], run_time: datetime, rules: LoadRules) -> DataFrame:
     """The normalized sale lines of these months with their dimension surrogates and date key."""
     lines = warehouse["nf_transactions"].read().where(F.col("month_key").isin(list(months)))
-    lookups = [Join(_surrogates(warehouse, entity), [f"{entity}_id"]) for entity in DIMENSION_OF]
-    return join_all(lines, lookups).withColumns(
+    lines = lines.drop("day_of_week", "week_of_year", "month_of_year", "city_id", "insert_dt")
+    lookups = [_surrogates(warehouse, entity) for entity in DIMENSION_OF if entity != "employee"]
+    sellers = _seller_versions(warehouse)
+    if rules.sellers_as_of:
+        resolved = join_as_of(
+            materialize(join_all(lines, lookups)), sellers, ["employee_id"], "transaction_dt", "seller"
+        )
+        resolved = resolved.withColumn("employee_surr_id", F.col("seller.employee_surr_id"))
+    else:
+        active = materialize_if_large(active_versions(sellers, "employee_id", "employee_surr_id"))
+        resolved = join_all(lines, [Join(active, ["employee_id"]), *lookups])
+    return resolved.withColumns(
         {
             **{f"{entity}_surr_id": F.coalesce(f"{entity}_surr_id", F.lit(UNKNOWN_ID)) for entity in DIMENSION_OF},
             "transaction_src_id": F.col("transaction_id"),
@@ -64,7 +80,14 @@ def missing_months(warehouse: Warehouse) -> list[int]:
     return [month for month in stale_months(warehouse) if month > latest]
 
 
-def build_months(warehouse: Warehouse, months: Sequence[int], run_time: datetime) -> RowCounts:
+def window_start(warehouse: Warehouse) -> int:
+    """The month after the last one that has been rolled out of the fact, 0 if none has."""
+    fact = warehouse[FACT].state
+    absent = set(warehouse["nf_transactions"].state.partitions) - set(fact.partitions)
+    return max((shift_month(month, 1) for month in absent if _month_of_lines(month) in fact.consumed), default=0)
+
+
+def build_months(warehouse: Warehouse, months: Sequence[int], run_time: datetime, rules: LoadRules) -> RowCounts:
     """Replace these months in one job and one commit."""
     fact = warehouse[FACT]
     if not months:
@@ -72,35 +95,40 @@ def build_months(warehouse: Warehouse, months: Sequence[int], run_time: datetime
         return RowCounts()
     version = warehouse["nf_transactions"].state.version
     consumed = {_month_of_lines(month): version for month in months}
-    counts = fact.replace_partitions(fact_rows(warehouse, months, run_time), months, consumed=consumed)
+    counts = fact.replace_partitions(fact_rows(warehouse, months, run_time, rules), months, consumed=consumed)
     return counts.noting(f"Months built: {', '.join(map(str, months))}.")
 
 
-@step(FACT, "nf_transactions", "nf_employees_scd", "dim_dates", *DIMENSION_OF.values())
+@step(FACT, "nf_transactions", lookups=["nf_employees_scd", "dim_dates", *DIMENSION_OF.values()])
 def transactions(run: StepRun) -> RowCounts:
     """Catch up with the new months. Late sales of loaded months stay out unless the rules ask for them."""
     months = stale_months if run.rules.refresh_late_months else missing_months
-    return build_months(run.warehouse, months(run.warehouse), run.run_time)
+    return build_months(run.warehouse, months(run.warehouse), run.run_time, run.rules)
 
 
-def rebuild_month(warehouse: Warehouse, year: int, month: int, run_time: datetime | None = None) -> RowCounts:
+def rebuild_month(
+    warehouse: Warehouse, year: int, month: int, run_time: datetime | None = None, rules: LoadRules = LoadRules()
+) -> RowCounts:
     """Rebuild one month from the normalized lines, late ones included, and touch no other."""
     if not 1 <= month <= 12:
         raise ValueError(f"There is no month {month}")
-    build = partial(build_months, warehouse, [year * 100 + month], run_time or utc_now())
+    build = partial(build_months, warehouse, [year * 100 + month], run_time or utc_now(), rules)
     return Journal(warehouse).run("load_fact_month", FACT, build)
 
 
-def refresh_late_months(warehouse: Warehouse, run_time: datetime | None = None) -> RowCounts:
+def refresh_late_months(
+    warehouse: Warehouse, run_time: datetime | None = None, rules: LoadRules = LoadRules()
+) -> RowCounts:
     """Rebuild exactly the months that lack sale lines."""
-    build = partial(build_months, warehouse, stale_months(warehouse), run_time or utc_now())
+    build = partial(build_months, warehouse, stale_months(warehouse), run_time or utc_now(), rules)
     return Journal(warehouse).run("refresh_fact", FACT, build)
 
 
 def roll_window(warehouse: Warehouse, current_month: int, window_months: int) -> RowCounts:
     """Take the months before a window, which ends with ``current_month`` (yyyymm), out of the fact.
 
-    Later months stay, and so do the normalized lines, from which a month can be built again.
+    Later months stay, and so do the normalized lines, from which a month can be built again. A refresh
+    does that if a late sale arrives for it.
     """
     if window_months < 1:
         raise ValueError("The window must hold at least one month")

@@ -16,9 +16,10 @@ from tillhouse.model.channels import FEED_SOURCE_TABLE, OFFLINE
 from tillhouse.model.markers import UNKNOWN_TIME
 from tillhouse.model.tables import TABLES
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import Join, join_all
+from tillhouse.operators.joins import Join, fits_broadcast, join_all, only_new
 from tillhouse.plans.landing import Landing, first_arrivals
 from tillhouse.plans.steps import Step, StepRun, step
+from tillhouse.sources.folders import materialize
 
 
 def content_columns(table: str) -> list[str]:
@@ -129,18 +130,22 @@ def employees(run: StepRun) -> RowCounts:
     return run.append(offered)
 
 
-def unseen_signatures(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The sale lines that aren't stored yet. Signatures are unique on both sides, so none is hot."""
-    return lines.join(stored.select("row_sig"), "row_sig", "left_anti")
-
-
 def mapped_sale_rows(landing: Landing) -> DataFrame:
     """Every row that reports a sale, in the shape of the mapping table. It also works on streams."""
     return landing.sale_rows(*content_columns("mapping_transactions")).fillna(-1, ["week_of_year", "month_of_year"])
 
 
 def new_sale_lines(sale_rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return unseen_signatures(first_arrivals(sale_rows), stored)
+    """The first row of each signature that isn't stored yet.
+
+    A signature includes the time of the sale, so of a long history only the batch's days can match.
+    """
+    if not fits_broadcast(stored):
+        day = F.to_date("transaction_dt").alias("day")
+        days = materialize(sale_rows.select(day).distinct())
+        recent = stored.where(F.col("transaction_dt") >= days.agg(F.min("day").cast("timestamp")).scalar())
+        stored = recent.select("row_sig", day).join(days, "day", "left_semi")
+    return only_new(first_arrivals(sale_rows), stored, ["row_sig"])
 
 
 @step("mapping_transactions")
@@ -149,4 +154,4 @@ def transactions(run: StepRun) -> RowCounts:
     return run.append(new_sale_lines(mapped_sale_rows(run.landing), run.target.read()))
 
 
-STEPS = (*(Step(entity.table, (), entity.load) for entity in ENTITIES), employees, transactions)
+STEPS = (*(Step(entity.table, entity.load) for entity in ENTITIES), employees, transactions)

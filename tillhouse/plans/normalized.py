@@ -14,8 +14,7 @@ from tillhouse.model.channels import MEASURES
 from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.operators.dedup import best_per_key, first_per_key
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import Join, join_all
-from tillhouse.plans.mapping import unseen_signatures
+from tillhouse.operators.joins import Join, join_all, only_new
 from tillhouse.plans.setup import ADOPTED
 from tillhouse.plans.steps import Step, StepRun, step
 
@@ -115,21 +114,21 @@ def states(run: StepRun) -> RowCounts:
     return _add_names(run, "state", _unseen_places(run).select("state_src_id"))
 
 
-@step("nf_cities", "mapping_customers", "mapping_stores", "nf_states")
+@step("nf_cities", "mapping_customers", "mapping_stores", lookups=["nf_states"])
 def cities(run: StepRun) -> RowCounts:
     places = _unseen_places(run).dropna(subset="address_src_id").select("city_src_id", "city_name", "state_src_id")
     batch = first_per_key(places, ["city_src_id"], ["city_name"])
     return run.add_members(with_parent_ids(run, batch, "state", keys_like=places), "city_src_id")
 
 
-@step("nf_addresses", "mapping_customers", "mapping_stores", "nf_cities")
+@step("nf_addresses", "mapping_customers", "mapping_stores", lookups=["nf_cities"])
 def addresses(run: StepRun) -> RowCounts:
     places = _unseen_places(run).dropna(subset="address_src_id").select("address_src_id", "zip_code", "city_src_id")
     batch = first_per_key(places, ["address_src_id"], ["zip_code"])
     return run.add_members(with_parent_ids(run, batch, "city", keys_like=places), "address_src_id")
 
 
-@step("nf_customers", "mapping_customers", "nf_addresses")
+@step("nf_customers", "mapping_customers", lookups=["nf_addresses"])
 def customers(run: StepRun) -> RowCounts:
     """The stored row is the survivor of all earlier descriptions, so only new ones have to compete with it."""
     candidates = run.unseen("mapping_customers").select(
@@ -140,7 +139,7 @@ def customers(run: StepRun) -> RowCounts:
     return run.overwrite_members(batch, "customer_src_id", precedence=CUSTOMER_PRECEDENCE)
 
 
-@step("nf_stores", "mapping_stores", "nf_addresses")
+@step("nf_stores", "mapping_stores", lookups=["nf_addresses"])
 def stores(run: StepRun) -> RowCounts:
     candidates = run.unseen("mapping_stores").select(
         "store_src_id", "store_name", "store_location_nk", placed_address("store")
@@ -153,7 +152,7 @@ def _candidates(run: StepRun, mapping_table: str) -> DataFrame:
     return run.unseen(mapping_table).drop("source_system", "source_table", "insert_dt")
 
 
-@step("nf_products", "mapping_products", "nf_product_categories")
+@step("nf_products", "mapping_products", lookups=["nf_product_categories"])
 def products(run: StepRun) -> RowCounts:
     candidates = (
         _candidates(run, "mapping_products")
@@ -165,14 +164,14 @@ def products(run: StepRun) -> RowCounts:
     return run.overwrite_members(batch, "product_src_id", precedence=PRODUCT_PRECEDENCE)
 
 
-@step("nf_promotions", "mapping_promotions", "nf_promotion_types")
+@step("nf_promotions", "mapping_promotions", lookups=["nf_promotion_types"])
 def promotions(run: StepRun) -> RowCounts:
     survivors = best_per_key(_candidates(run, "mapping_promotions"), ["promotion_src_id"], PROMOTION_PRECEDENCE)
     survivors = survivors.withColumnRenamed("promotion_type", "promotion_type_src_id")
     return run.add_members(with_parent_ids(run, survivors, "promotion_type"), "promotion_src_id")
 
 
-@step("nf_deliveries", "mapping_deliveries", "nf_shipping_partners")
+@step("nf_deliveries", "mapping_deliveries", lookups=["nf_shipping_partners"])
 def deliveries(run: StepRun) -> RowCounts:
     candidates = _candidates(run, "mapping_deliveries").where(F.col("delivery_src_id") != keys.blank_key("delivery"))
     survivors = first_per_key(
@@ -199,11 +198,11 @@ def employees(run: StepRun) -> RowCounts:
     return run.version_members(batch, "employee_src_id", tracked=VERSIONED)
 
 
-@step("nf_transactions", "mapping_transactions", *(TABLE_OF[parent] for parent in SALE_PARENTS))
+@step("nf_transactions", "mapping_transactions", lookups=[TABLE_OF[parent] for parent in SALE_PARENTS])
 def transactions(run: StepRun) -> RowCounts:
     """Resolve the new sale lines to ids. Mapping holds each once, so only adopted rows can collide with them."""
     mapped = run.unseen("mapping_transactions").withColumnRenamed("engagement_id_nk", "engagement_src_id")
-    lines = unseen_signatures(mapped, run.target.read()) if ADOPTED in run.target.state.labels else mapped
+    lines = only_new(mapped, run.target.read(), ["row_sig"]) if ADOPTED in run.target.state.labels else mapped
     resolved = with_parent_ids(run, lines, *SALE_PARENTS, keys_like=mapped)
     return run.append(
         resolved.withColumns({name: or_zero(name) for name in MEASURES} | {"month_key": month_key("transaction_dt")})

@@ -23,29 +23,41 @@ _LAYER_SYSTEMS = {"mapping": "stg", "nf": "nf"}
 
 @dataclass(frozen=True)
 class LoadRules:
-    """Optional rules that close the two gaps of a plain incremental load.
+    """Optional rules of a load.
 
     ``admit_new_keys`` lets a new business key into mapping even if its natural id was loaded before.
     ``refresh_late_months`` rebuilds loaded fact months that have received late sales.
+    ``sellers_as_of`` links a fact row to the seller's version at the time of the sale, not the active one.
     """
 
     admit_new_keys: bool = False
     refresh_late_months: bool = False
+    sellers_as_of: bool = False
 
 
 @dataclass(frozen=True)
 class Step:
-    """Fills one table from the landing layer or, if it has ``inputs``, from these tables."""
+    """Fills one table from its ``sources`` or, without any, from the landing layer.
+
+    ``lookups`` must be loaded first too, but new rows in them give the step nothing to do.
+    """
 
     target: str
-    inputs: tuple[str, ...]
     action: Callable[[StepRun], RowCounts]
+    sources: Sequence[str] = ()
+    lookups: Sequence[str] = ()
     numbering: Numbering = with_surrogates
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        return (*self.sources, *self.lookups)
+
 
-def step(target: str, *inputs: str, numbering: Numbering = with_surrogates) -> Callable[..., Step]:
+def step(
+    target: str, *sources: str, lookups: Sequence[str] = (), numbering: Numbering = with_surrogates
+) -> Callable[[Callable[[StepRun], RowCounts]], Step]:
     """Decorator that makes a function the action of a step."""
-    return lambda action: Step(target, inputs, action, numbering)
+    return lambda action: Step(target, action, sources, lookups, numbering)
 
 
 def merge_target(table: Table, keys: Sequence[str], numbering: Numbering = with_surrogates) -> MergeTarget:
@@ -65,10 +77,10 @@ class StepRun:
         self.rules = rules
         self.target = warehouse[step.target]
         self._seen = self.target.state.consumed
-        self._current = {name: warehouse[name].state.version for name in step.inputs}
+        self._current = {name: warehouse[name].state.version for name in step.sources}
 
     def execute(self) -> RowCounts:
-        """Run the step, unless none of its input tables has rows that it hasn't seen."""
+        """Run the step, unless none of its sources has rows that it hasn't seen."""
         is_current = self._current and all(
             name in self._seen and not self.warehouse[name].paths(self._seen[name]) for name in self._current
         )
@@ -78,7 +90,7 @@ class StepRun:
         return self.warehouse[name].members()
 
     def unseen(self, name: str) -> DataFrame:
-        """The rows written to an input table since this step last finished."""
+        """The rows written to a source since this step last finished."""
         return self.warehouse[name].members(self._seen.get(name, 0))
 
     def append(self, rows: DataFrame) -> RowCounts:
@@ -105,6 +117,6 @@ class StepRun:
         return self.target.merge(with_unknown_member(self.target, merged, self.run_time), consumed=self._current)
 
     def _with_lineage(self, batch: DataFrame) -> DataFrame:
-        origin = self.step.inputs[0]
+        origin = self.step.sources[0]
         system = _LAYER_SYSTEMS[origin.partition("_")[0]]
         return batch.withColumns({"source_system": F.lit(system), "source_table": F.lit(origin)})

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import is_blank, is_known
-from tillhouse.functions.keys import composite_key
-from tillhouse.functions.measures import breaks_amount_formula, or_zero
+from tillhouse.functions.keys import composite_key, is_sale, row_signature
+from tillhouse.functions.measures import breaks_amount_formula, money_total
 from tillhouse.model.channels import CHANNELS, MEASURES
 from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.model.tables import FACT, MEMBER_TABLES, TABLES
 from tillhouse.plans.dimensions import DIMENSION_OF
+from tillhouse.plans.fact import window_start
 from tillhouse.plans.ingestion import DONE, REGISTRY
 from tillhouse.plans.load import STEPS
 from tillhouse.plans.normalized import SALE_PARENTS, TABLE_OF
@@ -142,7 +143,11 @@ def _mapping_cases() -> Iterator[Case]:
     too_long = F.length("transaction_id") > columns.DEFAULT_LENGTH_LIMIT
     yield _never(lines, "overlong transaction_id", too_long, "accuracy", HIGH, SYSTEM)
     yield _covers_channels(lines, [channel.source_system for channel in CHANNELS])
-    yield _adds_up(lines, _CLEAN_TABLES, "rows", F.count("*"), SYSTEM, CRITICAL)
+    landed = [Keys(channel.clean_table, F.when(is_sale(), row_signature(channel)), CHILD) for channel in CHANNELS]
+    mapped = Keys(lines, F.col("row_sig"), PARENT)
+    yield Case(lines, "landed sales that are missing", SYSTEM, "completeness", CRITICAL, [*landed, mapped])
+    # Landing may hold copies, or only the latest increment, so unequal counts alone don't block.
+    yield _adds_up(lines, _CLEAN_TABLES, "rows", F.count("*"), SYSTEM)
 
 
 def _member_cases(as_of: date) -> Iterator[Case]:
@@ -173,8 +178,8 @@ def _member_cases(as_of: date) -> Iterator[Case]:
         yield _never(table, f"negative {column}", is_member & any_negative(column), "validity", MEDIUM)
 
 
-def _transaction_cases() -> Iterator[Case]:
-    lines, sales = "nf_transactions", or_zero(F.sum("total_sales"))
+def _transaction_cases(first_month: int) -> Iterator[Case]:
+    lines, in_window = "nf_transactions", F.col("month_key") >= first_month
     yield _unique(lines, "row_sig", severity=CRITICAL)
     yield _not_negative(lines, "total_sales")
     yield _not_negative(lines, "total_sales", "unit_price", "discount_applied")
@@ -192,9 +197,9 @@ def _transaction_cases() -> Iterator[Case]:
         _filled(FACT, name) for name in ("transaction_date_sk", "customer_surr_id", "store_surr_id", "product_surr_id")
     )
     yield _found_in(FACT, "transaction_date_sk", "dim_dates", "date_surr_id", INTEGRATION)
-    yield _adds_up(FACT, [lines], "rows", F.count("*"), SYSTEM, CRITICAL)
-    yield _adds_up(FACT, [lines], "sales", sales, SYSTEM)
-    yield _adds_up(FACT, _CLEAN_TABLES, "sales", sales, ACCEPTANCE)
+    yield _adds_up(FACT, [lines], "rows", F.count_if(in_window), SYSTEM, CRITICAL)
+    yield _adds_up(FACT, [lines], "sales", money_total(F.when(in_window, F.col("total_sales"))), SYSTEM)
+    yield _adds_up(FACT, _CLEAN_TABLES, "sales", money_total("total_sales"), ACCEPTANCE)
     for entity in DIMENSION_OF:
         yield _never(
             FACT, f"unknown {entity}", F.col(f"{entity}_surr_id") == UNKNOWN_ID, "completeness", MEDIUM, ACCEPTANCE
@@ -230,7 +235,7 @@ def run_suite(warehouse: Warehouse, as_of: date, external: Mapping[str, DataFram
         *_landing_cases(as_of),
         *_mapping_cases(),
         *_member_cases(as_of),
-        *_transaction_cases(),
+        *_transaction_cases(window_start(warehouse)),
         *_freshness_cases(as_of),
     ]
     return warehouse.keep("quality_results", run_cases(tables, cases))

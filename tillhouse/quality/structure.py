@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from tillhouse.operators.frames import literal_rows
 from tillhouse.quality.grading import pass_if
 from tillhouse.session import run_together
 from tillhouse.sources.extracts import channel_name
-from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 
 def _drift(found: Column, declared: Column) -> list[Column]:
@@ -50,9 +49,9 @@ def header_drift(lines: DataFrame) -> DataFrame:
 def table_drift(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
     """The same for the files of stored tables, comparing 'name type' pairs. A missing table lacks all."""
     tables = [warehouse[name] for name in names]
-    stored = run_together(warehouse.spark, [partial(_stored_columns, table) for table in tables])
+    stored = run_together(warehouse.spark, [table.stored_columns for table in tables])
     records = [
-        {"table_name": table.spec.name, "found": found, "declared": _listed(table.spec.columns)}
+        {"table_name": table.spec.name, "found": _listed(found), "declared": _listed(table.spec.columns)}
         for table, found in zip(tables, stored)
     ]
     compared = literal_rows(warehouse.spark, records, "table_name string, found array<string>, declared array<string>")
@@ -61,11 +60,3 @@ def table_drift(warehouse: Warehouse, names: Sequence[str]) -> DataFrame:
 
 def _listed(columns: Mapping[str, str]) -> list[str]:
     return [f"{name} {data_type}" for name, data_type in columns.items()]
-
-
-def _stored_columns(table: Table) -> list[str]:
-    """Read from the footer of the newest write."""
-    if table.is_empty:
-        return _listed(table.state.columns)
-    newest = table.spark.read.option("basePath", table.path).parquet(table.paths()[-1]).drop("write")
-    return _listed(dict(newest.dtypes))

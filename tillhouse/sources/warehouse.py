@@ -12,10 +12,10 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model.changes import ACTION, CLOSED, INSERTED, UPDATED, RowCounts
+from tillhouse.model.changes import ACTION, CLOSED, INSERTED, UNCHANGED, UPDATED, RowCounts
 from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.model.tables import TABLES, TableSpec
 from tillhouse.session import configure
@@ -23,6 +23,8 @@ from tillhouse.sources.folders import Folder, WorkFolder, work_folder
 
 Versions = Mapping[str, int]
 
+_CHANGED = "merge_changed"
+
 
 @dataclass(frozen=True)
 class Part:
@@ -117,6 +119,10 @@ class Table:
         """The current rows, or only those written after a version."""
         return self._scan(tuple(self.paths(after_version)))
 
+    def stored_columns(self) -> Mapping[str, str]:
+        """The columns that the newest files really have, whatever is declared."""
+        return self.state.columns if self.is_empty else dict(self._files(self.spark.read, self.paths()[-1:]).dtypes)
+
     def members(self, after_version: int = 0) -> DataFrame:
         """Like :meth:`read`, without the unknown member."""
         rows = self.read(after_version)
@@ -137,8 +143,13 @@ class Table:
         return self._commit(self._write(rows, label), (), consumed)
 
     def merge(self, rows: DataFrame, *, consumed: Versions | None = None) -> RowCounts:
-        """Store the outcome of a merge operator; if it changes nothing, the stored files stay."""
-        written = self._write(rows)
+        """Store the outcome of a merge operator; if it changes nothing, the stored files stay.
+
+        Unchanged rows go into a folder of their own that keeps its old version, so whoever has read
+        that version gets only the changes.
+        """
+        is_mixed = not self.is_empty
+        written = self._write(rows.withColumn(_CHANGED, F.col(ACTION) != UNCHANGED) if is_mixed else rows)
         if written.counts.affected or written.has_unknown != written.base.has_unknown:
             return self._commit(written, (), consumed)
         written.folder.discard()
@@ -172,7 +183,12 @@ class Table:
         if not paths:
             nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in self.spec.columns.items())
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        return self.spark.read.schema(self.spec.ddl).option("basePath", self.path).parquet(*paths).drop("write")
+        return self._files(self.spark.read.schema(self.spec.ddl), paths)
+
+    def _files(self, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+        if not self.spec.partition_column:
+            return reader.parquet(*paths)
+        return reader.option("basePath", self.path).parquet(*paths).drop("write")
 
     def _write(self, rows: DataFrame, label: str | None = None) -> _Written:
         base = self.state
@@ -184,7 +200,7 @@ class Table:
             raise
         if not seen["rows"]:
             folder.discard()
-        parts = self._parts_in(folder, base.version + 1, label) if seen["rows"] else []
+        parts = self._parts_in(folder, base, label, _CHANGED in rows.columns) if seen["rows"] else []
         counts = RowCounts(seen.get(INSERTED, seen["rows"]), seen.get(UPDATED, 0), seen.get(CLOSED, 0))
         return _Written(base, folder, parts, counts, seen.get("max_id") or 0, bool(seen.get("unknown")))
 
@@ -201,13 +217,18 @@ class Table:
             measures += [f"count_if({ACTION} = '{kind}') AS {kind}" for kind in (INSERTED, UPDATED, CLOSED)]
         observation = Observation()
         declared = (f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in spec.columns.items())
-        observed = rows.observe(observation, *map(F.expr, measures)).selectExpr(*declared)
+        marker = [_CHANGED] if _CHANGED in rows.columns else []
+        observed = rows.observe(observation, *map(F.expr, measures)).selectExpr(*declared, *marker)
         if spec.sort_column:
             observed = observed.sortWithinPartitions(spec.partition_column, spec.sort_column)
-        observed.write.parquet(path, partitionBy=spec.partition_column)
+        observed.write.parquet(path, partitionBy=marker or spec.partition_column)
         return dict(observation.get)
 
-    def _parts_in(self, folder: WorkFolder, version: int, label: str | None) -> list[Part]:
+    def _parts_in(self, folder: WorkFolder, base: TableState, label: str | None, is_mixed: bool) -> list[Part]:
+        version = base.version + 1
+        if is_mixed:
+            versions = {f"{_CHANGED}=false": max(part.version for part in base.parts), f"{_CHANGED}=true": version}
+            return [Part(f"{folder.name}/{name}", versions[name]) for name in folder.names()]
         if not self.spec.partition_column:
             return [Part(folder.name, version, label=label)]
         return [Part(f"{folder.name}/{name}", version, int(name.partition("=")[2]), label) for name in folder.names()]
