@@ -12,7 +12,6 @@ from tillhouse.model.channels import OFFLINE, ONLINE, Channel
 from tillhouse.plans import ingestion
 from tillhouse.plans.ingestion import REGISTRY, Intake, ingest, load_raw
 from tillhouse.sources.extracts import PIECE_LINE_END, list_extracts, number_lines, read_lines, write_extracts
-from tillhouse.sources.folders import temporary_folder
 from tillhouse.sources.journal import Journal
 
 
@@ -83,9 +82,8 @@ def test_archived_lines_round_trip_through_pieces(spark, drop):
     write_extracts(frame(spark, "extract_lines", lines), str(drop), piece_lines=16)
 
     locations = [row.location for row in list_extracts(spark, str(drop)).collect()]
-    with temporary_folder(spark, "test") as work:
-        read = number_lines(read_lines(spark, locations, PIECE_LINE_END), work).where("line_text <> ''")
-        restored = read.select("file_path", "line_no", "line_text").collect()
+    read = number_lines(read_lines(spark, locations, PIECE_LINE_END)).where("line_text <> ''")
+    restored = read.select("file_path", "line_no", "line_text").collect()
     assert len(locations) == 13
     assert sorted(restored) == sorted(tuple(line.values()) for line in lines)
 

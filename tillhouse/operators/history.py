@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.calendar import moment
 from tillhouse.model.markers import OPEN_END
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import Join, join_all, materialize_if_large
+from tillhouse.operators.joins import Join, join_all, join_members, materialize_if_large
 from tillhouse.operators.merge import differs
-from tillhouse.operators.running import count_before, max_before, min_after, with_running
+from tillhouse.operators.running import along_timeline, count_before, max_before, min_after
 from tillhouse.sources.folders import materialize
 
 
@@ -22,9 +22,9 @@ def versions_from_observations(observations: DataFrame, keys: Sequence[str], tra
     There must be one observation per key and ``observed_ts``. A change back makes a new version.
     """
     timeline = materialize_if_large(observations.select(*keys, F.col("observed_ts").alias("start_dt"), *tracked))
-    compared = with_running(timeline, keys, "start_dt", _previous=max_before(F.struct("start_dt", *tracked)))
+    compared = along_timeline(timeline, keys, "start_dt", _previous=max_before(F.struct("start_dt", *tracked)))
     starts = materialize(compared.where(F.col("_previous").isNull() | differs(tracked, "_previous")).drop("_previous"))
-    chained = with_running(starts, keys, "start_dt", _next=min_after(F.col("start_dt")), _earlier=count_before())
+    chained = along_timeline(starts, keys, "start_dt", _next=min_after(F.col("start_dt")), _earlier=count_before())
     return chained.select(
         *keys,
         "start_dt",
@@ -42,14 +42,15 @@ def join_as_of(events: DataFrame, versions: DataFrame, keys: Sequence[str], time
     never paired with all versions of their key: the versions are flattened into the moments at which
     the answer changes, and each event takes the latest such moment.
     """
-    # Running aggregates look strictly back, so a change is placed one microsecond before its moment.
     changes = _effective_changes(versions, keys).select(
-        *keys,
-        F.timestamp_micros(F.unix_micros("_at") - 1).alias(time),
-        F.struct("_at", "_version").alias("_change"),
+        *keys, F.col("_at").alias(time), F.struct("_at", "_version").alias("_change")
+    )
+    moments = union_all([events.select(*keys, time), changes]).groupBy(*keys, time).agg(
+        F.max("_change").alias("_change")
     )
-    merged = with_running(union_all([events, materialize(changes)]), keys, time, _latest=max_before(F.col("_change")))
-    return merged.where(F.col("_change").isNull()).select(*events.columns, F.col("_latest._version").alias(name))
+    timeline = along_timeline(materialize(moments), keys, time, _earlier=max_before(F.col("_change")))
+    answers = timeline.select(*keys, time, F.coalesce("_change", "_earlier")["_version"].alias(name))
+    return join_members(events, answers, [*keys, time]).select(*events.columns, name)
 
 
 def _effective_changes(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,7 +63,7 @@ def _effective_changes(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     periods = versions.where(F.col("start_dt") < F.col("end_dt"))
     payload = F.struct("start_dt", *(name for name in versions.columns if name not in (*keys, "start_dt", "end_dt")))
     moments = periods.select(*keys, F.explode(F.array("start_dt", "end_dt")).alias("_at")).distinct()
-    bounds = materialize(with_running(moments, keys, "_at", _number=count_before()))
+    bounds = materialize(along_timeline(moments, keys, "_at", _number=count_before()))
 
     def number_of(bound: str, alias: str) -> Join:
         return Join(bounds.withColumnsRenamed({"_at": bound, "_number": alias}), [*keys, bound], "inner")
@@ -72,11 +73,11 @@ def _effective_changes(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     winners = materialize(covering.groupBy(*keys, "_level", "_block").agg(F.max("_version").alias("_version")))
     levels = winners.groupBy(*keys).agg(F.collect_set("_level").alias("_levels"))
     probes = (
-        join_all(bounds, [Join(levels, keys, "inner")])
+        join_members(bounds, levels, keys, "inner")
         .select(*keys, "_at", "_number", F.explode("_levels").alias("_level"))
         .withColumn("_block", _halved(F.col("_number"), F.col("_level")))
     )
-    found = join_all(probes, [Join(winners, [*keys, "_level", "_block"])])
+    found = join_members(probes, winners, [*keys, "_level", "_block"])
     return found.groupBy(*keys, "_at").agg(F.max("_version").alias("_version"))
 
 

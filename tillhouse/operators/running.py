@@ -7,12 +7,13 @@ runs within each hour, and a second one over one summary row per hour carries th
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
+from tillhouse.operators.joins import join_members, materialize_if_large
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,18 @@ def count_before() -> Running:
 
 
 def with_running(rows: DataFrame, keys: Sequence[str], time: str, **aggregates: Running) -> DataFrame:
-    """Add a column for each running aggregate. Keys and time must not be null."""
+    """Add a column for each running aggregate. Keys and time must not be null.
+
+    Rows that share key and time are first reduced to one, so any number of them can.
+    """
+    totals = (run.aggregate(run.value).alias(name) for name, run in aggregates.items())
+    moments = materialize_if_large(rows.groupBy(*keys, time).agg(*totals))
+    of_totals = {name: replace(run, value=F.col(name)) for name, run in aggregates.items()}
+    return join_members(rows, along_timeline(moments, keys, time, **of_totals), [*keys, time])
+
+
+def along_timeline(rows: DataFrame, keys: Sequence[str], time: str, **aggregates: Running) -> DataFrame:
+    """Like :func:`with_running`, for rows of which no two share key and time."""
     rows = rows.withColumn("_hour", F.date_trunc("hour", time))
     segment = [*keys, "_hour"]
     summaries = rows.groupBy(*segment).agg(*(run.aggregate(run.value).alias(name) for name, run in aggregates.items()))
@@ -60,6 +72,5 @@ def with_running(rows: DataFrame, keys: Sequence[str], time: str, **aggregates:
 
 def _others(keys: Sequence[str], time: str, run: Running) -> WindowSpec:
     """Looking ahead sorts backwards, because Spark evaluates only growing frames in linear time."""
-    position = F.unix_micros(time)
-    order = position.desc() if run.looks_ahead else position.asc()
-    return Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    order = F.desc(time) if run.looks_ahead else F.asc(time)
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

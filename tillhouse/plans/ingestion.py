@@ -7,13 +7,14 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import moment
 from tillhouse.functions.measures import money_total, or_zero
 from tillhouse.model.changes import RowCounts
 from tillhouse.model.channels import BULK, CHANNELS, Channel
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import Join, join_all
 from tillhouse.operators.merge import overwrite_changes
 from tillhouse.plans.landing import Landing, standardize
@@ -21,7 +22,7 @@ from tillhouse.plans.load import LoadResult, run_load
 from tillhouse.plans.steps import LoadRules, merge_target
 from tillhouse.session import run_together
 from tillhouse.sources.extracts import is_record, list_extracts, number_lines, parse_records, read_lines
-from tillhouse.sources.folders import materialize, temporary_folder
+from tillhouse.sources.folders import materialize
 from tillhouse.sources.journal import Batch, Journal, utc_now
 from tillhouse.sources.warehouse import Warehouse
 
@@ -32,6 +33,9 @@ _FILE_KEY = ["source_system", "file_name"]
 _LABEL_PREFIX = "ingestion-"
 _LANDED_TABLES = [table for channel in CHANNELS for table in (channel.raw_table, channel.malformed_table)]
 
+# The stored files that a run reads, by channel.
+_Chosen = Mapping[Channel, Sequence[Row]]
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -77,12 +81,8 @@ def land_lines(
 
 def load_raw(warehouse: Warehouse, intake: Intake, channels: Sequence[Channel] = CHANNELS) -> None:
     """Land every extract of these channels as unchanged text, without consulting the file registry."""
-    spark = warehouse.spark
-    with Journal(warehouse).batch("load_raw") as batch, temporary_folder(spark, "lines") as work:
-        is_wanted = F.col("source_name").isin([channel.name for channel in channels])
-        if locations := _locations(list_extracts(spark, intake.drop_folder).where(is_wanted), batch):
-            lines = number_lines(read_lines(spark, locations, intake.line_end), work)
-            _land_channels(warehouse, batch, lines, intake, channels)
+    with Journal(warehouse).batch("load_raw") as batch:
+        _land_channels(warehouse, batch, _choose(list_extracts(warehouse.spark, intake.drop_folder), channels), intake)
 
 
 def build_clean(warehouse: Warehouse, raw: Mapping[Channel, DataFrame]) -> None:
@@ -102,8 +102,9 @@ def ingest(warehouse: Warehouse, intake: Intake, *, reload: bool = False) -> Dat
         _withdraw_unconfirmed(warehouse)
         stored_files = materialize(_decide(warehouse, list_extracts(warehouse.spark, intake.drop_folder), reload))
         files = stored_files.drop("location").distinct()
-        if locations := _locations(stored_files.where("is_taken"), batch):
-            _take(warehouse, batch, files.where("is_taken"), locations, intake)
+        chosen = _choose(stored_files.where("is_taken"), CHANNELS)
+        if any(chosen.values()):
+            _take(warehouse, batch, files.where("is_taken"), chosen, intake)
     return _file_report(warehouse, files, batch.batch_id)
 
 
@@ -115,23 +116,20 @@ def ingest_and_load(
     return run_load(warehouse, Landing.stored(warehouse, employee_feed), run_time=intake.run_time, rules=rules)
 
 
-def _locations(stored_files: DataFrame, batch: Batch) -> list[str]:
+def _choose(stored_files: DataFrame, channels: Sequence[Channel]) -> _Chosen:
     """Only names are fetched: the same list that Spark holds in order to plan any file scan."""
-    chosen = stored_files.select("location", "file_path").collect()
-    batch.file_count = len({file.file_path for file in chosen})
-    return [file.location for file in chosen]
+    files = stored_files.select("source_name", "location", "file_path").collect()
+    return {channel: [file for file in files if file.source_name == channel.name] for channel in channels}
 
 
-def _take(warehouse: Warehouse, batch: Batch, files: DataFrame, locations: Sequence[str], intake: Intake) -> None:
+def _take(warehouse: Warehouse, batch: Batch, files: DataFrame, chosen: _Chosen, intake: Intake) -> None:
     register = partial(_register, warehouse, batch.batch_id, intake.run_time)
     unread = files.withColumns({"rows_read": F.lit(0), "rows_loaded": F.lit(0)})
     register(unread, IN_PROGRESS)
     try:
-        with temporary_folder(warehouse.spark, "lines") as work:
-            lines = number_lines(read_lines(warehouse.spark, locations, intake.line_end), work)
-            _land_channels(warehouse, batch, lines, intake, CHANNELS, label=f"{_LABEL_PREFIX}{batch.batch_id}")
-            _build_clean(warehouse, batch, {channel: warehouse[channel.raw_table].read() for channel in CHANNELS})
-            register(_with_record_counts(files, lines), DONE)
+        _land_channels(warehouse, batch, chosen, intake, label=f"{_LABEL_PREFIX}{batch.batch_id}")
+        _build_clean(warehouse, batch, {channel: warehouse[channel.raw_table].read() for channel in CHANNELS})
+        register(files.join(_record_counts(warehouse, batch.batch_id), "file_path", "left").fillna(0), DONE)
     except Exception as error:
         _withdraw_unconfirmed(warehouse)
         register(unread, FAILED, str(error))
@@ -139,18 +137,17 @@ def _take(warehouse: Warehouse, batch: Batch, files: DataFrame, locations: Seque
 
 
 def _land_channels(
-    warehouse: Warehouse,
-    batch: Batch,
-    lines: DataFrame,
-    intake: Intake,
-    channels: Sequence[Channel],
-    label: str | None = None,
+    warehouse: Warehouse, batch: Batch, chosen: _Chosen, intake: Intake, label: str | None = None
 ) -> None:
     def land(channel: Channel) -> RowCounts:
-        write = partial(land_lines, warehouse, channel, lines, intake, batch.batch_id, label)
-        return batch.step(10, f"load_raw_{channel.name}", channel.raw_table, write)
+        lines = read_lines(warehouse.spark, [file.location for file in chosen[channel]], intake.line_end)
+        return land_lines(warehouse, channel, number_lines(lines), intake, batch.batch_id, label)
+
+    def logged(channel: Channel) -> RowCounts:
+        return batch.step(10, f"load_raw_{channel.name}", channel.raw_table, partial(land, channel))
 
-    landed = sum(run_together(warehouse.spark, [partial(land, channel) for channel in channels]), RowCounts())
+    landed = sum(run_together(warehouse.spark, [partial(logged, channel) for channel in chosen]), RowCounts())
+    batch.file_count = len({file.file_path for files in chosen.values() for file in files})
     batch.rows_read = landed.inserted + landed.rejected
     batch.rows_loaded = landed.inserted
 
@@ -176,10 +173,15 @@ def _decide(warehouse: Warehouse, stored_files: DataFrame, reload: bool) -> Data
     return judged.withColumn("is_taken", is_taken).drop("first_path", "status")
 
 
-def _with_record_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
-    records = lines.where(is_record()).groupBy("file_path")
-    counts = records.agg(F.count("*").alias("rows_read"), F.count_if("well_formed").alias("rows_loaded"))
-    return files.join(counts, "file_path", "left").fillna(0)
+def _record_counts(warehouse: Warehouse, batch_id: int) -> DataFrame:
+    """Per file, the records that a batch has stored, as loaded or as malformed."""
+    records = union_all(
+        warehouse[table].read().select("batch_id", "file_path", F.lit(is_loaded).alias("is_loaded"))
+        for channel in CHANNELS
+        for table, is_loaded in ((channel.raw_table, True), (channel.malformed_table, False))
+    )
+    per_file = records.where(F.col("batch_id") == batch_id).groupBy("file_path")
+    return per_file.agg(F.count("*").alias("rows_read"), F.count_if("is_loaded").alias("rows_loaded"))
 
 
 def _register(

@@ -13,7 +13,7 @@ from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.operators.dedup import best_per_key
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.history import join_as_of, versions_from_observations
-from tillhouse.operators.joins import Join, join_all
+from tillhouse.operators.joins import join_members, materialize_if_large
 from tillhouse.operators.merge import overwrite_changes, version_changes
 from tillhouse.operators.numbering import with_consecutive_ids
 from tillhouse.plans import mapping, normalized
@@ -93,8 +93,8 @@ def with_seller_versions(sales: DataFrame, history: DataFrame) -> DataFrame:
     """Add the seller's position and salary at the time of each sale and now, keeping one row per sale."""
     versions = history.select("employee_id", "start_dt", "end_dt", *normalized.VERSIONED)
     current = normalized.active_versions(history, "employee_id", *normalized.VERSIONED)
-    then = join_as_of(sales, versions, ["employee_id"], "transaction_dt", "version")
-    return join_all(then, [Join(current, ["employee_id"])], keys_like=sales).select(
+    now = join_members(sales, current, ["employee_id"])
+    return join_as_of(materialize_if_large(now), versions, ["employee_id"], "transaction_dt", "version").select(
         *sales.columns,
         F.col("version.start_dt").alias("version_start_dt"),
         F.col("version.employee_position").alias("position_then"),

@@ -7,30 +7,29 @@ from pyspark.sql import functions as F
 
 from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.model.tables import MEMBER_TABLES
-from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.operators.frames import union_all
 from tillhouse.plans.ingestion import build_clean
 from tillhouse.plans.landing import Landing, is_increment
-from tillhouse.plans.load import STEP_ORDER, run_load
+from tillhouse.plans.load import LoadResult, run_load
 from tillhouse.plans.setup import adopt, set_up
 from tillhouse.queries.scenario import BULK_RUN_TIME, INCREMENT_RUN_TIME
 from tillhouse.sources.inputs import PRIOR_TABLES, read_input, read_optional_input, read_raw
+from tillhouse.sources.journal import Journal
 from tillhouse.sources.warehouse import Warehouse
 
 
+def _logged(warehouse: Warehouse, load: LoadResult) -> DataFrame:
+    """What the audit journal has on the steps of a load."""
+    steps = Journal(warehouse).steps(load.batch_id)
+    return steps.select("step_order", F.col("target_object").alias("target_table"), "rows_inserted", "rows_updated")
+
+
 def master_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole warehouse from all landed rows; one row per step."""
-    landing = Landing.from_folder(spark, data_dir, with_feed=True)
-    result = run_load(Warehouse.scratch(spark), landing, run_time=INCREMENT_RUN_TIME, source_label="all channels")
-    steps = [
-        {
-            "step_order": STEP_ORDER[table],
-            "target_table": table,
-            "rows_inserted": counts.inserted,
-            "status": counts.status,
-        }
-        for table, counts in result.counts.items()
-    ]
-    return literal_rows(spark, steps, "step_order int, target_table string, rows_inserted bigint, status string")
+    warehouse, landing = Warehouse.scratch(spark), Landing.from_folder(spark, data_dir, with_feed=True)
+    load = run_load(warehouse, landing, run_time=INCREMENT_RUN_TIME, source_label="all channels")
+    status = F.when(F.col("rows_inserted") > 0, "SUCCESS").otherwise("NO_CHANGE")
+    return _logged(warehouse, load).select("step_order", "target_table", "rows_inserted", status.alias("status"))
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,35 +41,17 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     build_clean(warehouse, {channel: rows.where(is_increment()) for channel, rows in raw.items()})
     landing = Landing.stored(warehouse, read_optional_input(spark, data_dir, "employee_feed"))
     increment = run_load(warehouse, landing, run_time=INCREMENT_RUN_TIME, source_label="increment")
-    tables = [
-        {
-            "target_table": table,
-            "bulk_inserted": bulk.counts[table].inserted,
-            "increment_inserted": counts.inserted,
-            "increment_updated": counts.updated + counts.closed,
-        }
-        for table, counts in increment.counts.items()
-    ]
-    schema = "target_table string, bulk_inserted bigint, increment_inserted bigint, increment_updated bigint"
-    return literal_rows(spark, tables, schema)
+
+    first = _logged(warehouse, bulk).select("target_table", F.col("rows_inserted").alias("bulk_inserted"))
+    both = first.join(_logged(warehouse, increment).drop("step_order"), "target_table")
+    return both.withColumnsRenamed({"rows_inserted": "increment_inserted", "rows_updated": "increment_updated"})
 
 
 def load_single_target(spark: SparkSession, data_dir: str, target: str = "dim_stores") -> DataFrame:
     """Run only the steps that one table needs, and then again to show that nothing is added twice."""
     warehouse, landing = Warehouse.scratch(spark), Landing.from_folder(spark, data_dir)
-    first, again = (run_load(warehouse, landing, [target]).counts for _ in range(2))
-    steps = [
-        {
-            "step_order": STEP_ORDER[table],
-            "target_table": table,
-            "rows_inserted": first[table].inserted,
-            "rerun_inserted": again[table].inserted,
-        }
-        for table in first
-    ]
-    return literal_rows(
-        spark, steps, "step_order int, target_table string, rows_inserted bigint, rerun_inserted bigint"
-    )
+    first, again = (_logged(warehouse, run_load(warehouse, landing, [target])).drop("rows_updated") for _ in range(2))
+    return first.join(again.withColumnRenamed("rows_inserted", "rerun_inserted"), ["step_order", "target_table"])
 
 
 def insert_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:

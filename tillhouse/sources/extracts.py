@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cleaning import is_blank
 from tillhouse.model.channels import CHANNELS, Channel
 from tillhouse.operators.numbering import number_blocks
-from tillhouse.sources.folders import Folder, WorkFolder
+from tillhouse.sources.folders import Folder, materialize
 
 MIN_PIECE_LINES, MAX_PIECE_LINES = 2_000, 1_000_000
 PIECE_LINE_END = "\r\n"
@@ -105,17 +105,17 @@ def stream_lines(
     return _located(reader.text(folder, lineSep=line_end, recursiveFileLookup=True))
 
 
-def number_lines(lines: DataFrame, work: WorkFolder) -> DataFrame:
+def number_lines(lines: DataFrame) -> DataFrame:
     """Add ``file_path``, ``source_name``, ``line_no`` and ``well_formed`` to freshly read lines.
 
-    The files are read and checked once, into ``work``; numbers, counts and records come from that copy.
+    The files are read and checked once; numbers and records then come from a columnar copy.
     """
     file_path = F.col("file_path")
     forms = (
         F.when(file_path.endswith(channel.file_suffix), F.col("line_text").rlike(record_form(channel)))
         for channel in CHANNELS
     )
-    staged = work.materialize(
+    staged = materialize(
         lines.withColumns({"place": F.monotonically_increasing_id(), "file_path": _extract_path(F.col("location"))})
         .withColumns({"source_name": channel_name(file_path), "well_formed": F.coalesce(*forms)})
         .where(F.col("source_name").isNotNull())

@@ -159,11 +159,11 @@ class Journal:
 
     def batches(self) -> DataFrame:
         """The latest state of every batch, shaped like ``etl_batch_run``."""
-        return self._latest(TABLES["etl_batch_run"], "batch_id")
+        return best_per_key(self._read(TABLES["etl_batch_run"]), ["batch_id"], ["end_ts"])
 
-    def steps(self) -> DataFrame:
-        """The latest state of every step, shaped like ``etl_step_run``."""
-        return self._latest(TABLES["etl_step_run"], "step_run_id")
+    def steps(self, batch_id: int | None = None) -> DataFrame:
+        """The latest state of every step, or of one batch's steps, shaped like ``etl_step_run``."""
+        return best_per_key(self._read(TABLES["etl_step_run"], batch_id), ["step_run_id"], ["end_ts"])
 
     def events(self) -> DataFrame:
         """Every event, shaped like ``etl_log`` but with 64-bit counters."""
@@ -176,11 +176,8 @@ class Journal:
         self.steps().createOrReplaceTempView("etl_step_run")
         self.events().createOrReplaceTempView("etl_log")
 
-    def _latest(self, spec: TableSpec, key: str) -> DataFrame:
-        return best_per_key(self._read(spec), [key], ["end_ts"])
-
-    def _read(self, spec: TableSpec) -> DataFrame:
+    def _read(self, spec: TableSpec, batch_id: int | None = None) -> DataFrame:
         self._folder.make()
         reader = self._folder.spark.read.schema(f"{spec.name} struct<{spec.ddl}>")
-        entries = reader.json(self._folder.path, recursiveFileLookup=True)
+        entries = reader.json(f"{self._folder.path}/{batch_id or ''}", recursiveFileLookup=True)
         return entries.where(F.col(spec.name).isNotNull()).select(f"{spec.name}.*")

@@ -182,7 +182,7 @@ class Table:
     def _plan_scan(self, paths: tuple[str, ...]) -> DataFrame:
         if not paths:
             nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in self.spec.columns.items())
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         return self._files(self.spark.read.schema(self.spec.ddl), paths)
 
     def _files(self, reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from tillhouse.plans.landing import Landing, standardize
 from tillhouse.plans.mapping import mapped_sale_rows
 from tillhouse.session import run_together
 from tillhouse.sources.extracts import number_lines, stream_lines
-from tillhouse.sources.folders import temporary_folder
+from tillhouse.sources.folders import discarding_intermediates
 from tillhouse.sources.journal import Journal, utc_now
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import start
@@ -36,10 +36,9 @@ def take_in(warehouse: Warehouse, intake: Intake, lines: DataFrame, epoch: int)
     Raw rows are labelled with the epoch, and later tables note how far they have read, so a micro-batch
     that is repeated after a crash only completes what is missing.
     """
-    spark = warehouse.spark
     intake = replace(intake, replace=False, run_time=utc_now())
-    with Journal(warehouse).batch("stream_file_intake", "STREAM") as batch, temporary_folder(spark, "lines") as work:
-        numbered = number_lines(lines, work)
+    with Journal(warehouse).batch("stream_file_intake", "STREAM") as batch, discarding_intermediates():
+        numbered = number_lines(lines)
 
         def land(channel: Channel) -> None:
             raw = partial(land_lines, warehouse, channel, numbered, intake, batch.batch_id, f"epoch-{epoch}")
@@ -47,7 +46,7 @@ def take_in(warehouse: Warehouse, intake: Intake, lines: DataFrame, epoch: int)
             clean = partial(_extend_clean, warehouse, channel)
             batch.step(20, f"extend_clean_{channel.name}", channel.clean_table, clean)
 
-        run_together(spark, [partial(land, channel) for channel in CHANNELS])
+        run_together(warehouse.spark, [partial(land, channel) for channel in CHANNELS])
         batch.step(30, "load_mapping_transactions", "mapping_transactions", partial(_extend_mapping, warehouse))
 
 
