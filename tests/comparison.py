@@ -23,6 +23,10 @@ def job_named(name: str) -> Callable[[SparkSession, str], DataFrame]:
     raise KeyError(name)
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for every input table."""
     connection = duckdb.connect()

@@ -7,7 +7,7 @@ from functools import partial
 
 import pytest
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.made_up import csv_line, raw_row
 from tillhouse.cli import main
 from tillhouse.model.channels import OFFLINE
@@ -47,7 +47,7 @@ def test_reports_agree_on_the_stored_and_the_landed_star(name, loaded, landing):
 
 def test_a_report_on_recent_days_reads_only_their_months_and_the_dimensions_it_needs(loaded):
     recent = StoredStar(loaded).sales("total_sales", "store_key", since=date(2024, 12, 12))
-    plan = recent._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(recent)
     assert ">= 202412" in plan.partition("PartitionFilters")[2] and plan.count("FileScan") == 2
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparison import assert_matches_sql, connect, job_named
+from tests.comparison import assert_matches_sql, connect, job_named, plan_of
 from tests.made_up import odd_rows, write_with_rows
 from tillhouse.queries.plain_sql import open_columns, stated_jobs, with_shared
 
@@ -33,6 +34,7 @@ def results(request, spark, mixed_data):
 def test_job_returns_what_its_sql_states(name, results, mixed_data):
     result = results[name].result()
     assert not result.isEmpty()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python", plan_of(result))
     assert_matches_sql(name, result, mixed_data)
 
 
@@ -70,6 +72,28 @@ def test_a_new_version_keeps_the_current_id_and_a_new_employee_gets_an_unused_on
     assert fresh and len(set(fresh)) == len(fresh) and min(fresh) > max(version[1] for version in stored)
 
 
+@pytest.mark.parametrize("name", ["dq_full_suite"])
+def test_the_full_suite_observes_what_plain_sql_counts(name, results, mixed_data):
+    statements = {
+        ("offline_clean", "negative quantity"): """
+            SELECT count(*) FROM clean WHERE source_name = 'offline' AND quantity < 0""",
+        ("mapping_products", "repeated product_src_id"): """
+            SELECT sum(n) FROM (SELECT count(*) AS n FROM mapped_products GROUP BY product_src_id) WHERE n > 1""",
+        ("online_clean", "transaction_id missing from mapping_transactions"): """
+            SELECT count(*) FROM clean ANTI JOIN sales USING (transaction_id) WHERE source_name = 'online'""",
+        ("nf_promotions", "end before start"): """
+            SELECT count(*) FROM promotions WHERE promotion_end_dt < promotion_start_dt""",
+        ("fct_transactions", "unknown store"): "SELECT count(*) FROM sales WHERE store_reference = 'n.a.'",
+        ("fct_transactions", "sales differ from offline_clean and online_clean"): """
+            SELECT abs((SELECT sum(total_sales) FROM clean) - (SELECT sum(total_sales) FROM sales))""",
+    }
+    observed = {(row.table_name, row.finding): row.observed for row in results[name].result().collect()}
+    for case, statement in statements.items():
+        complete = with_shared(statement, "raw_tables", "sales", "one_load", "members")
+        ((expected,),) = connect(mixed_data).sql(complete).fetchall()
+        assert observed[case] == expected > 0, case
+
+
 @pytest.mark.parametrize(
     "name",
     [

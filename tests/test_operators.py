@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import plan_of
 from tests.made_up import OPEN_END
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.dedup import best_per_key, first_per_key, top_per_group
@@ -24,10 +25,6 @@ def at(minutes: int) -> datetime:
     return datetime(2024, 1, 1) + timedelta(minutes=minutes)
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_survivors_put_nulls_lowest_and_break_ties_by_the_other_columns(spark):
     rows = spark.createDataFrame(
         [("a", None, "z"), ("a", 2, "x"), ("a", 2, "y"), (None, 1, "n")], "key string, rank int, note string"

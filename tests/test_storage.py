@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import plan_of
 from tillhouse.model.changes import RowCounts
 from tillhouse.model.tables import TableSpec
 from tillhouse.reporting import audit
-from tillhouse.sources.folders import Folder, checkpoint_root, temporary_folder
+from tillhouse.sources.folders import Folder, checkpoint_root, materialize, temporary_folder
 from tillhouse.sources.journal import Journal
 from tillhouse.sources.warehouse import Warehouse
 
@@ -53,10 +55,35 @@ def test_replacing_partitions_touches_no_others_and_filters_prune(spark, warehou
     january = table.paths()[0]
     table.replace_partitions(spark.range(9, 10).withColumn("month_key", F.lit(202402)), [202402, 202403])
     assert sorted(table.read().collect()) == [(0, 202401), (9, 202402)] and january in table.paths()
-    plan = table.read().where("month_key = 202401")._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(table.read().where("month_key = 202401"))
     assert "PartitionFilters: [isnotnull(month_key" in plan
 
 
+def test_a_writer_that_was_overtaken_fails_instead_of_losing_an_update(spark, warehouse):
+    warehouse.table(PLAIN).append(spark.range(1))
+    slow = warehouse.table(PLAIN).pinned()
+    Warehouse(spark, warehouse.root).table(PLAIN).append(spark.range(1, 2))
+    assert ids(slow.read()) == [0]
+    with pytest.raises(FileExistsError, match="another run"):
+        slow.replace(slow.read())
+    assert ids(warehouse.table(PLAIN).read()) == [0, 1]
+
+
+def test_intermediate_results_of_a_step_are_removed_and_others_stay(spark, warehouse):
+    def files_of(rows) -> list[Path]:
+        return [Path(urlparse(uri).path) for uri in rows.inputFiles()]
+
+    lasting, transient = files_of(materialize(spark.range(2))), []
+
+    def work() -> RowCounts:
+        transient.extend(files_of(materialize(spark.range(2))))
+        return RowCounts()
+
+    Journal(warehouse).run("job", "table", work)
+    assert all(path.exists() for path in lasting)
+    assert transient and not any(path.exists() for path in transient)
+
+
 def test_labelled_rows_can_be_withdrawn(spark, warehouse):
     table = warehouse.table(PLAIN)
     table.append(spark.range(1), label="first")

@@ -71,7 +71,7 @@ def join_all(rows: DataFrame, joins: Sequence[Join], keys_like: DataFrame | None
     risky = {index: join for index, join in large.items() if not join.unique_rows}
     hot = dict(zip(risky, _hot_keys(rows if keys_like is None else keys_like, list(risky.values()), salts)))
     if any(hot.values()):
-        # Unlike a random salt, this one is the same when a task is retried. The partition parts exact copies.
+        # A retried task computes the same salt, unlike a random one. The partition id separates exact copies.
         rows = rows.withColumn("_spread", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts)))
     for index, join in enumerate(joins):
         rows = _salted(rows, join, hot[index], salts) if hot.get(index) else _plain(rows, join)

@@ -59,35 +59,41 @@ def _with_address(run: StepRun, members: DataFrame, owner: str) -> DataFrame:
 
 @step("dim_customers", "nf_customers", lookups=_PLACES, numbering=with_shifted_ids)
 def customers(run: StepRun) -> RowCounts:
+    """Customers with zip code, city and state; changes overwrite."""
     return run.overwrite_members(_with_address(run, _unpublished(run, "customer"), "customer"), "customer_src_id")
 
 
 @step("dim_stores", "nf_stores", lookups=_PLACES, numbering=with_shifted_ids)
 def stores(run: StepRun) -> RowCounts:
+    """Stores with zip code, city and state."""
     members = _unpublished(run, "store").withColumnRenamed("store_location_nk", "store_location")
     return run.add_members(_with_address(run, members, "store"), "store_src_id")
 
 
 @step("dim_products", "nf_products", lookups=["nf_product_categories"], numbering=with_shifted_ids)
 def products(run: StepRun) -> RowCounts:
+    """Products with their category; changes overwrite, but a new natural id alone isn't one."""
     batch = _with_parent_name(run, _unpublished(run, "product"), "product_category")
     return run.overwrite_members(batch, "product_src_id")
 
 
 @step("dim_promotions", "nf_promotions", lookups=["nf_promotion_types"], numbering=with_shifted_ids)
 def promotions(run: StepRun) -> RowCounts:
+    """Promotions with their type."""
     batch = _with_parent_name(run, _unpublished(run, "promotion"), "promotion_type")
     return run.add_members(batch, "promotion_src_id")
 
 
 @step("dim_deliveries", "nf_deliveries", lookups=["nf_shipping_partners"], numbering=with_shifted_ids)
 def deliveries(run: StepRun) -> RowCounts:
+    """Deliveries with their shipping partner."""
     batch = _with_parent_name(run, _unpublished(run, "delivery"), "shipping_partner")
     return run.add_members(batch, "delivery_src_id")
 
 
 @step("dim_engagements", "nf_engagements", numbering=with_shifted_ids)
 def engagements(run: StepRun) -> RowCounts:
+    """Engagements, with missing counts as 0."""
     batch = _unpublished(run, "engagement").fillna(0, ["website_visits", "customer_support_calls"])
     return run.add_members(batch, "engagement_src_id")
 
@@ -119,7 +125,7 @@ def load_dates(
     warehouse: Warehouse, first: date, last: date, run_time: datetime, consumed: Versions | None = None
 ) -> RowCounts:
     """Add the days of a span that the date dimension lacks."""
-    table = warehouse["dim_dates"]
+    table = warehouse["dim_dates"].pinned()
     missing = calendar_days(warehouse.spark, first, last).join(table.read(), "date_surr_id", "left_anti")
     stamped = missing.withColumns({"insert_dt": moment(run_time), ACTION: F.lit(INSERTED)})
     return table.append(with_unknown_member(table, stamped, run_time), consumed=consumed)
@@ -137,6 +143,7 @@ def cover_sales(
 
 @step("dim_dates", "nf_transactions")
 def dates(run: StepRun) -> RowCounts:
+    """Every day from the first sale to the last, whether or not it has sales."""
     lines, consumed = run.target.unseen_in(run.warehouse["nf_transactions"])
     return cover_sales(run.warehouse, lines, run.run_time, consumed)
 

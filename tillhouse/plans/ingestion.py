@@ -188,7 +188,7 @@ def _register(
     warehouse: Warehouse, batch_id: int, run_time: datetime, files: DataFrame, status: str, error: str | None = None
 ) -> None:
     """Give files a status in the registry. DONE also confirms the landed rows, in the same commit."""
-    registry = warehouse[REGISTRY]
+    registry = warehouse[REGISTRY].pinned()
     progress = {
         "status": F.lit(status),
         "batch_id": F.lit(batch_id).cast("bigint"),

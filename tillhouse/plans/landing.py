@@ -34,6 +34,7 @@ def standardize(raw: DataFrame, channel: Channel, *extra: Column) -> DataFrame:
 
 
 def is_increment() -> Column:
+    """Every row that is not marked exactly as bulk."""
     return ~F.col("load_type").eqNullSafe(BULK)
 
 
@@ -93,6 +94,7 @@ class Landing:
         return next(iter(self.clean.values()), self.employee_feed).sparkSession
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Landing:
+        """The landing with a change, such as a filter, applied to each channel's rows."""
         return replace(self, clean={channel: change(rows) for channel, rows in self.clean.items()})
 
     def bulk(self) -> Landing:
@@ -133,4 +135,5 @@ class Landing:
 
 
 def first_arrivals(sale_rows: DataFrame) -> DataFrame:
+    """Of the rows with one signature, the one that arrived first."""
     return first_per_key(sale_rows, ["row_sig"], ARRIVAL)

@@ -111,11 +111,13 @@ def _name_list(entity: str, mapping_table: str) -> Step:
 
 @step("nf_states", "mapping_customers", "mapping_stores")
 def states(run: StepRun) -> RowCounts:
+    """Every known state of a customer or a store."""
     return _add_names(run, "state", _unseen_places(run).select("state_src_id"))
 
 
 @step("nf_cities", "mapping_customers", "mapping_stores", lookups=["nf_states"])
 def cities(run: StepRun) -> RowCounts:
+    """Cities with a known state. If different places spell the same key, the smallest name wins."""
     places = _unseen_places(run).dropna(subset="address_src_id").select("city_src_id", "city_name", "state_src_id")
     batch = first_per_key(places, ["city_src_id"], ["city_name"])
     return run.add_members(with_parent_ids(run, batch, "state", keys_like=places), "city_src_id")
@@ -123,6 +125,7 @@ def cities(run: StepRun) -> RowCounts:
 
 @step("nf_addresses", "mapping_customers", "mapping_stores", lookups=["nf_cities"])
 def addresses(run: StepRun) -> RowCounts:
+    """One address per city and zip code, which may be unknown."""
     places = _unseen_places(run).dropna(subset="address_src_id").select("address_src_id", "zip_code", "city_src_id")
     batch = first_per_key(places, ["address_src_id"], ["zip_code"])
     return run.add_members(with_parent_ids(run, batch, "city", keys_like=places), "address_src_id")
@@ -141,6 +144,7 @@ def customers(run: StepRun) -> RowCounts:
 
 @step("nf_stores", "mapping_stores", lookups=["nf_addresses"])
 def stores(run: StepRun) -> RowCounts:
+    """One member per store key, at the greatest of its addresses; it never changes."""
     candidates = run.unseen("mapping_stores").select(
         "store_src_id", "store_name", "store_location_nk", placed_address("store")
     )
@@ -154,6 +158,7 @@ def _candidates(run: StepRun, mapping_table: str) -> DataFrame:
 
 @step("nf_products", "mapping_products", lookups=["nf_product_categories"])
 def products(run: StepRun) -> RowCounts:
+    """One member per product key, overwritten when a newer lot is described."""
     candidates = (
         _candidates(run, "mapping_products")
         .where(F.col("product_src_id") != keys.blank_key("product"))
@@ -166,6 +171,7 @@ def products(run: StepRun) -> RowCounts:
 
 @step("nf_promotions", "mapping_promotions", lookups=["nf_promotion_types"])
 def promotions(run: StepRun) -> RowCounts:
+    """One member per promotion key, from its latest period in the load that brings it."""
     survivors = best_per_key(_candidates(run, "mapping_promotions"), ["promotion_src_id"], PROMOTION_PRECEDENCE)
     survivors = survivors.withColumnRenamed("promotion_type", "promotion_type_src_id")
     return run.add_members(with_parent_ids(run, survivors, "promotion_type"), "promotion_src_id")
@@ -173,6 +179,7 @@ def promotions(run: StepRun) -> RowCounts:
 
 @step("nf_deliveries", "mapping_deliveries", lookups=["nf_shipping_partners"])
 def deliveries(run: StepRun) -> RowCounts:
+    """One member per delivery type and partner; the status is that of an arbitrary but fixed survivor."""
     candidates = _candidates(run, "mapping_deliveries").where(F.col("delivery_src_id") != keys.blank_key("delivery"))
     survivors = first_per_key(
         candidates, ["delivery_src_id"], ["delivery_status", "delivery_type", "shipping_partner"]
@@ -182,11 +189,13 @@ def deliveries(run: StepRun) -> RowCounts:
 
 @step("nf_engagements", "mapping_engagements")
 def engagements(run: StepRun) -> RowCounts:
+    """One member per engagement id, from its description with the most visits."""
     survivors = best_per_key(_candidates(run, "mapping_engagements"), ["engagement_id_nk"], ENGAGEMENT_PRECEDENCE)
     return run.add_members(survivors.withColumn("engagement_src_id", F.col("engagement_id_nk")), "engagement_src_id")
 
 
 def latest_observations(observations: DataFrame) -> DataFrame:
+    """Each employee's latest observation; of simultaneous ones, that with the greatest salary."""
     return best_per_key(observations, ["employee_src_id"], OBSERVATION_PRECEDENCE)
 
 

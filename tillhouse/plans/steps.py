@@ -75,25 +75,28 @@ class StepRun:
         self.landing = landing
         self.run_time = run_time
         self.rules = rules
-        self.target = warehouse[step.target]
+        self.target = warehouse[step.target].pinned()
         self._seen = self.target.state.consumed
-        self._current = {name: warehouse[name].state.version for name in step.sources}
+        self._sources = {name: warehouse[name].pinned() for name in step.sources}
+        self._current = {name: source.state.version for name, source in self._sources.items()}
 
     def execute(self) -> RowCounts:
         """Run the step, unless none of its sources has rows that it hasn't seen."""
-        is_current = self._current and all(
-            name in self._seen and not self.warehouse[name].paths(self._seen[name]) for name in self._current
+        is_current = self._sources and all(
+            name in self._seen and not source.paths(self._seen[name]) for name, source in self._sources.items()
         )
         return RowCounts() if is_current else self.step.action(self)
 
     def members(self, name: str) -> DataFrame:
+        """All rows of an input table but its unknown member."""
         return self.warehouse[name].members()
 
     def unseen(self, name: str) -> DataFrame:
         """The rows written to a source since this step last finished."""
-        return self.warehouse[name].members(self._seen.get(name, 0))
+        return self._sources[name].members(self._seen.get(name, 0))
 
     def append(self, rows: DataFrame) -> RowCounts:
+        """Add rows that have no surrogate of their own."""
         return self.target.append(rows.withColumn("insert_dt", moment(self.run_time)), consumed=self._current)
 
     def add_members(self, batch: DataFrame, *keys: str) -> RowCounts:

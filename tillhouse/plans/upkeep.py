@@ -32,7 +32,7 @@ def merge_customers(warehouse: Warehouse, landing: Landing, run_time: datetime)
     The batch is trusted over the table, so it overwrites even with older values. New customers get
     gap-free ids in key order, which two copies of a warehouse will agree on, and no address.
     """
-    table, key = warehouse["nf_customers"], ["customer_src_id"]
+    table, key = warehouse["nf_customers"].pinned(), ["customer_src_id"]
     described = mapping.CUSTOMER.descriptions(
         landing, *key, *normalized.CUSTOMER_ATTRIBUTES, "source_system", "source_table"
     )
@@ -49,7 +49,7 @@ def merge_employee_feed(
     warehouse: Warehouse, feed: DataFrame, run_time: datetime, undated_start: datetime | None = None
 ) -> RowCounts:
     """Apply each employee's latest feed row to ``nf_employees_scd`` (type 2), in one commit."""
-    table = warehouse["nf_employees_scd"]
+    table = warehouse["nf_employees_scd"].pinned()
     batch = normalized.latest_observations(mapping.feed_observations(feed))
 
     def merge() -> RowCounts:

@@ -127,7 +127,7 @@ def reconcile_files(warehouse: Warehouse, landing: Landing) -> DataFrame:
     key = ["source_system", "file_name"]
     files = landing.select("source_name", "source_file_name").toDF(*key)
     landed = materialize(files.groupBy(*key).agg(F.count("*").alias("landed_rows")))
-    registry = warehouse[REGISTRY]
+    registry = warehouse[REGISTRY].pinned()
     is_news = F.col("landed_rows").isNotNull() & ~F.col("landed_rows").eqNullSafe(F.col("rows_loaded"))
     filled = (
         registry.read()

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
@@ -124,10 +124,13 @@ def _graded(measured: DataFrame, cases: Sequence[Case], warn_share: Decimal) ->
     # A key case on empty tables has no finding at all, whereas a null deviation couldn't be measured.
     observed = F.when(F.col("checked").isNull(), 0).otherwise(F.col("observed")).cast(_FIGURE)
     status = graded(F.col("observed") <= F.col("allowed"), is_minor(F.col("observed"), F.col("checked"), warn_share))
-    return (
+    results = (
         catalogue.join(measured, "case_no", "left")
         .drop("case_no")
         .withColumns({"observed": observed, "checked": or_zero("checked").cast(_FIGURE)})
         .withColumn("status", status)
-        .withColumn("decision", F.when(F.bool_or(is_blocking()).over(Window.partitionBy()), NO_GO).otherwise(GO))
     )
+    decision = F.when(F.bool_or(is_blocking()), NO_GO).otherwise(GO)
+    # There is one row per case here, however large the tables are.
+    decided = results.agg(F.collect_list(F.struct("*")).alias("cases"), decision.alias("decision"))
+    return decided.select(F.inline("cases"), "decision")

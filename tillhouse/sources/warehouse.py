@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Mapping, Sequence
+from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 from functools import lru_cache
 
@@ -85,14 +86,15 @@ class Table:
         self.spec = spec
         self._versions = Folder(spark, f"{path}/versions")
         self._state = TableState()
+        self._is_pinned = False
         # Published folders never change, so their files need to be listed only once.
         self._scan = lru_cache(maxsize=2)(self._plan_scan)
 
     @property
     def state(self) -> TableState:
-        """The latest published version."""
+        """The latest published version, unless the table is pinned."""
         state = self._state
-        latest = self._versions.last_number(_version_file, state.version)
+        latest = 0 if self._is_pinned else self._versions.last_number(_version_file, state.version)
         if latest > state.version:
             saved = json.loads(self._versions.read_text(_version_file(latest)))
             state = self._state = TableState(**saved | {"parts": [Part(**part) for part in saved["parts"]]})
@@ -106,6 +108,15 @@ class Table:
     def is_empty(self) -> bool:
         return not self.state.parts
 
+    def pinned(self) -> Table:
+        """The table as it is now, for work that reads and then writes.
+
+        It doesn't see what others publish later, and refuses to write over it.
+        """
+        view = copy(self)
+        view._state, view._is_pinned = self.state, True
+        return view
+
     def paths(self, after_version: int = 0) -> list[str]:
         return [f"{self.path}/{part.path}" for part in self.state.parts if part.version > after_version]
 
@@ -130,7 +141,7 @@ class Table:
 
     def unseen_in(self, upstream: Table) -> tuple[DataFrame, dict[str, int]]:
         """The upstream rows that this table doesn't reflect yet, and the ``consumed`` to write with them."""
-        name = upstream.spec.name
+        name, upstream = upstream.spec.name, upstream.pinned()
         return upstream.read(self.state.consumed.get(name, 0)), {name: upstream.state.version}
 
     def append(self, rows: DataFrame, *, label: str | None = None, consumed: Versions | None = None) -> RowCounts:

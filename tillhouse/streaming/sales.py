@@ -25,6 +25,7 @@ Inboxes = Mapping[Channel, str]
 
 def append_first_sightings(table: Table, sale_rows: DataFrame, consumed: Versions | None = None) -> RowCounts:
     """Add the signatures that a table of sale lines lacks."""
+    table = table.pinned()
     with discarding_intermediates():
         lines = new_sale_lines(sale_rows, table.read()).withColumn("insert_dt", moment(utc_now()))
         return table.append(lines, consumed=consumed)
@@ -32,7 +33,7 @@ def append_first_sightings(table: Table, sale_rows: DataFrame, consumed: Version
 
 def update_daily_sales(warehouse: Warehouse) -> None:
     """Add the sale lines that ``daily_sales`` hasn't counted yet to their days, however old those are."""
-    table = warehouse["daily_sales"]
+    table = warehouse["daily_sales"].pinned()
     lines, consumed = table.unseen_in(warehouse["counted_sales"])
     additions = lines.withColumns({"transaction_date": F.to_date("transaction_dt"), "line_count": F.lit(1)})
     totals = (
