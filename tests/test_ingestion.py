@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import sys
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,15 @@ from tests.made_up import csv_line, frame, raw_row
 from tillhouse.model.channels import OFFLINE, ONLINE, Channel
 from tillhouse.plans import ingestion
 from tillhouse.plans.ingestion import REGISTRY, Intake, ingest, load_raw
-from tillhouse.sources.extracts import PIECE_LINE_END, list_extracts, number_lines, read_lines, write_extracts
+from tillhouse.sources.extracts import (
+    PIECE_LINE_END,
+    list_extracts,
+    number_lines,
+    parse_records,
+    read_lines,
+    record_form,
+    write_extracts,
+)
 from tillhouse.sources.journal import Journal
 
 
@@ -78,16 +87,37 @@ def test_raw_tables_are_appended_to_unless_replacing_is_asked_for(warehouse, dro
 
 def test_archived_lines_round_trip_through_pieces(spark, drop):
     numbers = random.Random(2).sample(range(1, 200), 120)
-    lines = [{"file_path": "/in/~a é*%_off.csv", "line_no": no, "line_text": f"line\n{no}\r"} for no in numbers]
+    paths = ["/in/~a é*%_off.csv", "/très long" * 40 + "_on.csv"]
+    lines = [{"file_path": path, "line_no": no, "line_text": f"line\n{no}\r"} for path in paths for no in numbers]
     write_extracts(frame(spark, "extract_lines", lines), str(drop), piece_lines=16)
 
     locations = [row.location for row in list_extracts(spark, str(drop)).collect()]
     read = number_lines(read_lines(spark, locations, PIECE_LINE_END)).where("line_text <> ''")
     restored = read.select("file_path", "line_no", "line_text").collect()
-    assert len(locations) == 13
+    assert len(locations) == 13 * len(paths)
     assert sorted(restored) == sorted(tuple(line.values()) for line in lines)
 
 
+def test_control_characters_and_long_fields_are_kept(spark):
+    texts = ["a\0b", "\0", "\ufeffa", "a\uffffb", '"\uffff",\n', "a\nb", "a\r", "\\", "\\N", "null", " "]
+    texts += ['"' * 5000, "é" * 100_000]
+    rows = [dict.fromkeys(OFFLINE.raw_names, text) for text in texts]
+    lines = [("x_off.csv", "offline", no, csv_line(OFFLINE, row)) for no, row in enumerate(rows, 2)]
+    numbered = spark.createDataFrame(lines, "file_path string, source_name string, line_no int, line_text string")
+    checked = numbered.withColumn("well_formed", numbered.line_text.rlike(record_form(OFFLINE)))
+    assert [set(row[:44]) for row in parse_records(checked, OFFLINE).collect()] == [{text} for text in texts]
+
+
+def test_rows_of_a_killed_run_vanish_even_if_their_file_does(warehouse, drop, monkeypatch):
+    deliver(drop, "a_off.csv", OFFLINE, range(2))
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(ingestion, "_record_counts", lambda *_: sys.exit("killed"))
+        ingest(warehouse, Intake(str(drop)))
+    (drop / "empty").mkdir()
+    ingest(warehouse, Intake(str(drop / "empty")))
+    assert warehouse["offline_raw"].is_empty and warehouse["offline_clean"].is_empty
+
+
 def test_each_file_is_ingested_once(warehouse, drop):
     deliver(drop, "monday/a_off.csv", OFFLINE, range(2))
     deliver(drop, "tuesday/a_off.csv", OFFLINE, range(5, 9))

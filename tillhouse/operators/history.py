@@ -45,9 +45,8 @@ def join_as_of(events: DataFrame, versions: DataFrame, keys: Sequence[str], time
     changes = _effective_changes(versions, keys).select(
         *keys, F.col("_at").alias(time), F.struct("_at", "_version").alias("_change")
     )
-    moments = union_all([events.select(*keys, time), changes]).groupBy(*keys, time).agg(
-        F.max("_change").alias("_change")
-    )
+    stacked = union_all([events.select(*keys, time), changes])
+    moments = stacked.groupBy(*keys, time).agg(F.max("_change").alias("_change"))
     timeline = along_timeline(materialize(moments), keys, time, _earlier=max_before(F.col("_change")))
     answers = timeline.select(*keys, time, F.coalesce("_change", "_earlier")["_version"].alias(name))
     return join_members(events, answers, [*keys, time]).select(*events.columns, name)

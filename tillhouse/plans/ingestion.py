@@ -105,6 +105,8 @@ def ingest(warehouse: Warehouse, intake: Intake, *, reload: bool = False) -> Dat
         chosen = _choose(stored_files.where("is_taken"), CHANNELS)
         if any(chosen.values()):
             _take(warehouse, batch, files.where("is_taken"), chosen, intake)
+        elif stale := [channel for channel in CHANNELS if _is_stale(warehouse, channel)]:
+            _build_clean(warehouse, batch, {channel: warehouse[channel.raw_table].read() for channel in stale})
     return _file_report(warehouse, files, batch.batch_id)
 
 
@@ -163,6 +165,12 @@ def _build_clean(warehouse: Warehouse, batch: Batch, raw: Mapping[Channel, DataF
     run_together(warehouse.spark, [partial(logged, channel) for channel in raw])
 
 
+def _is_stale(warehouse: Warehouse, channel: Channel) -> bool:
+    """Whether the raw table has changed, as by a withdrawal, since the typed one was built."""
+    built_from = warehouse[channel.clean_table].state.consumed.get(channel.raw_table, 0)
+    return built_from != warehouse[channel.raw_table].state.version
+
+
 def _decide(warehouse: Warehouse, stored_files: DataFrame, reload: bool) -> DataFrame:
     """Mark in ``is_taken`` the files that this run loads."""
     stored_files = stored_files.withColumn("source_system", F.col("source_name"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import is_blank
+from tillhouse.functions.measures import or_zero
 from tillhouse.model.channels import CHANNELS, Channel
 from tillhouse.operators.numbering import number_blocks
 from tillhouse.sources.folders import Folder, materialize
@@ -22,7 +23,10 @@ from tillhouse.sources.folders import Folder, materialize
 MIN_PIECE_LINES, MAX_PIECE_LINES = 2_000, 1_000_000
 PIECE_LINE_END = "\r\n"
 
-_PIECE_PATH = r"/extract=([^/]+)/first_line=(-?\d+)/[^/]+$"
+# A piece lies in folders that spell its extract's path, over several levels if one name can't hold it.
+_NAME_LENGTH = 200
+_NAME_LEVEL = r"/extract_\d+=_"
+_PIECE_PATH = rf"((?:{_NAME_LEVEL}[^/]*)+)/first_line=(-?\d+)/[^/]+$"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"'}
 
@@ -34,29 +38,36 @@ def write_extracts(lines: DataFrame, folder: str, piece_lines: int | None = None
     tasks share a large one. Absent lines are written blank, which keeps every line at its number. Read
     the result with ``line_end=PIECE_LINE_END``.
     """
-    if piece_lines is None:
-        even_share = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
-        piece_lines = min(max(even_share, MIN_PIECE_LINES), MAX_PIECE_LINES)
-    first_line = F.col("line_no") - F.pmod(F.col("line_no") - 1, F.lit(piece_lines))
+    spark = lines.sparkSession
     safe_name = F.translate(F.replace(F.url_encode("file_path"), F.lit("*"), F.lit("%2A")), "%", "~")
-    placed = lines.withColumns({"extract": safe_name, "first_line": first_line})
-    previous = F.lag("line_no").over(Window.partitionBy("extract", "first_line").orderBy("line_no"))
+    sizes = lines.groupBy("file_path").count()
+    total, longest = sizes.agg(or_zero(F.sum("count")), or_zero(F.max(F.length(safe_name)))).first()
+    even_share = total // (4 * spark.sparkContext.defaultParallelism)
+    piece_lines = piece_lines or min(max(even_share, MIN_PIECE_LINES), MAX_PIECE_LINES)
+    piece = {
+        f"extract_{level}": F.concat(F.lit("_"), F.substring(safe_name, level * _NAME_LENGTH + 1, _NAME_LENGTH))
+        for level in range(longest // _NAME_LENGTH + 1)
+    }
+    piece["first_line"] = F.col("line_no") - F.pmod(F.col("line_no") - 1, F.lit(piece_lines))
+
+    previous = F.lag("line_no").over(Window.partitionBy(*piece).orderBy("line_no"))
     absent = (F.col("line_no") - F.coalesce(previous + 1, "first_line")).cast("int")
     one_line = F.regexp_replace(F.coalesce("line_text", F.lit("")), "\r+\n", "\n")
-    Folder(lines.sparkSession, folder).make()
+    Folder(spark, folder).make()
     (
-        placed.withColumn("value", F.concat(F.repeat(F.lit(PIECE_LINE_END), absent), one_line))
-        .sortWithinPartitions("extract", "first_line", "line_no")
-        .select("extract", "first_line", "value")
+        lines.withColumns(piece)
+        .withColumn("value", F.concat(F.repeat(F.lit(PIECE_LINE_END), absent), one_line))
+        .sortWithinPartitions(*piece, "line_no")
+        .select(*piece, "value")
         .write.mode("append")
-        .partitionBy("extract", "first_line")
+        .partitionBy(*piece)
         .text(folder, lineSep=PIECE_LINE_END)
     )
 
 
 def _extract_path(location: Column) -> Column:
     """The path of the extract that a stored file is, or is a piece of."""
-    piece_name = F.regexp_extract(location, _PIECE_PATH, 1)
+    piece_name = F.regexp_replace(F.regexp_extract(location, _PIECE_PATH, 1), _NAME_LEVEL, "")
     whole_file = F.replace(location, F.lit("+"), F.lit("%2B"))
     return F.url_decode(F.when(piece_name != "", F.translate(piece_name, "~", "%")).otherwise(whole_file))
 
@@ -136,11 +147,23 @@ def is_record() -> Column:
     return (F.col("line_no") != 1) & ~is_blank(F.col("line_text"))
 
 
+def _fields(record: Column, channel: Channel) -> Column:
+    """``from_csv`` takes U+FFFF for the end of its input, so a record that has one is split by pattern."""
+    schema = ", ".join(f"{name} string" for name in channel.raw_names)
+
+    def unquoted(field: Column) -> Column:
+        text = F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
+        return F.when(text != "", text)
+
+    values = F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),")), unquoted)
+    by_pattern = F.from_json(F.to_json(F.map_from_arrays(F.lit(channel.raw_names), values)), schema)
+    return F.when(record.contains("\uffff"), by_pattern).otherwise(F.from_csv(record, schema, _CSV_OPTIONS))
+
+
 def parse_records(lines: DataFrame, channel: Channel) -> DataFrame:
     """The channel's well-formed records as text columns, by position; empty fields are null."""
-    schema = ", ".join(f"{name} string" for name in channel.raw_names)
     records = lines.where((F.col("source_name") == channel.name) & is_record() & F.col("well_formed"))
-    parsed = records.select("file_path", "line_no", F.from_csv("line_text", schema, _CSV_OPTIONS).alias("fields"))
+    parsed = records.select("file_path", "line_no", _fields(F.col("line_text"), channel).alias("fields"))
     return parsed.select(
         "fields.*",
         "file_path",
