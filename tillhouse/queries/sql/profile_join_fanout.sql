@@ -19,7 +19,8 @@ per_key AS (
 )
 SELECT lookup_name, coalesce(sum(size), 0)::BIGINT AS left_rows, count(size) AS left_keys,
     count(*) FILTER (matches = 0) AS unmatched_keys, count(*) FILTER (matches = 1) AS single_keys,
-    count(*) FILTER (matches > 1) AS multi_keys, max(matches) AS max_matches, avg(matches) AS avg_matches,
+    count(*) FILTER (matches > 1) AS multi_keys, max(matches) AS max_matches,
+    sum(matches) / count(matches) AS avg_matches,
     coalesce(sum(size * greatest(matches, 1)), 0)::BIGINT AS joined_rows
 FROM (SELECT unnest(['lines_to_customers', 'lines_to_products', 'lines_to_stores',
     'stores_to_addresses']) AS lookup_name)
