@@ -106,7 +106,10 @@ class Landing:
 
     def per_channel(self, query: Callable[[Channel, DataFrame], DataFrame], having: Sequence[str] = ()) -> DataFrame:
         """Stack a query's results over the channels that have the named columns."""
-        return union_all(query(channel, rows) for channel, rows in self.clean.items() if channel.has(*having))
+        results = [query(channel, rows) for channel, rows in self.clean.items() if channel.has(*having)]
+        if not results:
+            raise ValueError(f"No landed channel has the columns {list(having)}")
+        return union_all(results)
 
     def select(self, *columns: str | Column, where: Column | None = None, having: Sequence[str] = ()) -> DataFrame:
         """Columns of the clean rows of all channels.
