@@ -109,6 +109,7 @@ def test_command_line_goes_from_files_to_reports(spark, tmp_path, capsys):
     (tmp_path / "drop").mkdir()
     record = csv_line(OFFLINE, raw_row(OFFLINE, total_sales="12.34"))
     (tmp_path / "drop" / "a_off.csv").write_text(f"{csv_line(OFFLINE)}\n{record}\n")
+    assert "PASS" in run("headers", str(tmp_path / "drop"))
     assert "DONE" in run("ingest", str(tmp_path / "drop"))
     assert f"{FACT}: 1 inserted" in run("load", "--gate")
     assert "12.34" in run("report", "daily")

@@ -17,11 +17,12 @@ from tillhouse.plans.landing import Landing
 from tillhouse.plans.load import STEPS, run_load
 from tillhouse.plans.setup import set_up
 from tillhouse.plans.steps import LoadRules
-from tillhouse.quality import cases, gate
+from tillhouse.quality import cases, gate, structure
 from tillhouse.quality.grading import PASS, is_blocking
 from tillhouse.reporting import audit, sales
 from tillhouse.reporting.star import StoredStar
 from tillhouse.session import create_session
+from tillhouse.sources.extracts import read_extracts
 from tillhouse.sources.journal import Journal, utc_now
 from tillhouse.sources.warehouse import Warehouse
 
@@ -53,6 +54,11 @@ def _setup(warehouse: Warehouse, args: Namespace) -> None:
     set_up(warehouse, utc_now())
 
 
+def _headers(warehouse: Warehouse, args: Namespace) -> None:
+    """Compare the headers of a drop folder's extracts with the declared columns."""
+    _emit(structure.header_drift(read_extracts(warehouse.spark, args.drop_folder)), args)
+
+
 def _ingest(warehouse: Warehouse, args: Namespace) -> None:
     """Land the new extracts of a drop folder."""
     _emit(ingest(warehouse, Intake(args.drop_folder, args.load_type, args.replace), reload=args.reload), args)
@@ -126,6 +132,7 @@ def _parser() -> ArgumentParser:
         return options
 
     command("setup", _setup)
+    command("headers", _headers).add_argument("drop_folder")
 
     options = command("ingest", _ingest)
     options.add_argument("drop_folder")

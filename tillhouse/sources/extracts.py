@@ -137,6 +137,11 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_extracts(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
+    """The numbered lines of every extract below a folder."""
+    return number_lines(_located(spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)))
+
+
 def record_form(channel: Channel) -> str:
     """The pattern of a record with exactly the channel's number of fields and proper quoting."""
     return rf"^{_FIELD}(?:,{_FIELD}){{{len(channel.columns) - 1}}}\z"
