@@ -23,6 +23,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme, for clients that don't know Hadoop's default file system."""
+        return self._fs.makeQualified(self._at("")).toUri().toASCIIString().rstrip("/")
+
     def has(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 
