@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,3 +56,29 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterator[Columns]], d
             yield pa.RecordBatch.from_pydict(columns, schema)
 
     return rows.mapInArrow(typed, ddl)
+
+
+def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
+    """``applyInArrow`` likewise. Every group must be bounded by construction, since it is held in memory."""
+    ship_library(rows.sparkSession)
+    schema = arrow_schema(ddl)
+
+    def typed(group: pa.Table) -> pa.Table:
+        return pa.Table.from_pydict(work(group), schema)
+
+    return rows.groupBy(*keys).applyInArrow(typed, ddl)
+
+
+def bounded_lots(rows: DataFrame, size_of: Callable[[Row], int], limit: int) -> Iterator[list[Row]]:
+    """Fetch the small side of a search in lots that can be broadcast; there is always at least one.
+
+    The sizes in a lot add up to at most ``limit``, unless it is a single row.
+    """
+    lot, size = [], 0
+    for row in rows.toLocalIterator():
+        size += size_of(row)
+        if lot and size > limit:
+            yield lot
+            lot, size = [], size_of(row)
+        lot.append(row)
+    yield lot

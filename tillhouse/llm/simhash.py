@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillhouse.llm.runtime import Batches, Columns, map_batches
+from tillhouse.llm.runtime import Batches, Columns, map_batches, map_groups
 from tillhouse.llm.text import each_utf8
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.frames import union_all
@@ -140,12 +140,12 @@ def _links(distinct: DataFrame, max_distance: int, bucket_limit: int, scratch: W
 def _contracted(links: DataFrame) -> DataFrame:
     """Turn bounded lots of links into stars, which saves passes over the whole graph."""
     lots = links.count() // _LINKS_AT_ONCE + 1
-    return links.withColumn("lot", F.pmod(F.xxhash64("node"), F.lit(lots))).groupBy("lot").applyInArrow(_stars, _EDGE)
+    return map_groups(links.withColumn("lot", F.pmod(F.xxhash64("node"), F.lit(lots))), ["lot"], _stars, _EDGE)
 
 
-def _stars(links: pa.Table) -> pa.Table:
+def _stars(links: pa.Table) -> Columns:
     nodes, (left, right) = np.unique([links["node"].to_numpy(), links["root"].to_numpy()], return_inverse=True)
-    return pa.table(_edges_to_leaders(nodes, _united(np.arange(len(nodes)), left, right)))
+    return _edges_to_leaders(nodes, _united(np.arange(len(nodes)), left, right))
 
 
 def ring_segments(ring_bits: int, max_distance: int) -> np.ndarray:
