@@ -5,21 +5,65 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, simhash
+from tillhouse.llm import bpe, decontamination, exact_search, licenses, simhash, warc
+from tillhouse.llm.capture_index import CaptureIndex
+from tillhouse.llm.language_id import LanguageIdentifier
+from tillhouse.llm.language_model import LanguageModel
 from tillhouse.llm.vocabulary import Vocabulary
 from tillhouse.session import configure
+from tillhouse.sources.folders import materialize, work_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether ``doc_id`` falls into a fold that any tool can recompute. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a recurrent model and under word counts, with a tenth held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 10)
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    columns = [held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"]
+    return model.score(docs).select("doc_id", *columns)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five others with the greatest integer inner product."""
+    vectors = materialize(exact_search.quantized(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding"))
+    return exact_search.top_k(vectors.where(F.col("id") % 50 == 0), vectors, 5).withColumnRenamed("id", "vec_id")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the smallest id that it reaches in steps of at most four bits."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 13-word passages of the benchmark, and of which items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language and its probability, learned from the labels outside a held-out quarter."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    identified = LanguageIdentifier.fit(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
     vocabulary = Vocabulary.read()
@@ -27,6 +71,24 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", *token_digests(vocabulary))
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive and index all pages, look every URL up again, and describe the records that are read back."""
+    pages, folder = read_table(spark, data_dir, "pages"), work_folder(spark, "crawl").path
+    index = CaptureIndex.build(warc.write_archives(pages, f"{folder}/archives"), f"{folder}/index")
+    return warc.read_records(index.find(pages), f"{folder}/archives").select(
+        "page_id",
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's canonical digest, the licence that it is, and those that its lines give notice of."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
 def token_digests(vocabulary: Vocabulary) -> list[Column]:
     """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of a column ``ids``, by which an encoding can be audited."""
     return [
