@@ -1,6 +1,6 @@
 """Recognise licences by the digest of their canonical text, with Spark SQL functions alone.
 
-The canonical form ignores what the SPDX matching guidelines call insignificant: case, white space, punctuation,
+The canonical form ignores what the SPDX matching guidelines call insignificant: case, layout, punctuation,
 copyright lines and equivalent spellings. Any other change of wording gives another digest and no match.
 """
 
@@ -35,14 +35,18 @@ EQUIVALENT_SPELLINGS = {
     "licencing": "licensing",
     "licencor": "licensor",
     "merchantibility": "merchantability",
+    "noncommercial": "non commercial",
+    "noninfringement": "non infringement",
     "offence": "offense",
     "organisation": "organization",
     "owner": "holder",
     "owners": "holders",
+    "percent": "per cent",
     "practise": "practice",
     "programme": "program",
     "recognise": "recognize",
-    "sublicence": "sublicense",
+    "sublicence": "sub license",
+    "sublicense": "sub license",
     "whilst": "while",
 }
 
@@ -50,7 +54,7 @@ EQUIVALENT_SPELLINGS = {
 # '(c)', doesn't fit, since a sign, a year or a placeholder has to follow.
 _COPYRIGHT_LINE = r"^[^\p{L}\p{N}]*?(?:copyright[\s:]*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)\s*\d{4})"
 # On a line of its own, this belongs to the copyright notice and not to the licence.
-_RESERVATION = "allrightsreserved"
+_RESERVATION = "all rights reserved"
 
 
 def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
@@ -79,18 +83,18 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 
 
 def canonical_lines(text: Column) -> Column:
-    """The letters and digits of each line that has any and claims no copyright, lower-cased and in one spelling."""
+    """The words of each line that has any and claims no copyright: lower-cased, in one spelling, one space apart."""
     spellings = F.create_map(*(F.lit(word) for pair in EQUIVALENT_SPELLINGS.items() for word in pair))
 
     def respelled(word: Column) -> Column:
         return F.when(word.isin(*EQUIVALENT_SPELLINGS), spellings[word]).otherwise(word)
 
-    def squeezed(line: Column) -> Column:
-        return F.array_join(F.transform(F.split(line, r"[^\p{L}\p{N}]+"), respelled), "")
+    def words(line: Column) -> Column:
+        return F.trim(F.array_join(F.transform(F.split(line, r"[^\p{L}\p{N}]+"), respelled), " "))
 
     lowered = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit(" & "), F.lit(" and "))
     lines = F.filter(F.split(lowered, r"[\r\n]"), lambda line: ~line.rlike(_COPYRIGHT_LINE))
-    return F.array_remove(F.transform(lines, squeezed), "")
+    return F.array_remove(F.transform(lines, words), "")
 
 
 def _with_lines(rows: DataFrame, key: str) -> DataFrame:
@@ -100,4 +104,4 @@ def _with_lines(rows: DataFrame, key: str) -> DataFrame:
 
 def _text_digest(lines: Column) -> Column:
     terms = F.when(F.size(lines) > 1, F.array_remove(lines, _RESERVATION)).otherwise(lines)
-    return F.sha2(F.array_join(terms, ""), 256)
+    return F.sha2(F.array_join(terms, " "), 256)
