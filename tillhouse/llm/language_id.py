@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounded_slices, run_sums
-from tillhouse.llm.runtime import Batches, Columns, map_batches, ship_library
+from tillhouse.llm.runtime import Batches, Columns, map_batches, prepare_workers
 from tillhouse.llm.text import byte_lengths, joined_bytes, text_blocks
 
 UNDETERMINED = "und"
@@ -124,7 +124,7 @@ class LanguageIdentifier:
         return bits
 
     def _verdict(self, spark: SparkSession) -> Column:
-        ship_library(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("struct<lang_pred: string, score: double, bits_per_byte: double>")

@@ -20,10 +20,13 @@ from tillhouse.sources.folders import work_folder
 Batches = Iterator[pa.RecordBatch]
 # Columns by name, as numpy arrays, Arrow arrays or lists.
 Columns = dict[str, object]
+# A batch is held several times over, outside the heap, on its way to a worker.
+BATCH_BYTES = 8 << 20
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers, once per application, and keep their batches small."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     _ship_to(spark.sparkContext)
 
 
@@ -48,7 +51,7 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterator[Columns]], ddl: str) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns; they are cast to the types of ``ddl``."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def typed(batches: Batches) -> Batches:
@@ -60,7 +63,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterator[Columns]], d
 
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
     """``applyInArrow`` likewise. Every group must be bounded by construction, since it is held in memory."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = arrow_schema(ddl)
 
     def typed(group: pa.Table) -> pa.Table:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillhouse.llm.arrays import bounded_slices, offsets_of
+from tillhouse.llm.arrays import offsets_of
 
 # Tasks work on whole texts of about this many bytes at a time, which bounds their memory.
 BLOCK_BYTES = 4 << 20
@@ -22,11 +22,13 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into blocks with at most ``limit`` bytes of ``text``. A longer text is a block of its own."""
+def text_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into even blocks of whole texts, with about ``size`` bytes of ``text`` each."""
     for batch in batches:
-        for rows in bounded_slices(byte_lengths(batch["text"]), limit):
-            yield batch[rows]
+        offsets = offsets_of(byte_lengths(batch["text"]) + 1)
+        cuts = np.unique(np.searchsorted(offsets, np.linspace(0, offsets[-1], max(1, round(offsets[-1] / size)) + 1)))
+        for start, end in zip(cuts, cuts[1:]):
+            yield batch[start:end]
 
 
 def each_utf8(texts: pa.Array) -> Iterator[bytes]:
