@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.channels import CHANNELS, OFFLINE, ONLINE, Channel, Reading
 from tillhouse.model.tables import TABLES
+from tillhouse.plans.dimensions import DIMENSION_OF
 from tillhouse.plans.landing import Landing
 
 OPEN_END = datetime(9999, 12, 31, 23, 59, 59)
@@ -56,6 +57,12 @@ _ODD_TEXT = {
     Reading.AMOUNT: ["10.005", "-0.005", "10.02", "99999999.99", "99999999.995", ".5", "1e2"],
 }
 _ODD_LABELS = ["A", "a", " a  b ", "b", "N.A.", "\ta", "É ", 'say "hi", twice', "x" * 300]
+_USUAL_KEYS = {
+    "product": "product_name1-product_category1-product_brand1-product_material1",
+    "delivery": "delivery_type1-shipping_partner1",
+    "address": "customer_city1-customer_state1-customer_zip_code1",
+    "city": "customer_city1-customer_state1",
+}
 
 
 def raw_row(channel: Channel, row_no: int = 1, **values: object) -> dict[str, object]:
@@ -101,6 +108,12 @@ def csv_line(channel: Channel, row: Mapping[str, object] | None = None) -> str:
     return text.getvalue().removesuffix("\r\n")
 
 
+def write_extract(path: Path, channel: Channel, rows: Sequence[Mapping[str, object]]) -> None:
+    """A CSV file with the channel's header and these records."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{csv_line(channel, row)}\n" for row in (None, *rows)))
+
+
 def odd_rows(seed: int, size: int = 150) -> dict[str, list[dict[str, object]]]:
     """Rows for every input table, drawn from so few values that ties, copies and edge cases abound."""
     draw = random.Random(seed)
@@ -172,6 +185,9 @@ def odd_rows(seed: int, size: int = 150) -> dict[str, list[dict[str, object]]]:
             stamp
             | {"row_sig": f"sig{no}", "transaction_id": f"t{no // 3}", "transaction_dt": pick(*times)}
             | {"total_sales": Decimal(no), "customer_id": pick(-1, *ids), "employee_id": pick(-1, *ids)}
+            | {"quantity": no, "unit_price": Decimal(1), "discount_applied": Decimal(0)}
+            | {f"{entity}_id": ids[no % 5] for entity in ("product", "promotion", "delivery", "engagement")}
+            | {"store_id": -1, "city_id": ids[no % 3]}
             for no in range(60)
         ],
         "app_sessions": [
@@ -214,6 +230,31 @@ def odd_rows(seed: int, size: int = 150) -> dict[str, list[dict[str, object]]]:
             | {"batch_id": pick(None, 901)}
             for no in range(30)
         ],
+        "prior_normalized": [
+            stamp
+            | {"table_name": pick("nf_products", "nf_products", "nf_deliveries", "nf_addresses", "nf_cities", "other")}
+            | {f"{entity}_src_id": pick(key, key, "another", None) for entity, key in _USUAL_KEYS.items()}
+            | {f"{entity}_id": pick(None, -7, *ids[:-1]) for entity in _USUAL_KEYS}
+            | {"product_category_id": 1, "shipping_partner_id": 1, "state_id": pick(None, 1, 1), "product_stock": no}
+            for no in range(40)
+        ],
+        "prior_dimensions": [
+            stamp
+            | {"table_name": pick("dim_customers", "dim_products", "dim_deliveries", "dim_employees_scd", "other")}
+            | {f"{entity}_src_id": pick(None, -7, *ids) for entity in ("customer", "product", "delivery")}
+            | {f"{entity}_surr_id": pick(None, *ids[:-1]) for entity in DIMENSION_OF}
+            | {"employee_src_id": pick(*people[:3]), "start_dt": pick(None, *times[-3:]), "end_dt": OPEN_END}
+            | {"is_active": pick(None, True, True)}
+            for _ in range(60)
+        ],
+        "prior_fact": [
+            stamp
+            | {"row_sig": f"sig{no}", "transaction_src_id": f"t{no // 3}", "total_sales": Decimal(no)}
+            | {"transaction_date": times[0].date() - timedelta(days=pick(0, 0, 0, 400)), "quantity": no}
+            | {"unit_price": Decimal(1), "discount_applied": Decimal(pick("0", "0", "0", "0.01", "0.02"))}
+            | {f"{entity}_surr_id": pick(-1, *ids) for entity in DIMENSION_OF}
+            for no in draw.choices(range(70), k=70)
+        ],
     }
 
 

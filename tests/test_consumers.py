@@ -51,6 +51,13 @@ def test_a_report_on_recent_days_reads_only_their_months_and_the_dimensions_it_n
     assert ">= 202412" in plan.partition("PartitionFilters")[2] and plan.count("FileScan") == 2
 
 
+def test_daily_sales_filter_by_month_on_the_stored_star_and_by_day_before_the_landed_shuffle(loaded, landing, settings):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    since = sales.daily_sales(StoredStar(loaded)).collect()[-1].transaction_date
+    assert f">= {since:%Y%m}" in plan_of(sales.daily_sales(StoredStar(loaded))).partition("PartitionFilters")[2]
+    assert f">= {since} 00:00:00" in plan_of(sales.daily_sales(LandedStar(landing))).rpartition("Exchange")[2]
+
+
 @pytest.mark.parametrize("table", ["nf_employees_scd", "dim_employees_scd"])
 def test_an_employee_sees_own_rows_and_allowed_positions(loaded, table):
     everything = loaded[table].read().collect()
@@ -101,6 +108,12 @@ def test_roles_reach_only_their_tables(loaded):
             secured_view(loaded, table, AppSession(role))
 
 
+@pytest.mark.parametrize("role", ["role_auditor", "role_dq_analyst"])
+def test_the_audit_tables_show_the_journal(loaded, role):
+    tables = ("etl_batch_run", "etl_step_run", "etl_log")
+    assert [secured_view(loaded, table, AppSession(role)).count() for table in tables] == [1, 31, 33]
+
+
 def test_command_line_goes_from_files_to_reports(spark, tmp_path, capsys):
     def run(*arguments: str) -> str:
         assert main([str(tmp_path / "warehouse"), *arguments]) == 0
@@ -114,6 +127,10 @@ def test_command_line_goes_from_files_to_reports(spark, tmp_path, capsys):
     assert f"{FACT}: 1 inserted" in run("load", "--gate")
     assert "12.34" in run("report", "daily")
     assert "Friday" in run("sql", f"SELECT day_name FROM {FACT} JOIN dim_dates ON date_surr_id = transaction_date_sk")
+    assert "1 updated" in run("fiscal-year", "1")
+    assert "spring" in run("report", "fiscal")
+    assert "sales_error" in run("offenders", "keys")
+    assert "wanted_key" in run("explain-unknown")
     assert "1 deleted" in run("roll-window", "202501", "3")
     assert "Months built: 202403." in run("rebuild-month", "2024", "3")
     assert "roll_fact_window" in run("runs")

@@ -107,3 +107,19 @@ def test_churn_model_ignores_later_sales_and_scores_again_from_storage(spark, da
     stored = Warehouse(spark, warehouse.root).kept("model")
     assert len(stored.first().weights) > 1
     assert scores(purchases, stored) == scores(earlier, churn.train(earlier, cutoff, horizon))
+
+
+def test_churn_is_learned_from_however_few_examples_there_are(spark):
+    cutoff = date(2024, 7, 1)
+
+    def trained(returning: range, customers: int = 12):
+        rows = [(str(number), cutoff - timedelta(190 + 25 * number), 1) for number in range(customers)]
+        rows += [(str(number), cutoff - timedelta(5), 1) for number in returning]
+        return churn.train(spark.createDataFrame(rows, "customer_id_nk string, day date, lines bigint"), cutoff, 180).first()
+
+    usual, contrary = trained(range(6)), trained(range(6, 12))
+    one_outcome, no_history = trained(range(0)), trained(range(0), customers=0)
+    assert usual.weights["log_tenure"] > 0 > contrary.weights["log_tenure"]
+    assert [(model.churned, model.returned) for model in (usual, one_outcome, no_history)] == [(6, 6), (12, 0), (0, 0)]
+    assert math.isfinite(one_outcome.intercept)
+    assert {name for name, weight in no_history.weights.items() if weight > 0} == {"log_recency", "recency_years"}

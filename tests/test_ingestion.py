@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import os
 import random
 import sys
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from tests.made_up import csv_line, frame, raw_row
-from tillhouse.model.channels import OFFLINE, ONLINE, Channel
+from tests.made_up import csv_line, frame, raw_row, write_extract
+from tillhouse.model.channels import CHANNELS, OFFLINE, ONLINE, Channel
+from tillhouse.operators.frames import union_all
 from tillhouse.plans import ingestion
 from tillhouse.plans.ingestion import REGISTRY, Intake, ingest, load_raw
+from tillhouse.plans.landing import standardize
 from tillhouse.sources.extracts import (
     PIECE_LINE_END,
     list_extracts,
@@ -21,14 +25,12 @@ from tillhouse.sources.extracts import (
     record_form,
     write_extracts,
 )
+from tillhouse.sources.folders import checkpoint_root, materialize
 from tillhouse.sources.journal import Journal
 
 
 def deliver(folder: Path, name: str, channel: Channel, row_numbers: range) -> None:
-    path = folder / name
-    path.parent.mkdir(parents=True, exist_ok=True)
-    lines = [csv_line(channel), *(csv_line(channel, raw_row(channel, no)) for no in row_numbers)]
-    path.write_text("\n".join(lines) + "\n")
+    write_extract(folder / name, channel, [raw_row(channel, no) for no in row_numbers])
 
 
 def landed(warehouse, channel: Channel = OFFLINE) -> list[str]:
@@ -91,10 +93,10 @@ def test_archived_lines_round_trip_through_pieces(spark, drop):
     lines = [{"file_path": path, "line_no": no, "line_text": f"line\n{no}\r"} for path in paths for no in numbers]
     write_extracts(frame(spark, "extract_lines", lines), str(drop), piece_lines=16)
 
-    locations = [row.location for row in list_extracts(spark, str(drop)).collect()]
-    read = number_lines(read_lines(spark, locations, PIECE_LINE_END)).where("line_text <> ''")
-    restored = read.select("file_path", "line_no", "line_text").collect()
-    assert len(locations) == 13 * len(paths)
+    extracts = list_extracts(spark, str(drop))
+    read = union_all(number_lines(read_lines(extracts, str(drop), channel, PIECE_LINE_END)) for channel in CHANNELS)
+    restored = read.where("line_text <> ''").select("file_path", "line_no", "line_text").collect()
+    assert len(list(drop.rglob("part-*"))) == 13 * len(paths)
     assert sorted(restored) == sorted(tuple(line.values()) for line in lines)
 
 
@@ -156,3 +158,61 @@ def test_a_restart_after_a_failure_or_a_kill_doubles_no_rows(warehouse, drop, mo
 
     ingest(warehouse, Intake(str(drop)))
     assert statuses(warehouse[REGISTRY].read()) == {"a_off.csv": "DONE"} and landed(warehouse) == ["t0", "t1"]
+
+
+@pytest.mark.parametrize("stop", [RuntimeError, SystemExit])
+def test_a_replacement_that_fails_or_is_killed_leaves_the_earlier_rows(warehouse, drop, monkeypatch, stop):
+    def stop_before_confirming(*_):
+        raise stop("stopped")
+
+    deliver(drop, "first/a_off.csv", OFFLINE, range(2))
+    deliver(drop, "first/a_on.csv", ONLINE, range(1))
+    ingest(warehouse, Intake(str(drop / "first")))
+    deliver(drop, "second/b_off.csv", OFFLINE, range(5, 8))
+    with monkeypatch.context() as patch, pytest.raises(stop):
+        patch.setattr(ingestion, "_record_counts", stop_before_confirming)
+        ingest(warehouse, Intake(str(drop / "second"), replace=True))
+    if stop is SystemExit:
+        ingest(warehouse, Intake(str(drop / "first")))
+    assert (landed(warehouse), landed(warehouse, ONLINE)) == (["t0", "t1"], ["t0"])
+    assert [warehouse[channel.clean_table].read().count() for channel in CHANNELS] == [2, 1]
+
+
+def test_empty_and_hidden_extracts_are_accounted_for(warehouse, drop):
+    for name in ("a b_off.csv", "_b_off.csv", ".aside/c_off.csv", "_old/a b_off.csv"):
+        deliver(drop, name, OFFLINE, range(1))
+    (drop / "nothing 100%_on.csv").touch()
+    report = {row.file_path: row.status for row in ingest(warehouse, Intake(str(drop))).collect()}
+    assert report == {
+        f"file:{drop}/a b_off.csv": "DONE",
+        f"file:{drop}/nothing 100%_on.csv": "DONE",
+        f"file:{drop}/_b_off.csv": "FAILED",
+        f"file:{drop}/.aside/c_off.csv": "FAILED",
+        f"file:{drop}/_old/a b_off.csv": "SKIPPED",
+    }
+    assert warehouse[REGISTRY].read().where("error_message LIKE '%another name%'").count() == 2
+    with pytest.raises(ValueError, match="another name"):
+        load_raw(warehouse, Intake(str(drop)))
+
+
+def test_a_second_file_costs_only_its_own_rows_and_leaves_no_intermediates(spark, warehouse, drop):
+    deliver(drop, "a_off.csv", OFFLINE, range(2))
+    ingest(warehouse, Intake(str(drop)))
+    scratch = Path(urlparse(checkpoint_root(spark)).path)
+    typed, intermediates = warehouse["offline_clean"].paths(), set(scratch.iterdir())
+    deliver(drop, "b_off.csv", OFFLINE, range(2, 3))
+    ingest(warehouse, Intake(str(drop)))
+
+    rebuilt = standardize(warehouse["offline_raw"].read(), OFFLINE)
+    assert set(typed) < set(warehouse["offline_clean"].paths()) and set(scratch.iterdir()) <= intermediates
+    assert sorted(warehouse["offline_clean"].read().collect()) == sorted(rebuilt.collect()) and rebuilt.count() == 3
+
+
+def test_older_files_and_those_of_the_other_channel_are_never_opened(spark, drop):
+    for name, channel in (("old_off.csv", OFFLINE), ("new_off.csv", OFFLINE), ("new_on.csv", ONLINE)):
+        deliver(drop, name, channel, range(2))
+    os.utime(drop / "old_off.csv", (1, 1))
+    lines = read_lines(materialize(list_extracts(spark, str(drop)).where("file_name LIKE 'new%'")), str(drop), OFFLINE)
+    (drop / "old_off.csv").unlink()
+    (drop / "new_on.csv").unlink()
+    assert len(lines.collect()) == 3

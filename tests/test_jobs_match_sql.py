@@ -9,7 +9,8 @@ import pytest
 
 from tests.comparison import assert_matches_sql, connect, job_named, plan_of
 from tests.made_up import odd_rows, write_with_rows
-from tillhouse.queries.plain_sql import open_columns, stated_jobs, with_shared
+from tillhouse.functions.keys import KEY_PARTS
+from tillhouse.queries.plain_sql import open_columns, plain_sql, stated_jobs, with_shared
 
 # What one surrogate id stands for, where that is more than the job's first column.
 ID_OWNERS = {
@@ -72,6 +73,22 @@ def test_a_new_version_keeps_the_current_id_and_a_new_employee_gets_an_unused_on
     assert fresh and len(set(fresh)) == len(fresh) and min(fresh) > max(version[1] for version in stored)
 
 
+@pytest.mark.parametrize("name", ["load_fact_as_of"])
+def test_an_effective_dated_surrogate_stands_for_one_version(name, results):
+    versions = results[name].result().select("employee_key", "employee_start_dt", "employee_surr_id").distinct().collect()
+    assert len(versions) == len({row[:2] for row in versions}) == len({row[2] for row in versions})
+    assert all((row.employee_surr_id > 0) == (row.employee_key != "n.a.") for row in versions)
+
+
+@pytest.mark.parametrize("name", ["profile_key_variants"])
+def test_the_keys_in_use_give_as_many_members_as_the_load(name, results, mixed_data):
+    variants = results[name].result().collect()
+    loaded = {row[1]: row[2] for row in connect(mixed_data).sql(plain_sql("master_full_load")).fetchall()}
+    members = {row.entity: row.distinct_keys for row in variants if row.key_columns == ",".join(KEY_PARTS[row.entity])}
+    assert all(members[entity] == loaded[f"nf_{entity}s"] for entity in ("customer", "promotion", "store"))
+    assert len({(row.entity, row.keyed_rows) for row in variants}) == len(members)
+
+
 @pytest.mark.parametrize("name", ["dq_full_suite"])
 def test_the_full_suite_observes_what_plain_sql_counts(name, results, mixed_data):
     statements = {
@@ -105,6 +122,10 @@ def test_the_full_suite_observes_what_plain_sql_counts(name, results, mixed_data
         "profile_join_fanout",
         "link_customer_identities",
         "predict_customer_churn",
+        "add_fiscal_calendar",
+        "dq_star_keys",
+        "reconcile_stored_fact",
+        "report_daily_sales",
     ],
 )
 def test_job_copes_with_empty_tables(name, spark, data_root, tmp_path):

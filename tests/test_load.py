@@ -10,15 +10,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.made_up import OPEN_END, frame, landing_of
+from tests.made_up import OPEN_END, frame, landing_of, raw_frames
 from tillhouse.model.changes import RowCounts
-from tillhouse.model.tables import FACT
+from tillhouse.model.channels import OFFLINE
+from tillhouse.model.tables import FACT, MEMBER_TABLES
 from tillhouse.operators.frames import union_all
 from tillhouse.plans import fact, normalized, upkeep
-from tillhouse.plans.dimensions import load_dates
+from tillhouse.plans.adoption import adopt, adopt_warehouse
+from tillhouse.plans.dimensions import load_dates, set_fiscal_year
+from tillhouse.plans.ingestion import update_clean
+from tillhouse.plans.landing import Landing
 from tillhouse.plans.load import STEP_ORDER, STEPS, run_load, steps_for
-from tillhouse.plans.setup import adopt, set_up
+from tillhouse.plans.setup import set_up
 from tillhouse.plans.steps import LoadRules
+from tillhouse.reporting.sales import totals_by
 from tillhouse.reporting.star import StoredStar
 from tillhouse.sources.journal import Journal
 from tillhouse.sources.warehouse import Warehouse
@@ -137,25 +142,101 @@ def test_one_month_can_be_rebuilt_again_and_again(loaded):
 
 
 def test_a_later_refresh_finds_exactly_the_months_with_late_sales(loaded):
-    assert fact.refresh_late_months(loaded).note == "Months built: 202401, 202402."
+    (january,) = loaded[FACT].paths(partitions=[202401])
+    assert fact.refresh_late_months(loaded).note == f"Months built: 202401, 202402. Now obsolete: {january}"
+    assert loaded[FACT].obsolete_paths() == [january]
     assert fact_ids(loaded) == ["gap", "late", "new", "t1", "t2"]
     assert fact.refresh_late_months(loaded).status == "NO_CHANGE"
 
 
 def test_the_window_drops_old_months_from_the_fact_only(loaded):
-    assert fact.roll_window(loaded, current_month=202404, window_months=2) == RowCounts(deleted=1)
+    (january,) = loaded[FACT].paths(partitions=[202401])
+    rolled = fact.roll_window(loaded, current_month=202404, window_months=2)
+    assert rolled == RowCounts(deleted=1) and rolled.note.endswith(january)
+    assert loaded[FACT].obsolete_paths() == [january]
     assert fact.roll_window(loaded, current_month=202404, window_months=2).status == "NO_CHANGE"
     assert fact_ids(loaded) == ["new", "t2"] and loaded["nf_transactions"].read().count() == 5
     assert fact.window_start(loaded) == 202402
 
 
-def test_facts_can_refer_to_the_sellers_version_at_the_time_of_the_sale(loaded):
-    def salaries(rules: LoadRules) -> dict[str, int]:
-        fact.build_months(loaded, [202401, 202403, 202405], SECOND_RUN, rules)
+def test_an_effective_dated_fact_follows_its_sellers_through_late_observations(spark, warehouse):
+    rules = LoadRules(refresh_late_months=True, sellers_as_of=True)
+    paid = {"01-01": 10, "15-01": 10, "01-02": 20, "01-03": 10, "20-03": 10}
+    sales = [{"transaction_date": f"{day}-2024 00:00", "employee_salary": str(pay)} for day, pay in paid.items()]
+
+    def sellers() -> list[tuple]:
+        lines = StoredStar(warehouse).sales("transaction_dt", "employee_salary", "employee_surr_id")
+        return list(zip(*sorted(lines.collect())))[1:]
+
+    run_load(warehouse, landing_of(spark, sales), run_time=FIRST_RUN, rules=rules)
+    salaries, before = sellers()
+    assert salaries == (10, 10, 20, 10, 10) and len(set(before)) == 3
+
+    # The first observation voids the version that began in March, and the second opens one in its middle.
+    late = [(datetime(2024, 3, 1), 20), (datetime(2024, 3, 10), 10)]
+    seller = {"employee_src_id": "employee_name1-2000-02-01", "employee_position": "employee_position1"}
+    feed = [seller | {"transaction_dt": time, "employee_salary": Decimal(pay)} for time, pay in late]
+    counts = run_load(warehouse, landing_of(spark, sales, feed=feed), run_time=SECOND_RUN, rules=rules).counts
+    salaries, after = sellers()
+    assert salaries == (10, 10, 20, 20, 10) and after[:4] == (*before[:3], before[2]) and after[4] not in before
+    assert counts[FACT].note.startswith("Months built: 202403.")
+
+    again = run_load(warehouse, landing_of(spark, sales, feed=feed), rules=rules)
+    assert {counts.status for counts in again.counts.values()} == {"NO_CHANGE"}
+
+
+def test_effective_dating_can_be_taken_up_later(spark, loaded):
+    def salaries() -> dict[str, int]:
         return dict(StoredStar(loaded).sales("transaction_id", "employee_salary").collect())
 
-    assert salaries(LoadRules()) == {"t1": 20, "late": 20, "t2": 20, "new": 20}
-    assert salaries(LoadRules(sellers_as_of=True)) == {"t1": -1, "late": -1, "t2": 10, "new": 20}
+    fact.build_months(loaded, [202401, 202403, 202405], SECOND_RUN, LoadRules())
+    assert salaries() == {"t1": 20, "late": 20, "t2": 20, "new": 20}
+    run_load(loaded, landing_of(spark), ["dim_employees_scd"], rules=LoadRules(sellers_as_of=True))
+    fact.build_months(loaded, [202401, 202403, 202405], SECOND_RUN, LoadRules(sellers_as_of=True))
+    assert salaries() == {"t1": 10, "late": 10, "t2": 10, "new": 20}
+
+
+def test_a_third_load_reads_no_old_landing_and_no_month_that_it_does_not_touch(spark, warehouse):
+    def load(rows: list[dict], rules: LoadRules = LoadRules()) -> list[int]:
+        warehouse[OFFLINE.raw_table].append(raw_frames(spark, rows)[OFFLINE])
+        update_clean(warehouse, OFFLINE)
+        targets = ["mapping_transactions", "nf_employees_scd", "mapping_customers"]
+        counts = run_load(warehouse, Landing.stored(warehouse), targets, rules=rules).counts
+        return [counts[name].inserted for name in targets]
+
+    assert load(BULK) == [2, 1, 1]
+    assert load([*INCREMENT, {"transaction_id": "t2", "gender": "kept out"}]) == [3, 1, 1]
+    assert load([], LoadRules(admit_new_keys=True)) == [0, 0, 1]
+
+    # These files are corrupted on purpose, so that any read of them fails.
+    untouched = [warehouse[f"mapping_{name}"].paths(partitions=[202402, 202405]) for name in ("transactions", "employees")]
+    for folder in sum(untouched, warehouse[OFFLINE.clean_table].paths()):
+        for file in Path(folder).glob("*.parquet"):
+            file.write_bytes(b"corrupted")
+    june = {"transaction_id": "june", "transaction_date": "01-06-2024 09:00", "employee_salary": "30"}
+    assert load([*BULK, june]) == [1, 1, 0]
+
+
+def test_a_change_older_than_the_latest_observation_opens_no_version(spark, warehouse):
+    for day, salary in (("01-01", "10"), ("01-05", "10"), ("01-03", "20")):
+        sale = {"transaction_date": f"{day}-2024 00:00", "employee_salary": salary}
+        run_load(warehouse, landing_of(spark, [sale]), ["nf_employees_scd"])
+    assert [row.employee_salary for row in warehouse["nf_employees_scd"].members().collect()] == [10]
+
+
+def test_reports_group_by_the_fiscal_year_that_the_calendar_was_given(loaded):
+    def days() -> list:
+        return sorted(loaded["dim_dates"].read().drop("fiscal_year", "fiscal_quarter").collect())
+
+    def lines_by_period() -> list[tuple]:
+        return sorted(row[:4] for row in totals_by(StoredStar(loaded), "fiscal_year", "fiscal_quarter", "season").collect())
+
+    before = days()
+    assert lines_by_period() == [(2023, 4, "spring", 1), (2023, 4, "winter", 1), (2024, 1, "spring", 1)]
+    set_fiscal_year(loaded, 3)
+    assert lines_by_period() == [(2023, 4, "winter", 1), (2024, 1, "spring", 2)] and days() == before
+    load_dates(loaded, date(2025, 3, 1), date(2025, 3, 1), SECOND_RUN)
+    assert loaded["dim_dates"].read().where("date_surr_id = 20250301").first().fiscal_year == 2025
 
 
 def test_a_dimension_reads_only_the_members_that_a_merge_changed(after_bulk, after_increment):
@@ -189,6 +270,27 @@ def test_setting_up_gives_unknown_members_that_a_load_keeps(spark, warehouse):
         assert (warehouse[name].read().count(), warehouse[name].members().count()) == (2, 1)
 
 
+def test_every_value_of_every_unknown_member_is_a_marker(warehouse):
+    set_up(warehouse, FIRST_RUN)
+    markers = {"string": "n.a.", "date": date(1900, 1, 1), "timestamp": datetime(1900, 1, 1), "boolean": False}
+    special = {
+        **dict.fromkeys(["insert_dt", "update_dt"], FIRST_RUN),
+        **dict.fromkeys(["day_name", "month_name"], "Unknown"),
+        **dict.fromkeys(["day_of_month", "month_of_year", "quarter_of_year", "week_of_year"], 1),
+        "year_of_date": 1900,
+        "end_dt": OPEN_END,
+    }
+    normalized_only = {
+        **dict.fromkeys(["source_system", "source_table"], "MANUAL"),
+        **dict.fromkeys(["product_stock", "website_visits", "customer_support_calls"], 0),
+    }
+    assert len(MEMBER_TABLES) == 21
+    for spec in MEMBER_TABLES:
+        own = special | (normalized_only if spec.name.startswith("nf_") else {})
+        expected = {name: own.get(name, markers.get(data_type, -1)) for name, data_type in spec.columns.items()}
+        assert [row.asDict() for row in warehouse.table(spec).read().collect()] == [expected]
+
+
 def test_a_given_span_adds_only_the_missing_days(warehouse):
     assert load_dates(warehouse, date(2024, 2, 27), date(2024, 3, 1), FIRST_RUN).inserted == 4
     assert load_dates(warehouse, date(2024, 2, 26), date(2024, 3, 2), SECOND_RUN).inserted == 2
@@ -203,6 +305,26 @@ def test_adopted_sale_lines_are_not_loaded_again(spark, after_bulk, warehouse):
         adopt(warehouse, "nf_transactions", after_bulk["nf_transactions"].read())
 
 
+def test_an_adopted_warehouse_keeps_its_ids_and_never_gives_out_a_dangling_one(spark, after_bulk, warehouse):
+    earlier = {name: after_bulk[name].read() for name in STEPS if not name.startswith("mapping") and name != "dim_dates"}
+    earlier[FACT] = earlier[FACT].withColumn("customer_surr_id", F.lit(10**9))
+    earlier["nf_transactions"] = earlier["nf_transactions"].withColumn("customer_id", F.lit(10**8))
+    earlier["nf_products"] = earlier["nf_products"].withColumn("product_stock", F.lit(99))
+    adopt_warehouse(warehouse, earlier, FIRST_RUN)
+    months = warehouse[FACT].paths()
+    assert fact.stale_months(warehouse) == []
+
+    run_load(warehouse, landing_of(spark, INCREMENT), run_time=SECOND_RUN)
+    newcomer = warehouse["dim_customers"].read().where("gender = 'x'").first()
+    (product,) = warehouse["dim_products"].members().collect()
+    assert newcomer.customer_src_id > 10**8 and newcomer.customer_surr_id > 10**9
+    assert (product[:2], product.product_stock) == (after_bulk["dim_products"].members().first()[:2], 9)
+    assert fact_ids(warehouse) == ["new", "t1", "t2"] and set(months) < set(warehouse[FACT].paths())
+
+    assert {counts.status for counts in run_load(warehouse, landing_of(spark, INCREMENT)).counts.values()} == {"NO_CHANGE"}
+    assert Journal(warehouse).steps().where(f"step_name = 'adopt_{FACT}'").first().rows_inserted == 2
+
+
 def test_merging_the_same_batch_or_feed_again_changes_nothing(spark, loaded):
     landing = landing_of(spark, [{"last_purchase_date": ""}, {"gender": "y"}])
     change = {

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.made_up import csv_line, landing_of, raw_frames, raw_row
+from tests.made_up import landing_of, raw_frames, raw_row, write_extract
 from tillhouse.model.channels import CHANNELS
 from tillhouse.model.tables import FACT, TABLES, TableSpec
+from tillhouse.plans.fact import roll_window
 from tillhouse.plans.ingestion import Intake, ingest_and_load
+from tillhouse.plans.load import run_load
 from tillhouse.profiling.keys import join_fanout, key_profile
-from tillhouse.quality import gate
+from tillhouse.quality import gate, stored
 from tillhouse.quality.cases import run_suite
 from tillhouse.quality.keys import duplicate_keys
 from tillhouse.quality.losses import dropped_rows
@@ -21,20 +25,19 @@ from tillhouse.quality.suite import CHILD, PARENT, UNIQUE, Case, Keys, Total, ru
 from tillhouse.sources.journal import utc_now
 from tillhouse.sources.warehouse import Warehouse
 
-# Shops have no engagements, and the web has neither stores nor sellers.
-UNKNOWN_BY_DESIGN = {(FACT, f"unknown {entity}") for entity in ("engagement", "store", "employee")}
-
 
 @pytest.fixture(scope="module")
 def sound(spark, tmp_path_factory):
-    """A warehouse loaded today from one flawless sale per channel."""
+    """Flawless sales of last year and of today, with the landing replaced between them and the old month rolled out."""
     drop, now = tmp_path_factory.mktemp("drop"), utc_now()
-    for no, channel in enumerate(CHANNELS):
-        row = raw_row(channel, no, transaction_date=f"{now:%d-%m-%Y} 00:00")
-        row |= dict.fromkeys(["gender", "product_name", "delivery_type"], channel.name)
-        (drop / f"today{channel.file_suffix}").write_text(f"{csv_line(channel)}\n{csv_line(channel, row)}\n")
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("sound")))
-    ingest_and_load(warehouse, Intake(str(drop)))
+    for age in (400, 0):
+        for no, channel in enumerate(CHANNELS, age):
+            row = raw_row(channel, no, transaction_date=f"{now - timedelta(age):%d-%m-%Y} 00:00")
+            own = ["customer_id", "gender", "product_id", "product_name", "delivery_id", "delivery_type"]
+            write_extract(drop / f"{age}{channel.file_suffix}", channel, [row | dict.fromkeys(own, f"{channel.name}{age}")])
+        ingest_and_load(warehouse, Intake(str(drop), replace=True))
+    roll_window(warehouse, now.year * 100 + now.month, 12)
     return warehouse
 
 
@@ -45,7 +48,7 @@ def findings(results) -> dict[tuple[str, str], int]:
 def test_a_sound_warehouse_passes(sound):
     results = run_suite(sound, utc_now().date())
     rows = results.collect()
-    assert set(findings(results)) == UNKNOWN_BY_DESIGN
+    assert findings(results) == {}
     assert {row.decision for row in rows} == {"GO"}
     assert {row.test_level for row in rows} == {"smoke", "unit", "system", "integration", "acceptance"}
     assert len({(row.table_name, row.finding) for row in rows}) == len(rows) > 140
@@ -57,7 +60,7 @@ def test_damage_is_found_by_the_cases_that_concern_it_and_no_others(spark, sound
     broken["nf_states"].replace(broken["nf_states"].members())
 
     results = run_suite(broken, utc_now().date())
-    assert {key: observed for key, observed in findings(results).items() if key not in UNKNOWN_BY_DESIGN} == {
+    assert findings(results) == {
         (FACT, "repeated row_sig"): 2,
         (FACT, "repeated transaction_date and transaction_src_id"): 2,
         (FACT, "negative quantity or unit_price or discount_applied or total_sales"): 1,
@@ -71,6 +74,25 @@ def test_damage_is_found_by_the_cases_that_concern_it_and_no_others(spark, sound
     assert {row.decision for row in broken.kept("quality_results").collect()} == {"NO_GO"}
 
 
+def test_one_dangling_or_doubled_surrogate_means_no_go_and_is_listed(spark, sound, tmp_path):
+    listings = (stored.check_star_keys, stored.reconcile_fact, stored.reconcile_ids)
+    assert [listing(sound).decision for listing in listings] == ["GO"] * 3
+
+    broken = Warehouse(spark, str(shutil.copytree(sound.root, tmp_path / "broken")))
+    broken["dim_customers"].replace(broken["dim_customers"].read().where("gender != 'online0'"))
+    broken["dim_stores"].append(broken["dim_stores"].members())
+    broken["nf_transactions"].replace(broken["nf_transactions"].read().where("transaction_id != 't0'"))
+    results = run_suite(broken, utc_now().date())
+    blocking = {(row.table_name, row.finding) for row in results.where("severity = 'CRITICAL' AND status = 'FAIL'").collect()}
+    assert blocking >= {(FACT, "customer_surr_id missing from dim_customers"), ("dim_stores", "repeated store_surr_id")}
+
+    assert [listing(broken).decision for listing in listings] == ["NO_GO"] * 3
+    keys = broken.kept("star_key_findings").select("dimension_name", "finding", "sales_error")
+    assert sorted(keys.collect()) == [("customer", "dangling", -10), ("store", "repeated", 10)]
+    assert broken.kept("damaged_sales").select("transaction_id", "finding").collect() == [("t0", "missing_in_nf")]
+    assert broken.kept("missing_ids").collect() == [("mapping_to_nf", "t0", 1)]
+
+
 def test_grades_follow_the_share_of_findings(spark):
     tables = {"hundred": spark.range(100), "most": spark.range(95), "fewer": spark.range(94), "none": spark.range(0)}
 
@@ -80,6 +102,7 @@ def test_grades_follow_the_share_of_findings(spark):
     cases = [
         case("five percent", Keys("hundred", F.col("id"), CHILD), Keys("most", F.col("id"), PARENT)),
         case("six percent", Keys("hundred", F.col("id"), CHILD), Keys("fewer", F.col("id"), PARENT)),
+        replace(case("strict", Keys("hundred", F.col("id"), CHILD), Keys("most", F.col("id"), PARENT)), strict=True),
         case("no keys", Keys("none", F.col("id"), UNIQUE)),
         case("not measurable", Total("none", F.max("id"))),
     ]
@@ -87,6 +110,7 @@ def test_grades_follow_the_share_of_findings(spark):
     assert results == {
         "five percent": ("WARN", "95"),
         "six percent": ("FAIL", "94"),
+        "strict": ("FAIL", "95"),
         "no keys": ("PASS", None),
         "not measurable": ("FAIL", None),
     }
@@ -113,6 +137,17 @@ def test_the_gate_keeps_a_replayed_batch_out_until_it_is_graded_again(spark, war
     assert len(corrected) == 8 and {row.decision for row in corrected} == {"GO"}
 
 
+def test_the_gate_knows_loaded_lines_but_holds_none_against_their_own_batch(spark, warehouse):
+    def repeats(landing) -> dict[int, tuple]:
+        grades = gate.run_gate(warehouse, landing).where("check_name = 'repeated_signature'").collect()
+        return {row.batch_id: (row.failed_rows, row.decision) for row in grades}
+
+    first, resent = landing_of(spark, [{}] * 20 + [{"transaction_id": "t1"}]), landing_of(spark, [{"batch_id": 2}] * 22)
+    assert repeats(first) == {1: (1, "GO")}
+    run_load(warehouse, first, ["mapping_transactions"])
+    assert repeats(resent) == repeats(first) == {1: (1, "GO"), 2: (20, "NO_GO")}
+
+
 def test_dropped_rows_keep_their_raw_values(spark):
     (row,) = dropped_rows(raw_frames(spark, [{}], [{"transaction_date": " Soon "}])).collect()
     assert (row.reason, row.raw_values.transaction_date, row.raw_values.store_city) == (

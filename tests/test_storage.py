@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
-from tillhouse.model.changes import RowCounts
+from tillhouse.model.changes import ACTION, RowCounts
 from tillhouse.model.tables import TableSpec
 from tillhouse.reporting import audit
 from tillhouse.sources.folders import Folder, checkpoint_root, materialize, temporary_folder
 from tillhouse.sources.journal import Journal
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table, Warehouse
 
 PLAIN = TableSpec("plain", {"id": "bigint"}, id_column="id")
 MONTHLY = TableSpec("monthly", {"id": "bigint", "month_key": "int"}, partition_column="month_key")
@@ -37,7 +37,7 @@ def test_a_reader_keeps_its_state_and_a_new_session_sees_the_latest(spark, wareh
     reopened = Warehouse(spark, warehouse.root).table(PLAIN)
     assert ids(earlier) == [0, 1] and ids(reopened.read()) == [3]
     assert reopened.state.max_id == 6
-    assert len(reopened.obsolete_folders()) == 2
+    assert len(reopened.obsolete_paths()) == 2
 
 
 def test_a_write_that_fails_half_way_leaves_no_trace(spark, warehouse):
@@ -46,7 +46,7 @@ def test_a_write_that_fails_half_way_leaves_no_trace(spark, warehouse):
     breaking = F.when(F.col("id") == 999, F.raise_error("disk full")).otherwise(F.col("id"))
     with pytest.raises(Exception, match="disk full"):
         table.replace(spark.range(1000, numPartitions=1).select(breaking.alias("id")))
-    assert ids(table.read()) == [0, 1, 2] and table.obsolete_folders() == []
+    assert ids(table.read()) == [0, 1, 2] and table.obsolete_paths() == []
 
 
 def test_replacing_partitions_touches_no_others_and_filters_prune(spark, warehouse):
@@ -59,6 +59,40 @@ def test_replacing_partitions_touches_no_others_and_filters_prune(spark, warehou
     assert "PartitionFilters: [isnotnull(month_key" in plan
 
 
+def test_a_merge_rewrites_only_the_files_that_hold_changed_rows(spark, warehouse, monkeypatch):
+    table = warehouse.table(PLAIN)
+    table.append(spark.range(9, numPartitions=3))
+    files = set(table.read().inputFiles())
+
+    def merged(**actions: int):
+        action = F.coalesce(*(F.when(F.col("id") == value, name) for name, value in actions.items()), F.lit("unchanged"))
+        return table.located().withColumn(ACTION, action)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_write", None)
+        assert table.merge(merged()) == RowCounts()
+
+    added = spark.range(20, 21).withColumn(ACTION, F.lit("inserted"))
+    assert table.merge(merged().unionByName(added, allowMissingColumns=True)) == RowCounts(inserted=1)
+    assert files < set(table.read().inputFiles()) and table.obsolete_paths() == []
+
+    version = table.state.version
+    assert table.merge(merged(updated=0, deleted=1)) == RowCounts(updated=1, deleted=1)
+    assert ids(table.read(after_version=version)) == [0] and len(files & set(table.read().inputFiles())) == 2
+    assert table.merge(merged(updated=2, deleted=8)) == RowCounts(updated=1, deleted=1)
+    assert ids(table.read()) == [0, 2, 3, 4, 5, 6, 7, 20] and len(table.obsolete_paths()) == 3
+
+
+def test_compacting_a_month_changes_nothing_for_a_reader_that_is_past_it(spark, warehouse):
+    table = warehouse.table(MONTHLY)
+    for number, month in enumerate([202401, 202402, 202402, 202402, 202402]):
+        table.append(spark.range(number, number + 1).withColumn("month_key", F.lit(month)))
+    january = table.paths(partitions=[202401])
+    table.compact(up_to_version=4, max_parts=2)
+    assert len(table.paths(partitions=[202402])) == 2 and table.paths(partitions=[202401]) == january
+    assert ids(table.read()) == [0, 1, 2, 3, 4] and ids(table.read(after_version=4)) == [4]
+
+
 def test_a_writer_that_was_overtaken_fails_instead_of_losing_an_update(spark, warehouse):
     warehouse.table(PLAIN).append(spark.range(1))
     slow = warehouse.table(PLAIN).pinned()

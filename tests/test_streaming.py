@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from tests.made_up import csv_line, frame, raw_frames, raw_row
 from tillhouse.model.channels import OFFLINE
 from tillhouse.plans.ingestion import Intake
+from tillhouse.plans.mapping import feed_observations
 from tillhouse.streaming import employees, intake, sales
 
 
@@ -86,3 +87,13 @@ def test_late_observations_split_and_merge_versions_across_a_crash(spark, wareho
         ("split", 5, 10, True),
     ]
     assert warehouse["employee_observations"].read().count() == 8
+
+
+def test_a_micro_batch_about_one_employee_leaves_the_files_of_others_in_place(spark, warehouse):
+    def observe(epoch: int, key: str) -> set[str]:
+        row = {"employee_src_id": key, "transaction_dt": datetime(2024, 1, 1 + epoch), "employee_salary": Decimal(epoch)}
+        employees.merge_observations(warehouse, feed_observations(frame(spark, "employee_feed", [row])), epoch)
+        return set(warehouse["employee_history"].read().inputFiles())
+
+    calm, both = observe(0, "calm"), observe(1, "busy")
+    assert observe(2, "busy") & both == calm and warehouse["employee_history"].read().count() == 3

@@ -12,17 +12,21 @@ from tillhouse.model.changes import RowCounts
 from tillhouse.model.channels import BULK, INCREMENTAL
 from tillhouse.model.tables import FACT, TABLES
 from tillhouse.plans import fact
+from tillhouse.plans.adoption import adopt_warehouse
+from tillhouse.plans.delivery import take_delivery
+from tillhouse.plans.dimensions import set_fiscal_year
 from tillhouse.plans.ingestion import REGISTRY, Intake, ingest
 from tillhouse.plans.landing import Landing
 from tillhouse.plans.load import STEPS, run_load
 from tillhouse.plans.setup import set_up
 from tillhouse.plans.steps import LoadRules
-from tillhouse.quality import cases, gate, structure
-from tillhouse.quality.grading import PASS, is_blocking
+from tillhouse.quality import cases, gate, losses, stored, structure
+from tillhouse.quality.grading import NO_GO, PASS, is_blocking
 from tillhouse.reporting import audit, sales
 from tillhouse.reporting.star import StoredStar
 from tillhouse.session import create_session
-from tillhouse.sources.extracts import read_extracts
+from tillhouse.sources.extracts import read_headers
+from tillhouse.sources.inputs import read_prior_warehouse
 from tillhouse.sources.journal import Journal, utc_now
 from tillhouse.sources.warehouse import Warehouse
 
@@ -31,10 +35,15 @@ Command = Callable[[Warehouse, Namespace], int | None]
 _REPORTS: dict[str, Callable[[StoredStar, date], DataFrame]] = {
     "daily": lambda star, _: sales.daily_sales(star),
     "monthly": lambda star, _: sales.monthly_sales(star),
-    "fiscal": lambda star, _: sales.fiscal_seasons(star),
+    "fiscal": lambda star, _: sales.totals_by(star, "fiscal_year", "fiscal_quarter", "season"),
     "recent": sales.recent_transactions,
     "customers": sales.customer_360,
 }
+_OFFENDERS: dict[str, Callable[[Warehouse], stored.Findings]] = {
+    "keys": stored.check_star_keys,
+    "sales": stored.reconcile_fact,
+    "ids": stored.reconcile_ids,
+}
 
 
 def _emit(rows: DataFrame, args: Namespace) -> None:
@@ -49,6 +58,10 @@ def _tell(table: str, counts: RowCounts) -> None:
     print(f"{table}: {changes}. {counts.note}".rstrip())
 
 
+def _feed(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
+    return warehouse.spark.read.schema(TABLES["employee_feed"].ddl).parquet(args.feed) if args.feed else None
+
+
 def _setup(warehouse: Warehouse, args: Namespace) -> None:
     """Create the tables and their unknown members."""
     set_up(warehouse, utc_now())
@@ -56,7 +69,7 @@ def _setup(warehouse: Warehouse, args: Namespace) -> None:
 
 def _headers(warehouse: Warehouse, args: Namespace) -> None:
     """Compare the headers of a drop folder's extracts with the declared columns."""
-    _emit(structure.header_drift(read_extracts(warehouse.spark, args.drop_folder)), args)
+    _emit(structure.header_drift(read_headers(warehouse.spark, args.drop_folder)), args)
 
 
 def _ingest(warehouse: Warehouse, args: Namespace) -> None:
@@ -66,14 +79,34 @@ def _ingest(warehouse: Warehouse, args: Namespace) -> None:
 
 def _load(warehouse: Warehouse, args: Namespace) -> None:
     """Load the landed rows into the warehouse; also resumes a failed load."""
-    feed = warehouse.spark.read.schema(TABLES["employee_feed"].ddl).parquet(args.feed) if args.feed else None
-    landing = Landing.stored(warehouse, feed)
+    landing = Landing.stored(warehouse, _feed(warehouse, args))
     if args.gate:
-        gate.run_gate(warehouse, landing)
+        gate.run_gate(warehouse, landing.after(warehouse["mapping_transactions"].state.consumed))
         landing = gate.admitted(warehouse, landing)
     rules = LoadRules(args.admit_new_keys, args.refresh_late_months, args.sellers_as_of)
     for table, counts in run_load(warehouse, landing, args.target or tuple(STEPS), rules=rules).counts.items():
         _tell(table, counts)
+    if not args.target:
+        losses.record_suppressed_keys(warehouse, landing)
+
+
+def _deliver(warehouse: Warehouse, args: Namespace) -> int:
+    """Replace the landing with a drop folder's new extracts, grade and load them; exits with 1 on a refusal."""
+    rules = LoadRules(args.admit_new_keys, refresh_late_months=True, sellers_as_of=args.sellers_as_of)
+    delivery = take_delivery(warehouse, Intake(args.drop_folder, args.load_type), _feed(warehouse, args), rules)
+    _emit(delivery.files, args)
+    print(f"Decision: {delivery.decision}")
+    return int(delivery.decision == NO_GO)
+
+
+def _adopt(warehouse: Warehouse, args: Namespace) -> None:
+    """Start from the exported tables of an earlier warehouse, keeping all its ids."""
+    adopt_warehouse(warehouse, read_prior_warehouse(warehouse.spark, args.export_folder))
+
+
+def _fiscal_year(warehouse: Warehouse, args: Namespace) -> None:
+    """Set the month with which the calendar's fiscal year begins."""
+    _tell("dim_dates", set_fiscal_year(warehouse, args.first_month))
 
 
 def _rebuild_month(warehouse: Warehouse, args: Namespace) -> None:
@@ -98,6 +131,18 @@ def _check(warehouse: Warehouse, args: Namespace) -> int:
     return int(not results.where(is_blocking()).isEmpty())
 
 
+def _offenders(warehouse: Warehouse, args: Namespace) -> int:
+    """Store and list broken star keys, damaged sales or ids lost between layers; exits with 1 if there are any."""
+    findings = _OFFENDERS[args.kind](warehouse)
+    _emit(findings.rows, args)
+    return int(findings.decision == NO_GO)
+
+
+def _explain_unknown(warehouse: Warehouse, args: Namespace) -> None:
+    """Tell why references of sales went to the unknown member."""
+    _emit(losses.unknown_references(warehouse), args)
+
+
 def _report(warehouse: Warehouse, args: Namespace) -> None:
     """Run a sales report on the star."""
     _emit(_REPORTS[args.name](StoredStar(warehouse), args.as_of), args)
@@ -147,6 +192,15 @@ def _parser() -> ArgumentParser:
     options.add_argument("--admit-new-keys", action="store_true", help="let in new keys of known natural ids")
     options.add_argument("--refresh-late-months", action="store_true", help="rebuild months that get late sales")
 
+    options = command("deliver", _deliver)
+    options.add_argument("drop_folder")
+    options.add_argument("--load-type", choices=[BULK, INCREMENTAL], default=INCREMENTAL)
+    options.add_argument("--feed", help="Parquet folder with employee changes")
+    options.add_argument("--admit-new-keys", action="store_true", help="let in new keys of known natural ids")
+
+    command("adopt", _adopt).add_argument("export_folder")
+    command("fiscal-year", _fiscal_year).add_argument("first_month", type=int)
+
     options = command("rebuild-month", _rebuild_month)
     options.add_argument("year", type=int)
     options.add_argument("month", type=int)
@@ -158,6 +212,8 @@ def _parser() -> ArgumentParser:
     options.add_argument("months", type=int)
 
     command("check", _check)
+    command("offenders", _offenders).add_argument("kind", choices=list(_OFFENDERS))
+    command("explain-unknown", _explain_unknown)
     command("report", _report).add_argument("name", choices=list(_REPORTS))
     command("runs", _runs)
     command("sql", _sql).add_argument("query")

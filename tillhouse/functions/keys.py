@@ -6,6 +6,7 @@ its descriptive values. Every function here reads the columns of a clean row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column
@@ -72,6 +73,21 @@ def address_key(owner: str) -> Column:
     return composite_key(f"{owner}_city", f"{owner}_state", f"{owner}_zip_code")
 
 
+def sale_references(has: Callable[[str], bool] = lambda name: True) -> dict[str, Column]:
+    """The composite keys that a sale refers to, given which columns its row ``has``."""
+
+    def if_known(name: str, key: Column) -> Column:
+        return F.when(is_known(name), key).otherwise(UNKNOWN_TEXT) if has(name) else F.lit(UNKNOWN_TEXT)
+
+    city = city_key("customer")
+    return {
+        **{f"{entity}_src_id": business_key(entity) for entity in ("customer", "product", "promotion", "delivery")},
+        "store_src_id": if_known("store_location", business_key("store")),
+        "employee_src_id": if_known("employee_name", employee_key()),
+        "city_src_id": F.when(has_place("store"), city_key("store")).otherwise(city) if has("store_city") else city,
+    }
+
+
 def is_sale() -> Column:
     """Only rows with a transaction id and a time report a sale."""
     return is_known("transaction_id") & F.col("transaction_dt").isNotNull()

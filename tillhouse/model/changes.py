@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 
 ACTION = "merge_action"
-INSERTED, UPDATED, CLOSED, UNCHANGED = "inserted", "updated", "closed", "unchanged"
+INSERTED, UPDATED, CLOSED, DELETED, UNCHANGED = "inserted", "updated", "closed", "deleted", "unchanged"
 
 
 @dataclass(frozen=True)

@@ -109,6 +109,16 @@ _LINE = (
 )
 _EXTRACT_LINE = {"file_path": TEXT, "line_no": ID, "line_text": TEXT}
 
+# The values, besides natural ids, that the keys of a sale are made of.
+SALE_KEY_PARTS = (
+    _typed(TEXT, "gender marital_status")
+    | _typed(DATE, "birth_of_dt membership_dt")
+    | _HOME
+    | _typed(TEXT, "product_name product_category product_brand product_material promotion_type")
+    | _typed(TEXT, "delivery_type shipping_partner store_location store_city store_state employee_name")
+    | {"employee_hire_date": DATE}
+)
+
 LANDING = (
     *(TableSpec(channel.raw_table, dict.fromkeys(channel.raw_names, TEXT) | LINEAGE) for channel in CHANNELS),
     *(
@@ -129,14 +139,18 @@ MAPPING = (
         "mapping_deliveries", _typed(TEXT, "delivery_id_nk delivery_src_id shipping_partner") | _SHIPMENT | _INSERTED
     ),
     TableSpec("mapping_engagements", {"engagement_id_nk": TEXT} | _VISIT | _INSERTED),
-    TableSpec("mapping_employees", _OBSERVATION),
+    TableSpec("mapping_employees", _OBSERVATION | {"is_dated": FLAG, "month_key": INT}, partition_column="month_key"),
     TableSpec(
         "mapping_transactions",
         _LINE
         | _typed(TEXT, "customer_id_nk product_id_nk promotion_id_nk delivery_id_nk engagement_id_nk")
         | _typed(TEXT, "customer_src_id product_src_id promotion_src_id delivery_src_id")
         | _typed(TEXT, "store_src_id city_src_id employee_src_id")
-        | _INSERTED,
+        | SALE_KEY_PARTS
+        | {"batch_id": ID, "file_path": TEXT}
+        | _INSERTED
+        | {"month_key": INT},
+        partition_column="month_key",
     ),
 )
 
@@ -202,7 +216,7 @@ DIMENSIONAL = (
     _dimension("dim_customers", "customer", _PERSON | _HOME),
     _dimension("dim_stores", "store", _typed(TEXT, "store_name store_location") | _SITE),
     _dimension("dim_products", "product", {"product_category": TEXT} | _ARTICLE),
-    _dimension("dim_promotions", "promotion", {"promotion_type": TEXT} | _CAMPAIGN, promotion_end_dt=OPEN_END),
+    _dimension("dim_promotions", "promotion", {"promotion_type": TEXT} | _CAMPAIGN),
     _dimension("dim_deliveries", "delivery", _SHIPMENT | {"shipping_partner": TEXT}),
     _dimension("dim_engagements", "engagement", _VISIT),
     _members(
@@ -217,6 +231,7 @@ DIMENSIONAL = (
         | _typed(TEXT, "day_name month_name")
         | _typed(FLAG, "is_weekend is_month_start is_month_end is_quarter_start is_quarter_end")
         | _typed(FLAG, "is_year_start is_year_end")
+        | {"fiscal_year": INT, "fiscal_quarter": INT, "season": TEXT}
         | {"insert_dt": TIME},
         day_of_month=1,
         month_of_year=1,
@@ -285,6 +300,8 @@ INPUTS = (
 )
 
 DERIVED = (
+    TableSpec("suppressed_keys", _typed(TEXT, "entity business_key")),
+    TableSpec("latest_observations", _OBSERVATION),
     TableSpec("employee_observations", _OBSERVATION),
     TableSpec(
         "employee_history",
@@ -294,7 +311,9 @@ DERIVED = (
     ),
     TableSpec(
         "counted_sales",
-        {"row_sig": TEXT, "transaction_dt": TIME, "source_system": TEXT, "quantity": INT, "total_sales": MONEY},
+        {"row_sig": TEXT, "transaction_dt": TIME, "source_system": TEXT, "quantity": INT, "total_sales": MONEY}
+        | {"month_key": INT},
+        partition_column="month_key",
     ),
     TableSpec(
         "daily_sales",

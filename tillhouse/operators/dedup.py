@@ -39,3 +39,8 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
         rows = rows.orderBy(*order).limit(limit)
     ranked = rows.withColumn("rank_no", F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
     return ranked.where(F.col("rank_no") <= limit)
+
+
+def smallest_ids(members: DataFrame, key: str, id_column: str) -> DataFrame:
+    """Each key with the smallest of its ids, which makes a lookup safe in a table that repeats keys."""
+    return members.groupBy(key).agg(F.min(id_column).alias(id_column))

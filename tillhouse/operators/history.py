@@ -16,12 +16,16 @@ from tillhouse.operators.running import along_timeline, count_before, max_before
 from tillhouse.sources.folders import materialize
 
 
-def versions_from_observations(observations: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+def versions_from_observations(
+    observations: DataFrame, keys: Sequence[str], tracked: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
     """A numbered version for a key's first observation and for each one that differs from the one before.
 
-    There must be one observation per key and ``observed_ts``. A change back makes a new version.
+    There must be one observation per key and ``observed_ts``. A change back makes a new version. The
+    ``carried`` columns are those of the observation that opens a version.
     """
-    timeline = materialize_if_large(observations.select(*keys, F.col("observed_ts").alias("start_dt"), *tracked))
+    start = F.col("observed_ts").alias("start_dt")
+    timeline = materialize_if_large(observations.select(*keys, start, *tracked, *carried))
     compared = along_timeline(timeline, keys, "start_dt", _previous=max_before(F.struct("start_dt", *tracked)))
     starts = materialize(compared.where(F.col("_previous").isNull() | differs(tracked, "_previous")).drop("_previous"))
     chained = along_timeline(starts, keys, "start_dt", _next=min_after(F.col("start_dt")), _earlier=count_before())
@@ -32,6 +36,7 @@ def versions_from_observations(observations: DataFrame, keys: Sequence[str], tra
         F.col("_next").isNull().alias("is_active"),
         (F.col("_earlier") + 1).cast("int").alias("version_no"),
         *tracked,
+        *carried,
     )
 
 

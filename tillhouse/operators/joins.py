@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.folders import materialize
 
-# At most this many keys are salted per join, so every other key holds under 0.2% of the rows.
-HOT_KEYS = 500
+# At most this many keys are salted per join, which is enough for 5,000 tasks.
+HOT_KEYS = 20_000
 # Keys with fewer rows than this fit one task easily.
 HOT_KEY_MIN_ROWS = 1000
 _SKETCH_SIZE = 3000
@@ -97,7 +97,8 @@ def _hot_keys(rows: DataFrame, joins: Sequence[Join], tasks: int) -> list[list[i
     """For each join, the hashes of at most ``HOT_KEYS`` keys that would fill over a quarter of a task."""
     if not joins:
         return []
-    sketches = (frequent_values(F.xxhash64(*join.on), HOT_KEYS) for join in joins)
+    limit = min(4 * tasks, HOT_KEYS)
+    sketches = (frequent_values(F.xxhash64(*join.on), limit, max(_SKETCH_SIZE, 6 * limit)) for join in joins)
     total, *frequent = rows.agg(F.count("*"), *sketches).first()
     threshold = max(HOT_KEY_MIN_ROWS, total / tasks / 4)
     return [[key["item"] for key in keys if key["count"] >= threshold] for keys in frequent]

@@ -70,7 +70,7 @@ def overwrite_changes(
     if target.rows is None:
         return new_members(target, batch, run_time)
     if not fits_broadcast(target.rows):
-        # Once its size is known, a small batch is broadcast and the table is rewritten without a shuffle.
+        # Once its size is known, a small batch is broadcast and the table is compared without a shuffle.
         batch = materialize_if_large(batch)
     offered = batch.select(*target.keys, F.struct(*tracked).alias("_offered"))
     wins = _exceeds(precedence, "_offered") if precedence else differs(tracked, "_offered")
@@ -79,8 +79,9 @@ def overwrite_changes(
         target.rows.join(offered, list(target.keys), "left")
         .withColumn(ACTION, F.when(F.col("_offered").isNotNull() & wins, UPDATED).otherwise(UNCHANGED))
         .withColumns({name: F.when(changed, F.col(f"_offered.{name}")).otherwise(F.col(name)) for name in tracked})
-        .withColumn("update_dt", F.when(changed, moment(run_time)).otherwise(F.col("update_dt")))
     )
+    if "update_dt" in target.rows.columns:
+        stored = stored.withColumn("update_dt", F.when(changed, moment(run_time)).otherwise(F.col("update_dt")))
     return union_all([stored.drop("_offered"), new_members(target, batch, run_time)])
 
 

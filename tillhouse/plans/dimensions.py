@@ -7,15 +7,17 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import calendar_attributes, moment
+from tillhouse.functions.calendar import calendar_attributes, fiscal_attributes, moment
 from tillhouse.functions.cleaning import or_unknown
 from tillhouse.model.changes import ACTION, INSERTED, RowCounts
 from tillhouse.operators.frames import named
 from tillhouse.operators.joins import join_members
+from tillhouse.operators.merge import overwrite_changes
 from tillhouse.operators.numbering import with_shifted_ids
 from tillhouse.plans.normalized import TABLE_OF
 from tillhouse.plans.setup import with_unknown_member
-from tillhouse.plans.steps import StepRun, step
+from tillhouse.plans.steps import StepRun, merge_target, step
+from tillhouse.sources.journal import Journal, utc_now
 from tillhouse.sources.warehouse import Versions, Warehouse
 
 DIMENSION_OF = {
@@ -29,6 +31,10 @@ DIMENSION_OF = {
 }
 _PLACES = ("nf_addresses", "nf_cities", "nf_states")
 
+# The month with which the fiscal year begins, unless the calendar has been given another.
+FISCAL_FIRST_MONTH = 4
+_FISCAL_NOTE = "fiscal_first_month"
+
 
 def with_places(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
     """Follow ``address_id`` up the hierarchy, adding the keys and names of address, city and state."""
@@ -104,8 +110,9 @@ def employees(run: StepRun) -> RowCounts:
     versions = run.unseen("nf_employees_scd").select(
         "employee_src_id",
         "start_dt",
-        "end_dt",
         "is_active",
+        "employee_id",
+        "end_dt",
         "employee_position",
         "employee_salary",
         "employee_hire_date",
@@ -114,11 +121,11 @@ def employees(run: StepRun) -> RowCounts:
     return run.overwrite_members(versions, "employee_src_id", "start_dt")
 
 
-def calendar_days(spark: SparkSession, first: date, last: date) -> DataFrame:
+def calendar_days(spark: SparkSession, first: date, last: date, first_month: int = FISCAL_FIRST_MONTH) -> DataFrame:
     """One row of the date dimension per day, both ends included."""
     offsets = spark.range(max((last - first).days + 1, 0), numPartitions=1)
     days = offsets.select(F.date_add(F.lit(str(first)).cast("date"), F.col("id").cast("int")).alias("day"))
-    return days.select(*named(calendar_attributes(F.col("day"))))
+    return days.select(*named(calendar_attributes(F.col("day")) | fiscal_attributes(F.col("day"), first_month)))
 
 
 def load_dates(
@@ -126,11 +133,26 @@ def load_dates(
 ) -> RowCounts:
     """Add the days of a span that the date dimension lacks."""
     table = warehouse["dim_dates"].pinned()
-    missing = calendar_days(warehouse.spark, first, last).join(table.read(), "date_surr_id", "left_anti")
+    days = calendar_days(warehouse.spark, first, last, table.state.notes.get(_FISCAL_NOTE, FISCAL_FIRST_MONTH))
+    missing = days.join(table.read(), "date_surr_id", "left_anti")
     stamped = missing.withColumns({"insert_dt": moment(run_time), ACTION: F.lit(INSERTED)})
     return table.append(with_unknown_member(table, stamped, run_time), consumed=consumed)
 
 
+def set_fiscal_year(warehouse: Warehouse, first_month: int, run_time: datetime | None = None) -> RowCounts:
+    """Give the stored days fiscal year, fiscal quarter and season; later loads do the same for the days they add."""
+    if not 1 <= first_month <= 12:
+        raise ValueError(f"There is no month {first_month}")
+    table, run_time = warehouse["dim_dates"].pinned({_FISCAL_NOTE: first_month}), run_time or utc_now()
+    periods = fiscal_attributes(F.col("full_date"), first_month)
+
+    def merge() -> RowCounts:
+        days = table.members().withColumns(periods)
+        return table.merge(overwrite_changes(merge_target(table, ["date_surr_id"]), days, list(periods), run_time))
+
+    return Journal(warehouse).run("add_fiscal_calendar", "dim_dates", merge)
+
+
 def cover_sales(
     warehouse: Warehouse, sales: DataFrame, run_time: datetime, consumed: Versions | None = None
 ) -> RowCounts:

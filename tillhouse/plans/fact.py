@@ -9,32 +9,42 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import date_key, moment, shift_month
+from tillhouse.functions.calendar import date_key, moment, month_key, shift_month
 from tillhouse.model.changes import RowCounts
 from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.model.tables import FACT
+from tillhouse.operators.dedup import smallest_ids
 from tillhouse.operators.history import join_as_of
-from tillhouse.operators.joins import Join, join_all, materialize_if_large
+from tillhouse.operators.joins import Join, join_all, join_members, materialize_if_large
 from tillhouse.plans.dimensions import DIMENSION_OF
-from tillhouse.plans.normalized import active_versions
+from tillhouse.plans.normalized import id_lookup
 from tillhouse.plans.steps import LoadRules, StepRun, step
 from tillhouse.sources.folders import materialize
 from tillhouse.sources.journal import Journal, utc_now
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Versions, Warehouse
+
+_SELLERS = "dim_employees_scd"
 
 
 def _surrogates(warehouse: Warehouse, entity: str) -> Join:
     """The lookup from normalized ids to the surrogates of a dimension without history."""
-    members = warehouse[DIMENSION_OF[entity]].members()
-    return Join(members.select(F.col(f"{entity}_src_id").alias(f"{entity}_id"), f"{entity}_surr_id"), [f"{entity}_id"])
+    members = id_lookup(warehouse[DIMENSION_OF[entity]], f"{entity}_src_id")
+    return Join(members.withColumnRenamed(f"{entity}_src_id", f"{entity}_id"), [f"{entity}_id"])
 
 
-def _seller_versions(warehouse: Warehouse) -> DataFrame:
-    """Every employee version with both its normalized id and its surrogate."""
+def _with_surrogate(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
     version = ["employee_src_id", "start_dt"]
-    history = warehouse["nf_employees_scd"].members().select(*version, "employee_id", "end_dt", "is_active")
-    published = warehouse["dim_employees_scd"].members().select(*version, "employee_surr_id")
-    return history.join(published, version).drop("employee_src_id")
+    published = warehouse[_SELLERS].members().groupBy(version).agg(F.min("employee_surr_id").alias("employee_surr_id"))
+    return versions.join(published, version)
+
+
+def _current_sellers(warehouse: Warehouse) -> DataFrame:
+    """The surrogate of the current version for each normalized id, also for one from before a return."""
+    history = warehouse["nf_employees_scd"].members()
+    current = history.where("is_active").groupBy("employee_src_id").agg(F.max("start_dt").alias("start_dt"))
+    ids = history.select("employee_src_id", "employee_id").distinct()
+    sellers = ids.join(_with_surrogate(warehouse, current), "employee_src_id")
+    return smallest_ids(sellers, "employee_id", "employee_surr_id")
 
 
 def fact_rows(warehouse: Warehouse, months: Sequence[int], run_time: datetime, rules: LoadRules) -> DataFrame:
@@ -42,14 +52,15 @@ def fact_rows(warehouse: Warehouse, months: Sequence[int], run_time: datetime, r
     lines = warehouse["nf_transactions"].read().where(F.col("month_key").isin(list(months)))
     lines = lines.drop("day_of_week", "week_of_year", "month_of_year", "city_id", "insert_dt")
     lookups = [_surrogates(warehouse, entity) for entity in DIMENSION_OF if entity != "employee"]
-    sellers = _seller_versions(warehouse)
     if rules.sellers_as_of:
+        sellers = _with_surrogate(warehouse, warehouse["nf_employees_scd"].members())
+        sellers = materialize(sellers.select("employee_id", "start_dt", "end_dt", "employee_surr_id"))
         resolved = join_as_of(
             materialize(join_all(lines, lookups)), sellers, ["employee_id"], "transaction_dt", "seller"
         )
         resolved = resolved.withColumn("employee_surr_id", F.col("seller.employee_surr_id"))
     else:
-        active = materialize_if_large(active_versions(sellers, "employee_id", "employee_surr_id"))
+        active = materialize_if_large(_current_sellers(warehouse))
         resolved = join_all(lines, [Join(active, ["employee_id"]), *lookups])
     return resolved.withColumns(
         {
@@ -67,6 +78,12 @@ def _month_of_lines(month: int) -> str:
     return f"nf_transactions/{month}"
 
 
+def built_from_current_lines(warehouse: Warehouse, fact: DataFrame) -> Versions:
+    """The ``consumed`` which says that the months of these fact rows lack none of the stored sale lines."""
+    (months,) = fact.agg(F.collect_set("month_key")).first()
+    return dict.fromkeys(map(_month_of_lines, months), warehouse["nf_transactions"].state.version)
+
+
 def stale_months(warehouse: Warehouse) -> list[int]:
     """The months that have received sale lines since the fact last built them. No rows are read."""
     built = warehouse[FACT].state.consumed
@@ -80,6 +97,19 @@ def missing_months(warehouse: Warehouse) -> list[int]:
     return [month for month in stale_months(warehouse) if month > latest]
 
 
+def misdated_months(warehouse: Warehouse) -> tuple[list[int], Versions]:
+    """The months with sales whose seller's version has since been cut short, and how far that was checked."""
+    changed, consumed = warehouse[FACT].unseen_in(warehouse[_SELLERS])
+    if warehouse[FACT].is_empty:
+        return [], consumed
+    ended = changed.where(~F.col("is_active") & (F.col("employee_surr_id") != UNKNOWN_ID))
+    (earliest,) = ended.agg(F.min(month_key("end_dt"))).first()
+    sales = warehouse[FACT].read().where(F.col("month_key") >= earliest)
+    sales = sales.select("employee_surr_id", "transaction_dt", "month_key")
+    late = join_members(sales, ended.select("employee_surr_id", "end_dt"), ["employee_surr_id"], "inner")
+    return late.where("transaction_dt >= end_dt").agg(F.collect_set("month_key")).first()[0], consumed
+
+
 def window_start(warehouse: Warehouse) -> int:
     """The month after the last one that has been rolled out of the fact, 0 if none has."""
     fact = warehouse[FACT].state
@@ -87,23 +117,36 @@ def window_start(warehouse: Warehouse) -> int:
     return max((shift_month(month, 1) for month in absent if _month_of_lines(month) in fact.consumed), default=0)
 
 
-def build_months(warehouse: Warehouse, months: Sequence[int], run_time: datetime, rules: LoadRules) -> RowCounts:
-    """Replace these months in one job and one commit."""
-    fact = warehouse[FACT]
+def _month_note(verb: str, months: Sequence[int], obsolete: Sequence[str]) -> str:
+    note = f"Months {verb}: {', '.join(map(str, months))}."
+    return f"{note} Now obsolete: {', '.join(obsolete)}" if obsolete else note
+
+
+def build_months(
+    warehouse: Warehouse, months: Sequence[int], run_time: datetime, rules: LoadRules, checked: Versions | None = None
+) -> RowCounts:
+    """Replace these months in one job and one commit. The note names the folders that they lay in before."""
+    fact = warehouse[FACT].pinned()
     if not months:
         fact.create()
         return RowCounts()
-    version = warehouse["nf_transactions"].state.version
-    consumed = {_month_of_lines(month): version for month in months}
+    version, obsolete = warehouse["nf_transactions"].state.version, fact.paths(partitions=months)
+    consumed = {_month_of_lines(month): version for month in months} | dict(checked or {})
     counts = fact.replace_partitions(fact_rows(warehouse, months, run_time, rules), months, consumed=consumed)
-    return counts.noting(f"Months built: {', '.join(map(str, months))}.")
+    return counts.noting(_month_note("built", months, obsolete))
+
+
+def _refresh(warehouse: Warehouse, run_time: datetime, rules: LoadRules) -> RowCounts:
+    misdated, checked = misdated_months(warehouse) if rules.sellers_as_of else ([], None)
+    return build_months(warehouse, sorted({*stale_months(warehouse), *misdated}), run_time, rules, checked)
 
 
 @step(FACT, "nf_transactions", lookups=["nf_employees_scd", "dim_dates", *DIMENSION_OF.values()])
 def transactions(run: StepRun) -> RowCounts:
     """Catch up with the new months. Late sales of loaded months stay out unless the rules ask for them."""
-    months = stale_months if run.rules.refresh_late_months else missing_months
-    return build_months(run.warehouse, months(run.warehouse), run.run_time, run.rules)
+    if run.rules.refresh_late_months:
+        return _refresh(run.warehouse, run.run_time, run.rules)
+    return build_months(run.warehouse, missing_months(run.warehouse), run.run_time, run.rules)
 
 
 def rebuild_month(
@@ -119,16 +162,15 @@ def rebuild_month(
 def refresh_late_months(
     warehouse: Warehouse, run_time: datetime | None = None, rules: LoadRules = LoadRules()
 ) -> RowCounts:
-    """Rebuild exactly the months that lack sale lines."""
-    build = partial(build_months, warehouse, stale_months(warehouse), run_time or utc_now(), rules)
-    return Journal(warehouse).run("refresh_fact", FACT, build)
+    """Rebuild exactly the months that lack sale lines or, with effective dating, refer to outdated versions."""
+    return Journal(warehouse).run("refresh_fact", FACT, partial(_refresh, warehouse, run_time or utc_now(), rules))
 
 
 def roll_window(warehouse: Warehouse, current_month: int, window_months: int) -> RowCounts:
     """Take the months before a window, which ends with ``current_month`` (yyyymm), out of the fact.
 
     Later months stay, and so do the normalized lines, from which a month can be built again. A refresh
-    does that if a late sale arrives for it.
+    does that if a late sale arrives for it. The event log names the dropped folders, which may then be cleared.
     """
     if window_months < 1:
         raise ValueError("The window must hold at least one month")
@@ -138,9 +180,9 @@ def roll_window(warehouse: Warehouse, current_month: int, window_months: int) ->
     def drop() -> RowCounts:
         if not expired:
             return RowCounts()
-        rows = fact.read().where(F.col("month_key").isin(expired)).count()
+        rows, obsolete = fact.read(partitions=expired).count(), fact.paths(partitions=expired)
         fact.drop_partitions(expired)
-        return RowCounts(deleted=rows).noting(f"Months dropped: {', '.join(map(str, expired))}.")
+        return RowCounts(deleted=rows).noting(_month_note("dropped", expired, obsolete))
 
     return Journal(warehouse).run("roll_fact_window", FACT, drop)
 

@@ -2,39 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import moment
 from tillhouse.functions.measures import money_total, or_zero
 from tillhouse.model.changes import RowCounts
 from tillhouse.model.channels import BULK, CHANNELS, Channel
+from tillhouse.model.tables import LANDING
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import Join, join_all
 from tillhouse.operators.merge import overwrite_changes
 from tillhouse.plans.landing import Landing, standardize
 from tillhouse.plans.load import LoadResult, run_load
 from tillhouse.plans.steps import LoadRules, merge_target
 from tillhouse.session import run_together
 from tillhouse.sources.extracts import is_record, list_extracts, number_lines, parse_records, read_lines
-from tillhouse.sources.folders import materialize
+from tillhouse.sources.folders import discarding_intermediates, materialize
 from tillhouse.sources.journal import Batch, Journal, utc_now
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table, Versions, Warehouse
 
 REGISTRY = "etl_file_registry"
 IN_PROGRESS, DONE, FAILED, SKIPPED = "IN_PROGRESS", "DONE", "FAILED", "SKIPPED"
 
 _FILE_KEY = ["source_system", "file_name"]
-_LABEL_PREFIX = "ingestion-"
-_LANDED_TABLES = [table for channel in CHANNELS for table in (channel.raw_table, channel.malformed_table)]
-
-# The stored files that a run reads, by channel.
-_Chosen = Mapping[Channel, Sequence[Row]]
+# While an ingestion is under way, the registry notes its label and the landing tables' versions before it.
+_UNCONFIRMED = "unconfirmed_ingestion"
+_HIDDEN = "Spark cannot read a file or folder whose name begins with '_' or '.'; deliver it under another name."
 
 
 @dataclass(frozen=True)
@@ -80,34 +78,60 @@ def land_lines(
 
 
 def load_raw(warehouse: Warehouse, intake: Intake, channels: Sequence[Channel] = CHANNELS) -> None:
-    """Land every extract of these channels as unchanged text, without consulting the file registry."""
-    with Journal(warehouse).batch("load_raw") as batch:
-        _land_channels(warehouse, batch, _choose(list_extracts(warehouse.spark, intake.drop_folder), channels), intake)
+    """Land every extract of these channels as unchanged text, without consulting the file registry.
+
+    As there is no report to name it in, a hidden extract is an error.
+    """
+    with Journal(warehouse).batch("load_raw") as batch, discarding_intermediates():
+        files = list_extracts(warehouse.spark, intake.drop_folder)
+        files = materialize(files.where(F.col("source_name").isin([channel.name for channel in channels])))
+        batch.file_count, hidden = files.agg(F.count("*"), F.min(F.when(F.col("is_hidden"), F.col("file_path")))).first()
+        if hidden:
+            raise ValueError(f"{hidden}: {_HIDDEN}")
+        _land_channels(warehouse, batch, files, channels, intake)
 
 
 def build_clean(warehouse: Warehouse, raw: Mapping[Channel, DataFrame]) -> None:
     """Replace the channels' typed tables with the standardized form of these raw rows."""
+
+    def rebuild(channel: Channel) -> RowCounts:
+        consumed = {channel.raw_table: warehouse[channel.raw_table].state.version}
+        return warehouse[channel.clean_table].replace(standardize(raw[channel], channel), consumed=consumed)
+
     with Journal(warehouse).batch("build_clean") as batch:
-        _build_clean(warehouse, batch, raw)
+        _clean_channels(warehouse, batch, raw, rebuild)
+
+
+def update_clean(warehouse: Warehouse, channel: Channel, label: str | None = None) -> RowCounts:
+    """Bring a typed table in line with its raw one: by the new rows alone, unless raw rows were replaced."""
+    clean, raw = warehouse[channel.clean_table].pinned(), warehouse[channel.raw_table].pinned()
+    unseen, consumed = clean.unseen_in(raw)
+    if clean.state.consumed.get(channel.raw_table, 0) < raw.state.rewritten:
+        return clean.replace(standardize(raw.read(), channel), label=label, consumed=consumed)
+    return clean.append(standardize(unseen, channel), label=label, consumed=consumed)
 
 
 def ingest(warehouse: Warehouse, intake: Intake, *, reload: bool = False) -> DataFrame:
-    """Land the waiting extracts of both channels, rebuild the typed tables, and report on every file.
+    """Land the waiting extracts of both channels, update the typed tables, and report on every file.
 
     A file is skipped if the registry has its name as DONE (unless ``reload`` is set), or if the same
-    name also waits under a smaller path. Landed rows count only once the registry confirms them: a run
-    begins by withdrawing what an interrupted one left, so a restart never doubles rows.
+    name also waits under a smaller path, and it has FAILED if its name hides it from Spark. Landed rows
+    count only once the registry confirms them. Otherwise the landing goes back to what it held before,
+    at once after a failure and with the next run after a kill, so no rows are doubled or lost.
     """
-    with Journal(warehouse).batch("master_ingestion_load") as batch:
-        _withdraw_unconfirmed(warehouse)
-        stored_files = materialize(_decide(warehouse, list_extracts(warehouse.spark, intake.drop_folder), reload))
-        files = stored_files.drop("location").distinct()
-        chosen = _choose(stored_files.where("is_taken"), CHANNELS)
-        if any(chosen.values()):
-            _take(warehouse, batch, files.where("is_taken"), chosen, intake)
+    with Journal(warehouse).batch("master_ingestion_load") as batch, discarding_intermediates():
+        undo_unconfirmed(warehouse)
+        before = {spec.name: warehouse.table(spec).state.version for spec in LANDING}
+        files = materialize(_decide(warehouse, list_extracts(warehouse.spark, intake.drop_folder), reload))
+        is_read, is_refused = F.expr("is_taken AND NOT is_hidden"), F.expr("is_taken AND is_hidden")
+        batch.file_count, refused = files.agg(F.count_if(is_read), F.count_if(is_refused)).first()
+        if refused:
+            _register(warehouse[REGISTRY].pinned(), batch, intake, files.where(is_refused), FAILED, _HIDDEN)
+        if batch.file_count:
+            _take(warehouse, batch, files.where(is_read), intake, before)
         elif stale := [channel for channel in CHANNELS if _is_stale(warehouse, channel)]:
-            _build_clean(warehouse, batch, {channel: warehouse[channel.raw_table].read() for channel in stale})
-    return _file_report(warehouse, files, batch.batch_id)
+            _clean_channels(warehouse, batch, stale, partial(update_clean, warehouse))
+        return warehouse.keep("ingestion_report", _file_report(warehouse, files, batch.batch_id, before))
 
 
 def ingest_and_load(
@@ -118,51 +142,55 @@ def ingest_and_load(
     return run_load(warehouse, Landing.stored(warehouse, employee_feed), run_time=intake.run_time, rules=rules)
 
 
-def _choose(stored_files: DataFrame, channels: Sequence[Channel]) -> _Chosen:
-    """Only names are fetched: the same list that Spark holds in order to plan any file scan."""
-    files = stored_files.select("source_name", "location", "file_path").collect()
-    return {channel: [file for file in files if file.source_name == channel.name] for channel in channels}
+def undo_unconfirmed(warehouse: Warehouse) -> None:
+    """Put the landing tables back to where they were before an ingestion that never finished."""
+    if unconfirmed := warehouse[REGISTRY].state.notes.get(_UNCONFIRMED):
+        for name, version in unconfirmed["before"].items():
+            warehouse[name].withdraw([unconfirmed["label"]], version)
+        warehouse[REGISTRY].note({_UNCONFIRMED: None})
 
 
-def _take(warehouse: Warehouse, batch: Batch, files: DataFrame, chosen: _Chosen, intake: Intake) -> None:
-    register = partial(_register, warehouse, batch.batch_id, intake.run_time)
-    unread = files.withColumns({"rows_read": F.lit(0), "rows_loaded": F.lit(0)})
-    register(unread, IN_PROGRESS)
+def _take(warehouse: Warehouse, batch: Batch, files: DataFrame, intake: Intake, before: Versions) -> None:
+    label, registry = f"ingestion-{batch.batch_id}", warehouse[REGISTRY]
+    _register(registry.pinned({_UNCONFIRMED: {"label": label, "before": before}}), batch, intake, files, IN_PROGRESS)
     try:
-        _land_channels(warehouse, batch, chosen, intake, label=f"{_LABEL_PREFIX}{batch.batch_id}")
-        _build_clean(warehouse, batch, {channel: warehouse[channel.raw_table].read() for channel in CHANNELS})
-        register(files.join(_record_counts(warehouse, batch.batch_id), "file_path", "left").fillna(0), DONE)
+        _land_channels(warehouse, batch, files, CHANNELS, intake, label)
+        _clean_channels(warehouse, batch, CHANNELS, partial(update_clean, warehouse, label=label))
+        counted = files.join(_record_counts(warehouse, before), "file_path", "left")
+        _register(registry.pinned({_UNCONFIRMED: None}), batch, intake, counted, DONE)
     except Exception as error:
-        _withdraw_unconfirmed(warehouse)
-        register(unread, FAILED, str(error))
+        undo_unconfirmed(warehouse)
+        _register(registry.pinned(), batch, intake, files, FAILED, str(error))
         raise
 
 
 def _land_channels(
-    warehouse: Warehouse, batch: Batch, chosen: _Chosen, intake: Intake, label: str | None = None
+    warehouse: Warehouse,
+    batch: Batch,
+    files: DataFrame,
+    channels: Sequence[Channel],
+    intake: Intake,
+    label: str | None = None,
 ) -> None:
     def land(channel: Channel) -> RowCounts:
-        lines = read_lines(warehouse.spark, [file.location for file in chosen[channel]], intake.line_end)
+        lines = read_lines(files, intake.drop_folder, channel, intake.line_end)
         return land_lines(warehouse, channel, number_lines(lines), intake, batch.batch_id, label)
 
     def logged(channel: Channel) -> RowCounts:
         return batch.step(10, f"load_raw_{channel.name}", channel.raw_table, partial(land, channel))
 
-    landed = sum(run_together(warehouse.spark, [partial(logged, channel) for channel in chosen]), RowCounts())
-    batch.file_count = len({file.file_path for files in chosen.values() for file in files})
+    landed = sum(run_together(warehouse.spark, [partial(logged, channel) for channel in channels]), RowCounts())
     batch.rows_read = landed.inserted + landed.rejected
     batch.rows_loaded = landed.inserted
 
 
-def _build_clean(warehouse: Warehouse, batch: Batch, raw: Mapping[Channel, DataFrame]) -> None:
-    def rebuild(channel: Channel) -> RowCounts:
-        consumed = {channel.raw_table: warehouse[channel.raw_table].state.version}
-        return warehouse[channel.clean_table].replace(standardize(raw[channel], channel), consumed=consumed)
-
+def _clean_channels(
+    warehouse: Warehouse, batch: Batch, channels: Iterable[Channel], build: Callable[[Channel], RowCounts]
+) -> None:
     def logged(channel: Channel) -> RowCounts:
-        return batch.step(20, f"build_clean_{channel.name}", channel.clean_table, partial(rebuild, channel))
+        return batch.step(20, f"build_clean_{channel.name}", channel.clean_table, partial(build, channel))
 
-    run_together(warehouse.spark, [partial(logged, channel) for channel in raw])
+    run_together(warehouse.spark, [partial(logged, channel) for channel in channels])
 
 
 def _is_stale(warehouse: Warehouse, channel: Channel) -> bool:
@@ -171,59 +199,50 @@ def _is_stale(warehouse: Warehouse, channel: Channel) -> bool:
     return built_from != warehouse[channel.raw_table].state.version
 
 
-def _decide(warehouse: Warehouse, stored_files: DataFrame, reload: bool) -> DataFrame:
-    """Mark in ``is_taken`` the files that this run loads."""
-    stored_files = stored_files.withColumn("source_system", F.col("source_name"))
-    first_paths = stored_files.groupBy("file_name").agg(F.min("file_path").alias("first_path"))
+def _decide(warehouse: Warehouse, files: DataFrame, reload: bool) -> DataFrame:
+    """Mark in ``is_taken`` the files that are due. A hidden one never takes the place of a readable namesake."""
+    files, choice = files.withColumn("source_system", F.col("source_name")), F.struct("is_hidden", "file_path")
+    firsts = files.groupBy("file_name").agg(F.min(choice).alias("first"))
     done = warehouse[REGISTRY].read().where(F.col("status") == DONE).select(*_FILE_KEY, "status").distinct()
-    judged = join_all(stored_files, [Join(first_paths, ["file_name"]), Join(done, _FILE_KEY)])
-    is_taken = (F.col("file_path") == F.col("first_path")) & (F.lit(reload) | F.col("status").isNull())
-    return judged.withColumn("is_taken", is_taken).drop("first_path", "status")
+    judged = files.join(firsts, "file_name").join(done, _FILE_KEY, "left")
+    is_taken = (choice == F.col("first")) & (F.lit(reload) | F.col("status").isNull())
+    return judged.withColumn("is_taken", is_taken).drop("first", "status")
 
 
-def _record_counts(warehouse: Warehouse, batch_id: int) -> DataFrame:
-    """Per file, the records that a batch has stored, as loaded or as malformed."""
+def _record_counts(warehouse: Warehouse, before: Versions) -> DataFrame:
+    """Per file, the records stored since these versions, as loaded or as malformed."""
     records = union_all(
-        warehouse[table].read().select("batch_id", "file_path", F.lit(is_loaded).alias("is_loaded"))
+        warehouse[table].read(before[table]).select("file_path", F.lit(is_loaded).alias("is_loaded"))
         for channel in CHANNELS
         for table, is_loaded in ((channel.raw_table, True), (channel.malformed_table, False))
     )
-    per_file = records.where(F.col("batch_id") == batch_id).groupBy("file_path")
+    per_file = records.groupBy("file_path")
     return per_file.agg(F.count("*").alias("rows_read"), F.count_if("is_loaded").alias("rows_loaded"))
 
 
 def _register(
-    warehouse: Warehouse, batch_id: int, run_time: datetime, files: DataFrame, status: str, error: str | None = None
+    registry: Table, batch: Batch, intake: Intake, files: DataFrame, status: str, error: str | None = None
 ) -> None:
-    """Give files a status in the registry. DONE also confirms the landed rows, in the same commit."""
-    registry = warehouse[REGISTRY].pinned()
+    """Give files a status in the registry, in one commit with the notes that it was pinned with."""
+    counts = {name: or_zero(name) if status == DONE else F.lit(0) for name in ("rows_read", "rows_loaded")}
     progress = {
         "status": F.lit(status),
-        "batch_id": F.lit(batch_id).cast("bigint"),
-        "rows_read": F.col("rows_read").cast("bigint"),
-        "rows_loaded": F.col("rows_loaded").cast("bigint"),
+        "batch_id": F.lit(batch.batch_id).cast("bigint"),
+        **{name: count.cast("bigint") for name, count in counts.items()},
         "processed_ts": F.when(F.lit(status != IN_PROGRESS), moment(utc_now())),
         "error_message": F.lit(error).cast("string"),
     }
-    arrival = {"arrival_ts": moment(run_time), "file_period": F.lit(None), "file_hash": F.lit(None)}
+    arrival = {"arrival_ts": moment(intake.run_time), "file_period": F.lit(None), "file_hash": F.lit(None)}
     entries = files.withColumns(progress | arrival)
     target = merge_target(registry, _FILE_KEY)
-    confirmed = {name: warehouse[name].state.version for name in _LANDED_TABLES} if status == DONE else None
-    registry.merge(overwrite_changes(target, entries, ["file_path", *progress], run_time), consumed=confirmed)
-
-
-def _withdraw_unconfirmed(warehouse: Warehouse) -> None:
-    confirmed = warehouse[REGISTRY].state.consumed
-    for name in _LANDED_TABLES:
-        table = warehouse[name]
-        later = {part.label for part in table.state.parts if part.label and part.version > confirmed.get(name, 0)}
-        table.withdraw({label for label in later if label.startswith(_LABEL_PREFIX)})
+    registry.merge(overwrite_changes(target, entries, ["file_path", *progress], intake.run_time))
 
 
-def _file_report(warehouse: Warehouse, files: DataFrame, batch_id: int) -> DataFrame:
+def _file_report(warehouse: Warehouse, files: DataFrame, batch_id: int, before: Versions) -> DataFrame:
     """What the registry and the typed tables hold for each offered file."""
     entries = warehouse[REGISTRY].read().select(*_FILE_KEY, "status", "rows_read", "rows_loaded").distinct()
-    landed = Landing.stored(warehouse).select("file_path", "total_sales", where=F.col("batch_id") == batch_id)
+    landed = Landing.stored(warehouse).after(before)
+    landed = landed.select("file_path", "total_sales", where=F.col("batch_id") == batch_id)
     sales = landed.groupBy("file_path").agg(money_total("total_sales").alias("sales"))
     registered = files.join(entries.withColumn("is_taken", F.lit(True)), [*_FILE_KEY, "is_taken"], "left")
     report = registered.join(sales, "file_path", "left")

@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import cache
+from dataclasses import dataclass, field, replace
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import keys
+from tillhouse.functions.calendar import month_key
 from tillhouse.functions.cleaning import clean_value, is_known
 from tillhouse.model.channels import BULK, CHANNELS, Channel
 from tillhouse.model.markers import UNKNOWN_TEXT
-from tillhouse.model.tables import LINEAGE
+from tillhouse.model.tables import LINEAGE, SALE_KEY_PARTS, TEXT
 from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.frames import union_all
 from tillhouse.sources.inputs import read_optional_input, read_raw
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table, Versions, Warehouse
 
 # Within a channel, rows arrive in this order.
 ARRIVAL = ("is_increment", "batch_id", "file_path", "source_row_num")
@@ -38,39 +39,42 @@ def is_increment() -> Column:
     return ~F.col("load_type").eqNullSafe(BULK)
 
 
-def _key_if_known(channel: Channel, name: str, key: Column) -> Column:
-    return F.when(is_known(name), key).otherwise(UNKNOWN_TEXT) if channel.has(name) else F.lit(UNKNOWN_TEXT)
-
-
 @cache
 def _derived_columns(channel: Channel) -> dict[str, Column]:
     """What can be asked of a clean row besides its own columns."""
-    city = keys.city_key("customer")
-    if channel.has("store_city"):
-        city = F.when(keys.has_place("store"), keys.city_key("store")).otherwise(city)
+    lacking = {
+        name: F.lit(UNKNOWN_TEXT if data_type == TEXT else None).cast(data_type)
+        for name, data_type in SALE_KEY_PARTS.items()
+        if not channel.has(name)
+    }
+    natural_ids = {
+        f"{entity}_id_nk": F.col(f"{entity}_id") if channel.has(f"{entity}_id") else F.lit(UNKNOWN_TEXT)
+        for entity in ("customer", "product", "promotion", "delivery", "engagement")
+    }
     derived = {
         "source_name": F.lit(channel.name),
         "source_system": F.lit(channel.source_system),
         "source_table": F.lit(channel.source_table),
         "is_increment": is_increment(),
         "row_sig": keys.row_signature(channel),
-        "engagement_id_nk": _key_if_known(channel, "engagement_id", F.col("engagement_id")),
-        "store_src_id": _key_if_known(channel, "store_location", keys.business_key("store")),
-        "employee_src_id": _key_if_known(channel, "employee_name", keys.employee_key()),
-        "city_src_id": city,
+        "month_key": month_key("transaction_dt"),
     }
-    for entity in ("customer", "product", "promotion", "delivery"):
-        derived[f"{entity}_id_nk"] = F.col(f"{entity}_id")
-        derived[f"{entity}_src_id"] = keys.business_key(entity)
+    derived |= lacking | natural_ids | keys.sale_references(channel.has)
     return {name: column.alias(name) for name, column in derived.items()}
 
 
 @dataclass(frozen=True)
 class Landing:
-    """What one load works on: the clean rows of the channels and, if there is one, the employee feed."""
+    """What one load works on: the clean rows of the channels and, if there is one, the employee feed.
+
+    A stored landing also knows its ``tables`` and the ``changes`` made to their rows, so that a step can
+    leave out the parts that it has read before.
+    """
 
     clean: Mapping[Channel, DataFrame]
     employee_feed: DataFrame | None = None
+    tables: Mapping[Channel, Table] = field(default_factory=dict)
+    changes: Sequence[Callable[[DataFrame], DataFrame]] = ()
 
     @classmethod
     def from_raw(cls, raw: Mapping[Channel, DataFrame], employee_feed: DataFrame | None = None) -> Landing:
@@ -87,7 +91,22 @@ class Landing:
     @classmethod
     def stored(cls, warehouse: Warehouse, employee_feed: DataFrame | None = None) -> Landing:
         """From the typed tables that the last ingestion left."""
-        return cls({channel: warehouse[channel.clean_table].read() for channel in CHANNELS}, employee_feed)
+        tables = {channel: warehouse[channel.clean_table].pinned() for channel in CHANNELS}
+        return cls({channel: table.read() for channel, table in tables.items()}, employee_feed, tables)
+
+    @property
+    def versions(self) -> Versions:
+        """The versions of the tables that it shows in full; none once rows may have been left out."""
+        return {} if self.changes else {table.spec.name: table.state.version for table in self.tables.values()}
+
+    def after(self, seen: Versions) -> Landing:
+        """Without the rows that these versions of the stored tables already had."""
+        unseen = {
+            channel: reduce(DataFrame.transform, self.changes, table.read(seen[table.spec.name]))
+            for channel, table in self.tables.items()
+            if table.spec.name in seen
+        }
+        return replace(self, clean={**self.clean, **unseen})
 
     @property
     def spark(self) -> SparkSession:
@@ -95,7 +114,8 @@ class Landing:
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Landing:
         """The landing with a change, such as a filter, applied to each channel's rows."""
-        return replace(self, clean={channel: change(rows) for channel, rows in self.clean.items()})
+        changed = {channel: change(rows) for channel, rows in self.clean.items()}
+        return replace(self, clean=changed, changes=(*self.changes, change))
 
     def bulk(self) -> Landing:
         """The rows of the initial load. The employee feed comes with the increment."""
@@ -115,8 +135,8 @@ class Landing:
         """Columns of the clean rows of all channels.
 
         Besides the clean columns these can be named: ``source_name``, ``source_system``,
-        ``source_table``, ``is_increment``, ``row_sig``, the natural ids (``customer_id_nk``, ...) and
-        the keys that a sale refers to (``customer_src_id``, ``store_src_id``, ...).
+        ``source_table``, ``is_increment``, ``row_sig``, ``month_key``, the natural ids (``customer_id_nk``,
+        ...), the keys that a sale refers to (``customer_src_id``, ...) and the other channel's key parts.
         """
 
         def project(channel: Channel, rows: DataFrame) -> DataFrame:

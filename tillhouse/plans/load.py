@@ -60,6 +60,7 @@ def run_load(
     run_time = run_time or utc_now()
     job_name = "master_full_load" if len(steps) == len(STEPS) else f"load_{'_and_'.join(targets)}"
     started: dict[str, Future[RowCounts]] = {}
+    unread = landing.after(warehouse[steps[0].target].state.consumed)
 
     with Journal(warehouse).batch(job_name, trigger_type, source_label) as batch:
 
@@ -72,5 +73,5 @@ def run_load(
         with ThreadPoolExecutor(max_workers=len(steps)) as pool:
             for step in steps:
                 started[step.target] = pool.submit(inheritable_thread_target(warehouse.spark)(run), step)
-            batch.rows_read = landing.select("source_name").count()
+            batch.rows_read = unread.select("source_name").count()
         return LoadResult(batch.batch_id, {target: future.result() for target, future in started.items()})

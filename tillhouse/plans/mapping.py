@@ -9,17 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import keys
-from tillhouse.functions.calendar import moment
+from tillhouse.functions.calendar import moment, month_key
 from tillhouse.functions.cleaning import is_known, or_unknown
 from tillhouse.model.changes import RowCounts
 from tillhouse.model.channels import FEED_SOURCE_TABLE, OFFLINE
 from tillhouse.model.markers import UNKNOWN_TIME
 from tillhouse.model.tables import TABLES
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import Join, fits_broadcast, join_all, only_new
+from tillhouse.operators.joins import Join, join_all, only_new
 from tillhouse.plans.landing import Landing, first_arrivals
 from tillhouse.plans.steps import Step, StepRun, step
-from tillhouse.sources.folders import materialize
+from tillhouse.sources.warehouse import Table
 
 
 def content_columns(table: str) -> list[str]:
@@ -83,8 +83,15 @@ ENGAGEMENT = MappedEntity("engagement", "mapping_engagements", "engagement_id")
 ENTITIES = (CUSTOMER, STORE, PRODUCT, PROMOTION, DELIVERY, ENGAGEMENT)
 
 
-def _observed_ts() -> Column:
-    return F.coalesce("transaction_dt", moment(UNKNOWN_TIME)).alias("observed_ts")
+def same_months(table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows of the months that occur in ``month_key`` of these rows. No other folder is even listed."""
+    return table.read(partitions=[] if table.is_empty else set(rows.agg(F.collect_set("month_key")).first()[0]))
+
+
+def _observed_at() -> list[Column]:
+    time = F.coalesce("transaction_dt", moment(UNKNOWN_TIME))
+    is_dated = F.col("transaction_dt").isNotNull()
+    return [time.alias("observed_ts"), month_key(time).alias("month_key"), is_dated.alias("is_dated")]
 
 
 def shop_observations(landing: Landing) -> DataFrame:
@@ -95,7 +102,7 @@ def shop_observations(landing: Landing) -> DataFrame:
         "employee_position",
         "employee_salary",
         "employee_hire_date",
-        _observed_ts(),
+        *_observed_at(),
         "source_system",
         "source_table",
         where=F.col("employee_hire_date").isNotNull(),
@@ -111,7 +118,7 @@ def feed_observations(feed: DataFrame) -> DataFrame:
         or_unknown("employee_position").alias("employee_position"),
         "employee_salary",
         "employee_hire_date",
-        _observed_ts(),
+        *_observed_at(),
         F.lit(OFFLINE.source_system).alias("source_system"),
         F.lit(FEED_SOURCE_TABLE).alias("source_table"),
     )
@@ -122,36 +129,42 @@ def employees(run: StepRun) -> RowCounts:
     """Keep every observation that isn't stored yet, as evidence for versioning."""
     feed = [] if run.landing.employee_feed is None else [feed_observations(run.landing.employee_feed)]
     from_shops = shop_observations(run.landing)
-    offered = union_all([from_shops.distinct(), *feed])
+    columns = from_shops.drop("is_dated").columns
+    offered = union_all([from_shops.groupBy(columns).agg(F.bool_or("is_dated").alias("is_dated")), *feed])
     if not run.target.is_empty:
-        columns = offered.columns
-        stored = Join(run.target.read().select(*columns).distinct(), columns, "left_anti", nulls_equal=True)
-        offered = join_all(offered, [stored], keys_like=union_all([from_shops, *feed]))
+        observed = union_all([from_shops, *feed])
+        stored = same_months(run.target, observed).select(*columns).distinct()
+        offered = join_all(offered, [Join(stored, columns, "left_anti", nulls_equal=True)], keys_like=observed)
     return run.append(offered)
 
 
-def mapped_sale_rows(landing: Landing) -> DataFrame:
-    """Every row that reports a sale, in the shape of the mapping table. It also works on streams."""
-    return landing.sale_rows(*content_columns("mapping_transactions")).fillna(-1, ["week_of_year", "month_of_year"])
+def sale_rows_for(table: Table, landing: Landing) -> DataFrame:
+    """Every row that reports a sale, with what a table of sale lines is made from. It also works on streams."""
+    derived = {"insert_dt", *keys.sale_references()}
+    return landing.sale_rows(*(name for name in table.spec.columns if name not in derived))
 
 
-def new_sale_lines(sale_rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The first row of each signature that isn't stored yet.
+def new_sale_lines(sale_rows: DataFrame, table: Table) -> DataFrame:
+    """The first row of each signature that the table lacks.
 
-    A signature includes the time of the sale, so of a long history only the batch's days can match.
+    A signature includes the time of the sale, so of a long history only the batch's months can match.
+    Keys are put together afterwards, so that only their parts are shuffled by signature.
     """
-    if not fits_broadcast(stored):
-        day = F.to_date("transaction_dt").alias("day")
-        days = materialize(sale_rows.select(day).distinct())
-        recent = stored.where(F.col("transaction_dt") >= days.agg(F.min("day").cast("timestamp")).scalar())
-        stored = recent.select("row_sig", day).join(days, "day", "left_semi")
-    return only_new(first_arrivals(sale_rows), stored, ["row_sig"])
+    lines = only_new(first_arrivals(sale_rows), same_months(table, sale_rows), ["row_sig"])
+    if table.spec.name != "mapping_transactions":
+        return lines
+    keyed = lines.withColumn("promotion_id", F.col("promotion_id_nk")).withColumns(keys.sale_references())
+    return keyed.fillna(-1, ["week_of_year", "month_of_year"])
 
 
 @step("mapping_transactions")
 def transactions(run: StepRun) -> RowCounts:
-    """Append each sale line once, with the keys of everything that it refers to."""
-    return run.append(new_sale_lines(mapped_sale_rows(run.landing), run.target.read()))
+    """Append each sale line once, with the keys of everything that it refers to, their parts, and its origin."""
+    return run.append(new_sale_lines(sale_rows_for(run.target, run.landing), run.target))
 
 
-STEPS = (*(Step(entity.table, entity.load) for entity in ENTITIES), employees, transactions)
+STEPS = (
+    *(Step(entity.table, entity.load, rereads_for="admit_new_keys") for entity in ENTITIES),
+    employees,
+    transactions,
+)

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import keys
-from tillhouse.functions.calendar import month_key
 from tillhouse.functions.cleaning import is_known
 from tillhouse.functions.measures import or_zero
 from tillhouse.model.changes import RowCounts
-from tillhouse.model.channels import MEASURES
+from tillhouse.model.channels import FEED_SOURCE_TABLE, MEASURES, OFFLINE, ONLINE
 from tillhouse.model.markers import UNKNOWN_ID
-from tillhouse.operators.dedup import best_per_key, first_per_key
+from tillhouse.model.tables import SALE_KEY_PARTS
+from tillhouse.operators.dedup import best_per_key, first_per_key, smallest_ids
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import Join, join_all, only_new
-from tillhouse.plans.setup import ADOPTED
+from tillhouse.operators.history import versions_from_observations
+from tillhouse.operators.joins import Join, join_all, join_members, materialize_if_large, only_new
+from tillhouse.operators.numbering import with_surrogates
 from tillhouse.plans.steps import Step, StepRun, step
+from tillhouse.sources.folders import materialize
+from tillhouse.sources.warehouse import Table
 
 TABLE_OF = {
     "state": "nf_states",
@@ -33,6 +38,15 @@ TABLE_OF = {
     "engagement": "nf_engagements",
     "employee": "nf_employees_scd",
 }
+PARENT_OF = {
+    "city": "state",
+    "address": "city",
+    "customer": "address",
+    "store": "address",
+    "product": "product_category",
+    "promotion": "promotion_type",
+    "delivery": "shipping_partner",
+}
 
 # What a sale line refers to. Each lookup exchanges a long key for an id, so the tables that are most
 # likely to be broadcast come first and the rows are narrow by the time they are shuffled.
@@ -58,20 +72,32 @@ CUSTOMER_ATTRIBUTES = (*CUSTOMER_PRECEDENCE, "gender", "marital_status", "birth_
 VERSIONED = ("employee_position", "employee_salary")
 
 
+def can_refer_to(entity: str) -> Column:
+    """Whether a sale's channel knows the entity. Shops have no engagements, and the web no stores or sellers."""
+    only = {"engagement": ONLINE, "store": OFFLINE, "employee": OFFLINE}
+    return F.col("source_system") == only[entity].source_system if entity in only else F.lit(True)
+
+
 def active_versions(history: DataFrame, key: str, *columns: str) -> DataFrame:
     """Each key's active version; of several, which only an adopted history can have, the latest."""
     active = history.where("is_active").select(key, "start_dt", *columns)
     return best_per_key(active, [key], ["start_dt"]).drop("start_dt")
 
 
+def id_lookup(table: Table, key: str) -> DataFrame:
+    """The id of each key. Of several, which only an adopted table can have, the smallest counts."""
+    if table.is_adopted:
+        return materialize_if_large(smallest_ids(table.read(), key, table.spec.id_column))
+    return table.members().select(key, table.spec.id_column)
+
+
 def with_parent_ids(run: StepRun, rows: DataFrame, *parents: str, keys_like: DataFrame | None = None) -> DataFrame:
     """Exchange each ``<parent>_src_id`` for ``<parent>_id``, which is -1 if no member has that key."""
     lookups = []
     for parent in parents:
-        key, member_id = f"{parent}_src_id", f"{parent}_id"
-        members = run.members(TABLE_OF[parent]).where(is_known(key))
-        members = active_versions(members, key, member_id) if parent == "employee" else members.select(key, member_id)
-        lookups.append(Join(members, [key]))
+        key, table = f"{parent}_src_id", run.warehouse[TABLE_OF[parent]]
+        members = active_versions(table.members(), key, "employee_id") if parent == "employee" else id_lookup(table, key)
+        lookups.append(Join(members.where(is_known(key)), [key]))
     ids = {f"{parent}_id": F.coalesce(f"{parent}_id", F.lit(UNKNOWN_ID)) for parent in parents}
     return join_all(rows, lookups, keys_like).withColumns(ids).drop(*(f"{parent}_src_id" for parent in parents))
 
@@ -131,15 +157,26 @@ def addresses(run: StepRun) -> RowCounts:
     return run.add_members(with_parent_ids(run, batch, "city", keys_like=places), "address_src_id")
 
 
+def _contenders(run: StepRun, entity: str, precedence: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+    """The descriptions that may overwrite a member, and the columns in which they must beat it.
+
+    A stored row is the survivor of all earlier descriptions, so only new ones have to compete with it. An
+    adopted row has survived none and always gives way, so there all descriptions of the key compete.
+    """
+    table, key = f"mapping_{entity}s", f"{entity}_src_id"
+    if not run.target.is_adopted:
+        return run.unseen(table), precedence
+    return join_members(run.members(table), run.unseen(table).select(key).distinct(), [key], "left_semi"), ()
+
+
 @step("nf_customers", "mapping_customers", lookups=["nf_addresses"])
 def customers(run: StepRun) -> RowCounts:
-    """The stored row is the survivor of all earlier descriptions, so only new ones have to compete with it."""
-    candidates = run.unseen("mapping_customers").select(
-        "customer_src_id", *CUSTOMER_ATTRIBUTES, placed_address("customer")
-    )
+    """One member per customer key, overwritten when a later purchase is described."""
+    described, to_beat = _contenders(run, "customer", CUSTOMER_PRECEDENCE)
+    candidates = described.select("customer_src_id", *CUSTOMER_ATTRIBUTES, placed_address("customer"))
     survivors = best_per_key(candidates, ["customer_src_id"], CUSTOMER_PRECEDENCE)
     batch = with_parent_ids(run, survivors, "address", keys_like=candidates)
-    return run.overwrite_members(batch, "customer_src_id", precedence=CUSTOMER_PRECEDENCE)
+    return run.overwrite_members(batch, "customer_src_id", precedence=to_beat)
 
 
 @step("nf_stores", "mapping_stores", lookups=["nf_addresses"])
@@ -159,14 +196,15 @@ def _candidates(run: StepRun, mapping_table: str) -> DataFrame:
 @step("nf_products", "mapping_products", lookups=["nf_product_categories"])
 def products(run: StepRun) -> RowCounts:
     """One member per product key, overwritten when a newer lot is described."""
+    described, to_beat = _contenders(run, "product", PRODUCT_PRECEDENCE)
     candidates = (
-        _candidates(run, "mapping_products")
+        described.drop("source_system", "source_table", "insert_dt")
         .where(F.col("product_src_id") != keys.blank_key("product"))
         .withColumnRenamed("product_category", "product_category_src_id")
     )
     survivors = best_per_key(candidates, ["product_src_id"], PRODUCT_PRECEDENCE)
     batch = with_parent_ids(run, survivors, "product_category", keys_like=candidates)
-    return run.overwrite_members(batch, "product_src_id", precedence=PRODUCT_PRECEDENCE)
+    return run.overwrite_members(batch, "product_src_id", precedence=to_beat)
 
 
 @step("nf_promotions", "mapping_promotions", lookups=["nf_promotion_types"])
@@ -199,23 +237,58 @@ def latest_observations(observations: DataFrame) -> DataFrame:
     return best_per_key(observations, ["employee_src_id"], OBSERVATION_PRECEDENCE)
 
 
-@step("nf_employees_scd", "mapping_employees")
+@step("nf_employees_scd", "mapping_employees", rereads_for="sellers_as_of")
 def employees(run: StepRun) -> RowCounts:
-    """At most one new version per employee and load, from the latest of all observations so far."""
-    observations = run.members("mapping_employees").where(F.col("employee_src_id") != keys.UNKNOWN_EMPLOYEE_KEY)
-    batch = latest_observations(observations.drop("source_system", "insert_dt"))
-    return run.version_members(batch, "employee_src_id", tracked=VERSIONED)
+    """At most one new version per employee and load, from the latest of all observations so far.
+
+    Those are kept in a table of their own, so earlier observations are never read again.
+    """
+    if run.rules.sellers_as_of:
+        return _replay_versions(run)
+    latest = run.warehouse["latest_observations"].pinned()
+    arrived, consumed = latest.unseen_in(run.warehouse["mapping_employees"])
+    arrived = arrived.where(F.col("employee_src_id") != keys.UNKNOWN_EMPLOYEE_KEY).select(*latest.spec.columns)
+    latest.replace(latest_observations(union_all([latest.read(), arrived])), consumed=consumed)
+    return run.version_members(latest.read().drop("insert_dt"), "employee_src_id", tracked=VERSIONED)
+
+
+def _replay_versions(run: StepRun) -> RowCounts:
+    """A version for every observed change of the employees who have new observations.
+
+    Observations are read from the earliest month that has new ones; the stored versions stand in for those
+    before. A version that a late observation makes void keeps its row, with an empty period, so no fact dangles.
+    """
+    key, version = ["employee_src_id"], ["employee_src_id", "start_dt"]
+    carried = ["employee_name_nk", "employee_hire_date"]
+    mapped, arrived = run.warehouse["mapping_employees"], run.unseen("mapping_employees")
+    touched = materialize(arrived.groupBy(key).agg(F.min("month_key").alias("month_key")))
+    since = touched.agg(F.min("month_key")).first()[0] or 0
+    is_named = is_known("employee_name_nk") | (F.col("source_table") == FEED_SOURCE_TABLE)
+    observed = mapped.read().where((F.col("month_key") >= since) & F.col("is_dated") & is_named)
+
+    stored = join_members(run.target.members(), touched, key, "left_semi")
+    stand_ins = stored.where("start_dt < end_dt").withColumnRenamed("start_dt", "observed_ts")
+    evidence = union_all([join_members(observed, touched, key, "left_semi"), stand_ins])
+    order = ["is_dated", *OBSERVATION_PRECEDENCE[1:]]
+    best = best_per_key(evidence.select(*key, "observed_ts", *order, *carried), [*key, "observed_ts"], order)
+    versions = materialize(versions_from_observations(best, key, VERSIONED, carried).drop("version_no"))
+
+    known = stored.groupBy(key).agg(F.max_by("employee_id", F.struct("start_dt", "employee_id")).alias("employee_id"))
+    fresh = with_surrogates(only_new(touched.select(key), known, key), key, "employee_id", run.target.state.max_id)
+    valid = join_members(versions, materialize_if_large(union_all([known, fresh])), key)
+    void = only_new(stored, versions, version).withColumns({"end_dt": F.col("start_dt"), "is_active": F.lit(False)})
+    return run.overwrite_members(best_per_key(valid.unionByName(void.select(valid.columns)), version, []), *version)
 
 
 @step("nf_transactions", "mapping_transactions", lookups=[TABLE_OF[parent] for parent in SALE_PARENTS])
 def transactions(run: StepRun) -> RowCounts:
     """Resolve the new sale lines to ids. Mapping holds each once, so only adopted rows can collide with them."""
     mapped = run.unseen("mapping_transactions").withColumnRenamed("engagement_id_nk", "engagement_src_id")
-    lines = only_new(mapped, run.target.read(), ["row_sig"]) if ADOPTED in run.target.state.labels else mapped
+    lines = mapped = mapped.drop(*SALE_KEY_PARTS, "batch_id", "file_path")
+    if run.target.is_adopted:
+        lines = only_new(mapped, run.target.read(), ["row_sig"])
     resolved = with_parent_ids(run, lines, *SALE_PARENTS, keys_like=mapped)
-    return run.append(
-        resolved.withColumns({name: or_zero(name) for name in MEASURES} | {"month_key": month_key("transaction_dt")})
-    )
+    return run.append(resolved.withColumns({name: or_zero(name) for name in MEASURES}))
 
 
 STEPS = (

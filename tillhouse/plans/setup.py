@@ -1,4 +1,4 @@
-"""Prepare a warehouse: create its tables, give them unknown members, take over existing data."""
+"""Prepare a warehouse: create its tables and give them unknown members."""
 
 from __future__ import annotations
 
@@ -7,15 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.calendar import month_key
-from tillhouse.model.changes import ACTION, UNCHANGED, RowCounts
+from tillhouse.model.changes import ACTION, UNCHANGED
 from tillhouse.model.tables import DIMENSIONAL, MAPPING, NORMALIZED
 from tillhouse.operators.frames import union_all
 from tillhouse.session import run_together
 from tillhouse.sources.warehouse import Table, Warehouse
 
-ADOPTED = "adopted"
-
 
 def unknown_member(table: Table, run_time: datetime) -> DataFrame:
     """The table's row with id -1."""
@@ -39,16 +36,3 @@ def set_up(warehouse: Warehouse, run_time: datetime) -> None:
 
     specs = (*MAPPING, *NORMALIZED, *DIMENSIONAL)
     run_together(warehouse.spark, [partial(prepare, warehouse.table(spec)) for spec in specs])
-
-
-def adopt(warehouse: Warehouse, name: str, rows: DataFrame) -> RowCounts:
-    """Start a table from the rows of an earlier warehouse, keeping their ids.
-
-    Before running the regular load on them, adopt the tables that their ids point to as well.
-    """
-    table = warehouse[name]
-    if not table.is_empty:
-        raise ValueError(f"{name} already has rows")
-    if table.spec.partition_column:
-        rows = rows.withColumn(table.spec.partition_column, month_key("transaction_dt"))
-    return table.append(rows, label=ADOPTED)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import moment
 from tillhouse.model.changes import RowCounts
+from tillhouse.model.markers import UNKNOWN_ID
+from tillhouse.operators.dedup import best_per_key
 from tillhouse.operators.merge import MergeTarget, new_members, overwrite_changes, version_changes
 from tillhouse.operators.numbering import Numbering, with_surrogates
 from tillhouse.plans.landing import Landing
@@ -27,7 +29,8 @@ class LoadRules:
 
     ``admit_new_keys`` lets a new business key into mapping even if its natural id was loaded before.
     ``refresh_late_months`` rebuilds loaded fact months that have received late sales.
-    ``sellers_as_of`` links a fact row to the seller's version at the time of the sale, not the active one.
+    ``sellers_as_of`` keeps a version for every observed change of an employee, not one per load, and links
+    a fact row to the seller's version at the time of the sale, not the active one.
     """
 
     admit_new_keys: bool = False
@@ -39,7 +42,8 @@ class LoadRules:
 class Step:
     """Fills one table from its ``sources`` or, without any, from the landing layer.
 
-    ``lookups`` must be loaded first too, but new rows in them give the step nothing to do.
+    ``lookups`` must be loaded first too, but new rows in them give the step nothing to do. ``rereads_for``
+    names a rule under which the step finds more in its input, so that it reads again what it read without it.
     """
 
     target: str
@@ -47,22 +51,21 @@ class Step:
     sources: Sequence[str] = ()
     lookups: Sequence[str] = ()
     numbering: Numbering = with_surrogates
+    rereads_for: str | None = None
 
     @property
     def inputs(self) -> tuple[str, ...]:
         return (*self.sources, *self.lookups)
 
 
-def step(
-    target: str, *sources: str, lookups: Sequence[str] = (), numbering: Numbering = with_surrogates
-) -> Callable[[Callable[[StepRun], RowCounts]], Step]:
+def step(target: str, *sources: str, **options: object) -> Callable[[Callable[[StepRun], RowCounts]], Step]:
     """Decorator that makes a function the action of a step."""
-    return lambda action: Step(target, action, sources, lookups, numbering)
+    return lambda action: Step(target, action, sources, **options)
 
 
 def merge_target(table: Table, keys: Sequence[str], numbering: Numbering = with_surrogates) -> MergeTarget:
     """The current state of a table, as the merge operators take it."""
-    rows = None if table.is_empty else table.read()
+    rows = None if table.is_empty else table.located()
     return MergeTarget(rows, keys, table.spec.id_column, table.state.max_id, numbering)
 
 
@@ -72,13 +75,17 @@ class StepRun:
     def __init__(self, step: Step, warehouse: Warehouse, landing: Landing, run_time: datetime, rules: LoadRules):
         self.step = step
         self.warehouse = warehouse
-        self.landing = landing
         self.run_time = run_time
         self.rules = rules
         self.target = warehouse[step.target].pinned()
-        self._seen = self.target.state.consumed
         self._sources = {name: warehouse[name].pinned() for name in step.sources}
-        self._current = {name: source.state.version for name, source in self._sources.items()}
+
+        rule = f"/{step.rereads_for}" if step.rereads_for and getattr(rules, step.rereads_for) else ""
+        consumed = self.target.state.consumed
+        versions = {name: source.state.version for name, source in self._sources.items()} or landing.versions
+        self._seen = {name.removesuffix(rule): version for name, version in consumed.items() if name.endswith(rule)}
+        self._current = {name + suffix: version for name, version in versions.items() for suffix in ("", rule)}
+        self.landing = landing.after(self._seen)
 
     def execute(self) -> RowCounts:
         """Run the step, unless none of its sources has rows that it hasn't seen."""
@@ -101,25 +108,41 @@ class StepRun:
 
     def add_members(self, batch: DataFrame, *keys: str) -> RowCounts:
         """Type 0: append the members that aren't stored yet."""
-        target = merge_target(self.target, keys, self.step.numbering)
-        added = new_members(target, self._with_lineage(batch), self.run_time)
+        target = self._merge_target(keys)
+        added = new_members(target, self._prepared(batch, keys), self.run_time)
         return self.target.append(with_unknown_member(self.target, added, self.run_time), consumed=self._current)
 
     def overwrite_members(self, batch: DataFrame, *keys: str, precedence: Sequence[str] = ()) -> RowCounts:
-        """Type 1: add new members and overwrite those that differ in any column of the batch."""
-        tracked = [name for name in batch.columns if name in self.target.spec.columns and name not in keys]
-        target = merge_target(self.target, keys, self.step.numbering)
-        return self._merge(overwrite_changes(target, self._with_lineage(batch), tracked, self.run_time, precedence))
+        """Type 1: add new members and overwrite those that differ in any column of the batch.
+
+        If the batch brings ids, new members take them; stored ones always keep theirs.
+        """
+        target = self._merge_target(keys)
+        if target.rows is not None:
+            target = replace(target, rows=target.rows.where(F.col(target.id_column) != UNKNOWN_ID))
+        if target.id_column in batch.columns:
+            target = replace(target, numbering=lambda rows, *_: rows)
+        stored = self.target.spec.columns.keys() - {*keys, target.id_column}
+        tracked = [name for name in batch.columns if name in stored]
+        return self._merge(overwrite_changes(target, self._prepared(batch, keys), tracked, self.run_time, precedence))
 
     def version_members(self, batch: DataFrame, *keys: str, tracked: Sequence[str]) -> RowCounts:
         """Type 2: open a version for new members and for changes of the tracked columns."""
-        target = merge_target(self.target, keys, self.step.numbering)
-        return self._merge(version_changes(target, self._with_lineage(batch), tracked, self.run_time))
+        target = self._merge_target(keys)
+        return self._merge(version_changes(target, self._prepared(batch, keys), tracked, self.run_time))
+
+    def _merge_target(self, keys: Sequence[str]) -> MergeTarget:
+        # Adopted ids may be negative, so new ones are never derived from them.
+        is_adopted = any(source.is_adopted for source in self._sources.values())
+        return merge_target(self.target, keys, with_surrogates if is_adopted else self.step.numbering)
 
     def _merge(self, merged: DataFrame) -> RowCounts:
         return self.target.merge(with_unknown_member(self.target, merged, self.run_time), consumed=self._current)
 
-    def _with_lineage(self, batch: DataFrame) -> DataFrame:
+    def _prepared(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The batch with its lineage, and with each key once even if an adopted source repeats it."""
         origin = self.step.sources[0]
+        if self._sources[origin].is_adopted:
+            batch = best_per_key(batch, keys, [])
         system = _LAYER_SYSTEMS[origin.partition("_")[0]]
         return batch.withColumns({"source_system": F.lit(system), "source_table": F.lit(origin)})

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cleaning import is_known
-from tillhouse.functions.keys import KEY_PARTS, business_key
+from tillhouse.functions.keys import KEY_PARTS, business_key, composite_key
 from tillhouse.model.channels import Channel
 from tillhouse.model.tables import TOTAL
 from tillhouse.operators.dedup import top_per_group
@@ -51,16 +50,19 @@ def _complete_key(names: Sequence[str]) -> Column:
 
 
 def key_variants(landing: Landing) -> DataFrame:
-    """How many members each candidate key would give, and how many natural ids it would merge."""
-    natural_ids = {entity.name: entity.natural_id for entity in ENTITIES}
+    """How many members each candidate key would give, and how many natural ids it would merge.
+
+    All of an entity's candidates are spelled as the load would spell them, over the rows that it would map.
+    """
+    mapped = {entity.name: entity for entity in ENTITIES}
 
     def candidates(channel: Channel, rows: DataFrame) -> DataFrame:
         keys = (
             {
                 "entity": entity,
                 "key_columns": ",".join(names),
-                "key": _complete_key(names),
-                "id": F.col(natural_ids[entity]),
+                "key": F.when(mapped[entity].is_described(), composite_key(*names)),
+                "id": F.col(mapped[entity].natural_id),
             }
             for entity, variants in KEY_VARIANTS.items()
             for names in variants
@@ -70,7 +72,7 @@ def key_variants(landing: Landing) -> DataFrame:
 
     return (
         landing.per_channel(candidates)
-        .where(F.col("key").isNotNull() & is_known("id"))
+        .where(F.col("key").isNotNull())
         .groupBy("entity", "key_columns", "key")
         .agg(F.count("*").alias("rows"), F.count_distinct("id").alias("ids"))
         .groupBy("entity", "key_columns")

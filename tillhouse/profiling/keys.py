@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cleaning import is_known
 from tillhouse.functions.keys import address_key
 from tillhouse.functions.measures import or_zero
-from tillhouse.operators.dedup import top_per_group
+from tillhouse.operators.dedup import smallest_ids, top_per_group
 from tillhouse.operators.frames import aggregate_to_rows, as_rows, union_all, with_every_label
+from tillhouse.operators.joins import join_members
 from tillhouse.plans import mapping
 from tillhouse.plans.landing import Landing
 from tillhouse.plans.normalized import placed_address
@@ -109,3 +110,18 @@ def mapping_lookups(landing: Landing) -> dict[str, tuple[DataFrame, DataFrame]]:
         owner.descriptions(landing).select(placed_address(owner.name)) for owner in (mapping.CUSTOMER, mapping.STORE)
     )
     return lookups | {"stores_to_addresses": (mapped["store"].select(address_key("store")), places.distinct())}
+
+
+def shadowed_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ids in each entity's table that no lookup will find, because a smaller id has the same key.
+
+    Without that rule, every one of them would repeat each row that refers to the key.
+    """
+
+    def shadowed(entity: str, members: DataFrame) -> DataFrame:
+        ids = members.select(f"{entity}_src_id", f"{entity}_id").toDF("member_key", "member_id").distinct()
+        found = smallest_ids(ids, "member_key", "member_id").withColumnRenamed("member_id", "found_id")
+        others = join_members(ids, found, ["member_key"]).where("member_id != found_id")
+        return others.select(F.lit(entity).alias("entity"), "member_key", "member_id", "found_id")
+
+    return union_all(shadowed(entity, members) for entity, members in tables.items())

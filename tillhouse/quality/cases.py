@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.calendar import month_key
 from tillhouse.functions.cleaning import is_blank, is_known
 from tillhouse.functions.keys import composite_key, is_sale, row_signature
 from tillhouse.functions.measures import breaks_amount_formula, money_total
@@ -17,8 +19,9 @@ from tillhouse.model.tables import FACT, MEMBER_TABLES, TABLES
 from tillhouse.plans.dimensions import DIMENSION_OF
 from tillhouse.plans.fact import window_start
 from tillhouse.plans.ingestion import DONE, REGISTRY
+from tillhouse.plans.landing import Landing
 from tillhouse.plans.load import STEPS
-from tillhouse.plans.normalized import SALE_PARENTS, TABLE_OF
+from tillhouse.plans.normalized import PARENT_OF, SALE_PARENTS, TABLE_OF, can_refer_to
 from tillhouse.quality import columns
 from tillhouse.quality.columns import any_negative
 from tillhouse.quality.grading import CRITICAL, HIGH, MEDIUM
@@ -31,15 +34,8 @@ SMOKE, UNIT, SYSTEM, INTEGRATION, ACCEPTANCE = "smoke", "unit", "system", "integ
 
 _DRIFT = "table_drift"
 _CLEAN_TABLES = [channel.clean_table for channel in CHANNELS]
-_PARENT_OF = {
-    "city": "state",
-    "address": "city",
-    "customer": "address",
-    "store": "address",
-    "product": "product_category",
-    "promotion": "promotion_type",
-    "delivery": "shipping_partner",
-}
+# The landing may hold only the latest delivery and the fact only a window, so they are compared where they overlap.
+_LANDED = "landed part of {}"
 
 
 def _example_column(table: str) -> str:
@@ -76,6 +72,11 @@ def _adds_up(table: str, upstream: Sequence[str], what: str, figure: Column, lev
     return Case(table, f"{what} differ from {' and '.join(upstream)}", level, "consistency", severity, probes)
 
 
+def _matches_landing(table: str, what: str, figure: Column, level: str) -> Case:
+    case = _adds_up(table, _CLEAN_TABLES, what, figure, level)
+    return replace(case, probes=[Total(_LANDED.format(table), -figure), *case.probes[1:]])
+
+
 def _recent(table: str, column: str, as_of: date, severity: str = MEDIUM) -> Case:
     """The days since the latest date that isn't in the future; one is allowed."""
     age = F.datediff(F.lit(str(as_of)), column)
@@ -146,8 +147,8 @@ def _mapping_cases() -> Iterator[Case]:
     landed = [Keys(channel.clean_table, F.when(is_sale(), row_signature(channel)), CHILD) for channel in CHANNELS]
     mapped = Keys(lines, F.col("row_sig"), PARENT)
     yield Case(lines, "landed sales that are missing", SYSTEM, "completeness", CRITICAL, [*landed, mapped])
-    # Landing may hold copies, or only the latest increment, so unequal counts alone don't block.
-    yield _adds_up(lines, _CLEAN_TABLES, "rows", F.count("*"), SYSTEM)
+    # Landing may hold copies, so unequal counts alone don't block.
+    yield _matches_landing(lines, "rows", F.count("*"), SYSTEM)
 
 
 def _member_cases(as_of: date) -> Iterator[Case]:
@@ -158,7 +159,7 @@ def _member_cases(as_of: date) -> Iterator[Case]:
         yield Case(history, "several active versions", UNIT, "uniqueness", HIGH, [active])
         yield _never(layer["promotion"], "end before start", columns.reversed_promotion(), "validity", MEDIUM)
         yield _filled(layer["delivery"], "delivery_status", MEDIUM)
-    for entity, parent in _PARENT_OF.items():
+    for entity, parent in PARENT_OF.items():
         yield _found_in(TABLE_OF[entity], f"{parent}_id", TABLE_OF[parent], f"{parent}_id", UNIT)
     for entity, dimension in DIMENSION_OF.items():
         yield _adds_up(dimension, [TABLE_OF[entity]], "rows", F.count("*"), INTEGRATION)
@@ -186,7 +187,9 @@ def _transaction_cases(first_month: int) -> Iterator[Case]:
     for parent in SALE_PARENTS:
         yield _found_in(lines, f"{parent}_id", TABLE_OF[parent], f"{parent}_id", SYSTEM, CRITICAL)
     yield _adds_up(lines, ["mapping_transactions"], "rows", F.count("*"), SYSTEM, CRITICAL)
-    yield _found_in(lines, "transaction_id", FACT, "transaction_src_id", INTEGRATION)
+    expected = Keys(lines, F.when(in_window, F.col("transaction_id")), CHILD)
+    ids = [expected, Keys(FACT, F.col("transaction_src_id"), PARENT)]
+    yield Case(lines, f"transaction_id missing from {FACT}", INTEGRATION, "integrity", HIGH, ids)
 
     yield _unique(FACT, "row_sig", severity=CRITICAL)
     # A transaction has a line per product, so repeats within a day are expected and must not block.
@@ -196,14 +199,20 @@ def _transaction_cases(first_month: int) -> Iterator[Case]:
     yield from (
         _filled(FACT, name) for name in ("transaction_date_sk", "customer_surr_id", "store_surr_id", "product_surr_id")
     )
-    yield _found_in(FACT, "transaction_date_sk", "dim_dates", "date_surr_id", INTEGRATION)
+    # A single dangling or repeated surrogate makes reports lose or double sales.
+    for dimension in (*DIMENSION_OF.values(), "dim_dates"):
+        surrogate = TABLES[dimension].id_column
+        column = "transaction_date_sk" if dimension == "dim_dates" else surrogate
+        yield replace(_found_in(FACT, column, dimension, surrogate, INTEGRATION, CRITICAL), strict=True)
+        yield replace(_unique(dimension, surrogate, severity=CRITICAL), strict=True)
     yield _adds_up(FACT, [lines], "rows", F.count_if(in_window), SYSTEM, CRITICAL)
     yield _adds_up(FACT, [lines], "sales", money_total(F.when(in_window, F.col("total_sales"))), SYSTEM)
-    yield _adds_up(FACT, _CLEAN_TABLES, "sales", money_total("total_sales"), ACCEPTANCE)
+    is_due = F.coalesce(month_key("transaction_dt") >= first_month, F.lit(True))
+    yield _matches_landing(FACT, "sales", money_total(F.when(is_due, F.col("total_sales"))), ACCEPTANCE)
     for entity in DIMENSION_OF:
-        yield _never(
-            FACT, f"unknown {entity}", F.col(f"{entity}_surr_id") == UNKNOWN_ID, "completeness", MEDIUM, ACCEPTANCE
-        )
+        is_unknown = can_refer_to(entity) & (F.col(f"{entity}_surr_id") == UNKNOWN_ID)
+        case = _never(FACT, f"unknown {entity}", is_unknown, "completeness", MEDIUM, ACCEPTANCE)
+        yield replace(case, probes=[replace(case.probes[0], checked=F.count_if(can_refer_to(entity)))])
 
 
 def _freshness_cases(as_of: date) -> Iterator[Case]:
@@ -230,6 +239,9 @@ def run_suite(warehouse: Warehouse, as_of: date, external: Mapping[str, DataFram
         _DRIFT: table_drift(warehouse, stored),
         **external,
     }
+    landed = Landing({channel: tables[channel.clean_table] for channel in CHANNELS}).sale_rows().select("row_sig")
+    for name in ("mapping_transactions", FACT):
+        tables[_LANDED.format(name)] = tables[name].join(landed.distinct(), "row_sig", "left_semi")
     cases = [
         *_smoke_cases(stored),
         *_landing_cases(as_of),

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import is_known
 from tillhouse.functions.measures import breaks_amount_formula, or_zero
+from tillhouse.model.changes import ACTION, DELETED, INSERTED
 from tillhouse.model.tables import ID, TEXT, TableSpec
-from tillhouse.operators.frames import as_rows, named
-from tillhouse.operators.joins import join_members
+from tillhouse.operators.frames import as_rows, named, union_all
+from tillhouse.operators.joins import Join, join_all, join_members
 from tillhouse.plans.landing import Landing
+from tillhouse.plans.mapping import same_months
 from tillhouse.quality.columns import reversed_promotion
 from tillhouse.quality.grading import CRITICAL, GO, HIGH, MEDIUM, NO_GO, WARN_SHARE, graded, is_blocking, is_minor
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Table, Warehouse
 
 GATE_RESULTS = TableSpec(
     "batch_gate_results",
@@ -29,8 +31,9 @@ GATE_RESULTS = TableSpec(
         "example_keys": "array<string>",
         "batch_id": ID,
     },
-    partition_column="batch_id",
 )
+# The name under which the latest grading keeps the result of :func:`repeats_per_file`.
+REPEATS = "repeats_per_file"
 
 SEVERITIES = {
     "repeated_signature": CRITICAL,
@@ -40,7 +43,24 @@ SEVERITIES = {
 }
 
 
-def grade_batches(landing: Landing, warn_share: Decimal = WARN_SHARE) -> DataFrame:
+def repeats_per_file(landing: Landing, loaded: Table) -> DataFrame:
+    """Per batch and file, the rows whose signature an earlier landed row, or a line of another batch, has.
+
+    A loaded line doesn't count against the rows that it came from, so a batch keeps its grade once it is loaded.
+    Copies are counted before the window, and only the loaded lines of the landed months are read.
+    """
+    rows, copies = landing.sale_rows("month_key"), Window.partitionBy("row_sig")
+    arrival = ["is_increment", "batch_id", "file_path"]
+    origins = same_months(loaded, rows).select("row_sig", F.col("batch_id").alias("loaded_from"))
+    sightings = rows.groupBy("row_sig", *arrival).count()
+    sightings = join_all(sightings, [Join(origins, ["row_sig"], unique_rows=True)])
+    is_new = F.coalesce(F.bool_or(F.col("loaded_from") == F.col("batch_id")).over(copies), F.lit(True))
+    is_first = is_new & (F.row_number().over(copies.orderBy(*arrival)) == 1)
+    repeats = sightings.withColumn("repeated_signature", F.col("count") - is_first.cast("int"))
+    return _findings(repeats, ["batch_id", "file_path"], "row_sig", "repeated_signature").drop("checked_rows")
+
+
+def grade_batches(landing: Landing, repeats: DataFrame, warn_share: Decimal = WARN_SHARE) -> DataFrame:
     """One graded row per batch and check, with the batch's decision and the first and last failing key."""
     rules = {
         "missing_transaction_id": ~is_known("transaction_id"),
@@ -48,9 +68,10 @@ def grade_batches(landing: Landing, warn_share: Decimal = WARN_SHARE) -> DataFra
         "promotion_window": reversed_promotion(),
     }
     flags = {name: is_broken.cast("int") for name, is_broken in rules.items()}
-    findings = _findings(landing.select("batch_id", "transaction_id", *named(flags)), "transaction_id", *rules).join(
-        _findings(_repeats(landing), "row_sig", "repeated_signature").drop("checked_rows"), "batch_id", "left"
-    )
+    combined = {"repeated_signature": F.sum, "first_repeated_signature": F.min, "last_repeated_signature": F.max}
+    repeats = repeats.groupBy("batch_id").agg(*(combine(name).alias(name) for name, combine in combined.items()))
+    rows = landing.select("batch_id", "transaction_id", *named(flags))
+    findings = _findings(rows, ["batch_id"], "transaction_id", *rules).join(repeats, "batch_id", "left")
     checks = [
         {
             "check_name": name,
@@ -73,29 +94,32 @@ def grade_batches(landing: Landing, warn_share: Decimal = WARN_SHARE) -> DataFra
 
 def run_gate(warehouse: Warehouse, landing: Landing, warn_share: Decimal = WARN_SHARE) -> DataFrame:
     """Grade the landed batches, replace their stored results, and return all stored results."""
-    results = warehouse.table(GATE_RESULTS)
-    results.replace_partitions(grade_batches(landing, warn_share))
+    results = warehouse.table(GATE_RESULTS).pinned()
+    repeats = warehouse.keep(REPEATS, repeats_per_file(landing, warehouse["mapping_transactions"]))
+    outdated = results.located().join(landing.select("batch_id").distinct(), "batch_id", "left_semi")
+    grades = grade_batches(landing, repeats, warn_share)
+    results.merge(union_all([outdated.withColumn(ACTION, F.lit(DELETED)), grades.withColumn(ACTION, F.lit(INSERTED))]))
     return results.read()
 
 
+def refused_batches(warehouse: Warehouse) -> DataFrame:
+    """The ``batch_id`` of every batch that is marked NO_GO."""
+    return warehouse.table(GATE_RESULTS).read().where(F.col("decision") == NO_GO).select("batch_id").distinct()
+
+
 def admitted(warehouse: Warehouse, landing: Landing) -> Landing:
     """The landing without the batches that the gate has marked NO_GO; pass it to a load."""
-    results = warehouse.table(GATE_RESULTS).read()
-    refused = results.where(F.col("decision") == NO_GO).select("batch_id").distinct()
+    refused = refused_batches(warehouse)
+    if refused.join(landing.select("batch_id").distinct(), "batch_id", "left_semi").isEmpty():
+        # Only an unfiltered landing lets the load note that it has read all of it.
+        return landing
     return landing.transform(lambda rows: join_members(rows, refused, ["batch_id"], "left_anti"))
 
 
-def _repeats(landing: Landing) -> DataFrame:
-    """Per signature and batch, the rows that weren't first. Copies are counted before the window."""
-    sightings = landing.sale_rows().groupBy("row_sig", "is_increment", "batch_id").count()
-    is_first = F.row_number().over(Window.partitionBy("row_sig").orderBy("is_increment", "batch_id")) == 1
-    return sightings.withColumn("repeated_signature", F.col("count") - is_first.cast("int"))
-
-
-def _findings(rows: DataFrame, key: str, *checks: str) -> DataFrame:
-    """Sum each check's column of failures by batch."""
+def _findings(rows: DataFrame, groups: list[str], key: str, *checks: str) -> DataFrame:
+    """Sum each check's column of failures, and note the first and last failing key."""
     measures = {"checked_rows": F.count("*")}
     for name in checks:
         failing_key = F.when(F.col(name) > 0, F.col(key))
         measures |= {name: F.sum(name), f"first_{name}": F.min(failing_key), f"last_{name}": F.max(failing_key)}
-    return rows.groupBy("batch_id").agg(*named(measures))
+    return rows.groupBy(groups).agg(*named(measures))

@@ -1,20 +1,32 @@
-"""What a load leaves out: rows that don't become sale lines, and keys that never reach mapping."""
+"""What a load leaves out: rows that don't become sale lines, keys that never reach mapping, and references."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cleaning import is_known
-from tillhouse.functions.keys import is_sale
+from tillhouse.functions.cleaning import is_known, or_unknown
+from tillhouse.functions.keys import KEY_PARTS, has_place, is_sale
+from tillhouse.functions.measures import or_zero
 from tillhouse.model.channels import MEASURES, Channel
-from tillhouse.operators.frames import union_all
+from tillhouse.model.markers import UNKNOWN_ID, UNKNOWN_TEXT
+from tillhouse.operators.frames import as_rows, union_all
 from tillhouse.operators.joins import Join, join_all, join_members, materialize_if_large
 from tillhouse.operators.merge import differs
 from tillhouse.plans import mapping
 from tillhouse.plans.landing import ARRIVAL, Landing, standardize
+from tillhouse.plans.normalized import SALE_PARENTS, TABLE_OF, can_refer_to
+from tillhouse.sources.warehouse import Warehouse
+
+_SUPPRESSIBLE = (mapping.CUSTOMER, mapping.PRODUCT, mapping.PROMOTION, mapping.DELIVERY, mapping.STORE)
+_A_KEY = ["entity", "business_key"]
+_REFERENCE_PARTS = {
+    **KEY_PARTS,
+    "employee": ("employee_name", "employee_hire_date"),
+    "city": ("customer_city", "customer_state"),
+}
 
 
 def dropped_rows(raw: Mapping[Channel, DataFrame]) -> DataFrame:
@@ -63,20 +75,19 @@ def suppressed_keys(landing: Landing) -> DataFrame:
 
     Mapping keeps such rows out, so their sales go to the unknown member.
     """
-    entities = (mapping.CUSTOMER, mapping.PRODUCT, mapping.PROMOTION, mapping.DELIVERY, mapping.STORE)
     described = union_all(
         entity.descriptions(landing, entity.id_column, entity.key_column, "source_name", "is_increment")
         .toDF("natural_id", "business_key", "source_name", "is_increment")
         .withColumn("entity", F.lit(entity.name))
-        for entity in entities
+        for entity in _SUPPRESSIBLE
     )
-    an_id, a_key = ["entity", "source_name", "natural_id"], ["entity", "business_key"]
+    an_id = ["entity", "source_name", "natural_id"]
     bulk, increment = described.where(~F.col("is_increment")), described.where("is_increment")
     loaded_ids = bulk.select(*an_id).distinct().withColumn("is_blocked", F.lit(True))
     offered = increment.groupBy(*an_id, "business_key").agg(F.count("*").alias("rows"))
     always_blocked = (
         join_all(offered, [Join(loaded_ids, an_id)], keys_like=increment)
-        .groupBy(*a_key)
+        .groupBy(_A_KEY)
         .agg(
             F.bool_and(F.col("is_blocked").isNotNull()).alias("is_blocked"),
             F.sum("rows").alias("blocked_rows"),
@@ -85,4 +96,72 @@ def suppressed_keys(landing: Landing) -> DataFrame:
         )
         .where("is_blocked")
     )
-    return always_blocked.drop("is_blocked").join(bulk.select(*a_key).distinct(), a_key, "left_anti")
+    return always_blocked.drop("is_blocked").join(bulk.select(_A_KEY).distinct(), _A_KEY, "left_anti")
+
+
+def record_suppressed_keys(warehouse: Warehouse, landing: Landing) -> None:
+    """After a load, store the landed keys that mapping kept out, so that they outlive the landing."""
+    table = warehouse["suppressed_keys"].pinned()
+    unread = landing.after(table.state.consumed)
+    described = _keys_by_entity({one.name: one.descriptions(unread, one.key_column) for one in _SUPPRESSIBLE})
+    known = union_all([_mapped_keys(warehouse), table.read()])
+    table.append(described.distinct().join(known.distinct(), _A_KEY, "left_anti"), consumed=landing.versions)
+
+
+def unknown_references(warehouse: Warehouse) -> DataFrame:
+    """Why each stored reference of a sale went to the unknown member, with the key that it wanted.
+
+    The ``reason`` is 'late_member' if the member has arrived since, 'suppressed' if mapping keeps its key out,
+    'incomplete' if the sale lacks parts of the key or the natural id, and otherwise 'no_member'. References that
+    a channel cannot have, such as the store of a web sale, aren't listed.
+    """
+    unknown = (F.when((F.col(f"{name}_id") == UNKNOWN_ID) & can_refer_to(name), name) for name in SALE_PARENTS)
+    lines = warehouse["nf_transactions"].read().select("row_sig", F.array_compact(F.array(*unknown)).alias("unknown"))
+    lines = warehouse["mapping_transactions"].read().join(lines.where(F.size("unknown") > 0), "row_sig")
+    lines = lines.withColumn("engagement_src_id", F.col("engagement_id_nk"))
+    references = [
+        {"entity": name, "business_key": F.col(f"{name}_src_id"), "missing_parts": _missing_parts(name)}
+        for name in SALE_PARENTS
+    ]
+    wanted = lines.select("row_sig", "source_system", "total_sales", "unknown", as_rows(references))
+    wanted = materialize_if_large(wanted.where(F.array_contains("unknown", F.col("entity"))).drop("unknown"))
+
+    members = {name: warehouse[TABLE_OF[name]].members().select(f"{name}_src_id") for name in SALE_PARENTS}
+    late = _keys_by_entity(members).where(is_known("business_key")).distinct().withColumn("is_late", F.lit(True))
+    kept_out = warehouse["suppressed_keys"].read().join(_mapped_keys(warehouse).distinct(), _A_KEY, "left_anti")
+    reason = (
+        F.when(F.col("is_late"), "late_member")
+        .when(F.col("is_kept_out"), "suppressed")
+        .when(F.size("missing_parts") > 0, "incomplete")
+        .otherwise("no_member")
+    )
+    return join_all(wanted, [Join(late, _A_KEY), Join(kept_out.withColumn("is_kept_out", F.lit(True)), _A_KEY)]).select(
+        "row_sig",
+        F.col("entity").alias("reference_name"),
+        "source_system",
+        F.col("business_key").alias("wanted_key"),
+        "missing_parts",
+        reason.alias("reason"),
+        or_zero("total_sales").alias("total_sales"),
+    )
+
+
+def _keys_by_entity(keys: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(rows.toDF("business_key").withColumn("entity", F.lit(name)) for name, rows in keys.items())
+
+
+def _mapped_keys(warehouse: Warehouse) -> DataFrame:
+    return _keys_by_entity({one.name: warehouse[one.table].read().select(one.key_column) for one in _SUPPRESSIBLE})
+
+
+def _missing_parts(entity: str) -> Column:
+    """The clean names of the values, needed to find the entity, that a mapped sale line lacks."""
+    stored_as = {name: name for name in _REFERENCE_PARTS[entity]}
+    if entity not in ("store", "employee", "city"):
+        stored_as[f"{entity}_id"] = f"{entity}_id_nk"
+    is_used = ~has_place("store") if entity == "city" else F.lit(True)
+    lacking = (
+        F.when(is_used & (or_unknown(F.col(column).cast("string")) == UNKNOWN_TEXT), name)
+        for name, column in sorted(stored_as.items())
+    )
+    return F.array_compact(F.array(*lacking))

@@ -9,7 +9,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.calendar import month_key
 from tillhouse.functions.measures import money_total, or_zero
 from tillhouse.model.changes import ACTION, UNCHANGED, UPDATED
 from tillhouse.model.channels import CHANNELS
@@ -93,9 +92,8 @@ def missing_ids(layers: Mapping[str, DataFrame], hops: Mapping[str, tuple[str, s
 
 def ids_lost_by_incremental_load(landing: Landing) -> DataFrame:
     """:func:`missing_ids` for a bulk load and its increment, worked out from the landed rows alone."""
-    month = month_key("transaction_dt").alias("month_key")
-    lines = landing.sale_lines("transaction_id", month)
-    last_bulk_month = landing.bulk().sale_rows(month).agg(or_zero(F.max("month_key"))).scalar()
+    lines = landing.sale_lines("transaction_id", "month_key")
+    last_bulk_month = landing.bulk().sale_rows("month_key").agg(or_zero(F.max("month_key"))).scalar()
     layers = {
         **{channel.name: rows for channel, rows in landing.clean.items()},
         "lines": lines,
@@ -130,7 +128,7 @@ def reconcile_files(warehouse: Warehouse, landing: Landing) -> DataFrame:
     registry = warehouse[REGISTRY].pinned()
     is_news = F.col("landed_rows").isNotNull() & ~F.col("landed_rows").eqNullSafe(F.col("rows_loaded"))
     filled = (
-        registry.read()
+        registry.located()
         .join(landed, key, "left")
         .withColumn(ACTION, F.when(is_news, UPDATED).otherwise(UNCHANGED))
         .withColumn("rows_loaded", F.coalesce("landed_rows", "rows_loaded"))

@@ -44,7 +44,10 @@ class Keys:
 
 @dataclass(frozen=True)
 class Case:
-    """Something that should not be found in a table. It passes if the deviation is at most ``allowed``."""
+    """Something that should not be found in a table. It passes if the deviation is at most ``allowed``.
+
+    A ``strict`` case fails on any greater deviation, however small its share.
+    """
 
     table: str
     finding: str
@@ -53,6 +56,7 @@ class Case:
     severity: str
     probes: Sequence[Total | Keys]
     allowed: int = 0
+    strict: bool = False
 
 
 def run_cases(tables: Mapping[str, DataFrame], cases: Sequence[Case], warn_share: Decimal = WARN_SHARE) -> DataFrame:
@@ -115,20 +119,22 @@ def _graded(measured: DataFrame, cases: Sequence[Case], warn_share: Decimal) ->
                 "dimension": case.dimension,
                 "severity": case.severity,
                 "allowed": case.allowed,
+                "is_strict": case.strict,
             }
             for number, case in enumerate(cases)
         ],
         "case_no int, table_name string, finding string, test_level string, dimension string, severity string, "
-        "allowed int",
+        "allowed int, is_strict boolean",
     )
     # A key case on empty tables has no finding at all, whereas a null deviation couldn't be measured.
     observed = F.when(F.col("checked").isNull(), 0).otherwise(F.col("observed")).cast(_FIGURE)
-    status = graded(F.col("observed") <= F.col("allowed"), is_minor(F.col("observed"), F.col("checked"), warn_share))
+    is_tolerable = ~F.col("is_strict") & is_minor(F.col("observed"), F.col("checked"), warn_share)
     results = (
         catalogue.join(measured, "case_no", "left")
         .drop("case_no")
         .withColumns({"observed": observed, "checked": or_zero("checked").cast(_FIGURE)})
-        .withColumn("status", status)
+        .withColumn("status", graded(F.col("observed") <= F.col("allowed"), is_tolerable))
+        .drop("is_strict")
     )
     decision = F.when(F.bool_or(is_blocking()), NO_GO).otherwise(GO)
     # There is one row per case here, however large the tables are.

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.channels import CHANNELS, OFFLINE, ONLINE, Channel
-from tillhouse.plans.dimensions import DIMENSION_OF, cover_sales
+from tillhouse.plans.dimensions import DIMENSION_OF, FISCAL_FIRST_MONTH, cover_sales, set_fiscal_year
 from tillhouse.plans.landing import Landing
 from tillhouse.plans.normalized import ENGAGEMENT_PRECEDENCE, VERSIONED
 from tillhouse.queries.scenario import BULK_RUN_TIME, INCREMENT_RUN_TIME, after_two_loads, load_no, was_updated
 from tillhouse.sources.warehouse import Warehouse
 
+_FISCAL = ("fiscal_year", "fiscal_quarter", "season")
+
 
 def _published(spark: SparkSession, data_dir: str, entity: str, channels: Sequence[Channel] = CHANNELS) -> DataFrame:
     landing = Landing.from_folder(spark, data_dir, channels, with_feed=entity == "employee")
@@ -70,4 +72,13 @@ def load_dim_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, landing = Warehouse.scratch(spark), Landing.from_folder(spark, data_dir)
     cover_sales(warehouse, landing.bulk().sale_rows("transaction_dt"), BULK_RUN_TIME)
     cover_sales(warehouse, landing.increment().sale_rows("transaction_dt"), INCREMENT_RUN_TIME)
-    return warehouse["dim_dates"].members().select("*", load_no()).drop("insert_dt")
+    return warehouse["dim_dates"].members().select("*", load_no()).drop("insert_dt", *_FISCAL)
+
+
+def add_fiscal_calendar(spark: SparkSession, data_dir: str, first_month: int = FISCAL_FIRST_MONTH) -> DataFrame:
+    """Each day's fiscal year, fiscal quarter and season, set after the bulk load and kept up by the increment."""
+    warehouse, landing = Warehouse.scratch(spark), Landing.from_folder(spark, data_dir)
+    cover_sales(warehouse, landing.bulk().sale_rows("transaction_dt"), BULK_RUN_TIME)
+    set_fiscal_year(warehouse, first_month)
+    cover_sales(warehouse, landing.increment().sale_rows("transaction_dt"), INCREMENT_RUN_TIME)
+    return warehouse["dim_dates"].members().select("date_surr_id", "full_date", *_FISCAL)

@@ -12,6 +12,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.plans.fact import rebuild_month, roll_window
 from tillhouse.plans.landing import Landing
 from tillhouse.plans.load import run_load
+from tillhouse.plans.normalized import VERSIONED
 from tillhouse.plans.steps import LoadRules
 from tillhouse.queries.scenario import BULK_RUN_TIME, INCREMENT_RUN_TIME, after_one_load, after_two_loads, load_no
 from tillhouse.reporting.star import StoredStar
@@ -47,6 +48,20 @@ def load_fact_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_fact_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact of an effective-dated load, each sale with the version that its seller had at that moment."""
+    landing = Landing.from_folder(spark, data_dir, with_feed=True)
+    star = StoredStar(after_one_load(landing, rules=LoadRules(sellers_as_of=True)))
+    line = ["row_sig", "source_system", "transaction_dt", "total_sales"]
+    version = {"start_dt": "employee_start_dt", **{name: name for name in VERSIONED}}
+    return star.sales(*line, "employee_src_id", *version, "employee_surr_id").select(
+        *line,
+        F.col("employee_src_id").alias("employee_key"),
+        *(F.when(F.col("employee_surr_id") != UNKNOWN_ID, F.col(name)).alias(shown) for name, shown in version.items()),
+        "employee_surr_id",
+    )
+
+
 def load_fact_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 11) -> DataFrame:
     """Rebuild one month of that fact, which brings in its late sales, and compare all months."""
     warehouse = after_two_loads(Landing.from_folder(spark, data_dir, with_feed=True))

@@ -8,8 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.channels import MEASURES, OFFLINE, ONLINE, Channel
+from tillhouse.plans.adoption import adopt
 from tillhouse.plans.ingestion import REGISTRY, Intake, build_clean, ingest, ingest_and_load, load_raw
-from tillhouse.plans.setup import adopt
 from tillhouse.reporting.star import StoredStar
 from tillhouse.sources.extracts import PIECE_LINE_END, write_extracts
 from tillhouse.sources.folders import temporary_folder

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.model.markers import UNKNOWN_ID
-from tillhouse.model.tables import MEMBER_TABLES
+from tillhouse.model.tables import FACT, MEMBER_TABLES
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import Join, join_all
+from tillhouse.plans.adoption import adopt, adopt_warehouse
 from tillhouse.plans.ingestion import build_clean
 from tillhouse.plans.landing import Landing, is_increment
 from tillhouse.plans.load import LoadResult, run_load
-from tillhouse.plans.setup import adopt, set_up
+from tillhouse.plans.setup import set_up
 from tillhouse.queries.scenario import BULK_RUN_TIME, INCREMENT_RUN_TIME
-from tillhouse.sources.inputs import PRIOR_TABLES, read_input, read_optional_input, read_raw
+from tillhouse.sources.inputs import PRIOR_TABLES, read_input, read_optional_input, read_prior_warehouse, read_raw
 from tillhouse.sources.journal import Journal
 from tillhouse.sources.warehouse import Warehouse
 
@@ -68,3 +70,29 @@ def insert_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.groupBy("table_name").agg(
         F.count_if(F.col("id") == UNKNOWN_ID).alias("unknown_rows"), F.count("*").alias("total_rows")
     )
+
+
+def load_into_adopted_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adopt the earlier warehouse, load all landed rows on top, and show which adopted ids each fact row uses.
+
+    An id that the load has made is shown as null, and a failed lookup as -1.
+    """
+    warehouse = Warehouse.scratch(spark)
+    adopt_warehouse(warehouse, read_prior_warehouse(spark, data_dir), INCREMENT_RUN_TIME)
+    adopted_ids = {spec.id_column: warehouse.table(spec).state.max_id for spec in MEMBER_TABLES}
+    adopted = warehouse[FACT].pinned()
+    run_load(warehouse, Landing.from_folder(spark, data_dir, with_feed=True), run_time=INCREMENT_RUN_TIME)
+
+    parts = {True: adopted.read(), False: warehouse[FACT].read(adopted.state.version)}
+    fact = union_all(rows.withColumn("was_adopted", F.lit(flag)) for flag, rows in parts.items())
+    normalized = warehouse["nf_transactions"].read().select("row_sig", "customer_id", "city_id")
+    homes = warehouse["nf_customers"].read().select("customer_id", "address_id")
+    lines = join_all(fact.join(normalized, "row_sig", "left"), [Join(homes, ["customer_id"])], keys_like=normalized)
+
+    def shown(name: str) -> Column:
+        member = F.coalesce(name, F.lit(UNKNOWN_ID))
+        return F.when(member <= adopted_ids[name], member).alias(name)
+
+    ids = """customer_surr_id store_surr_id product_surr_id promotion_surr_id delivery_surr_id engagement_surr_id
+        employee_surr_id customer_id city_id address_id"""
+    return lines.select("row_sig", "transaction_date", "total_sales", "was_adopted", *map(shown, ids.split()))

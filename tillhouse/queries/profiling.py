@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.model.channels import OFFLINE
 from tillhouse.plans import mapping
 from tillhouse.plans.landing import Landing
+from tillhouse.plans.normalized import TABLE_OF
 from tillhouse.profiling import entities, grain, identities, keys, sketches
+from tillhouse.sources.inputs import read_prior_warehouse
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -83,6 +85,12 @@ def profile_join_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary
 
 
+def profile_shadowed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier normalized ids that lookups will pass over after adoption, each with the smaller id they take."""
+    tables = read_prior_warehouse(spark, data_dir)
+    return keys.shadowed_ids({entity: tables[name] for entity, name in TABLE_OF.items() if entity != "employee"})
+
+
 def approx_profile_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct values of every source column."""
     return sketches.distinct_estimates(Landing.from_folder(spark, data_dir))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model.channels import MEASURES
 from tillhouse.model.tables import FACT
+from tillhouse.plans.adoption import adopt
+from tillhouse.plans.dimensions import DIMENSION_OF
 from tillhouse.plans.ingestion import REGISTRY, build_clean
 from tillhouse.plans.landing import Landing
 from tillhouse.plans.load import run_load
-from tillhouse.plans.setup import adopt
-from tillhouse.quality import cases, columns, gate, keys, losses, reconciliation, structure
+from tillhouse.quality import cases, columns, gate, keys, losses, reconciliation, stored, structure
 from tillhouse.queries.scenario import AS_OF, INCREMENT_RUN_TIME, after_one_load, after_two_loads
-from tillhouse.sources.inputs import read_input, read_optional_input, read_raw
+from tillhouse.sources.inputs import read_input, read_optional_input, read_prior_warehouse, read_raw
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -58,6 +59,16 @@ def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphan_ids(read_input(spark, data_dir, "prior_transactions"), parents)
 
 
+def dq_star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the earlier fact's dangling and repeated surrogates, with the sales that they lose or double.
+
+    Any row means NO_GO for the star.
+    """
+    tables = read_prior_warehouse(spark, data_dir)
+    dimensions = {entity: tables[name] for entity, name in DIMENSION_OF.items()}
+    return Warehouse.scratch(spark).keep("star_key_findings", stored.broken_star_keys(tables[FACT], dimensions))
+
+
 def dq_employee_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees whose earlier version history is broken."""
     return keys.broken_histories(read_input(spark, data_dir, "prior_employees"))
@@ -118,6 +129,20 @@ def find_suppressed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.suppressed_keys(Landing.from_folder(spark, data_dir))
 
 
+def explain_unknown_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After two loads, every reference that went to the unknown member, with the wanted key and the cause."""
+    landing = Landing.from_folder(spark, data_dir, with_feed=True)
+    warehouse = after_two_loads(landing, ["nf_transactions"])
+    losses.record_suppressed_keys(warehouse, landing.increment())
+    return losses.unknown_references(warehouse)
+
+
+def reconcile_stored_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every sale that the earlier fact lacks, invents, doubles, changes or adds up wrongly."""
+    tables = read_prior_warehouse(spark, data_dir)
+    return Warehouse.scratch(spark).keep("damaged_sales", stored.damaged_sales(tables["nf_transactions"], tables[FACT]))
+
+
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, quantities and sales from landing to fact after two loads, and what each layer lost."""
     landing = Landing.from_folder(spark, data_dir, with_feed=True)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.plans.landing import Landing
 from tillhouse.queries.scenario import AS_OF, after_one_load
 from tillhouse.reporting import audit, churn, forecast, sales, visibility
@@ -92,16 +94,28 @@ def approx_step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.step_durations(read_input(spark, data_dir, "etl_step_run"))
 
 
+def _employee_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = "employee_id start_dt employee_src_id employee_position employee_salary is_active"
+    return read_input(spark, data_dir, "prior_employees").select(*columns.split())
+
+
 def visible_employee_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee versions that each employee session may see."""
-    columns = "employee_id start_dt employee_src_id employee_position employee_salary is_active"
-    versions = read_input(spark, data_dir, "prior_employees").select(*columns.split())
-    return visibility.visible_employees(read_input(spark, data_dir, "app_sessions"), versions)
+    sessions = read_input(spark, data_dir, "app_sessions")
+    return visibility.visible_employees(sessions, _employee_versions(spark, data_dir))
 
 
 def visible_employee_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 versions that each employee session may see, as evidence for an access audit."""
-    return visibility.first_employees_per_session(visible_employee_rows(spark, data_dir))
+    sessions = read_input(spark, data_dir, "app_sessions")
+    return visibility.first_employees_per_session(sessions, _employee_versions(spark, data_dir))
+
+
+def visible_customer_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 earlier customer records that each customer session may see, as evidence for an access audit."""
+    customers = read_input(spark, data_dir, "prior_customers").select("customer_id", "customer_id_nk", "address_id")
+    members = customers.where(F.col("customer_id") != UNKNOWN_ID)
+    return visibility.first_customers_per_session(read_input(spark, data_dir, "app_sessions"), members)
 
 
 def visible_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,12 @@ INCREMENT_RUN_TIME = datetime(2025, 1, 11)
 AS_OF = date(2025, 1, 11)
 
 
-def after_one_load(landing: Landing, targets: Sequence[str] = tuple(STEPS)) -> Warehouse:
+def after_one_load(
+    landing: Landing, targets: Sequence[str] = tuple(STEPS), rules: LoadRules = LoadRules()
+) -> Warehouse:
     """A fresh warehouse after loading all rows at once."""
     warehouse = Warehouse.scratch(landing.spark)
-    run_load(warehouse, landing, targets, run_time=INCREMENT_RUN_TIME)
+    run_load(warehouse, landing, targets, run_time=INCREMENT_RUN_TIME, rules=rules)
     return warehouse
 
 

@@ -22,10 +22,10 @@ as_maps AS (
 per_key AS (
     SELECT entity, key_columns, count(*) AS size, count(DISTINCT cells[id_column]) AS ids
     FROM (
-        SELECT *, [cells[name] FOR name IN string_split(key_columns, ',')] AS parts
-        FROM as_maps JOIN variants ON cells[id_column] <> 'n.a.'
+        SELECT *, [coalesce(cells[name], 'n.a.') FOR name IN string_split(key_columns, ',')] AS parts
+        FROM as_maps JOIN variants
+            ON if(entity = 'store', cells['store_key'] <> 'n.a.-n.a.-n.a.', cells[id_column] <> 'n.a.')
     )
-    WHERE list_count(parts) = len(parts)
     GROUP BY entity, key_columns, array_to_string(parts, '-')
 )
 SELECT entity, key_columns, sum(size)::BIGINT AS keyed_rows, count(*) AS distinct_keys,

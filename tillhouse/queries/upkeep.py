@@ -11,9 +11,9 @@ from tillhouse.functions.calendar import moment
 from tillhouse.model.changes import ACTION, CLOSED, INSERTED, UNCHANGED, UPDATED
 from tillhouse.model.channels import OFFLINE
 from tillhouse.plans import upkeep
+from tillhouse.plans.adoption import adopt
 from tillhouse.plans.landing import Landing
 from tillhouse.plans.normalized import VERSIONED
-from tillhouse.plans.setup import adopt
 from tillhouse.queries.scenario import INCREMENT_RUN_TIME
 from tillhouse.sources.inputs import read_input
 from tillhouse.sources.journal import utc_now

@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import is_known
+from tillhouse.functions.measures import or_zero
 from tillhouse.operators.frames import literal_rows
 from tillhouse.plans.landing import Landing
 from tillhouse.sources.folders import temporary_folder
 
-# With fewer examples of either outcome a fit is mostly noise, and recency alone ranks better.
-MIN_EXAMPLES = 30
-_RECENCY_ONLY = {"intercept": -5.0, "weights": {"log_recency": 1.0}}
+# A weak prior, as imagined customers who differ only in recency: days since the last purchase, how many of
+# them left, and how many came back. They join every training set and are soon outweighed by real ones.
+_PRIOR = ((10, 1, 3), (100, 2, 2), (300, 3, 1))
+_EXAMPLE = "recency_days int, tenure_days int, visits bigint, churned boolean, count bigint"
 
 
 def _features() -> dict[str, Column]:
@@ -54,27 +56,33 @@ def customer_standing(purchases: DataFrame, cutoff: date, horizon_days: int) ->
 
 
 def train(purchases: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """The model as one row of ``intercept`` and ``weights``. Nothing from the cutoff on affects it."""
-    features = _features()
+    """The model as one row of ``intercept``, ``weights`` and the real examples that ``churned`` and ``returned``.
+
+    Nothing from the cutoff on affects it. Thanks to the prior, one outcome alone or no history still gives a fit.
+    """
+    spark, features = purchases.sparkSession, _features()
+    prior = [
+        {"recency_days": days, "tenure_days": 365, "visits": 2, "churned": churned, "count": count}
+        for days, *counts in _PRIOR
+        for churned, count in zip((True, False), counts)
+    ]
     standing = customer_standing(purchases, cutoff - timedelta(days=horizon_days), horizon_days)
-    with temporary_folder(purchases.sparkSession, "churn") as work:
+    with temporary_folder(spark, "churn") as work:
         # Customers with equal histories become one weighted example.
         examples = work.materialize(standing.groupBy("recency_days", "tenure_days", "visits", "churned").count())
-        sizes = (F.sum(F.when(F.col("churned") == outcome, F.col("count"))) for outcome in (True, False))
-        outcomes = examples.agg(*sizes).first()
-        model = _RECENCY_ONLY
-        if min(count or 0 for count in outcomes) >= MIN_EXAMPLES:
-            fitted = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-9).fit(
-                examples.select(
-                    array_to_vector(F.array(*features.values())).alias("features"),
-                    F.col("churned").cast("double").alias("label"),
-                    "count",
-                )
+        sizes = (or_zero(F.sum(F.when(F.col("churned") == outcome, F.col("count")))) for outcome in (True, False))
+        churned, returned = examples.agg(*sizes).first()
+        fitted = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-9).fit(
+            examples.unionByName(literal_rows(spark, prior, _EXAMPLE)).select(
+                array_to_vector(F.array(*features.values())).alias("features"),
+                F.col("churned").cast("double").alias("label"),
+                "count",
             )
-            # Four decimals hide the order in which tasks added up their floats, so training is repeatable.
-            weights = {name: round(float(weight), 4) for name, weight in zip(features, fitted.coefficients)}
-            model = {"intercept": round(fitted.intercept, 4), "weights": weights}
-    return literal_rows(purchases.sparkSession, [model], "intercept double, weights map<string,double>")
+        )
+    # Four decimals hide the order in which tasks added up their floats, so training is repeatable.
+    weights = {name: round(float(weight), 4) for name, weight in zip(features, fitted.coefficients)}
+    model = {"intercept": round(fitted.intercept, 4), "weights": weights, "churned": churned, "returned": returned}
+    return literal_rows(spark, [model], "intercept double, weights map<string,double>, churned bigint, returned bigint")
 
 
 def score(standing: DataFrame, model: DataFrame) -> DataFrame:

@@ -12,11 +12,12 @@ from tillhouse.functions.cleaning import is_known
 from tillhouse.functions.measures import money_total
 from tillhouse.model.channels import CHANNELS
 from tillhouse.operators.frames import named
+from tillhouse.plans.dimensions import FISCAL_FIRST_MONTH
 from tillhouse.reporting.star import Star
 
 
-def _per_day(star: Star) -> DataFrame:
-    lines = star.sales("transaction_dt", "total_sales")
+def _per_day(star: Star, since: date | None = None) -> DataFrame:
+    lines = star.sales("transaction_dt", "total_sales", since=since)
     return lines.groupBy(F.to_date("transaction_dt").alias("transaction_date")).agg(
         F.count("*").alias("line_count"), money_total("total_sales").alias("total_sales")
     )
@@ -33,8 +34,9 @@ def totals_by(star: Star, *attributes: str) -> DataFrame:
 
 
 def daily_sales(star: Star, days: int = 31) -> DataFrame:
-    """Total sales of the latest days that have any."""
-    return _per_day(star).drop("line_count").orderBy(F.desc("transaction_date")).limit(days)
+    """Total sales of the latest days that have any. The days are found first, so older sales are never shuffled."""
+    totals = _per_day(star, star.first_of_latest_days(days))
+    return totals.drop("line_count").orderBy(F.desc("transaction_date")).limit(days)
 
 
 def recent_transactions(star: Star, as_of: date, days: int = 30) -> DataFrame:
@@ -82,7 +84,7 @@ def customer_360(star: Star, as_of: date) -> DataFrame:
     )
 
 
-def fiscal_seasons(star: Star, first_month: int = 4) -> DataFrame:
+def fiscal_seasons(star: Star, first_month: int = FISCAL_FIRST_MONTH) -> DataFrame:
     """Sales by fiscal year, fiscal quarter and season, for a fiscal year that begins with ``first_month``."""
     periods = fiscal_attributes(F.col("transaction_date"), first_month)
     return (

@@ -21,7 +21,8 @@ from tillhouse.model.channels import MEASURES
 from tillhouse.model.markers import UNKNOWN_TEXT
 from tillhouse.model.tables import FACT, TABLES
 from tillhouse.operators.dedup import best_per_key
-from tillhouse.operators.joins import Join, join_all, materialize_if_large
+from tillhouse.operators.frames import as_rows
+from tillhouse.operators.joins import Join, join_all, join_members, materialize_if_large
 from tillhouse.plans.dimensions import DIMENSION_OF, with_places
 from tillhouse.plans.landing import Landing, first_arrivals
 from tillhouse.plans.normalized import CUSTOMER_PRECEDENCE
@@ -34,6 +35,12 @@ def _is_from(day: date) -> Column:
     return F.col("transaction_dt") >= moment(day)
 
 
+def _latest_days(sales: DataFrame, days: int) -> tuple[date | None, int]:
+    """The first of the latest days with sales, and how many there are."""
+    latest = sales.select(F.to_date("transaction_dt").alias("day")).distinct().orderBy(F.desc("day")).limit(days)
+    return latest.agg(F.min("day"), F.count("*")).first()
+
+
 class Star(Protocol):
     def sales(self, *columns: str, since: date | None = None) -> DataFrame:
         """One row per sale line, from the day ``since`` on if given.
@@ -43,6 +50,9 @@ class Star(Protocol):
         ``store_key``. Attributes of an unknown member are 'n.a.'.
         """
 
+    def first_of_latest_days(self, days: int) -> date | None:
+        """The day from which on so many days have sales, or fewer if there are no more."""
+
     def customer_profiles(self) -> DataFrame:
         """One row per customer, with natural id, last purchase and the keys of address, city and state."""
 
@@ -67,6 +77,14 @@ class StoredStar:
         needed = {*columns, *(lookup.on[0] for lookup in lookups)}
         return join_all(fact.select(*(name for name in fact.columns if name in needed)), lookups).select(*columns)
 
+    def first_of_latest_days(self, days: int) -> date | None:
+        fact, months = self.warehouse[FACT].pinned(), days // 28 + 2
+        while True:
+            first, found = _latest_days(fact.read(partitions=fact.state.partitions[-months:]), days)
+            if found == days or months >= len(fact.state.partitions):
+                return first
+            months *= 4
+
     def customer_profiles(self) -> DataFrame:
         customers = self.warehouse["nf_customers"].members()
         return with_places(self.warehouse, customers).select(*_PROFILE).fillna(UNKNOWN_TEXT)
@@ -84,7 +102,7 @@ class LandedStar:
         entities = sorted(set(entity_of.values()))
         recent = self.landing.transform(lambda rows: rows.where(_is_from(since))) if since else self.landing
         rows = recent.sale_rows(*dict.fromkeys([*landed_names.values(), *(f"{entity}_src_id" for entity in entities)]))
-        lookups = [Join(self._keys_without_member(entity), [f"{entity}_src_id"]) for entity in entities]
+        lookups = self._keys_without_member(recent, entities) if entities else []
 
         def shown(name: str) -> Column:
             value = F.col(landed_names[name])
@@ -95,15 +113,30 @@ class LandedStar:
         lines = join_all(first_arrivals(rows), lookups, keys_like=rows)
         return lines.select(*(shown(name).alias(name) for name in columns))
 
-    def _keys_without_member(self, entity: str) -> DataFrame:
-        """The exceptions are few, so unlike the members they can usually be broadcast."""
-        key = f"{entity}_src_id"
-        is_member = is_known(f"{entity}_id")
-        if entity == "product":
-            is_member &= F.col(key) != keys.blank_key(entity)
-        sightings = self.landing.select(key, f"{entity}_id")
-        judged = sightings.groupBy(key).agg(F.bool_and(~is_member).alias(f"has_no_{entity}"))
-        return materialize_if_large(judged.where(f"has_no_{entity}"))
+    def first_of_latest_days(self, days: int) -> date | None:
+        return _latest_days(self.landing.select("transaction_dt", where=keys.is_sale()), days)[0]
+
+    def _keys_without_member(self, wanted: Landing, entities: list[str]) -> list[Join]:
+        """A row with an id makes its own member, so only the keys of the few wanted rows without one are in doubt.
+
+        One scan looks for those among all rows, and the exceptions that remain can usually be broadcast.
+        """
+        sightings = []
+        for entity in entities:
+            key, makes_member = keys.business_key(entity), is_known(f"{entity}_id")
+            if entity == "product":
+                makes_member &= key != keys.blank_key(entity)
+            sightings.append({"entity": entity, "key": key, "makes_member": makes_member})
+        a_key = ["entity", "key"]
+        doubtful = materialize_if_large(wanted.select(as_rows(sightings)).where("NOT makes_member").distinct())
+        made = join_members(self.landing.select(as_rows(sightings)).where("makes_member"), doubtful, a_key, "left_semi")
+        lacking = materialize_if_large(doubtful.join(made.distinct(), a_key, "left_anti"))
+
+        def lookup(entity: str) -> Join:
+            own = lacking.where(F.col("entity") == entity).select("key", F.lit(True))
+            return Join(own.toDF(f"{entity}_src_id", f"has_no_{entity}"), [f"{entity}_src_id"])
+
+        return [lookup(entity) for entity in entities]
 
     def customer_profiles(self) -> DataFrame:
         place = {

@@ -12,10 +12,11 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.model.tables import DIMENSIONAL, TABLES
+from tillhouse.model.tables import AUDIT, DIMENSIONAL, TABLES
 from tillhouse.operators.dedup import top_per_group
 from tillhouse.operators.frames import literal_rows, union_all
 from tillhouse.operators.joins import join_members
+from tillhouse.sources.journal import Journal
 from tillhouse.sources.warehouse import Warehouse
 
 EMPLOYEE_ROLE, CUSTOMER_ROLE = "role_employee_app", "role_customer_app"
@@ -25,8 +26,9 @@ OPEN_TABLES = {
     "role_etl_runner": set(TABLES),
     "role_dq_analyst": set(TABLES),
     "role_bi_reader": {spec.name for spec in DIMENSIONAL},
-    "role_auditor": {"etl_file_registry"},
+    "role_auditor": {spec.name for spec in AUDIT},
 }
+_JOURNAL_TABLES = {"etl_batch_run": Journal.batches, "etl_step_run": Journal.steps, "etl_log": Journal.events}
 _EMPLOYEE_TABLES = ("nf_employees_scd", "dim_employees_scd")
 # A customer reaches each of these tables from the visible rows of another, through an id.
 _CUSTOMER_PATHS = {
@@ -52,11 +54,11 @@ def _setting(name: str) -> Column:
     return F.when(F.col(name) != "", F.col(name))
 
 
-def visible_employees(sessions: DataFrame, versions: DataFrame) -> DataFrame:
+def visible_employees(sessions: DataFrame, versions: DataFrame, by_position: DataFrame | None = None) -> DataFrame:
     """Each employee session's own versions and those in its allowed positions, each once.
 
     The two grants are separate equi-joins that exclude each other, so there is neither an OR join nor
-    a distinct.
+    a distinct. ``by_position`` may narrow the versions that positions grant.
     """
     positions = F.coalesce(F.array_distinct(F.split(_setting("allowed_employee_positions"), ",")), F.array())
     grants = sessions.where(F.col("role_name") == EMPLOYEE_ROLE).select(
@@ -66,7 +68,8 @@ def visible_employees(sessions: DataFrame, versions: DataFrame) -> DataFrame:
     own = join_members(versions, grants, ["employee_src_id"], "inner").where(
         ~F.array_contains("positions", F.col("employee_position")).eqNullSafe(True)
     )
-    visible = union_all([join_members(versions, position_grants, ["employee_position"], "inner"), own])
+    shared = versions if by_position is None else by_position
+    visible = union_all([join_members(shared, position_grants, ["employee_position"], "inner"), own])
     return visible.select("session_id", *versions.columns)
 
 
@@ -89,10 +92,22 @@ def latest_per_session(visible: DataFrame, limit: int = 20) -> DataFrame:
     return top_per_group(visible, ["session_id"], [F.desc("transaction_dt"), F.asc("row_sig")], limit)
 
 
-def first_employees_per_session(visible: DataFrame, limit: int = 20) -> DataFrame:
-    """The same evidence for employee sessions: their first visible versions in key order."""
+def first_employees_per_session(sessions: DataFrame, versions: DataFrame, limit: int = 20) -> DataFrame:
+    """The same evidence for employee sessions: their first visible versions in key order.
+
+    Those are among the first of an employee or of a position, so no others are joined to the sessions.
+    """
     order = [F.asc("employee_src_id"), F.asc("start_dt"), F.asc("employee_id")]
-    return top_per_group(visible, ["session_id"], order, limit)
+    firsts = (
+        top_per_group(versions, [grant], order, limit).drop("rank_no")
+        for grant in ("employee_src_id", "employee_position")
+    )
+    return top_per_group(visible_employees(sessions, *firsts), ["session_id"], order, limit)
+
+
+def first_customers_per_session(sessions: DataFrame, customers: DataFrame, limit: int = 20) -> DataFrame:
+    """And for customer sessions: the visible records with the smallest ids, ranked before the join."""
+    return visible_customers(sessions, top_per_group(customers, ["customer_id_nk"], [F.asc("customer_id")], limit))
 
 
 def secured_view(warehouse: Warehouse, table: str, session: AppSession) -> DataFrame:
@@ -108,5 +123,5 @@ def secured_view(warehouse: Warehouse, table: str, session: AppSession) -> DataF
         reachable = secured_view(warehouse, origin, session).select(link).distinct()
         return join_members(rows, reachable, [link], "left_semi").select(*rows.columns)
     if table in OPEN_TABLES.get(role, ()):
-        return rows
+        return _JOURNAL_TABLES[table](Journal(warehouse)) if table in _JOURNAL_TABLES else rows
     raise PermissionError(f"{role} may not read {table}")

@@ -23,6 +23,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, and cleaning 45 columns in one would exceed it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A few years of monthly folders are listed sooner than a job that lists them would start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 # These can only be set before a session starts.
@@ -56,6 +58,6 @@ def create_session(
 
 def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side, and return their results once all have ended."""
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

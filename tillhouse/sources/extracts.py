@@ -7,16 +7,14 @@ neighbours. An extract is either one file or a folder of pieces made by :func:`w
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import is_blank
 from tillhouse.functions.measures import or_zero
 from tillhouse.model.channels import CHANNELS, Channel
+from tillhouse.operators.frames import literal_rows, union_all
+from tillhouse.operators.joins import join_members
 from tillhouse.operators.numbering import number_blocks
 from tillhouse.sources.folders import Folder, materialize
 
@@ -29,6 +27,7 @@ _NAME_LEVEL = r"/extract_\d+=_"
 _PIECE_PATH = rf"((?:{_NAME_LEVEL}[^/]*)+)/first_line=(-?\d+)/[^/]+$"
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"'}
+_MODIFIED = "_metadata.file_modification_time"
 
 
 def write_extracts(lines: DataFrame, folder: str, piece_lines: int | None = None) -> None:
@@ -82,16 +81,28 @@ def channel_name(path: Column) -> Column:
 
 
 def list_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per stored file (``location``) of the extracts below a folder. No content is read."""
+    """One row per extract below a folder, with the time at which it was ``modified``. No content is read.
+
+    ``is_hidden`` marks an extract that Spark refuses to read, as its name or a folder's begins with '_' or '.'.
+    """
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
-    location = F.col("_metadata.file_path")
+    files = files.select(_scanned_extract().alias("file_path"), F.col(_MODIFIED).alias("modified"))
+    suffixes = tuple(channel.file_suffix for channel in CHANNELS)
+    passed_over = (file for file in Folder(spark, folder).passed_over_files() if file[0].endswith(suffixes))
+    others = [{"file_path": path, "is_hidden": size > 0} for path, size in passed_over]
     return (
-        files.select(location.alias("location"), _extract_path(location).alias("file_path"))
+        union_all([files, literal_rows(spark, others, "file_path string, is_hidden boolean")])
+        .groupBy("file_path")
+        .agg(F.min("modified").alias("modified"), F.bool_or(F.col("is_hidden").eqNullSafe(True)).alias("is_hidden"))
         .withColumns({"source_name": channel_name(F.col("file_path")), "file_name": file_name("file_path")})
         .where(F.col("source_name").isNotNull())
     )
 
 
+def _scanned_extract() -> Column:
+    return _extract_path(F.col("_metadata.file_path"))
+
+
 def _located(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("value").alias("line_text"),
@@ -100,10 +111,23 @@ def _located(text: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, locations: Sequence[str], line_end: str | None = None) -> DataFrame:
-    """The lines of files listed by :func:`list_extracts`. By default any line ending is accepted."""
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(location)) for location in locations]
-    return _located(spark.read.text(literal_paths, lineSep=line_end, recursiveFileLookup=True))
+def read_lines(extracts: DataFrame, folder: str, channel: Channel, line_end: str | None = None) -> DataFrame:
+    """The lines of a channel's files among some rows of :func:`list_extracts`. By default any line ending is accepted.
+
+    Spark drops the other channel's files, and those older than all wanted ones, before it opens any.
+    """
+    wanted = extracts.where(F.col("source_name") == channel.name)
+    (oldest,) = wanted.agg(F.unix_micros(F.min("modified"))).first()
+    text = extracts.sparkSession.read.text(folder, lineSep=line_end, recursiveFileLookup=True)
+    text = text.where((channel_name(_scanned_extract()) == channel.name) & (F.unix_micros(_MODIFIED) >= oldest))
+    return join_members(_placed(_located(text)), wanted.select("file_path"), ["file_path"], "left_semi")
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    """Name the extract of freshly read lines, and fix their order before any shuffle."""
+    if "place" in lines.columns:
+        return lines
+    return lines.withColumns({"place": F.monotonically_increasing_id(), "file_path": _extract_path(F.col("location"))})
 
 
 def stream_lines(
@@ -127,7 +151,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
         for channel in CHANNELS
     )
     staged = materialize(
-        lines.withColumns({"place": F.monotonically_increasing_id(), "file_path": _extract_path(F.col("location"))})
+        _placed(lines)
         .withColumns({"source_name": channel_name(file_path), "well_formed": F.coalesce(*forms)})
         .where(F.col("source_name").isNotNull())
     )
@@ -137,9 +161,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_extracts(spark: SparkSession, folder: str, line_end: str | None = None) -> DataFrame:
-    """The numbered lines of every extract below a folder."""
-    return number_lines(_located(spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True)))
+def read_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The first line of every file below a folder. Each task keeps one line per file, and nothing is stored."""
+    lines = _placed(_located(spark.read.text(folder, recursiveFileLookup=True)).where("block = 0"))
+    return lines.groupBy("file_path").agg(F.min_by("line_text", "place").alias("line_text"), F.lit(1).alias("line_no"))
 
 
 def record_form(channel: Channel) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -10,6 +12,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_HIDDEN_NAME = r"/(\.|_[^/=]*(/|$))"
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk, reached through Spark's Hadoop client."""
@@ -41,6 +45,16 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at("")))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def passed_over_files(self, below: str = "") -> Iterator[tuple[str, int]]:
+        """Path and size of the files that no Spark scan of the folder shows: empty ones, and hidden ones."""
+        for status in self._fs.listStatus(self._at(below)):
+            path = status.getPath().toString()
+            name = f"{below}/{path.rpartition('/')[2]}"
+            if status.isDirectory():
+                yield from self.passed_over_files(name)
+            elif not name.endswith((".crc", "/_SUCCESS")) and (re.search(_HIDDEN_NAME, name) or not status.getLen()):
+                yield path, status.getLen()
+
     def last_number(self, name_of: Callable[[int], str], known: int = 0) -> int:
         """The last of the entries that are numbered from 1 without gaps, found without listing them."""
         step = 1
@@ -92,14 +106,16 @@ class WorkFolder(Folder):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; a local session without one gets its own."""
+    """The shared folder named by ``spark.checkpoint.dir``; a local session without one gets a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    own = tempfile.TemporaryDirectory(prefix="tillhouse-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
 
 

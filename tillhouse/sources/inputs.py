@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.model.channels import CHANNELS, Channel
-from tillhouse.model.tables import TABLES
+from tillhouse.model.tables import DIMENSIONAL, FACT, NORMALIZED, TABLES, TableSpec
 from tillhouse.session import configure
 from tillhouse.sources.folders import Folder
 
@@ -33,3 +34,29 @@ def read_raw(spark: SparkSession, folder: str, channels: Sequence[Channel] = CHA
 def read_optional_input(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """Like :func:`read_input`, but None if the table wasn't delivered."""
     return read_input(spark, folder, name) if Folder(spark, folder).has(f"{name}.parquet") else None
+
+
+def read_prior_warehouse(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The normalized tables, dimensions and fact of an earlier warehouse, by their names in this one.
+
+    Most of them lie stacked in ``prior_normalized`` and ``prior_dimensions``. There, a row without one of its ids,
+    or a version without its period, is ignored. The exports have no calendar, business keys or times of sale.
+    """
+    tables = {table: read_input(spark, folder, export) for export, table in PRIOR_TABLES.items()}
+    tables[FACT] = _read_exported(spark, f"{folder}/prior_fact", _without(TABLES[FACT], "transaction_dt"))
+    for export, layer in (("prior_normalized", NORMALIZED), ("prior_dimensions", DIMENSIONAL)):
+        stacked = {spec.name: _without(spec) for spec in layer if spec.name not in (*tables, "dim_dates")}
+        every_column = {name: kind for columns in stacked.values() for name, kind in columns.items()}
+        rows = _read_exported(spark, f"{folder}/{export}", {"table_name": "string", **every_column})
+        for table, columns in stacked.items():
+            required = [name for name in columns if name.endswith("_id") or name in ("start_dt", "end_dt", "is_active")]
+            tables[table] = rows.where(F.col("table_name") == table).select(*columns).dropna(subset=required)
+    return tables
+
+
+def _without(spec: TableSpec, *names: str) -> dict[str, str]:
+    return {name: kind for name, kind in spec.columns.items() if name not in names and not name.endswith("_key")}
+
+
+def _read_exported(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    return spark.read.schema(TableSpec(path, columns).ddl).parquet(f"{path}.parquet")

@@ -8,6 +8,7 @@ leaves no trace, and a DataFrame keeps showing the state in which it was read.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from copy import copy
 from dataclasses import asdict, dataclass, field, replace
@@ -16,20 +17,26 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.model.changes import ACTION, CLOSED, INSERTED, UNCHANGED, UPDATED, RowCounts
+from tillhouse.model.changes import ACTION, CLOSED, DELETED, INSERTED, UNCHANGED, UPDATED, RowCounts
 from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.model.tables import TABLES, TableSpec
+from tillhouse.operators.frames import union_all
 from tillhouse.session import configure
-from tillhouse.sources.folders import Folder, WorkFolder, work_folder
+from tillhouse.sources.folders import Folder, WorkFolder, temporary_folder, work_folder
 
 Versions = Mapping[str, int]
 
+ADOPTED = "adopted"
+# A partition is compacted once it lies in more folders than this.
+MAX_PARTS = 48
+
 _CHANGED = "merge_changed"
+_FILE, _ROW = "stored_file", "stored_row"
 
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of Parquet files, with the table version that added it."""
+    """A folder of Parquet files, or one that a merge has left of them, with the table version that added it."""
 
     path: str
     version: int
@@ -42,7 +49,8 @@ class TableState:
     """One published version of a table.
 
     ``consumed`` holds the versions of the upstream tables that it reflects. It is published together
-    with the rows, so a step that is run again reads exactly what it hasn't processed yet.
+    with the rows, so a step that is run again reads exactly what it hasn't processed yet. So are the
+    ``notes`` that jobs keep about the table. Since version ``rewritten``, rows have only been appended.
     """
 
     version: int = 0
@@ -51,6 +59,8 @@ class TableState:
     max_id: int = 0
     has_unknown: bool = False
     consumed: Versions = field(default_factory=dict)
+    notes: Mapping[str, object] = field(default_factory=dict)
+    rewritten: int = 0
 
     @property
     def partitions(self) -> list[int]:
@@ -96,8 +106,7 @@ class Table:
         state = self._state
         latest = 0 if self._is_pinned else self._versions.last_number(_version_file, state.version)
         if latest > state.version:
-            saved = json.loads(self._versions.read_text(_version_file(latest)))
-            state = self._state = TableState(**saved | {"parts": [Part(**part) for part in saved["parts"]]})
+            state = self._state = self._version(latest)
         return state
 
     @property
@@ -108,27 +117,45 @@ class Table:
     def is_empty(self) -> bool:
         return not self.state.parts
 
-    def pinned(self) -> Table:
+    @property
+    def is_adopted(self) -> bool:
+        """Whether it began with the rows of an earlier warehouse, whose keys and ids may not be unique."""
+        return ADOPTED in self.state.notes
+
+    def pinned(self, notes: Mapping[str, object] | None = None, max_id: int = 0) -> Table:
         """The table as it is now, for work that reads and then writes.
 
-        It doesn't see what others publish later, and refuses to write over it.
+        It doesn't see what others publish later, and refuses to write over it. Its next write also
+        publishes these ``notes``, and that the ids up to ``max_id`` are taken.
         """
-        view = copy(self)
-        view._state, view._is_pinned = self.state, True
+        view, state = copy(self), self.state
+        view._state = replace(state, notes={**state.notes, **(notes or {})}, max_id=max(state.max_id, max_id))
+        view._is_pinned = True
         return view
 
-    def paths(self, after_version: int = 0) -> list[str]:
-        return [f"{self.path}/{part.path}" for part in self.state.parts if part.version > after_version]
+    def paths(self, after_version: int = 0, partitions: Collection[int] | None = None) -> list[str]:
+        parts = (part for part in self.state.parts if partitions is None or part.partition in partitions)
+        return [f"{self.path}/{part.path}" for part in parts if part.version > after_version]
+
+    def obsolete_paths(self) -> list[str]:
+        """What earlier versions and crashed writes have left. It may be cleared once no job is using the table."""
+        live = set(self.paths())
+        above_live = {path.rsplit("/", levels)[0] for path in live for levels in (1, 2)}
+
+        def obsolete_in(folder: str, prefix: str = "") -> list[str]:
+            entries = {f"{folder}/{name}" for name in Folder(self.spark, folder).names() if name.startswith(prefix)}
+            inner = (path for entry in entries & above_live for path in obsolete_in(entry))
+            return sorted([*(entries - live - above_live), *inner])
+
+        return obsolete_in(self.path, "write=")
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders of earlier versions and crashed writes. They may be cleared once no job is using the table."""
-        live = {part.path.partition("/")[0] for part in self.state.parts}
-        names = Folder(self.spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if name.startswith("write=") and name not in live]
+    def read(self, after_version: int = 0, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or only those written after a version or lying in some partitions."""
+        return self._scan(tuple(self.paths(after_version, partitions)))
 
-    def read(self, after_version: int = 0) -> DataFrame:
-        """The current rows, or only those written after a version."""
-        return self._scan(tuple(self.paths(after_version)))
+    def located(self) -> DataFrame:
+        """The current rows with their file and their place in it, as :meth:`merge` needs them."""
+        return self._located(self.paths())
 
     def stored_columns(self) -> Mapping[str, str]:
         """The columns that the newest files really have, whatever is declared."""
@@ -154,18 +181,31 @@ class Table:
         return self._commit(self._write(rows, label), (), consumed)
 
     def merge(self, rows: DataFrame, *, consumed: Versions | None = None) -> RowCounts:
-        """Store the outcome of a merge operator; if it changes nothing, the stored files stay.
+        """Store the outcome of a merge operator that started from :meth:`located`.
 
-        Unchanged rows go into a folder of their own that keeps its old version, so whoever has read
-        that version gets only the changes.
+        The changes are computed first, and only the files that hold changed rows are rewritten. Their other
+        rows go into a folder that keeps the old version, so whoever has read that version gets only the changes.
         """
-        is_mixed = not self.is_empty
-        written = self._write(rows.withColumn(_CHANGED, F.col(ACTION) != UNCHANGED) if is_mixed else rows)
-        if written.counts.affected or written.has_unknown != written.base.has_unknown:
-            return self._commit(written, (), consumed)
-        written.folder.discard()
-        self._publish(written.base, consumed)
-        return written.counts
+        base = self.state
+        if not base.parts:
+            return self.append(rows, consumed=consumed)
+        observation, is_deleted = Observation(), F.col(ACTION) == DELETED
+        changes = rows.where((F.col(ACTION) != UNCHANGED) | F.col(_FILE).isNull())
+        changes = changes.select(*self.spec.columns, ACTION, _FILE, _ROW).observe(
+            observation, F.count("*").alias("rows"), F.count_if(is_deleted).alias(DELETED), F.collect_set(_FILE)
+        )
+        with temporary_folder(self.spark, "changes") as work:
+            changes = work.materialize(changes)
+            count, deleted, files = observation.get.values()
+            if not count:
+                self._publish(base, consumed)
+                return RowCounts()
+            files, rows = set(files), changes.where(~is_deleted)
+            if files:
+                others = self._located([f"{self.path}/{file}" for file in files]).join(changes, [_FILE, _ROW], "anti")
+                rows = union_all([rows.withColumn(_CHANGED, F.lit(True)), others.withColumn(_CHANGED, F.lit(False))])
+            counts = self._commit(self._write(rows, base=base), self._parts_without(base, files), consumed)
+        return replace(counts, deleted=deleted)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[int] = (), *, consumed: Versions | None = None
@@ -179,17 +219,53 @@ class Table:
         state = self.state
         self._publish(state, parts=[part for part in state.parts if part.partition not in partitions])
 
-    def withdraw(self, labels: Collection[str]) -> None:
-        """Take back the rows that were written under these labels."""
+    def compact(self, up_to_version: int, max_parts: int = MAX_PARTS) -> None:
+        """Rewrite the partitions that many appends have splintered, as far as every reader has consumed them."""
+        base, parts_of = self.state, defaultdict(list)
+        for part in base.parts:
+            if part.version <= up_to_version:
+                parts_of[part.partition].append(part)
+        if splinters := {part for parts in parts_of.values() if len(parts) > max_parts for part in parts}:
+            written = self._write(self._scan(tuple(f"{self.path}/{part.path}" for part in splinters)), base=base)
+            written = replace(written, parts=[replace(part, version=up_to_version) for part in written.parts])
+            self._commit(written, [part for part in base.parts if part not in splinters], None)
+
+    def withdraw(self, labels: Collection[str], since_version: int = 0) -> None:
+        """Take back the rows written under these labels, and bring back any that they replaced since a version."""
         state = self.state
-        if state.labels & set(labels):
-            self._publish(state, parts=[part for part in state.parts if part.label not in labels])
+        earlier = self._version(since_version).parts if since_version else []
+        later = [part for part in state.parts if part.version > since_version and part.label not in labels]
+        if [*earlier, *later] != list(state.parts):
+            self._publish(state, parts=[*earlier, *later], rewritten=state.version + 1)
+
+    def note(self, notes: Mapping[str, object]) -> None:
+        """Publish notes without changing any rows."""
+        self._publish(self.pinned(notes).state)
 
     def create(self) -> None:
         """Publish the table without rows unless it exists."""
         if not self.exists:
             self._publish(TableState())
 
+    def _version(self, number: int) -> TableState:
+        saved = json.loads(self._versions.read_text(_version_file(number)))
+        return TableState(**saved | {"parts": [Part(**part) for part in saved["parts"]]})
+
+    def _located(self, paths: Sequence[str]) -> DataFrame:
+        file = F.concat(F.lit("write="), F.substring_index("_metadata.file_path", "/write=", -1))
+        places = {_FILE: file, _ROW: F.col("_metadata.row_index")} if paths else {}
+        return self._scan(tuple(paths)).withColumns(places)
+
+    def _parts_without(self, base: TableState, files: set[str]) -> list[Part]:
+        folders, kept = {file.rpartition("/")[0] for file in files}, []
+        for part in base.parts:
+            if part.path in folders:
+                names = Folder(self.spark, f"{self.path}/{part.path}").names()
+                kept += (replace(part, path=f"{part.path}/{name}") for name in names)
+            else:
+                kept.append(part)
+        return [part for part in kept if part.path not in files]
+
     def _plan_scan(self, paths: tuple[str, ...]) -> DataFrame:
         if not paths:
             nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in self.spec.columns.items())
@@ -201,8 +277,8 @@ class Table:
             return reader.parquet(*paths)
         return reader.option("basePath", self.path).parquet(*paths).drop("write")
 
-    def _write(self, rows: DataFrame, label: str | None = None) -> _Written:
-        base = self.state
+    def _write(self, rows: DataFrame, label: str | None = None, base: TableState | None = None) -> _Written:
+        base = base or self.state
         folder = WorkFolder(self.spark, self.path, f"write=v{base.version + 1}-")
         try:
             seen = self._save(rows, folder.path)
@@ -258,6 +334,8 @@ class Table:
     def _publish(self, base: TableState, consumed: Versions | None = None, **changes: object) -> None:
         """Fails if another writer has published since ``base`` was read."""
         consumed = {**base.consumed, **(consumed or {})}
+        if not set(base.parts) <= set(changes.get("parts", base.parts)):
+            changes["rewritten"] = base.version + 1
         state = replace(base, version=base.version + 1, columns=self.spec.columns, consumed=consumed, **changes)
         self._versions.publish_text(_version_file(state.version), json.dumps(asdict(state)))
         self._state = state

@@ -5,9 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.calendar import moment
+from tillhouse.model.changes import ACTION, DELETED, INSERTED
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import join_members
 from tillhouse.plans.landing import Landing
@@ -30,14 +32,14 @@ def merge_observations(warehouse: Warehouse, observations: DataFrame, epoch: int
     """Store a micro-batch, then derive the versions of the employees that it mentions afresh.
 
     A late observation can split a version or show that an earlier 'no change' was a change back, so
-    the observations are kept rather than only the versions.
+    the observations are kept rather than only the versions. Files without these employees stay as they are.
     """
-    stored, history, key = warehouse[OBSERVATIONS], warehouse[HISTORY], ["employee_src_id"]
+    stored, history, key = warehouse[OBSERVATIONS], warehouse[HISTORY].pinned(), ["employee_src_id"]
     if f"epoch-{epoch}" not in stored.state.labels:
         stored.append(observations.withColumn("insert_dt", moment(utc_now())), label=f"epoch-{epoch}")
     arrived, consumed = history.unseen_in(stored)
     touched = arrived.select(*key).distinct()
-    untouched = join_members(history.read(), touched, key, "left_anti")
     with discarding_intermediates():
+        outdated = join_members(history.located(), touched, key, "left_semi").withColumn(ACTION, F.lit(DELETED))
         rebuilt = employee_history(join_members(stored.read(), touched, key, "left_semi"))
-        history.replace(union_all([untouched, rebuilt]), consumed=consumed)
+        history.merge(union_all([outdated, rebuilt.withColumn(ACTION, F.lit(INSERTED))]), consumed=consumed)

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.model.changes import RowCounts
 from tillhouse.model.channels import CHANNELS, Channel
-from tillhouse.plans.ingestion import Intake, land_lines
-from tillhouse.plans.landing import Landing, standardize
-from tillhouse.plans.mapping import mapped_sale_rows
+from tillhouse.plans.ingestion import Intake, land_lines, update_clean
+from tillhouse.plans.landing import Landing
+from tillhouse.plans.mapping import sale_rows_for
 from tillhouse.session import run_together
 from tillhouse.sources.extracts import number_lines, stream_lines
 from tillhouse.sources.folders import discarding_intermediates
@@ -43,22 +43,14 @@ def take_in(warehouse: Warehouse, intake: Intake, lines: DataFrame, epoch: int)
         def land(channel: Channel) -> None:
             raw = partial(land_lines, warehouse, channel, numbered, intake, batch.batch_id, f"epoch-{epoch}")
             batch.step(10, f"load_raw_{channel.name}", channel.raw_table, raw)
-            clean = partial(_extend_clean, warehouse, channel)
+            clean = partial(update_clean, warehouse, channel)
             batch.step(20, f"extend_clean_{channel.name}", channel.clean_table, clean)
 
         run_together(warehouse.spark, [partial(land, channel) for channel in CHANNELS])
         batch.step(30, "load_mapping_transactions", "mapping_transactions", partial(_extend_mapping, warehouse))
 
 
-def _extend_clean(warehouse: Warehouse, channel: Channel) -> RowCounts:
-    table = warehouse[channel.clean_table]
-    raw, consumed = table.unseen_in(warehouse[channel.raw_table])
-    return table.append(standardize(raw, channel), consumed=consumed)
-
-
 def _extend_mapping(warehouse: Warehouse) -> RowCounts:
-    table, clean, consumed = warehouse["mapping_transactions"], {}, {}
-    for channel in CHANNELS:
-        clean[channel], versions = table.unseen_in(warehouse[channel.clean_table])
-        consumed |= versions
-    return append_first_sightings(table, mapped_sale_rows(Landing(clean)), consumed)
+    table, landing = warehouse["mapping_transactions"], Landing.stored(warehouse)
+    rows = sale_rows_for(table, landing.after(table.state.consumed))
+    return append_first_sightings(table, warehouse["nf_transactions"], rows, landing.versions)

@@ -14,7 +14,7 @@ from tillhouse.model.changes import RowCounts
 from tillhouse.model.channels import Channel
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.landing import Landing
-from tillhouse.plans.mapping import mapped_sale_rows, new_sale_lines
+from tillhouse.plans.mapping import new_sale_lines, sale_rows_for
 from tillhouse.sources.folders import discarding_intermediates
 from tillhouse.sources.journal import utc_now
 from tillhouse.sources.warehouse import Table, Versions, Warehouse
@@ -23,11 +23,14 @@ from tillhouse.streaming.runner import start, table_stream
 Inboxes = Mapping[Channel, str]
 
 
-def append_first_sightings(table: Table, sale_rows: DataFrame, consumed: Versions | None = None) -> RowCounts:
-    """Add the signatures that a table of sale lines lacks."""
+def append_first_sightings(
+    table: Table, reader: Table, sale_rows: DataFrame, consumed: Versions | None = None
+) -> RowCounts:
+    """Add the signatures that a table of sale lines lacks, after compacting what its ``reader`` has consumed."""
     table = table.pinned()
+    table.compact(reader.state.consumed.get(table.spec.name, 0))
     with discarding_intermediates():
-        lines = new_sale_lines(sale_rows, table.read()).withColumn("insert_dt", moment(utc_now()))
+        lines = new_sale_lines(sale_rows, table).withColumn("insert_dt", moment(utc_now()))
         return table.append(lines, consumed=consumed)
 
 
@@ -55,9 +58,9 @@ def _streamed_landing(warehouse: Warehouse, inboxes: Inboxes) -> Landing:
 
 def start_deduplication(warehouse: Warehouse, inboxes: Inboxes, every: str | None = None) -> StreamingQuery:
     """Carry raw rows from each channel's inbox into ``mapping_transactions``, each sale once."""
-    lines = warehouse["mapping_transactions"]
-    stream = mapped_sale_rows(_streamed_landing(warehouse, inboxes))
-    return start(warehouse, "deduplication", stream, lambda rows, _: append_first_sightings(lines, rows), every)
+    lines, reader = warehouse["mapping_transactions"], warehouse["nf_transactions"]
+    stream = sale_rows_for(lines, _streamed_landing(warehouse, inboxes))
+    return start(warehouse, "deduplication", stream, lambda rows, _: append_first_sightings(lines, reader, rows), every)
 
 
 def start_daily_sales(warehouse: Warehouse, inboxes: Inboxes, every: str | None = None) -> StreamingQuery:
@@ -65,8 +68,8 @@ def start_daily_sales(warehouse: Warehouse, inboxes: Inboxes, every: str | None
     counted = warehouse["counted_sales"]
 
     def process(rows: DataFrame, _: int) -> None:
-        append_first_sightings(counted, rows)
+        append_first_sightings(counted, warehouse["daily_sales"], rows)
         update_daily_sales(warehouse)
 
-    stream = _streamed_landing(warehouse, inboxes).sale_rows(*counted.spec.columns)
+    stream = sale_rows_for(counted, _streamed_landing(warehouse, inboxes))
     return start(warehouse, "daily_sales", stream, process, every)
