@@ -46,10 +46,15 @@ def frequent_values(value: Column, limit: int, sketch_size: int = _SKETCH_SIZE)
     return F.call_function("approx_top_k", value, F.lit(limit), F.lit(sketch_size))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans; for a stored table, that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
