@@ -10,12 +10,19 @@ from tillhouse.llm.capture_index import CaptureIndex
 from tillhouse.llm.language_id import LanguageIdentifier
 from tillhouse.llm.language_model import LanguageModel
 from tillhouse.llm.vocabulary import Vocabulary
+from tillhouse.operators.joins import estimated_bytes
 from tillhouse.session import configure
 from tillhouse.sources.folders import materialize, work_folder
 
+_TASK_BYTES, _SMALL_TABLE_BYTES = 1 << 20, 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    """An input table. A small one in few files is dealt out, or it would keep only as many cores busy."""
+    rows = configure(spark).read.parquet(f"{data_dir}/{name}.parquet")
+    size = estimated_bytes(rows)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
+    return rows.repartition(tasks) if size <= _SMALL_TABLE_BYTES and len(rows.inputFiles()) < tasks else rows
 
 
 def in_fold(fold: int, folds: int) -> Column:
