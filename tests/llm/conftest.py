@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 from pathlib import Path
 
 import pytest
@@ -11,14 +12,14 @@ from tests.made_up import write_with_rows
 @pytest.fixture(scope="session")
 def corpus_data(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest sample tables with made-up odd rows added to each."""
-    vectors = [None, [], [0.0] * 64, [1.0, None], [float("nan")] * 64, [float("-inf"), 1.0], [0.5], [0.5], [-0.001] * 70]
+    vectors = [None, [], [0.0] * 64, [1.0, None], [math.nan] * 64, [-math.inf, 1.0], [0.5], [0.5], [-0.001] * 70]
     payloads = [None, "", "x" * 99, "x" * 99, "é" * 50, "é" * 50, "é" * 50, "\r\n\r\nWARC/1.1\r\n"]
     urls = [None, "", "no scheme", "HTTP://WWW.Example.COM/en/A?b#c", "x://example.com", "x://net/fr/ é\n", None, "://"]
     rows = {
         "documents": [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(ODD_TEXTS, 90_000)],
         "embeddings": [{"vec_id": 50 * number, "embedding": vector} for number, vector in enumerate(vectors, 1000)],
-        "pages": [{"page_id": -number, "url": url, "html": html} for number, (url, html) in enumerate(zip(urls, payloads), 1)],
-        "benchmark": [{"item_id": 900, "text": None}, {"item_id": 901, "text": "12, 34"}, {"item_id": 91, "text": "34"}],
+        "pages": [{"page_id": -1 - number, "url": url, "html": payloads[number]} for number, url in enumerate(urls)],
+        "benchmark": [{"item_id": 900}, {"item_id": 901, "text": "12, 34"}, {"item_id": 91, "text": "34"}],
     }
     folder = tmp_path_factory.mktemp("corpus")
     write_with_rows(data_root / "sf0.001", folder, rows)

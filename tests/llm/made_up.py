@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.runtime import arrow_schema
+from tillhouse.llm.vocabulary import Vocabulary
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 SYLLABLES = {"north": "ka ri to mu se lo".split(), "south": "éz ñaw qüy bäx jôp vîg".split()}
@@ -44,3 +46,8 @@ def odd_documents(first_id: int = 1000) -> list[tuple[int | None, str | None]]:
     """Ids and texts: odd texts, a very long one, a repeated row, an id with two texts, and a row without an id."""
     rows = list(enumerate([*ODD_TEXTS, prose(-1, 70_000), prose(-2, 30)], first_id))
     return [*rows, rows[-1], (first_id + 50, prose(-3, 20)), (first_id + 50, prose(-4, 25)), (None, prose(-5, 20))]
+
+
+def plain_encoder(vocabulary: Vocabulary) -> Callable[[str | None], list[int]]:
+    encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return lambda text: encoding.encode_ordinary(text or "")

@@ -7,11 +7,10 @@ import random
 from collections import Counter
 
 import pytest
-import tiktoken
 from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
-from tests.llm.made_up import documents, odd_documents, table, with_clashing_columns
+from tests.llm.made_up import documents, odd_documents, plain_encoder, table, with_clashing_columns
 from tillhouse.llm import bpe, queries
 from tillhouse.llm.vocabulary import Vocabulary
 
@@ -23,11 +22,6 @@ def vocabulary() -> Vocabulary:
     return Vocabulary.read()
 
 
-def plain_encoder(vocabulary: Vocabulary):
-    encoding = tiktoken.Encoding("plain", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return lambda text: encoding.encode_ordinary(text or "")
-
-
 def sha256(text: str | None) -> str:
     return hashlib.sha256((text or "").encode()).hexdigest()
 

@@ -56,7 +56,8 @@ def index_path(spark, texts, tmp_path_factory) -> str:
 def test_a_stored_index_finds_exactly_the_matches_that_a_scan_finds(spark, texts, index_path, slop, lot):
     draw = random.Random(slop)
     items = [[], ["e"], ["a", "unseen"], ["a"] * 6, *(draw.choices("abcde", k=draw.randint(2, 9)) for _ in range(8))]
-    found = PositionalIndex(spark, index_path).search(table(spark, ITEMS, enumerate(map(" ".join, items))), 4, slop, lot)
+    asked = table(spark, ITEMS, enumerate(map(" ".join, items)))
+    found = PositionalIndex(spark, index_path).search(asked, 4, slop, lot)
     expected = [(doc_id, len(words), plain_matches(words, items, 4, slop)) for doc_id, words in enumerate(texts)]
     assert sorted(found.collect()) == expected
 

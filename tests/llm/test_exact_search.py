@@ -19,7 +19,7 @@ def sparse_rows(spark, vectors: dict[int, dict[int, int]]):
 def plain_top_k(queries: dict, candidates: dict, k: int) -> list[tuple]:
     found = []
     for query_id, query in sorted(queries.items()):
-        scores = {key: sum(query.get(term, 0) * weight for term, weight in row.items()) for key, row in candidates.items()}
+        scores = {key: sum(query.get(term, 0) * row[term] for term in row) for key, row in candidates.items()}
         best = sorted(scores.keys() - {query_id}, key=lambda key: (-scores[key], key))[:k]
         found += [(query_id, rank, key, scores[key]) for rank, key in enumerate(best, 1)]
     return found

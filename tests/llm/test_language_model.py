@@ -34,7 +34,8 @@ def plain_log_probabilities(network: Network, symbols: list[int], end: int = END
         update, reset = (1 / (1 + np.exp(-2 * (offered[gate] + recalled[gate]))) for gate in (0, 1))
         state = update * state + (1 - update) * np.tanh(offered[2] + reset * recalled[2])
         group, member = divmod(symbol, network.shape.class_size)
-        classes, members = (np.exp(layer @ np.append(state, 1)) for layer in (network.to_class, network.to_member[group]))
+        layers = (network.to_class, network.to_member[group])
+        classes, members = (np.exp(layer @ np.append(state, 1)) for layer in layers)
         found.append(math.log(classes[group] / classes.sum() * members[member] / members.sum()))
     return found
 
@@ -53,7 +54,8 @@ def test_texts_scored_side_by_side_carry_their_state_through_all_windows():
     draw, network = random.Random(1), random_network()
     texts = [[*draw.choices(range(1, SMALL.symbols), k=length), END] for length in (3, 0, 6000, 40, 40, 2500)]
     found = network.log_probabilities(np.concatenate(texts), offsets_of([len(text) for text in texts]))
-    assert found == pytest.approx([value for text in texts for value in plain_log_probabilities(network, text)], abs=1e-4)
+    expected = [value for text in texts for value in plain_log_probabilities(network, text)]
+    assert found == pytest.approx(expected, abs=1e-4)
 
 
 def test_backpropagation_gives_the_numeric_gradient():
@@ -79,8 +81,8 @@ def test_the_job_counts_exactly_and_beats_the_counts_on_held_out_documents(spark
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
         assert (row.held_out, row.train_tokens) == (row.doc_id in held_out, counts.total())
-        assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(plain_base(tokens_of(texts[row.doc_id]), counts))
-        assert row.score < 0
+        base = plain_base(tokens_of(texts[row.doc_id]), counts)
+        assert (row.n_tokens, row.n_known, row.base_score) == pytest.approx(base) and row.score < 0
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 

@@ -7,10 +7,10 @@ import re
 import textwrap
 
 from tests.comparison import plan_of
-from tests.llm.made_up import documents, odd_documents, prose, table, with_clashing_columns
+from tests.llm.made_up import documents, odd_documents, table, with_clashing_columns
 from tillhouse.llm import queries
 from tillhouse.llm.known_licenses import MIT, known_texts
-from tillhouse.llm.licenses import scan_licenses
+from tillhouse.llm.licenses import read_catalog, scan_licenses
 
 CATALOG = "license_id string, text string"
 NOTICES = {
@@ -35,7 +35,7 @@ def test_case_layout_punctuation_copyright_lines_and_spelling_do_not_matter(spar
     same = [
         MIT.upper(),
         *(textwrap.fill(MIT, width, break_long_words=False) for width in (1, 30, 72)),
-        textwrap.indent(f"Copyright (C) 1999-2024 Nobody Ltd\nAll rights reserved.\n{MIT}", " * ").replace("\n", "\r\n"),
+        textwrap.indent(f"Copyright (C) 1999-2024 Nobody\nAll rights reserved.\n{MIT}", " * ").replace("\n", "\r\n"),
         f"The MIT Licence (MIT)\n\n© Someone\n(c) 2001 Another\nCopyright <year> <holder>\n{MIT}",
         MIT.replace('"', "”").replace("sublicense", "sub-licence").replace("HOLDERS", "OWNERS").replace(" and ", " & "),
     ]
@@ -43,7 +43,7 @@ def test_case_layout_punctuation_copyright_lines_and_spelling_do_not_matter(spar
 
 
 def test_any_change_of_the_terms_is_no_match(spark):
-    changed = [MIT.replace("free of charge", "for a fee"), MIT[:-30], f"{MIT}\nNot for resale.", f"{prose(1, 9)}\n{MIT}"]
+    changed = [MIT.replace("free of charge", "for a fee"), MIT[:-30], f"{MIT}\nNot for resale.", f"Preface\n{MIT}"]
     assert license_ids(spark, changed) == [None] * len(changed)
 
 
@@ -65,7 +65,13 @@ def test_odd_rows_match_nothing_and_repeats_are_reported_once(spark):
 
 
 def test_a_catalog_may_have_ties_nulls_or_no_rows(spark):
-    catalog = table(spark, CATALOG, [("b", "Use it."), ("a", "USE IT"), (None, "other"), ("void", None), ("dots", "...")])
+    catalog = table(spark, CATALOG, [("b", "Use it."), ("a", "USE IT"), (None, "other"), ("c", None), ("d", "...")])
     assert license_ids(spark, ["use it", "other", "", None], catalog) == ["a", None, None, None]
     assert license_ids(spark, [MIT], table(spark, CATALOG, [])) == [None]
     assert scan_licenses(documents(spark, [])).isEmpty()
+
+
+def test_a_folder_of_texts_serves_as_a_catalog(spark, tmp_path):
+    (tmp_path / "LicenseRef-Made-Up-1.0+.txt").write_text("Copyright 2020 Nobody\n\nDo as you like,\nbut gently.\n")
+    found = license_ids(spark, ["Do as you like; but gently!", MIT], read_catalog(spark, str(tmp_path)))
+    assert found == ["LicenseRef-Made-Up-1.0+", None]

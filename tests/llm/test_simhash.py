@@ -72,7 +72,8 @@ def test_chains_and_a_crowd_of_near_copies_lose_no_link(spark, settings, distanc
     prints = list(zip(draw.sample(range(-500, 500), len(values)), values))
 
     signed = [(doc_id, value - (value >> 63 << 64)) for doc_id, value in prints]
-    found = simhash.group_fingerprints(table(spark, "doc_id bigint, fingerprint bigint", signed), distance, bucket_limit)
+    stored = table(spark, "doc_id bigint, fingerprint bigint", signed)
+    found = simhash.group_fingerprints(stored, distance, bucket_limit)
     assert dict(found.select("doc_id", "component_id").collect()) == plain_components(prints, distance)
 
 

@@ -6,10 +6,9 @@ import random
 from collections import Counter
 
 import pytest
-import tiktoken
 from pyspark.sql import functions as F
 
-from tests.llm.made_up import documents, odd_documents, table, with_clashing_columns
+from tests.llm.made_up import documents, odd_documents, plain_encoder, table, with_clashing_columns
 from tillhouse.llm.token_counts import TokenRollup, count_tokens, deleted, inserted, revised
 from tillhouse.llm.vocabulary import Vocabulary
 
@@ -23,10 +22,10 @@ def plain_totals(counts: list[tuple]) -> set[tuple]:
 
 def test_odd_rows_are_counted_like_tiktoken_counts_them(spark):
     vocabulary, rows = Vocabulary.read(), [(*row, "xx") for row in odd_documents()]
-    encoding = tiktoken.Encoding("plain", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encode = plain_encoder(vocabulary)
     found = count_tokens(with_clashing_columns(documents(spark, rows)), vocabulary).collect()
     assert Counter(map(tuple, found)) == Counter(
-        (doc_id, None, lang, len((text or "").encode()), len(encoding.encode_ordinary(text or "")), vocabulary.version)
+        (doc_id, None, lang, len((text or "").encode()), len(encode(text)), vocabulary.version)
         for doc_id, text, lang in rows
     )
 
@@ -40,7 +39,7 @@ def test_totals_follow_inserts_deletes_and_revisions_and_ignore_replays(spark, t
     draw = random.Random(1)
 
     def drawn(count: int, version: str) -> list[tuple]:
-        return [(draw.choice(["a", None]), draw.choice(["x", None]), version, 9, draw.choice([None, 4])) for _ in range(count)]
+        return [(*draw.choices(["a", None], k=2), version, 9, draw.choice([None, 4])) for _ in range(count)]
 
     kept, removed, before, after = drawn(20, "v1"), drawn(5, "gone"), drawn(8, "v1"), drawn(8, "v2")
     batches = {

@@ -20,13 +20,15 @@ def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
     for _ in range(count):
         site, section = draw.choices(["casino", "promo", "news", "wiki"], k=2)
         noise = "".join(draw.choices("bdfgklmt", k=5))
-        rows.append((f"https://{noise}{site}.example/{section}/{draw.randrange(999)}", site == "casino" or section == "promo"))
+        url = f"https://{noise}{site}.example/{section}/{draw.randrange(999)}"
+        rows.append((url, site == "casino" or section == "promo"))
     return rows
 
 
 @pytest.fixture(scope="module")
 def url_filter(spark) -> UrlFilter:
-    return UrlFilter.fit(with_clashing_columns(table(spark, LABELS, [*labelled_urls(1, 400), (None, True), ("x://y",)])))
+    labelled = table(spark, LABELS, [*labelled_urls(1, 400), (None, True), ("x://y", None)])
+    return UrlFilter.fit(with_clashing_columns(labelled))
 
 
 def test_the_classifier_tells_hosts_from_paths_on_held_out_urls(spark, url_filter):
@@ -57,7 +59,8 @@ def test_equally_long_rules_go_by_host_and_then_block(spark, url_filter):
 
 
 def test_odd_rows_are_all_judged(spark, url_filter):
-    rows = [(None, None), (1, ""), (1, ""), (2, "example.com/en/"), (3, "x://example.com"), (4, "x://h/" + "é" * 200_000)]
+    rows = [(None, None), (1, ""), (1, ""), (2, "example.com/en/"), (3, "x://example.com")]
+    rows.append((4, "x://h/" + "é" * 200_000))
     found = url_filter.judge(with_clashing_columns(table(spark, PAGES, rows)), RULES).collect()
     assert [(row.page_id, row.host, len(row.path)) for row in found] == [
         *((page_id, "", 0) for page_id in (None, 1, 1, 2)),

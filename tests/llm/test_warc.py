@@ -18,7 +18,7 @@ PAGES = "page_id bigint, url string, html string"
 SHARED = "<p>é</p>\r\n\r\n" * 20
 LONG_URL = "http://long.example/" + "x" * 5000
 ROWS = [
-    *((number, f"https://{host}/{number}", prose(number, 40)) for number, host in enumerate(3 * ["a.org", "www.a.org"])),
+    *((page, f"https://{host}/{page}", prose(page, 40)) for page, host in enumerate(3 * ["a.org", "www.a.org"])),
     (6, "https://ab.org/", prose(6, 300_000)),
     *((number, "http://busy.example/", SHARED) for number in range(10, 30)),
     *((number, None, text) for number, text in enumerate(2 * ODD_TEXTS, 30)),

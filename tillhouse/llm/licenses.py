@@ -6,7 +6,7 @@ copyright lines and equivalent spellings. Any other change of wording gives anot
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.known_licenses import known_licenses
@@ -82,6 +82,13 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
     )
 
 
+def read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalog from a folder of ``<license_id>.txt`` files, the form in which the SPDX list is published."""
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    return files.select(F.regexp_replace(name, r"\.txt$", "").alias("license_id"), F.col("value").alias("text"))
+
+
 def canonical_lines(text: Column) -> Column:
     """The words of each line that has any and claims no copyright: lower-cased, in one spelling, one space apart."""
     spellings = F.create_map(*(F.lit(word) for pair in EQUIVALENT_SPELLINGS.items() for word in pair))

@@ -67,7 +67,8 @@ class UrlFilter:
         ]
         with temporary_folder(spark, "examples") as scratch:
             examples = scratch.materialize(examples.limit(max_examples).unionByName(neutral))
-            return cls(Pipeline(stages=stages).fit(_described(examples, F.col("blocked").cast("double").alias("label"))))
+            label = F.col("blocked").cast("double").alias("label")
+            return cls(Pipeline(stages=stages).fit(_described(examples, label)))
 
     def judge(self, pages: DataFrame, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
         """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` for every row's ``url``.
