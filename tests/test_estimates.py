@@ -115,7 +115,8 @@ def test_churn_is_learned_from_however_few_examples_there_are(spark):
     def trained(returning: range, customers: int = 12):
         rows = [(str(number), cutoff - timedelta(190 + 25 * number), 1) for number in range(customers)]
         rows += [(str(number), cutoff - timedelta(5), 1) for number in returning]
-        return churn.train(spark.createDataFrame(rows, "customer_id_nk string, day date, lines bigint"), cutoff, 180).first()
+        purchases = spark.createDataFrame(rows, "customer_id_nk string, day date, lines bigint")
+        return churn.train(purchases, cutoff, 180).first()
 
     usual, contrary = trained(range(6)), trained(range(6, 12))
     one_outcome, no_history = trained(range(0)), trained(range(0), customers=0)

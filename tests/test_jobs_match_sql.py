@@ -75,7 +75,7 @@ def test_a_new_version_keeps_the_current_id_and_a_new_employee_gets_an_unused_on
 
 @pytest.mark.parametrize("name", ["load_fact_as_of"])
 def test_an_effective_dated_surrogate_stands_for_one_version(name, results):
-    versions = results[name].result().select("employee_key", "employee_start_dt", "employee_surr_id").distinct().collect()
+    versions = set(results[name].result().select("employee_key", "employee_start_dt", "employee_surr_id").collect())
     assert len(versions) == len({row[:2] for row in versions}) == len({row[2] for row in versions})
     assert all((row.employee_surr_id > 0) == (row.employee_key != "n.a.") for row in versions)
 

@@ -209,7 +209,8 @@ def test_a_third_load_reads_no_old_landing_and_no_month_that_it_does_not_touch(s
     assert load([], LoadRules(admit_new_keys=True)) == [0, 0, 1]
 
     # These files are corrupted on purpose, so that any read of them fails.
-    untouched = [warehouse[f"mapping_{name}"].paths(partitions=[202402, 202405]) for name in ("transactions", "employees")]
+    monthly = (warehouse["mapping_transactions"], warehouse["mapping_employees"])
+    untouched = [table.paths(partitions=[202402, 202405]) for table in monthly]
     for folder in sum(untouched, warehouse[OFFLINE.clean_table].paths()):
         for file in Path(folder).glob("*.parquet"):
             file.write_bytes(b"corrupted")
@@ -229,7 +230,8 @@ def test_reports_group_by_the_fiscal_year_that_the_calendar_was_given(loaded):
         return sorted(loaded["dim_dates"].read().drop("fiscal_year", "fiscal_quarter").collect())
 
     def lines_by_period() -> list[tuple]:
-        return sorted(row[:4] for row in totals_by(StoredStar(loaded), "fiscal_year", "fiscal_quarter", "season").collect())
+        totals = totals_by(StoredStar(loaded), "fiscal_year", "fiscal_quarter", "season")
+        return sorted(row[:4] for row in totals.collect())
 
     before = days()
     assert lines_by_period() == [(2023, 4, "spring", 1), (2023, 4, "winter", 1), (2024, 1, "spring", 1)]
@@ -306,7 +308,7 @@ def test_adopted_sale_lines_are_not_loaded_again(spark, after_bulk, warehouse):
 
 
 def test_an_adopted_warehouse_keeps_its_ids_and_never_gives_out_a_dangling_one(spark, after_bulk, warehouse):
-    earlier = {name: after_bulk[name].read() for name in STEPS if not name.startswith("mapping") and name != "dim_dates"}
+    earlier = {name: after_bulk[name].read() for name in STEPS if not name.startswith(("mapping", "dim_dates"))}
     earlier[FACT] = earlier[FACT].withColumn("customer_surr_id", F.lit(10**9))
     earlier["nf_transactions"] = earlier["nf_transactions"].withColumn("customer_id", F.lit(10**8))
     earlier["nf_products"] = earlier["nf_products"].withColumn("product_stock", F.lit(99))
@@ -321,7 +323,8 @@ def test_an_adopted_warehouse_keeps_its_ids_and_never_gives_out_a_dangling_one(s
     assert (product[:2], product.product_stock) == (after_bulk["dim_products"].members().first()[:2], 9)
     assert fact_ids(warehouse) == ["new", "t1", "t2"] and set(months) < set(warehouse[FACT].paths())
 
-    assert {counts.status for counts in run_load(warehouse, landing_of(spark, INCREMENT)).counts.values()} == {"NO_CHANGE"}
+    again = run_load(warehouse, landing_of(spark, INCREMENT))
+    assert {counts.status for counts in again.counts.values()} == {"NO_CHANGE"}
     assert Journal(warehouse).steps().where(f"step_name = 'adopt_{FACT}'").first().rows_inserted == 2
 
 

@@ -18,6 +18,7 @@ from tillhouse.plans.load import run_load
 from tillhouse.profiling.keys import join_fanout, key_profile
 from tillhouse.quality import gate, stored
 from tillhouse.quality.cases import run_suite
+from tillhouse.quality.grading import is_blocking
 from tillhouse.quality.keys import duplicate_keys
 from tillhouse.quality.losses import dropped_rows
 from tillhouse.quality.structure import table_drift
@@ -35,7 +36,8 @@ def sound(spark, tmp_path_factory):
         for no, channel in enumerate(CHANNELS, age):
             row = raw_row(channel, no, transaction_date=f"{now - timedelta(age):%d-%m-%Y} 00:00")
             own = ["customer_id", "gender", "product_id", "product_name", "delivery_id", "delivery_type"]
-            write_extract(drop / f"{age}{channel.file_suffix}", channel, [row | dict.fromkeys(own, f"{channel.name}{age}")])
+            row |= dict.fromkeys(own, f"{channel.name}{age}")
+            write_extract(drop / f"{age}{channel.file_suffix}", channel, [row])
         ingest_and_load(warehouse, Intake(str(drop), replace=True))
     roll_window(warehouse, now.year * 100 + now.month, 12)
     return warehouse
@@ -83,7 +85,7 @@ def test_one_dangling_or_doubled_surrogate_means_no_go_and_is_listed(spark, soun
     broken["dim_stores"].append(broken["dim_stores"].members())
     broken["nf_transactions"].replace(broken["nf_transactions"].read().where("transaction_id != 't0'"))
     results = run_suite(broken, utc_now().date())
-    blocking = {(row.table_name, row.finding) for row in results.where("severity = 'CRITICAL' AND status = 'FAIL'").collect()}
+    blocking = {(row.table_name, row.finding) for row in results.where(is_blocking()).collect()}
     assert blocking >= {(FACT, "customer_surr_id missing from dim_customers"), ("dim_stores", "repeated store_surr_id")}
 
     assert [listing(broken).decision for listing in listings] == ["NO_GO"] * 3

@@ -65,8 +65,8 @@ def test_a_merge_rewrites_only_the_files_that_hold_changed_rows(spark, warehouse
     files = set(table.read().inputFiles())
 
     def merged(**actions: int):
-        action = F.coalesce(*(F.when(F.col("id") == value, name) for name, value in actions.items()), F.lit("unchanged"))
-        return table.located().withColumn(ACTION, action)
+        chosen = (F.when(F.col("id") == value, name) for name, value in actions.items())
+        return table.located().withColumn(ACTION, F.coalesce(*chosen, F.lit("unchanged")))
 
     with monkeypatch.context() as patch:
         patch.setattr(Table, "_write", None)

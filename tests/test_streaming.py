@@ -91,7 +91,8 @@ def test_late_observations_split_and_merge_versions_across_a_crash(spark, wareho
 
 def test_a_micro_batch_about_one_employee_leaves_the_files_of_others_in_place(spark, warehouse):
     def observe(epoch: int, key: str) -> set[str]:
-        row = {"employee_src_id": key, "transaction_dt": datetime(2024, 1, 1 + epoch), "employee_salary": Decimal(epoch)}
+        day = datetime(2024, 1, 1 + epoch)
+        row = {"employee_src_id": key, "transaction_dt": day, "employee_salary": Decimal(epoch)}
         employees.merge_observations(warehouse, feed_observations(frame(spark, "employee_feed", [row])), epoch)
         return set(warehouse["employee_history"].read().inputFiles())
 

@@ -57,10 +57,13 @@ def adopt_warehouse(warehouse: Warehouse, tables: Mapping[str, DataFrame], run_t
         return adopt(warehouse, name, _completed(warehouse, name, tables[name]), greatest.get(name) or 0)
 
     with Journal(warehouse).batch("adopt_warehouse") as batch:
+
+        def logged(name: str) -> RowCounts:
+            return batch.step(STEP_ORDER[name], f"adopt_{name}", name, partial(take, name))
+
         for is_normalized in (True, False):
-            names = [name for name in tables if name.startswith("nf_") == is_normalized]
-            steps = [partial(batch.step, STEP_ORDER[name], f"adopt_{name}", name, partial(take, name)) for name in names]
-            run_together(warehouse.spark, steps)
+            layer = [partial(logged, name) for name in tables if name.startswith("nf_") == is_normalized]
+            run_together(warehouse.spark, layer)
         set_up(warehouse, run_time)
         calendar = partial(cover_sales, warehouse, warehouse[FACT].read(), run_time)
         batch.step(STEP_ORDER["dim_dates"], "load_dim_dates", "dim_dates", calendar)

@@ -52,10 +52,10 @@ def take_delivery(
         load = None if employee_feed is None else run_load(warehouse, nothing, run_time=intake.run_time, rules=rules)
         return Delivery(files.withColumn("repeated_rows", F.lit(0).cast("bigint")), GO, load)
 
-    load = _grade_and_load(warehouse, intake, employee_feed, rules)
+    decision, load = _grade_and_load(warehouse, intake, employee_feed, rules)
     graded = files.join(warehouse.kept(gate.REPEATS), "file_path", "left")
     report = graded.select(*files.columns, or_zero("repeated_signature").alias("repeated_rows"))
-    return Delivery(report, GO if load else NO_GO, load)
+    return Delivery(report, decision, load)
 
 
 def _is_pending(warehouse: Warehouse) -> bool:
@@ -65,7 +65,7 @@ def _is_pending(warehouse: Warehouse) -> bool:
 
 def _grade_and_load(
     warehouse: Warehouse, intake: Intake, employee_feed: DataFrame | None, rules: LoadRules
-) -> LoadResult | None:
+) -> tuple[str, LoadResult | None]:
     landing, load = Landing.stored(warehouse, employee_feed), None
 
     def grade() -> RowCounts:
@@ -73,8 +73,11 @@ def _grade_and_load(
         count, refused = grades.agg(F.count("*"), F.sum(F.when(is_blocking(), F.col("checked_rows")))).first()
         return RowCounts(count, rejected=refused or 0).noting(f"Decision: {NO_GO if refused else GO}.")
 
-    if not Journal(warehouse).run("grade_delivery", gate.GATE_RESULTS.name, grade).rejected:
-        load = run_load(warehouse, landing, run_time=intake.run_time, rules=rules)
-        record_suppressed_keys(warehouse, landing)
+    is_refused = Journal(warehouse).run("grade_delivery", gate.GATE_RESULTS.name, grade).rejected > 0
+    # A landing that plain ingestions have appended to may hold good batches beside a refused one.
+    admitted = gate.admitted(warehouse, landing) if is_refused else landing
+    if not (is_refused and admitted.select("batch_id").isEmpty()):
+        load = run_load(warehouse, admitted, run_time=intake.run_time, rules=rules)
+        record_suppressed_keys(warehouse, admitted)
     warehouse.table(gate.GATE_RESULTS).note({_SETTLED: landing.versions})
-    return load
+    return NO_GO if is_refused else GO, load

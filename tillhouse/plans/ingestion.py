@@ -85,7 +85,7 @@ def load_raw(warehouse: Warehouse, intake: Intake, channels: Sequence[Channel] =
     with Journal(warehouse).batch("load_raw") as batch, discarding_intermediates():
         files = list_extracts(warehouse.spark, intake.drop_folder)
         files = materialize(files.where(F.col("source_name").isin([channel.name for channel in channels])))
-        batch.file_count, hidden = files.agg(F.count("*"), F.min(F.when(F.col("is_hidden"), F.col("file_path")))).first()
+        batch.file_count, hidden = files.agg(F.count("*"), F.expr("min(file_path) FILTER (WHERE is_hidden)")).first()
         if hidden:
             raise ValueError(f"{hidden}: {_HIDDEN}")
         _land_channels(warehouse, batch, files, channels, intake)

@@ -96,10 +96,10 @@ def with_parent_ids(run: StepRun, rows: DataFrame, *parents: str, keys_like: Dat
     lookups = []
     for parent in parents:
         key, table = f"{parent}_src_id", run.warehouse[TABLE_OF[parent]]
-        members = active_versions(table.members(), key, "employee_id") if parent == "employee" else id_lookup(table, key)
-        lookups.append(Join(members.where(is_known(key)), [key]))
-    ids = {f"{parent}_id": F.coalesce(f"{parent}_id", F.lit(UNKNOWN_ID)) for parent in parents}
-    return join_all(rows, lookups, keys_like).withColumns(ids).drop(*(f"{parent}_src_id" for parent in parents))
+        ids = active_versions(table.members(), key, "employee_id") if parent == "employee" else id_lookup(table, key)
+        lookups.append(Join(ids.where(is_known(key)), [key]))
+    found = {f"{parent}_id": F.coalesce(f"{parent}_id", F.lit(UNKNOWN_ID)) for parent in parents}
+    return join_all(rows, lookups, keys_like).withColumns(found).drop(*(f"{parent}_src_id" for parent in parents))
 
 
 def placed_address(owner: str) -> Column:
