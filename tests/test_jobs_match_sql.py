@@ -100,7 +100,8 @@ def test_the_full_suite_observes_what_plain_sql_counts(name, results, mixed_data
             SELECT count(*) FROM clean ANTI JOIN sales USING (transaction_id) WHERE source_name = 'online'""",
         ("nf_promotions", "end before start"): """
             SELECT count(*) FROM promotions WHERE promotion_end_dt < promotion_start_dt""",
-        ("fct_transactions", "unknown store"): "SELECT count(*) FROM sales WHERE store_reference = 'n.a.'",
+        ("fct_transactions", "unknown store"): """
+            SELECT count(*) FROM sales WHERE source_name = 'offline' AND store_reference = 'n.a.'""",
         ("fct_transactions", "sales differ from offline_clean and online_clean"): """
             SELECT abs((SELECT sum(total_sales) FROM clean) - (SELECT sum(total_sales) FROM sales))""",
     }

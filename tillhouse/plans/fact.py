@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import date_key, moment, month_key, shift_month
+from tillhouse.functions.cleaning import is_known
 from tillhouse.model.changes import RowCounts
 from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.model.tables import FACT
@@ -39,12 +40,21 @@ def _with_surrogate(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
 
 
 def _current_sellers(warehouse: Warehouse) -> DataFrame:
-    """The surrogate of the current version for each normalized id, also for one from before a return."""
+    """Each employee's key and normalized ids, also those from before a return, with the current version's surrogate."""
     history = warehouse["nf_employees_scd"].members()
     current = history.where("is_active").groupBy("employee_src_id").agg(F.max("start_dt").alias("start_dt"))
     ids = history.select("employee_src_id", "employee_id").distinct()
-    sellers = ids.join(_with_surrogate(warehouse, current), "employee_src_id")
-    return smallest_ids(sellers, "employee_id", "employee_surr_id")
+    return ids.join(_with_surrogate(warehouse, current), "employee_src_id")
+
+
+def _sellers_sharing_an_id(warehouse: Warehouse, months: Sequence[int]) -> Join:
+    """An adopted history may give several people one id. Their mapped sales find ``own_surr_id`` by key instead."""
+    sellers = _current_sellers(warehouse).withColumnRenamed("employee_surr_id", "own_surr_id")
+    shared = sellers.groupBy("employee_id").count().where("count > 1")
+    sharing = materialize(sellers.join(shared, "employee_id", "left_semi").drop("employee_id").distinct())
+    mapped = warehouse["mapping_transactions"].read(partitions=months).select("row_sig", "employee_src_id")
+    lines = join_members(mapped.where(is_known("employee_src_id")), sharing, ["employee_src_id"], "inner")
+    return Join(materialize(lines.drop("employee_src_id")), ["row_sig"], unique_rows=True)
 
 
 def fact_rows(warehouse: Warehouse, months: Sequence[int], run_time: datetime, rules: LoadRules) -> DataFrame:
@@ -60,8 +70,11 @@ def fact_rows(warehouse: Warehouse, months: Sequence[int], run_time: datetime, r
         )
         resolved = resolved.withColumn("employee_surr_id", F.col("seller.employee_surr_id"))
     else:
-        active = materialize_if_large(_current_sellers(warehouse))
+        active = materialize_if_large(smallest_ids(_current_sellers(warehouse), "employee_id", "employee_surr_id"))
         resolved = join_all(lines, [Join(active, ["employee_id"]), *lookups])
+        if warehouse["nf_employees_scd"].is_adopted:
+            resolved = join_all(resolved, [_sellers_sharing_an_id(warehouse, months)])
+            resolved = resolved.withColumn("employee_surr_id", F.coalesce("own_surr_id", "employee_surr_id"))
     return resolved.withColumns(
         {
             **{f"{entity}_surr_id": F.coalesce(f"{entity}_surr_id", F.lit(UNKNOWN_ID)) for entity in DIMENSION_OF},
