@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.packs import LOCATION, Location, PackReader, PackWriter
-from tillhouse.llm.runtime import Batches, Columns, bounded_lots, map_batches
+from tillhouse.llm.runtime import Batches, Columns, bounded_lots, map_batches, spread_by
 from tillhouse.llm.urls import host_of, path_of, query_of
 from tillhouse.operators.frames import as_rows, union_all
 from tillhouse.sources.folders import Folder
@@ -83,7 +83,7 @@ class CaptureIndex:
         """The captures whose keys lie from some row's ``low`` to just before its ``high``."""
         lots = bounded_lots(self.directory, lambda block: 1, self._directory_lot)
         requests = union_all(_requests(key_ranges, blocks) for blocks in lots)
-        requests = requests.repartition("block").sortWithinPartitions("block")
+        requests = spread_by(requests, "block").sortWithinPartitions("block")
         blocks_uri = self._blocks_uri
         lines = map_batches(requests, lambda batches: _read_lines(batches, blocks_uri), "capture string")
         return lines.select(F.from_json("capture", _CAPTURE).alias("capture")).select("capture.*")

@@ -61,6 +61,11 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterator[Columns]], d
     return rows.mapInArrow(typed, ddl)
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out small rows that each stand for much work, which adaptive execution would gather in a few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
     """``applyInArrow`` likewise. Every group must be bounded by construction, since it is held in memory."""
     prepare_workers(rows.sparkSession)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.packs import FILE_BYTES, LOCATION, Location, PackReader, PackWriter
-from tillhouse.llm.runtime import Batches, Columns, map_batches
+from tillhouse.llm.runtime import Batches, Columns, map_batches, spread_by
 from tillhouse.llm.text import BLOCK_BYTES, each_utf8
 from tillhouse.operators.joins import join_members
 from tillhouse.sources.folders import Folder, materialize, temporary_folder
@@ -110,7 +110,7 @@ def read_records(captures: DataFrame, path: str) -> DataFrame:
     folder_uri = Folder(captures.sparkSession, path).uri
     stretch = F.floor(F.col("record.offset") / _STRETCH_BYTES).alias("stretch")
     wanted = captures.select("record.file", stretch, "record", "original")
-    wanted = wanted.repartition("file", "stretch").sortWithinPartitions("file", "stretch")
+    wanted = spread_by(wanted, "file", "stretch").sortWithinPartitions("file", "stretch")
     return map_batches(wanted, lambda batches: _in_blocks(_read(batches, folder_uri)), _RECORD)
 
 
