@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import as_rows
 from tillhouse.operators.joins import join_members
-from tillhouse.sources.folders import work_folder
+from tillhouse.sources.folders import intermediate_folder
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -23,10 +23,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     downward = edges.where(F.col("node") != F.col("root")).select(
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     )
-    folder = work_folder(spark, "components")
+    folder = intermediate_folder(spark, "components")
     edges = folder.materialize(downward.distinct())
     while not _is_settled(edges):
-        previous, folder = folder, work_folder(spark, "components")
+        previous, folder = folder, intermediate_folder(spark, "components")
         edges = folder.materialize(_small_star(folder.materialize(_large_star(edges))))
         previous.discard()
     return edges

@@ -13,6 +13,7 @@ from tillhouse.plans.landing import Landing
 from tillhouse.plans.load import run_load
 from tillhouse.quality import cases, columns, gate, keys, losses, reconciliation, stored, structure
 from tillhouse.queries.scenario import AS_OF, INCREMENT_RUN_TIME, after_one_load, after_two_loads
+from tillhouse.sources.folders import discarding_intermediates
 from tillhouse.sources.inputs import read_input, read_optional_input, read_prior_warehouse, read_raw
 from tillhouse.sources.warehouse import Warehouse
 
@@ -40,9 +41,11 @@ def dq_amount_formula(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys in landing, mapping and fact; the most repeated ones are stored as examples."""
-    summary, examples = keys.duplicate_keys(keys.first_load_keys(Landing.from_folder(spark, data_dir)))
-    Warehouse.scratch(spark).keep("duplicate_key_examples", examples)
-    return summary
+    warehouse = Warehouse.scratch(spark)
+    with discarding_intermediates():
+        summary, examples = keys.duplicate_keys(keys.first_load_keys(Landing.from_folder(spark, data_dir)))
+        warehouse.keep("duplicate_key_examples", examples)
+        return warehouse.keep("duplicate_keys", summary)
 
 
 def dq_store_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

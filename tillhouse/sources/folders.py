@@ -7,9 +7,10 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 _HIDDEN_NAME = r"/(\.|_[^/=]*(/|$))"
@@ -135,13 +136,26 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[WorkFolder]:
 
 
 _intermediates: ContextVar[list[WorkFolder]] = ContextVar("intermediates")
+_until_exit: list[WorkFolder] = []
+
+
+@atexit.register
+def _discard_remaining() -> None:
+    with suppress(Py4JError, ConnectionError):
+        for folder in _until_exit:
+            folder.discard()
+
+
+def intermediate_folder(spark: SparkSession, purpose: str) -> WorkFolder:
+    """A work folder that lasts to the end of :func:`discarding_intermediates` or, outside one, of the program."""
+    folder = work_folder(spark, purpose)
+    _intermediates.get(_until_exit).append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into the shared checkpoint area."""
-    folder = work_folder(rows.sparkSession, "rows")
-    _intermediates.get([]).append(folder)
-    return folder.materialize(rows)
+    """Compute rows once into an :func:`intermediate_folder`."""
+    return intermediate_folder(rows.sparkSession, "rows").materialize(rows)
 
 
 @contextmanager
