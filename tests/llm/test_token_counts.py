@@ -30,6 +30,11 @@ def test_odd_rows_are_counted_like_tiktoken_counts_them(spark):
     )
 
 
+def test_a_million_spaces_in_a_row_are_counted(spark):
+    tiny = Vocabulary("tiny", {bytes([byte]): byte for byte in range(256)} | {b"  ": 256})
+    assert count_tokens(documents(spark, [(1, " " * 1_100_001 + "x")]), tiny).first().n_tokens == 550_002
+
+
 def test_an_edited_vocabulary_is_another_version():
     ranks = {bytes([byte]): byte for byte in range(256)}
     assert Vocabulary("tiny", ranks).version != Vocabulary("tiny", ranks | {b"aa": 256}).version

@@ -3,7 +3,7 @@
 Vectors are sparse rows of ``id``, ``terms`` and ``weights``, with no term twice. Queries are cut into blocks and
 candidates into shards, both of bounded size, and each task gets one block and one shard. It inverts the shard,
 adds every query term's weighted postings to dense score arrays, and selects each query's best by partitioning.
-Spark merges those short lists. Nothing passes through the driver, and no row is made for a pair that loses.
+Spark merges those short lists. Nothing is collected or broadcast, and no row is made for a pair that loses.
 """
 
 from __future__ import annotations

@@ -9,7 +9,10 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,24 +28,48 @@ MEASURES = ["n_docs", "n_bytes", "n_tokens"]
 _TOTALS = ", ".join([*(f"{name} string" for name in GROUP), *(f"{name} bigint" for name in MEASURES)])
 
 
+@dataclass
+class _Counter:
+    """Builds its encoders once per worker."""
+
+    vocabulary: Vocabulary
+
+    def count(self, text: str) -> int:
+        try:
+            return len(self._of_texts.encode(text, disallowed_special=()))
+        except ValueError:
+            # The pattern matcher of tiktoken gives up on a million white-space characters in a row.
+            words = regex.findall(self.vocabulary.pattern, text)
+            return sum(len(self._of_words.encode_ordinary(word)) for word in words)
+
+    @cached_property
+    def _of_texts(self) -> tiktoken.Encoding:
+        return self._encoding(self.vocabulary.pattern)
+
+    @cached_property
+    def _of_words(self) -> tiktoken.Encoding:
+        return self._encoding("(?s).+")
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        name, ranks = self.vocabulary.name, self.vocabulary.ranks
+        return tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``source``, ``lang``, ``n_bytes``, ``n_tokens`` and ``tokenizer_version`` of every row.
 
     A null text is empty and has no tokens. Repeated rows count each time, and other columns are ignored.
     """
-    encoding = tiktoken.Encoding(
-        vocabulary.version, pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={}
-    )
-    shared = docs.sparkSession.sparkContext.broadcast(encoding)
+    shared = docs.sparkSession.sparkContext.broadcast(_Counter(vocabulary))
 
     def work(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            counts = [len(shared.value.encode_ordinary(text)) for text in each_string(batch["text"])]
+            counts = [shared.value.count(text) for text in each_string(batch["text"])]
             yield {**dict(zip(batch.schema.names, batch.columns)), "n_tokens": counts}
 
     rows = docs.select("doc_id", "source", "lang", "text", F.zeroifnull(F.octet_length("text")).alias("n_bytes"))
     counted = map_batches(rows, work, "doc_id bigint, source string, lang string, n_bytes bigint, n_tokens bigint")
-    return counted.withColumn("tokenizer_version", F.lit(encoding.name))
+    return counted.withColumn("tokenizer_version", F.lit(vocabulary.version))
 
 
 def inserted(counts: DataFrame) -> DataFrame:
