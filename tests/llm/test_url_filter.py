@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
 from tests.llm.made_up import table, with_clashing_columns
@@ -27,6 +29,8 @@ def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
 
 @pytest.fixture(scope="module")
 def url_filter(spark) -> UrlFilter:
+    """Fitted in a session that has observed metrics, as any has that wrote a warehouse table."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     labelled = table(spark, LABELS, [*labelled_urls(1, 400), (None, True), ("x://y", None)])
     return UrlFilter.fit(with_clashing_columns(labelled))
 

@@ -68,7 +68,9 @@ class UrlFilter:
         with temporary_folder(spark, "examples") as scratch:
             examples = scratch.materialize(examples.limit(max_examples).unionByName(neutral))
             label = F.col("blocked").cast("double").alias("label")
-            return cls(Pipeline(stages=stages).fit(_described(examples, label)))
+            # A freshly fitted model refers to the session, which cannot be sent to tasks once it has observed metrics.
+            Pipeline(stages=stages).fit(_described(examples, label)).save(f"{scratch.path}/model")
+            return cls(PipelineModel.load(f"{scratch.path}/model"))
 
     def judge(self, pages: DataFrame, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
         """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` for every row's ``url``.
