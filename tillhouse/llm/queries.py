@@ -100,6 +100,6 @@ def token_digests(vocabulary: Vocabulary) -> list[Column]:
     """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of a column ``ids``, by which an encoding can be audited."""
     return [
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     ]
