@@ -73,3 +73,8 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="lacks single bytes"):
         Vocabulary("partial", {b"a": 0})
+
+
+def test_a_pattern_must_end_words_at_spaces():
+    with pytest.raises(ValueError, match="doesn't end words"):
+        Vocabulary("trailing", SINGLE_BYTES, r"\S+ ?|\s")

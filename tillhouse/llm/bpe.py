@@ -13,19 +13,18 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of
+from tillhouse.llm.arrays import offsets_of, owners_of
 from tillhouse.llm.runtime import Batches, Columns, map_batches
-from tillhouse.llm.text import each_string
+from tillhouse.llm.text import byte_lengths, joined_bytes
 from tillhouse.llm.vocabulary import Vocabulary
 from tillhouse.llm.word_counts import frequent_words
 from tillhouse.sources.folders import temporary_folder
@@ -37,8 +36,6 @@ FREQUENT_WORDS = 500_000
 _RANK_BUCKETS = 1 << 14
 # Merging one pair at a time is quadratic. Words with more parts merge all pairs of the best rank at once.
 _MANY_PARTS = 64
-_COUNTED_AT_ONCE = 400_000
-_GAP = np.int32(-1).tobytes()
 # Runs of known ids, the document's other words, and which of them follows each run but the last.
 _OUTLINE = "struct<runs: array<array<int>>, rare_words: array<binary>, gaps: array<int>>"
 
@@ -46,8 +43,8 @@ _OUTLINE = "struct<runs: array<array<int>>, rare_words: array<binary>, gaps: arr
 def encode(docs: DataFrame, vocabulary: Vocabulary, frequent: int = FREQUENT_WORDS) -> DataFrame:
     """Add ``ids``, the tokens of ``text``, as tiktoken gives them without special tokens.
 
-    A null or empty text has no ids. Rows are encoded independently, repeated ones too, and all columns stay,
-    except that an earlier ``ids`` is replaced.
+    A null or empty text has no ids, and bytes that are not UTF-8 read as U+FFFD. Rows are encoded independently,
+    repeated ones too, and all columns stay, except that an earlier ``ids`` is replaced.
     """
     known = docs.sparkSession.sparkContext.broadcast(_frequent_word_ids(docs, vocabulary, frequent))
     pattern = vocabulary.pattern
@@ -65,7 +62,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, frequent: int = FREQUENT_WOR
 
         return _let(F.transform(outline["rare_words"], lambda word: word_ids(word, vocabulary)), interleaved)
 
-    return docs.withColumn("ids", outlined("text")).withColumn("ids", filled(F.col("ids")))
+    return docs.withColumn("ids", outlined(F.make_valid_utf8("text"))).withColumn("ids", filled(F.col("ids")))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -168,56 +165,66 @@ def _literal(value: object, ddl: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), ddl)
 
 
-def _frequent_word_ids(docs: DataFrame, vocabulary: Vocabulary, limit: int) -> dict[str, bytes]:
-    """Up to ``limit`` of the most frequent words, each with its ids as packed 32-bit integers."""
-    spark = docs.sparkSession
-    counting = partial(_count_words, pattern=vocabulary.pattern)
-    counts = map_batches(docs.select("text"), counting, "word binary, count bigint")
-    with temporary_folder(spark, "bpe") as scratch:
+def _frequent_word_ids(docs: DataFrame, vocabulary: Vocabulary, limit: int) -> pa.Table:
+    """``word`` and ``ids`` of up to ``limit`` of the most frequent words."""
+
+    def count(batches: Batches, pattern: str = vocabulary.pattern) -> Iterator[Columns]:
+        for batch in batches:
+            words, codes, _ = _split(batch["text"], pattern)
+            yield {"word": words, "count": np.bincount(codes)}
+
+    counts = map_batches(docs.select(F.make_valid_utf8("text").alias("text")), count, "word binary, count bigint")
+    with temporary_folder(docs.sparkSession, "bpe") as scratch:
         counts = scratch.materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
-        words = frequent_words(counts, limit)
-        merged = words.select(F.col("word").cast("string"), word_ids(F.col("word"), vocabulary).alias("ids")).toArrow()
-    ids = merged["ids"].combine_chunks()
-    packed, bounds = ids.flatten().to_numpy().tobytes(), (4 * offsets_of(ids.value_lengths().to_numpy())).tolist()
-    return {word: packed[start:end] for word, start, end in zip(merged["word"].to_pylist(), bounds, bounds[1:])}
-
-
-def _count_words(batches: Batches, pattern: str) -> Iterator[Columns]:
-    words_of, counts = regex.compile(pattern).findall, Counter()
-    for batch in batches:
-        for text in each_string(batch["text"]):
-            counts.update(words_of(text, concurrent=False))
-            if len(counts) > _COUNTED_AT_ONCE:
-                yield {"word": list(counts), "count": list(counts.values())}
-                counts.clear()
-    yield {"word": list(counts), "count": list(counts.values())}
-
-
-class _KnownWords(dict):
-    """Packed ids by word. Any other word is noted in ``missed`` and stands for a gap."""
-
-    missed: list[str]
-
-    def __missing__(self, word: str) -> bytes:
-        self.missed.append(word)
-        return _GAP
-
-
-def _outlines(texts: pa.Array, pattern: str, frequent: dict[str, bytes]) -> pa.Array:
-    words_of, known = regex.compile(pattern).findall, _KnownWords(frequent)
-    packed, rare_words, gaps = bytearray(), [], []
-    for text in each_string(texts):
-        known.missed, numbers = [], {}
-        packed += b"".join(map(known.__getitem__, words_of(text, concurrent=False)))
-        gaps.append([numbers.setdefault(word, len(numbers)) for word in known.missed])
-        rare_words.append(list(numbers))
-        packed += _GAP
-    ids = np.frombuffer(packed, np.int32)
-    run_lengths = np.diff(np.flatnonzero(ids < 0), prepend=-1) - 1
-    runs = pa.ListArray.from_arrays(offsets_of(run_lengths), ids[ids >= 0])
+        merged = frequent_words(counts, limit).select("word", word_ids(F.col("word"), vocabulary).alias("ids"))
+        return merged.toArrow().combine_chunks()
+
+
+def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, all words of the texts as their numbers, and the offsets of the texts among those.
+
+    Texts are first cut where a word is sure to end, so the pattern has to split each distinct stretch only once.
+    """
+    data, offsets = joined_bytes(texts)
+    is_cut = _sure_word_ends(data)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    stretches = stretches.dictionary_encode()
+
+    # Distinct stretches that meet at a sure end go through the pattern in one call.
+    distinct, bounds = joined_bytes(stretches.dictionary)
+    calls = bounds[~_sure_word_ends(distinct)[bounds]].tolist()
+    words_of, words = regex.compile(pattern).findall, []
+    for start, end in zip(calls, calls[1:]):
+        words += words_of(distinct[start:end].tobytes().decode(), concurrent=False)
+    words = pa.array(words, pa.binary())
+    coded, firsts = words.dictionary_encode(), np.searchsorted(offsets_of(byte_lengths(words)), bounds)
+    in_order = pa.ListArray.from_arrays(firsts, coded.indices).take(stretches.indices)
+    return coded.dictionary, in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+
+
+def _sure_word_ends(data: np.ndarray) -> np.ndarray:
+    """For each offset into the bytes, whether it lies between a visible ASCII character and a space."""
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[1:-1] = (data[:-1].view(np.int8) > ord(" ")) & (data[1:] == ord(" "))
+    return is_end
+
+
+def _outlines(texts: pa.Array, pattern: str, frequent: pa.Table) -> pa.Array:
+    words, codes, offsets = _split(texts, pattern)
+    known = frequent["ids"].take(pc.index_in(words, frequent["word"])).combine_chunks().take(codes)
+    rare = np.flatnonzero(known.is_null())
+    run_offsets = known.offsets.to_numpy()[np.sort(np.concatenate((offsets, rare)))]
+    gap_offsets = np.searchsorted(rare, offsets)
+
+    owners = owners_of(np.diff(gap_offsets))
+    distinct, gaps = np.unique(owners << 32 | codes[rare], return_inverse=True)
+    distinct_offsets = np.searchsorted(distinct, np.arange(len(offsets)) << 32)
+    runs = pa.ListArray.from_arrays(run_offsets, known.flatten())
     fields = {
-        "runs": pa.ListArray.from_arrays(offsets_of([len(own) + 1 for own in gaps]), runs),
-        "rare_words": pa.array(rare_words, pa.list_(pa.binary())),
-        "gaps": pa.array(gaps, pa.list_(pa.int32())),
+        "runs": pa.ListArray.from_arrays(gap_offsets + np.arange(len(offsets)), runs),
+        "rare_words": pa.ListArray.from_arrays(distinct_offsets, words.take(distinct.astype(np.int32))),
+        "gaps": pa.ListArray.from_arrays(gap_offsets, pa.array(gaps - distinct_offsets[owners], pa.int32())),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -8,6 +8,8 @@ import os
 from dataclasses import dataclass
 from pathlib import Path
 
+import regex
+
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Cuts a text into the words that are encoded one by one: contractions, letters, digits, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -15,7 +17,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Byte pieces with their ranks, which are also their ids. Every single byte must be among them."""
+    """Byte pieces with their ranks, which are also their ids. Every single byte must be among them.
+
+    As in all usual tokenizers, no match of ``pattern`` may run on from a visible character into a space.
+    """
 
     name: str
     ranks: dict[bytes, int]
@@ -24,6 +29,8 @@ class Vocabulary:
     def __post_init__(self) -> None:
         if not all(bytes([byte]) in self.ranks for byte in range(256)):
             raise ValueError(f"{self.name} lacks single bytes, so it cannot encode every text")
+        if any(regex.search(r"\S ", word) for word in regex.findall(self.pattern, "a b  1 2 . , 's \n")):
+            raise ValueError(f"The pattern of {self.name} doesn't end words at spaces")
 
     @classmethod
     def read(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
