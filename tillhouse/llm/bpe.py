@@ -106,7 +106,7 @@ class _Word:
 
     def _rank(self, start: Column, end: Column) -> Column:
         piece = F.substring(self.digits, start, end - start)
-        return self.rank_map[F.crc32(piece).bitwiseAND(_RANK_BUCKETS - 1)][piece]
+        return _let(piece, lambda piece: self.rank_map[F.crc32(piece).bitwiseAND(_RANK_BUCKETS - 1)][piece])
 
     def _ranked(self, cuts: Column) -> Column:
         def pair_ranks(cuts: Column) -> Column:
@@ -156,8 +156,8 @@ def _state(cuts: Column, ranks: Column) -> Column:
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once for all its uses. Spark shares no subexpressions inside lambdas."""
-    return F.transform(F.array(value), body)[0]
+    """Compute a value once for all its uses, as a fold over nothing. Spark shares no subexpressions in lambdas."""
+    return F.aggregate(F.array(), value, lambda bound, _: bound, body)
 
 
 def _literal(value: object, ddl: str) -> Column:
