@@ -54,13 +54,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, frequent: int = FREQUENT_WOR
         return _outlines(texts, pattern, known.value)
 
     def filled(outline: Column) -> Column:
-        def interleaved(rare_ids: Column) -> Column:
-            def with_next_word(run: Column, gap: Column) -> Column:
-                return F.when(gap.isNull(), run).otherwise(F.concat(run, rare_ids[gap]))
+        def with_next_words(rare_ids: Column) -> Column:
+            def pair(run: Column, gap: Column) -> Column:
+                return F.array(run, F.coalesce(rare_ids[gap], F.array()))
 
-            return F.flatten(F.zip_with(outline["runs"], outline["gaps"], with_next_word))
+            return F.zip_with(outline["runs"], outline["gaps"], pair)
 
-        return _let(F.transform(outline["rare_words"], lambda word: word_ids(word, vocabulary)), interleaved)
+        rare_ids = F.transform(outline["rare_words"], lambda word: word_ids(word, vocabulary))
+        # Outside all lambdas, the ids are copied by generated code and never boxed.
+        return F.flatten(F.flatten(_let(rare_ids, with_next_words)))
 
     return docs.withColumn("ids", outlined(F.make_valid_utf8("text"))).withColumn("ids", filled(F.col("ids")))
 
