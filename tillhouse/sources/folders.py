@@ -13,6 +13,8 @@ from contextvars import ContextVar
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+# For folders that nobody looks at before their writer has returned.
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _HIDDEN_NAME = r"/(\.|_[^/=]*(/|$))"
 
 
@@ -99,7 +101,7 @@ class WorkFolder(Folder):
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Write rows here and read them back, which cuts lineage and survives the loss of executors."""
         path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.options(**NO_SUCCESS_FILE).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:

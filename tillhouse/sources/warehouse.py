@@ -22,7 +22,7 @@ from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.model.tables import TABLES, TableSpec
 from tillhouse.operators.frames import union_all
 from tillhouse.session import configure
-from tillhouse.sources.folders import Folder, WorkFolder, temporary_folder, work_folder
+from tillhouse.sources.folders import NO_SUCCESS_FILE, Folder, WorkFolder, temporary_folder, work_folder
 
 Versions = Mapping[str, int]
 
@@ -308,7 +308,7 @@ class Table:
         observed = rows.observe(observation, *map(F.expr, measures)).selectExpr(*declared, *marker)
         if spec.sort_column:
             observed = observed.sortWithinPartitions(spec.partition_column, spec.sort_column)
-        observed.write.parquet(path, partitionBy=marker or spec.partition_column)
+        observed.write.options(**NO_SUCCESS_FILE).parquet(path, partitionBy=marker or spec.partition_column)
         return dict(observation.get)
 
     def _parts_in(self, folder: WorkFolder, base: TableState, label: str | None, is_mixed: bool) -> list[Part]:
