@@ -78,3 +78,8 @@ def test_a_vocabulary_must_cover_every_byte():
 def test_a_pattern_must_end_words_at_spaces():
     with pytest.raises(ValueError, match="doesn't end words"):
         Vocabulary("trailing", SINGLE_BYTES, r"\S+ ?|\s")
+
+
+def test_a_pattern_must_skip_nothing(spark):
+    with pytest.raises(Exception, match="skips characters"):
+        bpe.encode(documents(spark, [(1, "two words")]), Vocabulary("lossy", SINGLE_BYTES, r"\S+"))

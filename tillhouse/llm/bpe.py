@@ -201,8 +201,10 @@ def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndar
     for start, end in zip(calls, calls[1:]):
         words += words_of(distinct[start:end].tobytes().decode(), concurrent=False)
     words = pa.array(words, pa.binary())
-    coded, firsts = words.dictionary_encode(), np.searchsorted(offsets_of(byte_lengths(words)), bounds)
-    in_order = pa.ListArray.from_arrays(firsts, coded.indices).take(stretches.indices)
+    coded, word_bounds = words.dictionary_encode(), offsets_of(byte_lengths(words))
+    if word_bounds[-1] != bounds[-1]:
+        raise ValueError("The split pattern skips characters, so the text could not be decoded again")
+    in_order = pa.ListArray.from_arrays(np.searchsorted(word_bounds, bounds), coded.indices).take(stretches.indices)
     return coded.dictionary, in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
 
