@@ -121,14 +121,16 @@ class LandedStar:
 
         One scan looks for those among all rows, and the exceptions that remain can usually be broadcast.
         """
-        sightings = []
+        sightings, is_doubtful = [], F.lit(False)
         for entity in entities:
             key, makes_member = keys.business_key(entity), is_known(f"{entity}_id")
             if entity == "product":
                 makes_member &= key != keys.blank_key(entity)
             sightings.append({"entity": entity, "key": key, "makes_member": makes_member})
+            is_doubtful |= ~is_known(f"{entity}_id", keys.KEY_PARTS[entity][0])
         a_key = ["entity", "key"]
-        doubtful = materialize_if_large(wanted.select(as_rows(sightings)).where("NOT makes_member").distinct())
+        doubtful = wanted.select(as_rows(sightings), where=is_doubtful).where("NOT makes_member")
+        doubtful = materialize_if_large(doubtful.distinct())
         made = join_members(self.landing.select(as_rows(sightings)).where("makes_member"), doubtful, a_key, "left_semi")
         lacking = materialize_if_large(doubtful.join(made.distinct(), a_key, "left_anti"))
 
