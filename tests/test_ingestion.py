@@ -6,7 +6,6 @@ import os
 import random
 import sys
 from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
@@ -16,6 +15,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.plans import ingestion
 from tillhouse.plans.ingestion import REGISTRY, Intake, ingest, load_raw
 from tillhouse.plans.landing import standardize
+from tillhouse.sources import folders
 from tillhouse.sources.extracts import (
     PIECE_LINE_END,
     list_extracts,
@@ -25,7 +25,7 @@ from tillhouse.sources.extracts import (
     record_form,
     write_extracts,
 )
-from tillhouse.sources.folders import checkpoint_root, materialize
+from tillhouse.sources.folders import materialize
 from tillhouse.sources.journal import Journal
 
 
@@ -195,16 +195,17 @@ def test_empty_and_hidden_extracts_are_accounted_for(warehouse, drop):
         load_raw(warehouse, Intake(str(drop)))
 
 
-def test_a_second_file_costs_only_its_own_rows_and_leaves_no_intermediates(spark, warehouse, drop):
+def test_a_second_file_costs_only_its_own_rows_and_leaves_no_intermediates(warehouse, drop, tmp_path, monkeypatch):
+    scratch = tmp_path / "checkpoints"
+    monkeypatch.setattr(folders, "checkpoint_root", lambda _: str(scratch))
     deliver(drop, "a_off.csv", OFFLINE, range(2))
     ingest(warehouse, Intake(str(drop)))
-    scratch = Path(urlparse(checkpoint_root(spark)).path)
-    typed, intermediates = warehouse["offline_clean"].paths(), set(scratch.iterdir())
+    typed = warehouse["offline_clean"].paths()
     deliver(drop, "b_off.csv", OFFLINE, range(2, 3))
     ingest(warehouse, Intake(str(drop)))
 
     rebuilt = standardize(warehouse["offline_raw"].read(), OFFLINE)
-    assert set(typed) < set(warehouse["offline_clean"].paths()) and set(scratch.iterdir()) <= intermediates
+    assert set(typed) < set(warehouse["offline_clean"].paths()) and not list(scratch.iterdir())
     assert sorted(warehouse["offline_clean"].read().collect()) == sorted(rebuilt.collect()) and rebuilt.count() == 3
 
 
