@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, owners_of
-from tillhouse.llm.runtime import Batches, Columns, map_batches
+from tillhouse.llm.runtime import Batches, Columns, map_batches, releasing_memory
 from tillhouse.llm.text import byte_lengths, joined_bytes
 from tillhouse.llm.vocabulary import Vocabulary
 from tillhouse.llm.word_counts import frequent_words
@@ -51,7 +51,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, frequent: int = FREQUENT_WOR
 
     @F.arrow_udf(_OUTLINE)
     def outlined(texts: pa.Array) -> pa.Array:
-        return _outlines(texts, pattern, known.value)
+        with releasing_memory():
+            return _outlines(texts, pattern, known.value)
 
     def filled(outline: Column) -> Column:
         def with_next_words(rare_ids: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounded_slices, run_sums
-from tillhouse.llm.runtime import Batches, Columns, map_batches, prepare_workers
+from tillhouse.llm.runtime import Batches, Columns, map_batches, prepare_workers, releasing_memory
 from tillhouse.llm.text import byte_lengths, joined_bytes, text_blocks
 
 UNDETERMINED = "und"
@@ -129,7 +129,8 @@ class LanguageIdentifier:
 
         @F.arrow_udf("struct<lang_pred: string, score: double, bits_per_byte: double>")
         def identified(texts: pa.Array) -> pa.Array:
-            return shared.value._verdicts(texts)
+            with releasing_memory():
+                return shared.value._verdicts(texts)
 
         return identified("text")
 

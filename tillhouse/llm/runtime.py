@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -45,6 +46,14 @@ def _ship_to(context: SparkContext) -> None:
     context.addPyFile(f"{folder.path}/{folder.name}.zip")
 
 
+@contextmanager
+def releasing_memory() -> Iterator[None]:
+    """Hand freed memory back afterwards. Workers are kept for later tasks, and idle ones would hold their peak."""
+    yield
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
@@ -55,8 +64,8 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterator[Columns]], d
     schema = arrow_schema(ddl)
 
     def typed(batches: Batches) -> Batches:
-        for columns in work(batches):
-            yield pa.RecordBatch.from_pydict(columns, schema)
+        with releasing_memory():
+            yield from (pa.RecordBatch.from_pydict(columns, schema) for columns in work(batches))
 
     return rows.mapInArrow(typed, ddl)
 
@@ -72,7 +81,8 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table],
     schema = arrow_schema(ddl)
 
     def typed(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pydict(work(group), schema)
+        with releasing_memory():
+            return pa.Table.from_pydict(work(group), schema)
 
     return rows.groupBy(*keys).applyInArrow(typed, ddl)
 
