@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import string
 from collections import Counter
 
 import pytest
@@ -51,6 +52,28 @@ def test_odd_rows_encode_alike_whether_their_words_are_frequent_or_not(spark, vo
         assert row.ids == encode(row.text) and row.decoded == (row.text or "").encode()
 
 
+def test_long_words_equal_tiktoken_whether_or_not_their_windows_agree(spark, vocabulary):
+    draw = random.Random(2)
+
+    def letters(count: int) -> str:
+        return "".join(draw.choices(string.ascii_lowercase, k=count))
+
+    # Made-up words. Windows that begin within a repetition cut it out of step, so wider ones have to be tried.
+    pieces = [piece.decode() for piece in vocabulary.ranks if piece.isalpha() and len(piece) > 8]
+    words = [letters(count) for count in (*range(126, 196), 100_000)]
+    words += [letters(41) + unit * count + letters(41) for unit in ("a", "ha", "ing") for count in (45, 333, 9001)]
+    words += ["x" + "o" * 9001, "".join(draw.choices(pieces, k=400)), "".join(draw.choices("日本語の文章é", k=3000))]
+    rows = table(spark, "word binary", [(word.encode(),) for word in words])
+    found = dict(rows.select(F.col("word").cast("string"), bpe.word_ids(F.col("word"), vocabulary)).collect())
+    assert found == dict(zip(words, map(plain_encoder(vocabulary), words)))
+
+
+def test_a_word_whose_windows_never_agree_is_merged_whole(spark):
+    tiny = Vocabulary("tiny", SINGLE_BYTES | {b"xa": 256, b"aa": 257})
+    word = table(spark, "word binary", [(b"x" + b"a" * 20_001,)])
+    assert word.select(bpe.word_ids(F.col("word"), tiny)).first()[0] == [256] + [257] * 10_000
+
+
 def test_the_leftmost_of_tied_pairs_merges_first_and_a_whole_word_needs_no_merges(spark):
     tiny = Vocabulary("tiny", SINGLE_BYTES | {b"aa": 256, b"xyz": 257})
     words = table(spark, "word binary", [(b"aaa",), (b"xyz",), (b"xyzz",), (b"a" * 101,)])

@@ -36,6 +36,9 @@ FREQUENT_WORDS = 500_000
 _RANK_BUCKETS = 1 << 14
 # Merging one pair at a time is quadratic. Words with more parts merge all pairs of the best rank at once.
 _MANY_PARTS = 64
+# Longer words are merged in windows. These overlaps, in bytes, are tried until the windows agree at every seam.
+_LONG_WORD_BYTES = 128
+_OVERLAPS = (32, 256, 4096)
 # Runs of known ids, the document's other words, and which of them follows each run but the last.
 _OUTLINE = "struct<runs: array<array<int>>, rare_words: array<binary>, gaps: array<int>>"
 
@@ -103,10 +106,32 @@ class _Word:
 
     def ids(self) -> Column:
         start, end = F.lit(1), F.length(self.digits) + 1
-        bytewise = F.sequence(start, end, F.lit(2))
-        merged = F.aggregate(bytewise, self._ranked(bytewise), self._step, self._part_ids)
+        is_short = F.length(self.digits) <= 2 * _LONG_WORD_BYTES
+        merged = F.when(is_short, self._merged(start, end, self._rank)).otherwise(self._long_word_ids(end))
         return _let(self._rank(start, end), lambda own: F.when(own.isNull(), merged).otherwise(F.array(own)))
 
+    def _merged(self, start: Column, end: Column, describe: Callable[[Column, Column], Column]) -> Column:
+        """Merge a stretch of the word on its own, and describe each part that is left by its start and end."""
+
+        def parts(state: Column) -> Column:
+            cuts = state["cuts"]
+            return F.transform(F.array_remove(cuts, start), lambda cut, place: describe(cuts[place], cut))
+
+        bytewise = F.sequence(start, end, F.lit(2))
+        return F.aggregate(bytewise, self._ranked(bytewise), self._step, parts)
+
+    def _long_word_ids(self, end: Column) -> Column:
+        """Merge windows that overlap by half, in time linear in their number. The last try has only one window."""
+
+        def attempt(found: Column, overlap: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.greatest(end - overlap - 1, F.lit(1)), overlap)
+            windows = F.transform(starts, lambda start: self._merged(start, F.least(start + 2 * overlap, end), _span))
+            return F.coalesce(found, _let(windows, _stitched))
+
+        overlaps = F.array(*(F.lit(2 * overlap) for overlap in _OVERLAPS), F.length(self.digits))
+        spans = F.aggregate(overlaps, F.lit(None).cast("array<bigint>"), attempt)
+        return F.transform(spans, lambda span: self._rank(*_ends_of(span)))
+
     def _rank(self, start: Column, end: Column) -> Column:
         piece = F.substring(self.digits, start, end - start)
         return _let(piece, lambda piece: self.rank_map[F.crc32(piece).bitwiseAND(_RANK_BUCKETS - 1)][piece])
@@ -145,9 +170,32 @@ class _Word:
         pairs = F.flatten(F.zip_with(firsts, lasts, lambda first, last: F.sequence(first, last, F.lit(2))))
         return self._ranked(F.array_except(cuts, F.transform(pairs, lambda place: cuts[place + 1])))
 
-    def _part_ids(self, state: Column) -> Column:
-        cuts = state["cuts"]
-        return F.transform(F.array_remove(cuts, 1), lambda end, place: self._rank(cuts[place], end))
+
+def _span(start: Column, end: Column) -> Column:
+    """A part's place in its word as one number, which sorts by the start."""
+    return F.shiftleft(start.cast("bigint"), 32) + end
+
+
+def _ends_of(span: Column) -> tuple[Column, Column]:
+    return F.shiftright(span, 32).cast("int"), span.bitwiseAND(0x7FFFFFFF).cast("int")
+
+
+def _stitched(windows: Column) -> Column:
+    """The spans of a word, passing from each window to the next at a part that both have; null if two share none.
+
+    This is exact. The first merge across a cut would also happen if the two parts at that cut stood alone, and so
+    in any window that has them both. But all neighbours in the result are neighbours in some window.
+    """
+
+    def between(seams: Column) -> Column:
+        def own(spans: Column, place: Column) -> Column:
+            first, beyond = F.get(seams, place - 1), F.get(seams, place)
+            return F.filter(spans, lambda span: ~((span < first) | (span >= beyond)).eqNullSafe(True))
+
+        return F.when(F.forall(seams, F.isnotnull), F.flatten(F.transform(windows, own)))
+
+    later = F.slice(windows, 2, F.size(windows) - 1)
+    return _let(F.transform(later, lambda spans, place: F.array_min(F.array_intersect(windows[place], spans))), between)
 
 
 def _state(cuts: Column, ranks: Column) -> Column:
