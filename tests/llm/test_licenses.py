@@ -5,14 +5,27 @@ from __future__ import annotations
 import hashlib
 import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from tests.comparison import plan_of
 from tests.llm.made_up import documents, odd_documents, table, with_clashing_columns
 from tillhouse.llm import queries
-from tillhouse.llm.known_licenses import MIT, known_texts
+from tillhouse.llm.known_licenses import DIGESTS, MIT, known_texts
 from tillhouse.llm.licenses import read_catalog, scan_licenses
 
 CATALOG = "license_id string, text string"
+# Where Debian and its derivatives keep licence texts, and the files there that are not named by their SPDX id.
+PUBLISHED = Path("/usr/share/common-licenses")
+FILE_NAMES = {
+    "Artistic-1.0-Perl": "Artistic",
+    "GPL-1.0": "GPL-1",
+    "GPL-2.0": "GPL-2",
+    "GPL-3.0": "GPL-3",
+    "LGPL-2.0": "LGPL-2",
+    "LGPL-3.0": "LGPL-3",
+}
 NOTICES = {
     "All rights reserved.": "LicenseRef-All-Rights-Reserved",
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
@@ -31,9 +44,28 @@ def test_every_known_text_is_recognised_as_itself(spark):
     assert license_ids(spark, texts) == list(ids)
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="This system has no folder of licence texts")
+def test_long_licences_are_recognised_by_their_digests(spark):
+    ids = [license_id for license_id, _ in DIGESTS]
+    texts = [(PUBLISHED / FILE_NAMES.get(license_id, license_id)).read_text() for license_id in ids]
+    apache = texts[ids.index("Apache-2.0")]
+    filled_in = apache.replace("[yyyy] [name of copyright owner]", "2020 Nobody").upper()
+    shortened = [apache.partition(ending)[0] for ending in ("APPENDIX:", "END OF TERMS")]
+    altered = apache.replace("royalty-free", "paid")
+    assert license_ids(spark, [*texts, filled_in, *shortened, altered]) == [*ids, *["Apache-2.0"] * 3, None]
+
+
+def test_a_catalog_row_without_a_text_counts_by_its_digest(spark):
+    digest = scan_licenses(documents(spark, [(1, "Use it.")])).first().digest
+    rows = [("a", "Keep it.", digest), ("b", None, digest), ("c", None, None)]
+    catalog = table(spark, f"{CATALOG}, canonical_digest string", rows)
+    assert license_ids(spark, ["keep it", "USE IT", None], catalog) == ["a", "b", None]
+
+
 def test_case_layout_punctuation_copyright_lines_and_spelling_do_not_matter(spark):
     same = [
         MIT.upper(),
+        f"\n# Copyright The Nobody Foundation and contributors\n{MIT}",
         *(textwrap.fill(MIT, width, break_long_words=False) for width in (1, 30, 72)),
         textwrap.indent(f"Copyright (C) 1999-2024 Nobody\nAll rights reserved.\n{MIT}", " * ").replace("\n", "\r\n"),
         f"The MIT Licence (MIT)\n\n© Someone\n(c) 2001 Another\nCopyright <year> <holder>\n{MIT}",

@@ -1,4 +1,4 @@
-"""The built-in catalog: short public licences in full, and one-line notices for these and for longer ones."""
+"""The built-in catalog: short public licences in full, long ones by their digests, and one-line notices."""
 
 from __future__ import annotations
 
@@ -84,7 +84,7 @@ an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express o
 specific language governing permissions and limitations under the License.
 """
 
-# SPDX ids with their texts. The BSD clauses come numbered or bulleted.
+# SPDX ids with their texts. The BSD clauses come numbered or bulleted, and ISC has an older wording.
 TEXTS = {
     "0BSD": [_ISC_FAMILY.format(condition="")],
     "Apache-2.0": [_APACHE_HEADER],
@@ -93,17 +93,37 @@ TEXTS = {
         _BSD_FAMILY.format("1.", "2.", f"3. {_BSD_THIRD_CLAUSE}"),
         _BSD_FAMILY.format("*", "*", f"* {_BSD_THIRD_CLAUSE}"),
     ],
-    "ISC": [_ISC_FAMILY.format(condition=_ISC_CONDITION)],
+    "ISC": [_ISC_FAMILY.format(condition=_ISC_CONDITION).replace("and/or", word) for word in ("and/or", "and")],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
     "MIT": [MIT],
     "Zlib": [_ZLIB],
 }
 
+# SPDX ids of long licences with the digests that scan_licenses gives their published texts. Apache-2.0 is listed
+# in full, without its appendix, and without the closing line before that.
+DIGESTS = [
+    ("Apache-2.0", "8f51ba8004cece4e9d5f77fc6497659790f5e4ca8bc9b063bfdb39f261c78d01"),
+    ("Apache-2.0", "d85e2fc8d2b2e4dd37900d94ad901578accae3057522a61d865f1d2a5ea6157a"),
+    ("Apache-2.0", "9af50204404b193600598039fdfe2c7ea630aac23fce5d224a1c0ca02b2428c7"),
+    ("Artistic-1.0-Perl", "e963bc30f4d3c45f45030c34409ee37315564625649c1394e32bb5ddd99e01b2"),
+    ("CC0-1.0", "de4b88a2c819a4661af54f735069ed878216da8b4992b919b84afa18cfc0e54c"),
+    ("GFDL-1.2", "610a138d87da06825fd88410f8b5de6e6d73095bf2cce810bd5b4d0941534083"),
+    ("GFDL-1.3", "b5e307004380d05e7d0e039a9c4d1f3c7c3da7c81fa630832109ba92f6f1a962"),
+    ("GPL-1.0", "160c74cee4013ca5418bd3648b4e205c6e0d38b5507407deffe7f5a5a9f31b60"),
+    ("GPL-2.0", "652aa03b0e13f5393ad2f49e9e203ef509d88747d904ab36b7ff23bc92c4a6f6"),
+    ("GPL-3.0", "eaab5d82fdcca441d83a1913bbf07e4de3a739e190578c0bffde24f84e93bb2a"),
+    ("LGPL-2.0", "5df277a264b0db9f656dea052fa76d8fbe46620768b01b8f09f76ef719771d95"),
+    ("LGPL-2.1", "659bfcbba21e743ae02dd4d5518f6bf275275dfe701b5ff9c9b8d21e24d85589"),
+    ("LGPL-3.0", "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be"),
+    ("MPL-1.1", "ec2505010c58b36183acaffa047c9588d0c5f52ad0f82d1788e779cac50f2c0e"),
+    ("MPL-2.0", "0c0e48da106b389986ac108e2ee0ad1c64670b63f2fbe0703edcbaedb049daa8"),
+]
+
 # SPDX ids with the names under which titles and notices cite them.
 NAMES = {
     "0BSD": ["BSD Zero Clause License"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0", "AGPLv3"],
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache Software License 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "CC-BY-4.0": ["Creative Commons Attribution 4.0 International License"],
@@ -141,6 +161,7 @@ def known_texts() -> list[tuple[str, str]]:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The catalog as rows of ``license_id`` and ``text``, to which a team can add its own."""
+    """The catalog as rows of ``license_id`` and ``text`` or ``canonical_digest``, to which a team can add its own."""
     records = [{"license_id": license_id, "text": text} for license_id, text in known_texts()]
-    return literal_rows(spark, records, "license_id string, text string")
+    records += [{"license_id": license_id, "canonical_digest": digest} for license_id, digest in DIGESTS]
+    return literal_rows(spark, records, "license_id string, text string, canonical_digest string")

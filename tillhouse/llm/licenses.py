@@ -53,6 +53,8 @@ EQUIVALENT_SPELLINGS = {
 # A lower-cased line that claims a copyright. A wrapped line that merely begins with the word, or a list item
 # '(c)', doesn't fit, since a sign, a year or a placeholder has to follow.
 _COPYRIGHT_LINE = r"^[^\p{L}\p{N}]*?(?:copyright[\s:]*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)\s*\d{4})"
+# The first line of a text is not wrapped from another, so there the word alone makes the claim.
+_OPENING_CLAIM = r"\A[^\p{L}\p{N}]*+copyright [^\r\n]*+(?=[\r\n])"
 # On a line of its own, this belongs to the copyright notice and not to the licence.
 _RESERVATION = "all rights reserved"
 
@@ -62,15 +64,13 @@ def scan_licenses(docs: DataFrame, catalog: DataFrame | None = None) -> DataFram
 
     ``license_id`` names the licence that the entire text is. ``notice_ids`` lists, sorted, those that some entire
     line is, as in 'Released under the MIT License.' The ``catalog`` has rows of ``license_id`` and ``text``, and
-    defaults to the built-in one; if several of its ids have one text, ``license_id`` is the first by name.
+    defaults to the built-in one; if several of its ids have one text, ``license_id`` is the first by name. A row
+    without a text may give a ``canonical_digest`` instead, which is the ``digest`` that this scan reports for it.
 
     A null or empty text has the digest of nothing and matches nothing. Rows with the same id, or none, and the same
     canonical text are reported once. Other columns are ignored.
     """
-    known = _with_lines(known_licenses(docs.sparkSession) if catalog is None else catalog, "license_id")
-    known = known.where(F.col("license_id").isNotNull() & (F.size("lines") > 0))
-    known = known.select("license_id", _text_digest(F.col("lines")).alias("passage"))
-
+    known = _known_passages(known_licenses(docs.sparkSession) if catalog is None else catalog)
     texts = _with_lines(docs, "doc_id").withColumn("digest", _text_digest(F.col("lines")))
     digests = F.concat(F.array("digest"), F.transform("lines", lambda line: F.sha2(line, 256)))
     passages = texts.select("doc_id", "digest", F.posexplode_outer(digests).alias("place", "passage"))
@@ -100,10 +100,21 @@ def canonical_lines(text: Column) -> Column:
         return F.trim(F.array_join(F.transform(F.split(line, r"[^\p{L}\p{N}]+"), respelled), " "))
 
     lowered = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit(" & "), F.lit(" and "))
-    lines = F.filter(F.split(lowered, r"[\r\n]"), lambda line: ~line.rlike(_COPYRIGHT_LINE))
+    lines = F.split(F.regexp_replace(lowered, _OPENING_CLAIM, ""), r"[\r\n]")
+    lines = F.filter(lines, lambda line: ~line.rlike(_COPYRIGHT_LINE))
     return F.array_remove(F.transform(lines, words), "")
 
 
+def _known_passages(catalog: DataFrame) -> DataFrame:
+    named = catalog.where(F.col("license_id").isNotNull())
+    texts = _with_lines(named, "license_id").where(F.size("lines") > 0)
+    passages = texts.select("license_id", _text_digest(F.col("lines")).alias("passage"))
+    if "canonical_digest" not in catalog.columns:
+        return passages
+    given = F.col("canonical_digest").cast("string").alias("passage")
+    return passages.unionByName(named.where(F.col("text").isNull()).select("license_id", given))
+
+
 def _with_lines(rows: DataFrame, key: str) -> DataFrame:
     # As the output of a generator, the lines are computed once however often they are used or filtered on.
     return rows.select(key, F.explode_outer(F.array(canonical_lines(F.col("text")))).alias("lines"))
