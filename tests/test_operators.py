@@ -14,7 +14,7 @@ from tests.made_up import OPEN_END
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.dedup import best_per_key, first_per_key, top_per_group
 from tillhouse.operators.history import join_as_of, versions_from_observations
-from tillhouse.operators.joins import Join, join_all, join_members
+from tillhouse.operators.joins import Join, join_all, join_many_to_many, join_members
 from tillhouse.operators.numbering import with_consecutive_ids, with_shifted_ids, with_surrogates
 from tillhouse.operators.running import count_before, max_before, min_after, with_running
 
@@ -71,6 +71,16 @@ def test_salting_spreads_a_hot_key_over_tasks(spark, settings, skewed):
     assert max(row["count"] for row in sizes) < 0.15 * 30_000
 
 
+def test_a_many_to_many_join_spreads_the_hot_keys_of_both_sides(spark, settings, skewed):
+    settings(NO_BROADCAST | {"spark.sql.shuffle.partitions": "32"})
+    others = skewed.select((F.col("key") + 1).cast("int").alias("key"), F.col("id").alias("other"))
+    found = join_many_to_many(skewed, others, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter(row[:3] for row in found) == Counter(skewed.join(others, "key").collect())
+    for hot in (7, 8):
+        sizes = Counter(row.task for row in found if row.key == hot)
+        assert max(sizes.values()) < 0.2 * sizes.total()
+
+
 def test_small_members_are_broadcast_without_salt(spark, skewed):
     plan = plan_of(join_members(skewed, spark.range(10).toDF("key"), ["key"]))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

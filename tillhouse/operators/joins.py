@@ -68,7 +68,7 @@ def join_all(rows: DataFrame, joins: Sequence[Join], keys_like: DataFrame | None
     ``keys_like`` may name a frame that is cheaper to scan than ``rows`` and has the same hot keys. The
     salt reads every column of ``rows``, so select the needed ones first.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _shuffle_tasks(rows)
     large = {index: join for index, join in enumerate(joins) if not fits_broadcast(join.members)}
     if large and fits_broadcast(rows):
         narrowed = (_narrowed(join, rows) if index in large else join for index, join in enumerate(joins))
@@ -88,11 +88,27 @@ def join_members(rows: DataFrame, members: DataFrame, on: Sequence[str], how: st
     return join_all(rows, [Join(members, on, how)])
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be frequent on either side. Those frequent on the right are spread from it."""
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, list(on))
+    (hot,) = _hot_keys(right, [Join(left, on)], _shuffle_tasks(right))
+    if not hot:
+        return join_members(left, right, on, "inner")
+    is_hot = _is_hot(right, on, hot)
+    calm = join_members(left.where(~is_hot), right.where(~is_hot), on, "inner")
+    return calm.unionByName(join_members(right.where(is_hot), left.where(is_hot), on, "inner"))
+
+
 def only_new(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch with unique keys that have no stored counterpart."""
     return join_all(batch, [Join(stored.select(*keys), keys, "left_anti", unique_rows=True)])
 
 
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _narrowed(join: Join, rows: DataFrame) -> Join:
     wanted = Join(rows.select(*join.on), join.on, "left_semi", join.nulls_equal)
     return replace(join, members=_plain(join.members, wanted))
@@ -109,9 +125,14 @@ def _hot_keys(rows: DataFrame, joins: Sequence[Join], tasks: int) -> list[list[i
     return [[key["item"] for key in keys if key["count"] >= threshold] for keys in frequent]
 
 
+def _is_hot(sketched: DataFrame, on: Sequence[str], hot_hashes: list[int]) -> Column:
+    """A test for either side of a join. Hashes depend on types, so keys take those of the side that was sketched."""
+    key_types = dict(sketched.dtypes)
+    return F.xxhash64(*(F.col(name).cast(key_types[name]) for name in on)).isin(hot_hashes)
+
+
 def _salted(rows: DataFrame, join: Join, hot_hashes: list[int], salts: int) -> DataFrame:
-    key_types = dict(rows.dtypes)
-    is_hot = F.xxhash64(*(F.col(name).cast(key_types[name]) for name in join.on)).isin(hot_hashes)
+    is_hot = _is_hot(rows, join.on, hot_hashes)
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     members = join.members.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     rows = rows.withColumn("_salt", F.when(is_hot, F.col("_spread")).otherwise(0))

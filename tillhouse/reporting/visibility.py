@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.model.tables import AUDIT, DIMENSIONAL, TABLES
 from tillhouse.operators.dedup import top_per_group
 from tillhouse.operators.frames import literal_rows, union_all
-from tillhouse.operators.joins import join_members
+from tillhouse.operators.joins import join_many_to_many, join_members
 from tillhouse.sources.journal import Journal
 from tillhouse.sources.warehouse import Warehouse
 
@@ -65,11 +65,11 @@ def visible_employees(sessions: DataFrame, versions: DataFrame, by_position: Dat
         "session_id", _setting("current_employee_src_id").alias("employee_src_id"), positions.alias("positions")
     )
     position_grants = grants.select("session_id", F.explode("positions").alias("employee_position"))
-    own = join_members(versions, grants, ["employee_src_id"], "inner").where(
+    own = join_many_to_many(versions, grants, ["employee_src_id"]).where(
         ~F.array_contains("positions", F.col("employee_position")).eqNullSafe(True)
     )
     shared = versions if by_position is None else by_position
-    visible = union_all([join_members(shared, position_grants, ["employee_position"], "inner"), own])
+    visible = union_all([join_many_to_many(shared, position_grants, ["employee_position"]), own])
     return visible.select("session_id", *versions.columns)
 
 
@@ -78,13 +78,13 @@ def visible_customers(sessions: DataFrame, customers: DataFrame) -> DataFrame:
     logins = sessions.where(F.col("role_name") == CUSTOMER_ROLE).select(
         "session_id", _setting("current_customer_id_nk").alias("customer_id_nk")
     )
-    return join_members(customers, logins, ["customer_id_nk"], "inner").select("session_id", *customers.columns)
+    return join_many_to_many(customers, logins, ["customer_id_nk"]).select("session_id", *customers.columns)
 
 
 def visible_transactions(sessions: DataFrame, customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """The sales of the customers that each session may see."""
     own = visible_customers(sessions, customers.select("customer_id", "customer_id_nk")).drop("customer_id_nk")
-    return join_members(transactions, own, ["customer_id"], "inner").select("session_id", *transactions.columns)
+    return join_many_to_many(transactions, own, ["customer_id"]).select("session_id", *transactions.columns)
 
 
 def latest_per_session(visible: DataFrame, limit: int = 20) -> DataFrame:
