@@ -98,6 +98,13 @@ def test_clean_documents_stay_with_all_their_columns(spark):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [2, 2, 3]
 
 
+def test_a_clean_row_stays_beside_a_contaminated_one_with_the_same_id_or_none(spark):
+    clean = [(1, "clean"), (1, "clean"), (1, None), (None, "also clean"), (2, "alone")]
+    docs = with_clashing_columns(documents(spark, [*clean, *((doc_id, "secret answer") for doc_id in (1, None, 3))]))
+    kept = drop_contaminated(docs, table(spark, ITEMS, [(1, "Secret answer")]))
+    assert kept.columns == docs.columns and Counter(row[:2] for row in kept.collect()) == Counter(clean)
+
+
 def test_either_table_may_be_empty(spark):
     assert contamination(documents(spark, []), table(spark, ITEMS, [(1, "words")])).isEmpty()
     found = contamination(documents(spark, [(1, "words"), (2, None)]), table(spark, ITEMS, []))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.positional_index import PositionalIndex
-from tillhouse.operators.joins import Join, join_all
+from tillhouse.llm.selection import having_ids, lacking_ids
 from tillhouse.sources.folders import materialize, temporary_folder
 
 WINDOW_WORDS = 13
@@ -37,11 +37,17 @@ def judged(found: DataFrame, one_hit_in: int = ONE_HIT_IN) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The other documents, with all their columns. Rows that share an id, or have none, stay or go together."""
-    flagged = contamination(docs, benchmark, window_words).where("contaminated").select("doc_id").distinct()
-    # As one struct, the columns cannot clash with those that the join adds.
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return join_all(rows, [Join(materialize(flagged), ["doc_id"], "left_anti", nulls_equal=True)]).select("row.*")
+    """The clean rows, with all their columns. Each is judged by its own text, even if its id is null or repeated."""
+    ids = contamination(docs, benchmark, window_words).groupBy("doc_id")
+    ids = ids.agg(F.bool_or("contaminated").alias("flagged"), F.bool_or(~F.col("contaminated")).alias("partly_clean"))
+    flagged = materialize(ids.where("flagged"))
+    kept, mixed = lacking_ids(docs, flagged), flagged.where("partly_clean")
+    if mixed.isEmpty():
+        return kept
+    # These ids don't tell the clean rows from the others, so their rows are judged again under numbers of their own.
+    rows = having_ids(docs, mixed).select(F.struct("*").alias("row"))
+    numbered = materialize(rows.withColumn("doc_id", F.monotonically_increasing_id())).select("*", "row.text")
+    return kept.unionByName(drop_contaminated(numbered, benchmark, window_words).select("row.*"))
 
 
 def _covered_words(spans: Column) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillhouse.llm.runtime import Batches, Columns, map_batches, map_groups
+from tillhouse.llm.selection import having_ids, lacking_ids
 from tillhouse.llm.text import each_utf8
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.frames import union_all
@@ -99,11 +100,10 @@ def drop_near_duplicates(
     leads = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads")
     ids = groups.groupBy("doc_id").agg(leads, F.count("*").alias("rows"))
     affected = materialize(ids.where(~F.col("leads") | (F.col("rows") > 1)).drop("rows"))
-    kept = docs.join(affected, "doc_id", "left_anti").to(docs.schema)
-    repeated_leaders = affected.where("leads")
+    kept, repeated_leaders = lacking_ids(docs, affected), affected.where("leads")
     if repeated_leaders.isEmpty():
         return kept
-    rows = docs.join(repeated_leaders, "doc_id", "left_semi").select("doc_id", "text", F.struct("*").alias("row"))
+    rows = having_ids(docs, repeated_leaders).select("doc_id", "text", F.struct("*").alias("row"))
     chosen = rows.groupBy("doc_id").agg(F.min_by("row", F.struct("text")).alias("row"))
     return kept.unionByName(chosen.select("row.*"))
 
