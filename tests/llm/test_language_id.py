@@ -108,3 +108,11 @@ def test_without_labels_nothing_is_identified_but_no_text_is_lost(spark):
     assert {row.lang_pred for row in untrained.identify(docs).collect()} == {"und"}
     assert [row.doc_id for row in untrained.keep_identified(docs).collect()] == [1]
     assert untrained.identify(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("training", [TRAINING, []], ids=["trained", "untrained"])
+def test_a_stored_model_judges_as_the_fitted_one_does(spark, tmp_path, training):
+    fitted, docs = LanguageIdentifier.fit(documents(spark, training), order=2), documents(spark, odd_documents())
+    fitted.save(f"{tmp_path}/model")
+    loaded = LanguageIdentifier.load(spark, f"{tmp_path}/model")
+    assert loaded.identify(docs).collect() == fitted.identify(docs).collect()

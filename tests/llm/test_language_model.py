@@ -16,6 +16,7 @@ from tillhouse.llm import queries
 from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.language_model import LanguageModel
 from tillhouse.llm.recurrent import Network, Shape
+from tillhouse.sources.folders import discarding_intermediates
 
 SMALL = Shape(hidden=5, embedding=3, classes=4, class_size=6)
 END = 0
@@ -128,3 +129,13 @@ def test_without_training_rows_every_token_is_unknown(spark):
     (row,) = model.score(documents(spark, [(1, "two words")])).collect()
     assert (model.tokens, row.n_tokens, row.n_known, row.base_score) == (0, 3, 0, 0) and row.score < 0
     assert model.score(documents(spark, [])).isEmpty()
+
+
+def test_a_stored_model_scores_alike_after_its_intermediates_are_gone(spark, tmp_path):
+    docs = documents(spark, enumerate([None, "unseen", *(prose(seed, 80) for seed in range(20))]))
+    with discarding_intermediates():
+        fitted = LanguageModel.fit(docs.where("doc_id > 5"), SMALL, frequent=30)
+        fitted.save(f"{tmp_path}/model")
+        expected = sorted(fitted.score(docs).collect())
+    found = sorted(LanguageModel.load(spark, f"{tmp_path}/model").score(docs).collect())
+    assert np.array(found) == pytest.approx(np.array(expected))

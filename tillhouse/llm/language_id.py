@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounded_slices, run_sums
-from tillhouse.llm.runtime import Batches, Columns, map_batches, prepare_workers, releasing_memory
+from tillhouse.llm.runtime import Batches, Columns, arrow_schema, map_batches, prepare_workers, releasing_memory
 from tillhouse.llm.text import byte_lengths, joined_bytes, text_blocks
 
 UNDETERMINED = "und"
@@ -32,6 +32,8 @@ MIN_SCORE = 0.5
 # UTF-8 never uses this byte. It fills the context before a text's first bytes, and costs nothing itself.
 _PADDING = 0xFF
 _BYTES_AT_ONCE = 1 << 21
+_LEVELS = """lang string, depth int, grams array<bigint>, byte_bits array<double>,
+    contexts array<bigint>, escape_bits array<double>"""
 
 
 @dataclass(frozen=True)
@@ -97,6 +99,35 @@ class LanguageIdentifier:
         languages = counts.set_index("gram").groupby("lang")["count"]
         return cls(order, {lang: ContextTree.of(grams, order) for lang, grams in languages})
 
+    def save(self, path: str) -> None:
+        """Store the trees in a new folder, as a Parquet table with one row per language and depth."""
+        levels = [
+            {
+                "lang": lang,
+                "depth": depth,
+                "grams": coded.index.to_numpy(),
+                "byte_bits": coded.to_numpy(),
+                "contexts": escaped.index.to_numpy(),
+                "escape_bits": escaped.to_numpy(),
+            }
+            for lang, tree in self.trees.items()
+            for depth, (coded, escaped) in enumerate(zip(tree.byte_bits, tree.escape_bits))
+        ]
+        SparkSession.active().createDataFrame(pa.Table.from_pylist(levels, arrow_schema(_LEVELS))).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageIdentifier:
+        """The model that :meth:`save` stored. It gives the same code lengths."""
+        levels = spark.read.parquet(path).toArrow().sort_by("depth").to_pandas()
+        trees = {
+            lang: ContextTree(
+                list(map(pd.Series, own["byte_bits"], own["grams"])),
+                list(map(pd.Series, own["escape_bits"], own["contexts"])),
+            )
+            for lang, own in levels.groupby("lang")
+        }
+        return cls(max(levels["depth"], default=ORDER), trees)
+
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``bits_per_byte`` from ``text`` alone, replacing columns of these names.
 

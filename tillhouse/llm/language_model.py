@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import run_sums
@@ -90,18 +90,42 @@ class LanguageModel:
         ddl = "word binary, ending int, count bigint"
         counts = map_batches(docs.select("text"), lambda batches: _count_tokens(batches, groups), ddl)
         counts = materialize(counts.groupBy("word", "ending").agg(F.sum("count").alias("count")))
+        model = cls._untrained(counts, shape, frequent)
+        draw, drawn = F.pmod(F.xxhash64("doc_id"), F.lit(sum(share for share, _ in schedule))), 0
+        for share, rate in schedule:
+            phase = docs.where(draw.between(drawn, drawn + share - 1))
+            model = replace(model, network=_mixed(phase, model.lexicon, model.network, rate))
+            drawn += share
+        return model
+
+    def save(self, path: str) -> None:
+        """Store the model in a new folder. The network is written last, so a half-written model cannot be loaded."""
+        self.counts.write.parquet(f"{path}/counts")
+        network = {
+            "shape": [astuple(self.network.shape)],
+            "frequent": [len(self.lexicon.value.words) - 1],
+            "weights": [self.network.vector],
+        }
+        self.counts.sparkSession.createDataFrame(pa.table(network)).write.parquet(f"{path}/network")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that :meth:`save` stored. It gives the same scores, and its counts stay a table in that folder."""
+        stored = spark.read.parquet(f"{path}/network").first()
+        network = Network(Shape(*stored.shape), np.array(stored.weights))
+        model = cls._untrained(spark.read.parquet(f"{path}/counts"), network.shape, stored.frequent)
+        return replace(model, network=network)
+
+    @classmethod
+    def _untrained(cls, counts: DataFrame, shape: Shape, frequent: int) -> LanguageModel:
+        """All that follows from the counts alone."""
+        groups = shape.symbols // 2
         tokens, distinct = np.zeros((2, groups), np.int64)
         for ending, *totals in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
             tokens[ending], distinct[ending] = totals
         lexicon = _lexicon(counts, tokens + SMOOTHING * (distinct + 1), shape.symbols - groups, frequent)
-
-        shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-        network = Network.untrained(shape, lexicon.masses)
-        draw, drawn = F.pmod(F.xxhash64("doc_id"), F.lit(sum(share for share, _ in schedule))), 0
-        for share, rate in schedule:
-            network = _mixed(docs.where(draw.between(drawn, drawn + share - 1)), shared, network, rate)
-            drawn += share
-        return cls(counts, int(tokens.sum()), int(distinct.sum()), shared, network)
+        shared = counts.sparkSession.sparkContext.broadcast(lexicon)
+        return cls(counts, int(tokens.sum()), int(distinct.sum()), shared, Network.untrained(shape, lexicon.masses))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity`` of every row.

@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.urls import host_of, path_of
@@ -39,6 +39,12 @@ class Rule:
         if self.verdict not in (ALLOW, BLOCK):
             raise ValueError(f"A verdict is '{ALLOW}' or '{BLOCK}', not '{self.verdict}'")
 
+    @classmethod
+    def named(cls, verdict: str, name: str) -> Rule:
+        """The rule for a name like 'example.com/en/'. A bare host stands for all paths that begin with '/'."""
+        host, _, path = name.partition("/")
+        return cls(verdict, host.lower(), f"/{path}")
+
     @property
     def name(self) -> str:
         return self.host + self.path
@@ -70,7 +76,16 @@ class UrlFilter:
             label = F.col("blocked").cast("double").alias("label")
             # A freshly fitted model refers to the session, which cannot be sent to tasks once it has observed metrics.
             Pipeline(stages=stages).fit(_described(examples, label)).save(f"{scratch.path}/model")
-            return cls(PipelineModel.load(f"{scratch.path}/model"))
+            return cls.load(spark, f"{scratch.path}/model")
+
+    def save(self, path: str) -> None:
+        """Store the classifier in a new folder, as a Spark ML pipeline."""
+        self.model.save(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> UrlFilter:
+        """The classifier that :meth:`save` stored."""
+        return cls(PipelineModel.read().session(spark).load(path))
 
     def judge(self, pages: DataFrame, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
         """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_probability`` for every row's ``url``.
