@@ -33,7 +33,7 @@ ROWS = [
 def crawl(spark, tmp_path_factory) -> Path:
     folder, noon = tmp_path_factory.mktemp("crawl") / "with space", datetime(2024, 5, 1, 12, tzinfo=timezone.utc)
     captures = write_archives(with_clashing_columns(table(spark, PAGES, ROWS)), f"{folder}/warc", noon, file_bytes=3000)
-    CaptureIndex.build(captures, f"{folder}/index", block_lines=3)
+    CaptureIndex.build(captures, f"{folder}/index", block_lines=3, shard_blocks=2)
     return folder
 
 
@@ -42,7 +42,7 @@ def page_ids(captures) -> list[int]:
 
 
 def test_every_page_comes_back_through_the_index_with_its_full_payload(spark, crawl):
-    captures = CaptureIndex(spark, f"{crawl}/index", directory_lot=7).find(table(spark, PAGES, ROWS))
+    captures = CaptureIndex(spark, f"{crawl}/index", shard_lot=3).find(table(spark, PAGES, ROWS))
     found = read_records(captures, f"{crawl}/warc").select("page_id", "record_type", "refers_to", "payload").collect()
     assert Counter(map(tuple, found)) == Counter(
         (page_id, *(("revisit", 10) if page_id in range(11, 30) else ("response", None)), (html or "").encode())
@@ -73,6 +73,13 @@ def test_a_lookup_finds_only_its_urls_and_a_site_includes_its_subdomains(spark,
     assert page_ids(index.find_site("a.org")) == list(range(6))
 
 
+def test_a_lookup_broadcasts_one_key_range_per_shard_and_not_the_directory(spark, crawl, monkeypatch):
+    index, sent, broadcast = CaptureIndex(spark, f"{crawl}/index"), [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.extend(value) or broadcast(value))
+    assert page_ids(index.find_site("busy.example")) == [10, *range(10, 30)]
+    assert len(sent) == index.directory.select("shard").distinct().count() < index.directory.count()
+
+
 def test_a_lookup_reads_no_other_block_and_damage_is_noticed(spark, tmp_path):
     pages = table(spark, PAGES, [(number, f"x://h/{number}", "text") for number in range(9)]).coalesce(1)
     index = CaptureIndex.build(write_archives(pages, f"{tmp_path}/warc"), f"{tmp_path}/index", block_lines=2)

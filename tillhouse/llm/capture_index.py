@@ -3,17 +3,22 @@
 Captures are sorted by a key with the host reversed, so a site and its subdomains lie together, and stored as
 lines in compressed blocks. A sparse directory holds each block's first and last key and its byte range. A lookup
 searches the directory by bisection, reads only the blocks that it points to, and bisects those too.
+
+The directory grows with the crawl, so it stays a table and tasks search it in shards of consecutive blocks. Only
+the shards' key ranges are broadcast, one for up to a million captures.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from functools import lru_cache
-from itertools import islice
+from itertools import groupby, islice
 from operator import itemgetter
+from typing import TypeVar
 
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +28,17 @@ from tillhouse.llm.urls import host_of, path_of, query_of
 from tillhouse.operators.frames import as_rows, union_all
 from tillhouse.sources.folders import Folder
 
+T = TypeVar("T")
+
 BLOCK_LINES = 1000
-# The directory is broadcast in lots of at most this many blocks.
-DIRECTORY_LOT = 200_000
+SHARD_BLOCKS = 1000
+# The key ranges of at most this many shards are broadcast together, and each lot is one pass over the wanted keys.
+SHARD_LOT = 200_000
 
 # A longer key ends in a digest of the whole, which bounds the size of the directory's rows.
 _KEY_CHARACTERS = 160
 _CAPTURE = f"page_id bigint, url string, payload_digest string, record struct<{LOCATION}>, original struct<{LOCATION}>"
-_DIRECTORY = f"first_key string, last_key string, block struct<{LOCATION}>"
+_DIRECTORY = f"shard bigint, first_key string, last_key string, block struct<{LOCATION}>"
 
 
 def url_key(url: Column) -> Column:
@@ -43,13 +51,15 @@ def url_key(url: Column) -> Column:
 class CaptureIndex:
     """The index stored at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, directory_lot: int = DIRECTORY_LOT):
+    def __init__(self, spark: SparkSession, path: str, shard_lot: int = SHARD_LOT):
         self.directory = spark.read.schema(_DIRECTORY).parquet(f"{path}/directory")
         self._blocks_uri = Folder(spark, f"{path}/blocks").uri
-        self._directory_lot = directory_lot
+        self._shard_lot = shard_lot
 
     @classmethod
-    def build(cls, captures: DataFrame, path: str, block_lines: int = BLOCK_LINES) -> CaptureIndex:
+    def build(
+        cls, captures: DataFrame, path: str, block_lines: int = BLOCK_LINES, shard_blocks: int = SHARD_BLOCKS
+    ) -> CaptureIndex:
         """Index every capture, repeated ones too, in a new folder."""
         blocks = Folder(captures.sparkSession, f"{path}/blocks")
         blocks.make()
@@ -57,10 +67,15 @@ class CaptureIndex:
 
         def write(batches: Batches) -> Iterator[Columns]:
             lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
+            first_shard = TaskContext.get().partitionId() << 32
             with closing(PackWriter(blocks_uri, ".cdxj.gz")) as writer:
-                while block := list(islice(lines, block_lines)):
-                    location = writer.append("".join(f"{key} {capture}\n" for key, capture in block).encode())
-                    yield {"first_key": [block[0][0]], "last_key": [block[-1][0]], "block": [location]}
+                for number, block in enumerate(iter(lambda: list(islice(lines, block_lines)), [])):
+                    yield {
+                        "shard": [first_shard + number // shard_blocks],
+                        "first_key": [block[0][0]],
+                        "last_key": [block[-1][0]],
+                        "block": [writer.append("".join(f"{key} {capture}\n" for key, capture in block).encode())],
+                    }
 
         capture = F.to_json(F.struct("page_id", "url", "payload_digest", "record", "original"))
         lines = captures.select(url_key(F.col("url")).alias("key"), capture.alias("capture"))
@@ -81,34 +96,49 @@ class CaptureIndex:
 
     def _between(self, key_ranges: DataFrame) -> DataFrame:
         """The captures whose keys lie from some row's ``low`` to just before its ``high``."""
-        lots = bounded_lots(self.directory, lambda block: 1, self._directory_lot)
-        requests = union_all(_requests(key_ranges, blocks) for blocks in lots)
-        requests = spread_by(requests, "block").sortWithinPartitions("block")
+        entries = self.directory.withColumnsRenamed({"first_key": "low", "last_key": "high"})
+        shards = entries.groupBy("shard").agg(F.min("low"), F.max("high"))
+        routed = (_routed(key_ranges, lot) for lot in bounded_lots(shards, lambda shard: 1, self._shard_lot))
+        rows = spread_by(union_all([entries, *routed]), "shard")
+        rows = rows.sortWithinPartitions("shard", F.isnull("block"), "low", "high")
         blocks_uri = self._blocks_uri
-        lines = map_batches(requests, lambda batches: _read_lines(batches, blocks_uri), "capture string")
+        lines = map_batches(rows, lambda batches: _read_lines(_requests(batches), blocks_uri), "capture string")
         return lines.select(F.from_json("capture", _CAPTURE).alias("capture")).select("capture.*")
 
 
-def _requests(key_ranges: DataFrame, blocks: list[Row]) -> DataFrame:
-    """Each key range with every one of these blocks that may hold keys in it."""
-    directory = sorted((first, last, tuple(block)) for first, last, block in blocks)
-    shared = key_ranges.sparkSession.sparkContext.broadcast(directory)
+def _overlapping(entries: Sequence[tuple[str, str, T]], low: str, high: str) -> list[T]:
+    """Of sorted (first key, last key, target), the targets that may hold keys from ``low`` to just before ``high``."""
+    start, end = bisect_left(entries, low, key=itemgetter(1)), bisect_left(entries, high, key=itemgetter(0))
+    return [target for _, _, target in entries[start:end]]
+
 
-    def search(batches: Batches) -> Iterator[Columns]:
-        entries = shared.value
+def _routed(key_ranges: DataFrame, shards: list[Row]) -> DataFrame:
+    """Each key range with every one of these shards that may hold keys in it."""
+    shared = key_ranges.sparkSession.sparkContext.broadcast(sorted((low, high, shard) for shard, low, high in shards))
+
+    def route(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            rows, found = [], []
-            for row, (low, high) in enumerate(zip(batch["low"].to_pylist(), batch["high"].to_pylist())):
-                start, end = bisect_left(entries, low, key=itemgetter(1)), bisect_left(entries, high, key=itemgetter(0))
-                rows += [row] * (end - start)
-                found += map(itemgetter(2), entries[start:end])
-            if rows:
-                yield {"low": batch["low"].take(rows), "high": batch["high"].take(rows), "block": found}
+            bounds = zip(batch["low"].to_pylist(), batch["high"].to_pylist())
+            found = [(shard, low, high) for low, high in bounds for shard in _overlapping(shared.value, low, high)]
+            if found:
+                yield dict(zip(("shard", "low", "high"), zip(*found)))
+
+    return map_batches(key_ranges, route, "shard bigint, low string, high string")
+
 
-    return map_batches(key_ranges, search, f"low string, high string, block struct<{LOCATION}>")
+def _requests(batches: Batches) -> Iterator[tuple[Location, str, str]]:
+    """The blocks to read for each key range. Every shard's rows are its directory entries and then its key ranges."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, shard in groupby(rows, itemgetter("shard")):
+        entries = []
+        for low, high, block in map(itemgetter("low", "high", "block"), shard):
+            if block:
+                entries.append((low, high, Location(**block)))
+            else:
+                yield from ((location, low, high) for location in _overlapping(entries, low, high))
 
 
-def _read_lines(batches: Batches, blocks_uri: str) -> Iterator[Columns]:
+def _read_lines(requests: Iterator[tuple[Location, str, str]], blocks_uri: str) -> Iterator[Columns]:
     with closing(PackReader(blocks_uri)) as reader:
 
         @lru_cache(maxsize=1)
@@ -116,11 +146,10 @@ def _read_lines(batches: Batches, blocks_uri: str) -> Iterator[Columns]:
             return next(reader.read([block])).decode().split("\n")[:-1]
 
         found = []
-        for request in (request for batch in batches for request in batch.to_pylist()):
+        for block, low, high in requests:
             # The space after a key sorts before every character of a key, so lines sort as their keys do.
-            lines = lines_of(Location(**request["block"]))
-            wanted = lines[bisect_left(lines, request["low"]) : bisect_left(lines, request["high"])]
-            found += (line.partition(" ")[2] for line in wanted)
+            lines = lines_of(block)
+            found += (line.partition(" ")[2] for line in lines[bisect_left(lines, low) : bisect_left(lines, high)])
             if len(found) >= BLOCK_LINES:
                 yield {"capture": found}
                 found = []
