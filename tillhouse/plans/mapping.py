@@ -15,9 +15,11 @@ from tillhouse.model.changes import RowCounts
 from tillhouse.model.channels import FEED_SOURCE_TABLE, OFFLINE
 from tillhouse.model.markers import UNKNOWN_TIME
 from tillhouse.model.tables import TABLES
+from tillhouse.operators.dedup import first_per_key
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import Join, join_all, only_new
-from tillhouse.plans.landing import Landing, first_arrivals
+from tillhouse.operators.joins import Join, frequent_values, join_all, only_new
+from tillhouse.operators.layout import MAX_TASK_ROWS, TASK, lay_out
+from tillhouse.plans.landing import ARRIVAL, Landing, first_arrivals
 from tillhouse.plans.steps import Step, StepRun, step
 from tillhouse.sources.warehouse import Table
 
@@ -147,10 +149,20 @@ def sale_rows_for(table: Table, landing: Landing) -> DataFrame:
 def new_sale_lines(sale_rows: DataFrame, table: Table) -> DataFrame:
     """The first row of each signature that the table lacks.
 
-    A signature includes the time of the sale, so of a long history only the batch's months can match.
-    Keys are put together afterwards, so that only their parts are shuffled by signature.
+    A signature includes the time of the sale, so of a long history only the batch's months can match, and
+    the one shuffle that gathers new months also brings copies together. Rows are first reduced by signature only
+    if there are stored ones to compare with, or if one time has too many rows for a task. Keys are put together
+    last, so that only their parts are shuffled.
     """
-    lines = only_new(first_arrivals(sale_rows), same_months(table, sale_rows), ["row_sig"])
+    busiest = F.get(frequent_values(F.xxhash64("transaction_dt"), 1), 0)["count"].alias("at_one_time")
+    months = sale_rows.groupBy("month_key").agg(F.count("*").alias("rows"), busiest).collect()
+    sizes = {month.month_key: month.rows for month in sorted(months)}
+    if table.paths(partitions=sizes) or any((month.at_one_time or 0) > MAX_TASK_ROWS / 4 for month in months):
+        lines = only_new(first_arrivals(sale_rows), table.read(partitions=sizes), ["row_sig"])
+        lines = lay_out(lines, "month_key", sizes, "row_sig")
+    else:
+        gathered = lay_out(sale_rows, "month_key", sizes, "transaction_dt")
+        lines = first_per_key(gathered, ["month_key", "transaction_dt", "row_sig", TASK], ARRIVAL)
     if table.spec.name != "mapping_transactions":
         return lines
     keyed = lines.withColumn("promotion_id", F.col("promotion_id_nk")).withColumns(keys.sale_references())

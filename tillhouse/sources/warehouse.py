@@ -21,6 +21,7 @@ from tillhouse.model.changes import ACTION, CLOSED, DELETED, INSERTED, UNCHANGED
 from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.model.tables import TABLES, TableSpec
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.layout import TASK
 from tillhouse.session import configure
 from tillhouse.sources.folders import NO_SUCCESS_FILE, Folder, WorkFolder, temporary_folder, work_folder
 
@@ -87,7 +88,8 @@ class Table:
     """One table of a warehouse. It may have many readers but one writer at a time.
 
     Written rows are cast to the declared schema. If they have a ``merge_action`` column, the returned
-    counts follow it; otherwise every row counts as inserted.
+    counts follow it; otherwise every row counts as inserted. Rows that ``lay_out`` has dealt to tasks are
+    written from where they are.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
@@ -294,7 +296,7 @@ class Table:
     def _save(self, rows: DataFrame, path: str) -> dict[str, int]:
         """Write the files, measuring the rows on their way out instead of scanning them again."""
         spec = self.spec
-        if spec.partition_column:
+        if spec.partition_column and TASK not in rows.columns:
             # Rebalancing gathers each partition into few files and splits one that is too large.
             rows = rows.hint("rebalance", spec.partition_column)
         measures = ["count(*) AS rows"]
