@@ -67,3 +67,12 @@ def test_a_large_partition_gets_many_tasks_and_small_ones_share_one(spark, monke
     placed = lay_out(rows, "month_key", {0: 500, 1: 500, 2: 4000}, "id")
     sizes = Counter(placed.select("month_key", F.spark_partition_id()).collect())
     assert set(sizes) == {(0, 0), (1, 0), (2, 1), (2, 2), (2, 3), (2, 4)} and max(sizes.values()) < 1200
+
+
+@pytest.mark.parametrize("entity", mapping.ENTITIES[:-1], ids=lambda entity: entity.name)
+def test_descriptions_are_shuffled_without_their_key(spark, warehouse, written, entity):
+    landing = landing_of(spark, [{}, {}])
+    run_load(warehouse, landing, [entity.table])
+    (shuffle,) = shuffles(*written(entity.table))
+    assert entity.key_column not in shuffle
+    assert warehouse[entity.table].read().drop("insert_dt").collect() == entity.descriptions(landing).take(1)

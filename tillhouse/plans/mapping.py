@@ -59,6 +59,13 @@ class MappedEntity:
         columns = (own[name].alias(name) if name in own else name for name in names or content_columns(self.table))
         return landing.select(*columns, where=self.is_described(), having=[self.natural_id])
 
+    def _distinct(self, described: DataFrame) -> DataFrame:
+        """Each description once. The key only repeats other columns, so it is left out of the shuffle."""
+        if self.key_column == self.id_column:
+            return described.distinct()
+        parts = described.drop(self.key_column).distinct().withColumn(self.natural_id, F.col(self.id_column))
+        return parts.withColumn(self.key_column, keys.business_key(self.name)).select(described.columns)
+
     def load(self, run: StepRun) -> RowCounts:
         """Append the distinct descriptions of the ids that their channel hasn't delivered before.
 
@@ -66,7 +73,7 @@ class MappedEntity:
         new business keys.
         """
         described = self.descriptions(run.landing)
-        offered = described.distinct()
+        offered = self._distinct(described)
         if not run.target.is_empty:
             control = ["source_system", self.id_column]
             if run.rules.admit_new_keys and self.key_column != self.id_column:
