@@ -13,7 +13,9 @@ from tests.comparison import plan_of
 from tests.made_up import landing_of
 from tillhouse.operators.layout import lay_out
 from tillhouse.plans import mapping
+from tillhouse.plans.adoption import adopt
 from tillhouse.plans.load import run_load
+from tillhouse.sources.warehouse import Warehouse
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -76,3 +78,15 @@ def test_descriptions_are_shuffled_without_their_key(spark, warehouse, written,
     (shuffle,) = shuffles(*written(entity.table))
     assert entity.key_column not in shuffle
     assert warehouse[entity.table].read().drop("insert_dt").collect() == entity.descriptions(landing).take(1)
+
+
+def test_new_lines_are_not_shuffled_to_find_the_few_that_were_adopted(spark, warehouse, written, settings, tmp_path):
+    earlier = Warehouse(spark, str(tmp_path / "earlier"))
+    run_load(earlier, landing_of(spark, [{}]), ["nf_transactions"])
+    signature = F.when(F.col("id") == 0, F.col("row_sig")).otherwise(F.md5(F.col("id").cast("string")))
+    history = spark.range(50_000).crossJoin(earlier["nf_transactions"].read()).withColumn("row_sig", signature)
+    adopt(warehouse, "nf_transactions", history)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    run_load(warehouse, landing_of(spark, [{}, {}]), ["nf_transactions"])
+    assert not any("row_sig" in shuffle for shuffle in shuffles(written("nf_transactions")[-1]))
+    assert [line.transaction_id for line in warehouse["nf_transactions"].read(after_version=1).collect()] == ["t2"]

@@ -105,6 +105,14 @@ def only_new(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFr
     return join_all(batch, [Join(stored.select(*keys), keys, "left_anti", unique_rows=True)])
 
 
+def without_collisions(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`only_new`, for wide rows of which few are stored: those are found by shuffling keys alone."""
+    if not fits_broadcast(stored):
+        shared = Join(stored.select(*keys), keys, "left_semi", unique_rows=True)
+        stored = materialize(join_all(batch.select(*keys), [shared]))
+    return only_new(batch, stored, keys)
+
+
 def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -17,7 +17,7 @@ from tillhouse.model.tables import SALE_KEY_PARTS
 from tillhouse.operators.dedup import best_per_key, first_per_key, smallest_ids
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.history import versions_from_observations
-from tillhouse.operators.joins import Join, join_all, join_members, materialize_if_large, only_new
+from tillhouse.operators.joins import Join, join_all, join_members, materialize_if_large, only_new, without_collisions
 from tillhouse.operators.numbering import with_surrogates
 from tillhouse.plans.steps import Step, StepRun, step
 from tillhouse.sources.folders import materialize
@@ -286,7 +286,7 @@ def transactions(run: StepRun) -> RowCounts:
     mapped = run.unseen("mapping_transactions").withColumnRenamed("engagement_id_nk", "engagement_src_id")
     lines = mapped = mapped.drop(*SALE_KEY_PARTS, "batch_id", "file_path")
     if run.target.is_adopted:
-        lines = only_new(mapped, run.target.read(), ["row_sig"])
+        lines = without_collisions(mapped, run.target.read(), ["row_sig"])
     resolved = with_parent_ids(run, lines, *SALE_PARENTS, keys_like=mapped)
     return run.append(resolved.withColumns({name: or_zero(name) for name in MEASURES}))
 
