@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
 from tests.made_up import landing_of
+from tillhouse.operators.joins import possible_matches
 from tillhouse.operators.layout import lay_out
 from tillhouse.plans import mapping
 from tillhouse.plans.adoption import adopt
 from tillhouse.plans.load import run_load
+from tillhouse.quality.losses import unknown_references
 from tillhouse.sources.warehouse import Warehouse
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -90,3 +92,20 @@ def test_new_lines_are_not_shuffled_to_find_the_few_that_were_adopted(spark, war
     run_load(warehouse, landing_of(spark, [{}, {}]), ["nf_transactions"])
     assert not any("row_sig" in shuffle for shuffle in shuffles(written("nf_transactions")[-1]))
     assert [line.transaction_id for line in warehouse["nf_transactions"].read(after_version=1).collect()] == ["t2"]
+
+
+def test_a_bitmap_keeps_every_match_and_a_full_group_does_not_spoil_another(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.joins._BITMAP_WORDS", 16)
+    rows = spark.range(10_000).withColumn("kind", F.explode(F.lit(["rare", "common"])))
+    members = rows.where("kind = 'common' OR id < 10")
+    found = Counter(possible_matches(rows, members, "kind", "id").collect())
+    assert Counter(members.collect()) <= found and max(found.values()) == 1 and found.total() < 10_200
+
+
+def test_known_references_are_dropped_before_the_shuffle(spark, warehouse, written, settings):
+    run_load(warehouse, landing_of(spark, [{}, {"customer_id": None, "gender": None}]), ["nf_transactions"])
+    settings(NO_BROADCAST)
+    (found,) = unknown_references(warehouse).select("reference_name", "missing_parts", "reason").collect()
+    assert found == ("customer", ["customer_id", "gender"], "incomplete")
+    (wanted,) = (rows for rows in written("rows-") if "missing_parts" in rows.columns)
+    assert re.search(r"Exchange hashpartitioning\(row_sig.*BroadcastHashJoin", plan_of(wanted), re.DOTALL)

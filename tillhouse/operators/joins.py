@@ -25,6 +25,8 @@ HOT_KEYS = 20_000
 # Keys with fewer rows than this fit one task easily.
 HOT_KEY_MIN_ROWS = 1000
 _SKETCH_SIZE = 3000
+# Words of 64 bits in a bitmap of keys. With half a million keys in it, one stranger in nine passes.
+_BITMAP_WORDS = 65536
 
 
 @dataclass(frozen=True)
@@ -113,6 +115,19 @@ def without_collisions(batch: DataFrame, stored: DataFrame, keys: Sequence[str])
     return only_new(batch, stored, keys)
 
 
+def possible_matches(rows: DataFrame, members: DataFrame, group: str, key: str) -> DataFrame:
+    """All rows that a member matches, and some others, without shuffling them. An exact join must follow.
+
+    Each of the few groups gets a bitmap of fixed size, which is broadcast however many members there are.
+    ``key`` must have the same type on both sides.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(key), F.lit(64)).cast("int"))
+    bitmaps = members.groupBy(group, word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(bitmaps), [group, "_word"])
+    return probed.where(F.col("_bits").bitwiseAND(bit) != 0).select(rows.columns)
+
+
 def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

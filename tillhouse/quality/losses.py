@@ -13,7 +13,7 @@ from tillhouse.functions.measures import or_zero
 from tillhouse.model.channels import MEASURES, Channel
 from tillhouse.model.markers import UNKNOWN_ID, UNKNOWN_TEXT
 from tillhouse.operators.frames import as_rows, union_all
-from tillhouse.operators.joins import Join, join_all, join_members, materialize_if_large
+from tillhouse.operators.joins import Join, join_all, join_members, materialize_if_large, possible_matches
 from tillhouse.operators.merge import differs
 from tillhouse.plans import mapping
 from tillhouse.plans.landing import ARRIVAL, Landing, standardize
@@ -116,23 +116,26 @@ def unknown_references(warehouse: Warehouse) -> DataFrame:
     a channel cannot have, such as the store of a web sale, aren't listed.
     """
     unknown = (F.when((F.col(f"{name}_id") == UNKNOWN_ID) & can_refer_to(name), name) for name in SALE_PARENTS)
-    lines = warehouse["nf_transactions"].read().select("row_sig", F.array_compact(F.array(*unknown)).alias("unknown"))
-    lines = warehouse["mapping_transactions"].read().join(lines.where(F.size("unknown") > 0), "row_sig")
-    lines = lines.withColumn("engagement_src_id", F.col("engagement_id_nk"))
+    unknown = warehouse["nf_transactions"].read().select("row_sig", F.explode(F.array(*unknown)).alias("entity"))
+    unknown = unknown.dropna(subset="entity")
+    lines = warehouse["mapping_transactions"].read().withColumn("engagement_src_id", F.col("engagement_id_nk"))
     references = [
         {"entity": name, "business_key": F.col(f"{name}_src_id"), "missing_parts": _missing_parts(name)}
         for name in SALE_PARENTS
     ]
-    wanted = lines.select("row_sig", "source_system", "total_sales", "unknown", as_rows(references))
-    wanted = materialize_if_large(wanted.where(F.array_contains("unknown", F.col("entity"))).drop("unknown"))
+    # Most references are known, and are left behind before the shuffle.
+    wanted = lines.select("row_sig", "source_system", "total_sales", as_rows(references))
+    wanted = possible_matches(wanted, unknown, "entity", "row_sig").join(unknown, ["row_sig", "entity"])
+    wanted = materialize_if_large(wanted)
 
     members = {name: warehouse[TABLE_OF[name]].members().select(f"{name}_src_id") for name in SALE_PARENTS}
     late = _keys_by_entity(members).where(is_known("business_key")).distinct().withColumn("is_late", F.lit(True))
     kept_out = warehouse["suppressed_keys"].read().join(_mapped_keys(warehouse).distinct(), _A_KEY, "left_anti")
+    kept_out = materialize_if_large(kept_out)
     reason = (
         F.when(F.col("is_late"), "late_member")
         .when(F.col("is_kept_out"), "suppressed")
-        .when(F.size("missing_parts") > 0, "incomplete")
+        .when(F.col("missing_parts") != "", "incomplete")
         .otherwise("no_member")
     )
     return join_all(wanted, [Join(late, _A_KEY), Join(kept_out.withColumn("is_kept_out", F.lit(True)), _A_KEY)]).select(
@@ -140,7 +143,7 @@ def unknown_references(warehouse: Warehouse) -> DataFrame:
         F.col("entity").alias("reference_name"),
         "source_system",
         F.col("business_key").alias("wanted_key"),
-        "missing_parts",
+        F.array_remove(F.split("missing_parts", " "), "").alias("missing_parts"),
         reason.alias("reason"),
         or_zero("total_sales").alias("total_sales"),
     )
@@ -155,7 +158,7 @@ def _mapped_keys(warehouse: Warehouse) -> DataFrame:
 
 
 def _missing_parts(entity: str) -> Column:
-    """The clean names of the values, needed to find the entity, that a mapped sale line lacks."""
+    """The clean names of the values, needed to find the entity, that a mapped sale line lacks, space-separated."""
     stored_as = {name: name for name in _REFERENCE_PARTS[entity]}
     if entity not in ("store", "employee", "city"):
         stored_as[f"{entity}_id"] = f"{entity}_id_nk"
@@ -164,4 +167,4 @@ def _missing_parts(entity: str) -> Column:
         F.when(is_used & (or_unknown(F.col(column).cast("string")) == UNKNOWN_TEXT), name)
         for name, column in sorted(stored_as.items())
     )
-    return F.array_compact(F.array(*lacking))
+    return F.concat_ws(" ", *lacking)
