@@ -13,6 +13,7 @@ from tests.comparison import plan_of
 from tests.made_up import landing_of
 from tillhouse.operators.joins import possible_matches
 from tillhouse.operators.layout import lay_out
+from tillhouse.operators.running import along_timeline, count_before, min_after
 from tillhouse.plans import mapping
 from tillhouse.plans.adoption import adopt
 from tillhouse.plans.load import run_load
@@ -109,3 +110,15 @@ def test_known_references_are_dropped_before_the_shuffle(spark, warehouse, writt
     assert found == ("customer", ["customer_id", "gender"], "incomplete")
     (wanted,) = (rows for rows in written("rows-") if "missing_parts" in rows.columns)
     assert re.search(r"Exchange hashpartitioning\(row_sig.*BroadcastHashJoin", plan_of(wanted), re.DOTALL)
+
+
+@pytest.mark.parametrize("hot_rows", [0, 3000])
+def test_only_frequent_keys_of_a_large_timeline_are_cut_into_hours(spark, settings, hot_rows):
+    settings(NO_BROADCAST)
+    key = F.when(F.col("id") < hot_rows, -1).otherwise(F.col("id") % 500)
+    rows = spark.range(5000).select("id", key.alias("key"), F.timestamp_seconds(F.col("id") * 60).alias("time"))
+    result = along_timeline(rows, ["key"], "time", earlier=count_before(), following=min_after(F.col("id")))
+    assert any("_hour" in shuffle for shuffle in shuffles(result)) if hot_rows else len(shuffles(result)) == 1
+    timeline = "OVER (PARTITION BY key ORDER BY time)"
+    expected = rows.selectExpr("key", "id", "time", f"row_number() {timeline} - 1", f"lead(id) {timeline}")
+    assert Counter(result.collect()) == Counter(expected.collect())

@@ -94,14 +94,19 @@ def join_many_to_many(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     """An inner join in which a key may be frequent on either side. Those frequent on the right are spread from it."""
     if fits_broadcast(left) or fits_broadcast(right):
         return left.join(right, list(on))
-    (hot,) = _hot_keys(right, [Join(left, on)], _shuffle_tasks(right))
-    if not hot:
+    is_hot = hot_key_test(right, on)
+    if is_hot is None:
         return join_members(left, right, on, "inner")
-    is_hot = _is_hot(right, on, hot)
     calm = join_members(left.where(~is_hot), right.where(~is_hot), on, "inner")
     return calm.unionByName(join_members(right.where(is_hot), left.where(is_hot), on, "inner"))
 
 
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Whether a row has one of the keys that are frequent among these rows; None if no key is."""
+    (hot,) = _hot_keys(rows, [Join(rows, keys)], _shuffle_tasks(rows))
+    return _is_hot(rows, keys, hot) if hot else None
+
+
 def only_new(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch with unique keys that have no stored counterpart."""
     return join_all(batch, [Join(stored.select(*keys), keys, "left_anti", unique_rows=True)])

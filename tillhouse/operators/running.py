@@ -2,18 +2,19 @@
 
 A plain window would sort all rows of a key in one place. Here the timeline is cut into hours: a window
 runs within each hour, and a second one over one summary row per hour carries the result across them.
+That takes four shuffles, so in a large table it is done for the frequent keys only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
-from tillhouse.operators.joins import join_members, materialize_if_large
+from tillhouse.operators.joins import fits_broadcast, hot_key_test, join_members, materialize_if_large
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,18 @@ def with_running(rows: DataFrame, keys: Sequence[str], time: str, **aggregates:
 
 def along_timeline(rows: DataFrame, keys: Sequence[str], time: str, **aggregates: Running) -> DataFrame:
     """Like :func:`with_running`, for rows of which no two share key and time."""
+    if fits_broadcast(rows):
+        return _by_hours(rows, keys, time, aggregates)
+    rows = rows.dropna(subset=[*keys, time])
+    whole = {name: run.aggregate(run.value).over(_others(keys, time, run)) for name, run in aggregates.items()}
+    results = {name: run.combine(whole[name], F.lit(None)) for name, run in aggregates.items()}
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
+        is_hot = F.lit(False)
+    return _by_hours(rows.where(is_hot), keys, time, aggregates).unionByName(rows.where(~is_hot).withColumns(results))
+
+
+def _by_hours(rows: DataFrame, keys: Sequence[str], time: str, aggregates: Mapping[str, Running]) -> DataFrame:
     rows = rows.withColumn("_hour", F.date_trunc("hour", time))
     segment = [*keys, "_hour"]
     summaries = rows.groupBy(*segment).agg(*(run.aggregate(run.value).alias(name) for name, run in aggregates.items()))

@@ -65,10 +65,9 @@ def fact_rows(warehouse: Warehouse, months: Sequence[int], run_time: datetime, r
     if rules.sellers_as_of:
         sellers = _with_surrogate(warehouse, warehouse["nf_employees_scd"].members())
         sellers = materialize(sellers.select("employee_id", "start_dt", "end_dt", "employee_surr_id"))
-        resolved = join_as_of(
-            materialize(join_all(lines, lookups)), sellers, ["employee_id"], "transaction_dt", "seller"
-        )
-        resolved = resolved.withColumn("employee_surr_id", F.col("seller.employee_surr_id"))
+        dated = join_as_of(lines, sellers, ["employee_id"], "transaction_dt", "seller")
+        dated = dated.withColumn("employee_surr_id", F.col("seller.employee_surr_id")).drop("seller")
+        resolved = join_all(dated, lookups, keys_like=lines)
     else:
         active = materialize_if_large(smallest_ids(_current_sellers(warehouse), "employee_id", "employee_surr_id"))
         resolved = join_all(lines, [Join(active, ["employee_id"]), *lookups])
