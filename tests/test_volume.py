@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
 from tests.made_up import landing_of
-from tillhouse.operators.joins import possible_matches
+from tillhouse.operators.joins import join_all, possible_matches
 from tillhouse.operators.layout import lay_out
 from tillhouse.operators.running import along_timeline, count_before, min_after
 from tillhouse.plans import mapping
@@ -122,3 +122,19 @@ def test_only_frequent_keys_of_a_large_timeline_are_cut_into_hours(spark, settin
     timeline = "OVER (PARTITION BY key ORDER BY time)"
     expected = rows.selectExpr("key", "id", "time", f"row_number() {timeline} - 1", f"lead(id) {timeline}")
     assert Counter(result.collect()) == Counter(expected.collect())
+
+
+def test_a_line_is_not_shuffled_for_the_entities_of_the_other_channel(spark, warehouse, monkeypatch, settings):
+    settings(NO_BROADCAST)
+    looked_up = Counter()
+
+    def counting(rows, joins, keys_like=None):
+        if "row_sig" in rows.columns:
+            looked_up.update(dict.fromkeys((join.on[0] for join in joins), rows.count()))
+        return join_all(rows, joins, keys_like)
+
+    monkeypatch.setattr("tillhouse.plans.normalized.join_all", counting)
+    run_load(warehouse, landing_of(spark, [{}]), ["nf_transactions"])
+    assert (looked_up["employee_src_id"], looked_up["engagement_src_id"]) == (1, 0)
+    (line,) = warehouse["nf_transactions"].read().collect()
+    assert line.employee_id > 0 and line.engagement_id == -1

@@ -11,13 +11,21 @@ from tillhouse.functions import keys
 from tillhouse.functions.cleaning import is_known
 from tillhouse.functions.measures import or_zero
 from tillhouse.model.changes import RowCounts
-from tillhouse.model.channels import FEED_SOURCE_TABLE, MEASURES, OFFLINE, ONLINE
+from tillhouse.model.channels import CHANNELS, FEED_SOURCE_TABLE, MEASURES, OFFLINE, ONLINE
 from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.model.tables import SALE_KEY_PARTS
 from tillhouse.operators.dedup import best_per_key, first_per_key, smallest_ids
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.history import versions_from_observations
-from tillhouse.operators.joins import Join, join_all, join_members, materialize_if_large, only_new, without_collisions
+from tillhouse.operators.joins import (
+    Join,
+    fits_broadcast,
+    join_all,
+    join_members,
+    materialize_if_large,
+    only_new,
+    without_collisions,
+)
 from tillhouse.operators.numbering import with_surrogates
 from tillhouse.plans.steps import Step, StepRun, step
 from tillhouse.sources.folders import materialize
@@ -51,6 +59,7 @@ PARENT_OF = {
 # What a sale line refers to. Each lookup exchanges a long key for an id, so the tables that are most
 # likely to be broadcast come first and the rows are narrow by the time they are shuffled.
 SALE_PARENTS = ("delivery", "city", "store", "promotion", "employee", "product", "customer", "engagement")
+_ONLY_IN = {"engagement": ONLINE, "store": OFFLINE, "employee": OFFLINE}
 
 # Among the descriptions of one key, the survivor is the greatest in these columns.
 CUSTOMER_PRECEDENCE = ("last_purchase_dt", "customer_id_nk")
@@ -74,8 +83,7 @@ VERSIONED = ("employee_position", "employee_salary")
 
 def can_refer_to(entity: str) -> Column:
     """Whether a sale's channel knows the entity. Shops have no engagements, and the web no stores or sellers."""
-    only = {"engagement": ONLINE, "store": OFFLINE, "employee": OFFLINE}
-    return F.col("source_system") == only[entity].source_system if entity in only else F.lit(True)
+    return F.col("source_system") == _ONLY_IN[entity].source_system if entity in _ONLY_IN else F.lit(True)
 
 
 def active_versions(history: DataFrame, key: str, *columns: str) -> DataFrame:
@@ -93,13 +101,18 @@ def id_lookup(table: Table, key: str) -> DataFrame:
 
 def with_parent_ids(run: StepRun, rows: DataFrame, *parents: str, keys_like: DataFrame | None = None) -> DataFrame:
     """Exchange each ``<parent>_src_id`` for ``<parent>_id``, which is -1 if no member has that key."""
-    lookups = []
-    for parent in parents:
-        key, table = f"{parent}_src_id", run.warehouse[TABLE_OF[parent]]
-        ids = active_versions(table.members(), key, "employee_id") if parent == "employee" else id_lookup(table, key)
-        lookups.append(Join(ids.where(is_known(key)), [key]))
+    return _ids_for_keys(join_all(rows, [_parent_lookup(run, parent) for parent in parents], keys_like), parents)
+
+
+def _parent_lookup(run: StepRun, parent: str) -> Join:
+    key, table = f"{parent}_src_id", run.warehouse[TABLE_OF[parent]]
+    ids = active_versions(table.members(), key, "employee_id") if parent == "employee" else id_lookup(table, key)
+    return Join(ids.where(is_known(key)), [key])
+
+
+def _ids_for_keys(rows: DataFrame, parents: Sequence[str]) -> DataFrame:
     found = {f"{parent}_id": F.coalesce(f"{parent}_id", F.lit(UNKNOWN_ID)) for parent in parents}
-    return join_all(rows, lookups, keys_like).withColumns(found).drop(*(f"{parent}_src_id" for parent in parents))
+    return rows.withColumns(found).drop(*(f"{parent}_src_id" for parent in parents))
 
 
 def placed_address(owner: str) -> Column:
@@ -280,6 +293,19 @@ def _replay_versions(run: StepRun) -> RowCounts:
     return run.overwrite_members(best_per_key(valid.unionByName(void.select(valid.columns)), version, []), *version)
 
 
+def _with_sale_parents(run: StepRun, lines: DataFrame, keys_like: DataFrame) -> DataFrame:
+    """Look up all references of sale lines. No line is shuffled for an entity that its channel doesn't know."""
+    lookups = {parent: _parent_lookup(run, parent) for parent in SALE_PARENTS}
+    if all(fits_broadcast(lookups[parent].members) for parent in _ONLY_IN):
+        return join_all(lines, list(lookups.values()), keys_like)
+    parts = []
+    for channel in CHANNELS:
+        is_own = F.col("source_system") == channel.source_system
+        known = [lookup for parent, lookup in lookups.items() if _ONLY_IN.get(parent, channel) == channel]
+        parts.append(join_all(lines.where(is_own), known, keys_like.where(is_own)))
+    return union_all(parts)
+
+
 @step("nf_transactions", "mapping_transactions", lookups=[TABLE_OF[parent] for parent in SALE_PARENTS])
 def transactions(run: StepRun) -> RowCounts:
     """Resolve the new sale lines to ids. Mapping holds each once, so only adopted rows can collide with them."""
@@ -287,7 +313,7 @@ def transactions(run: StepRun) -> RowCounts:
     lines = mapped = mapped.drop(*SALE_KEY_PARTS, "batch_id", "file_path")
     if run.target.is_adopted:
         lines = without_collisions(mapped, run.target.read(), ["row_sig"])
-    resolved = with_parent_ids(run, lines, *SALE_PARENTS, keys_like=mapped)
+    resolved = _ids_for_keys(_with_sale_parents(run, lines, keys_like=mapped), SALE_PARENTS)
     return run.append(resolved.withColumns({name: or_zero(name) for name in MEASURES}))
 
 
