@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
 from tests.made_up import landing_of
+from tillhouse.model.tables import FACT
 from tillhouse.operators.joins import join_all, possible_matches
 from tillhouse.operators.layout import lay_out
+from tillhouse.operators.numbering import shift_of
 from tillhouse.operators.running import along_timeline, count_before, min_after
 from tillhouse.plans import mapping
 from tillhouse.plans.adoption import adopt
+from tillhouse.plans.fact import rebuild_month
 from tillhouse.plans.load import run_load
 from tillhouse.quality.losses import unknown_references
 from tillhouse.sources.warehouse import Warehouse
@@ -138,3 +141,26 @@ def test_a_line_is_not_shuffled_for_the_entities_of_the_other_channel(spark, war
     assert (looked_up["employee_src_id"], looked_up["engagement_src_id"]) == (1, 0)
     (line,) = warehouse["nf_transactions"].read().collect()
     assert line.employee_id > 0 and line.engagement_id == -1
+
+
+def test_the_fact_joins_a_large_dimension_only_if_it_lacks_members(spark, warehouse, written, settings):
+    sale = {"transaction_date": "10-01-2024 09:00"}
+    run_load(warehouse, landing_of(spark, [sale]))
+    run_load(warehouse, landing_of(spark, [sale | {"customer_id": "other", "gender": "x"}]))
+
+    def rebuilt() -> list:
+        rebuild_month(warehouse, 2024, 1)
+        return sorted(warehouse[FACT].read().drop("insert_dt", "update_dt").collect())
+
+    joined = rebuilt()
+    settings(NO_BROADCAST)
+    assert rebuilt() == joined and len({line.customer_surr_id for line in joined} - {-1}) == 2
+    assert not any("customer_id" in shuffle for shuffle in shuffles(written(FACT)[-1]))
+
+    warehouse["dim_customers"].replace(warehouse["dim_customers"].read().where("gender <> 'x'"))
+    assert [line.customer_surr_id for line in rebuilt()].count(-1) == 1
+
+
+def test_ids_whose_shifts_interleave_have_no_expression(spark):
+    members = spark.range(4).withColumn("surrogate", F.col("id") + F.col("id") % 2 * 10)
+    assert shift_of(members, "id", "surrogate") is None

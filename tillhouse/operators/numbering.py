@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import materialize_if_large
@@ -15,6 +16,8 @@ Numbering = Callable[[DataFrame, Sequence[str], str, int], DataFrame]
 
 # Ten billion new keys put about 150,000 into each lane.
 ID_LANES = 65536
+# With more ranges of ids than this, an expression that tells them apart grows too long.
+_MAX_SHIFTS = 100
 
 
 def with_surrogates(rows: DataFrame, keys: Sequence[str], id_column: str, above: int) -> DataFrame:
@@ -36,6 +39,15 @@ def with_shifted_ids(rows: DataFrame, keys: Sequence[str], id_column: str, above
     return rows.withColumn(id_column, shifted)
 
 
+def shift_of(members: DataFrame, key: str, id_column: str) -> Column | None:
+    """The id of a member's ``key`` as an expression, if a few separate ranges of keys each have one shift."""
+    shifts = members.groupBy((F.col(id_column) - F.col(key)).alias("shift"))
+    ranges = shifts.agg(F.min(key).alias("low"), F.max(key).alias("high")).orderBy("low").take(_MAX_SHIFTS + 1)
+    if not 0 < len(ranges) <= _MAX_SHIFTS or any(lower.high >= upper.low for lower, upper in pairwise(ranges)):
+        return None
+    return F.coalesce(*(F.when(F.col(key).between(low, high), F.col(key) + shift) for shift, low, high in ranges))
+
+
 def with_consecutive_ids(rows: DataFrame, keys: Sequence[str], id_column: str, above: int) -> DataFrame:
     """Add gap-free ids from ``above`` + 1, in key order. This costs a range sort and one more write."""
     placed = materialize(

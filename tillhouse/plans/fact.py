@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.calendar import date_key, moment, month_key, shift_month
@@ -16,9 +16,10 @@ from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.model.tables import FACT
 from tillhouse.operators.dedup import smallest_ids
 from tillhouse.operators.history import join_as_of
-from tillhouse.operators.joins import Join, join_all, join_members, materialize_if_large
+from tillhouse.operators.joins import Join, fits_broadcast, join_all, join_members, materialize_if_large
+from tillhouse.operators.numbering import shift_of
 from tillhouse.plans.dimensions import DIMENSION_OF
-from tillhouse.plans.normalized import id_lookup
+from tillhouse.plans.normalized import TABLE_OF, id_lookup
 from tillhouse.plans.steps import LoadRules, StepRun, step
 from tillhouse.sources.folders import materialize
 from tillhouse.sources.journal import Journal, utc_now
@@ -33,6 +34,20 @@ def _surrogates(warehouse: Warehouse, entity: str) -> Join:
     return Join(members.withColumnRenamed(f"{entity}_src_id", f"{entity}_id"), [f"{entity}_id"])
 
 
+def _shifted_surrogate(warehouse: Warehouse, entity: str) -> Column | None:
+    """What the lookup in a large dimension would find, without the join; None if only the join can tell.
+
+    Each load numbers new dimension rows by shifting their normalized ids. Those shifts answer for every sale
+    as long as sales refer to members only, which adopted ones need not, and all members are published.
+    """
+    dimension, members = warehouse[DIMENSION_OF[entity]], warehouse[TABLE_OF[entity]]
+    is_adopted = any(table.is_adopted for table in (dimension, members, warehouse["nf_transactions"]))
+    if is_adopted or fits_broadcast(dimension.read()) or dimension.members().count() != members.members().count():
+        return None
+    published = dimension.members().withColumnRenamed(f"{entity}_src_id", f"{entity}_id")
+    return shift_of(published, f"{entity}_id", dimension.spec.id_column)
+
+
 def _with_surrogate(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
     version = ["employee_src_id", "start_dt"]
     published = warehouse[_SELLERS].members().groupBy(version).agg(F.min("employee_surr_id").alias("employee_surr_id"))
@@ -61,7 +76,9 @@ def fact_rows(warehouse: Warehouse, months: Sequence[int], run_time: datetime, r
     """The normalized sale lines of these months with their dimension surrogates and date key."""
     lines = warehouse["nf_transactions"].read().where(F.col("month_key").isin(list(months)))
     lines = lines.drop("day_of_week", "week_of_year", "month_of_year", "city_id", "insert_dt")
-    lookups = [_surrogates(warehouse, entity) for entity in DIMENSION_OF if entity != "employee"]
+    shifted = {entity: _shifted_surrogate(warehouse, entity) for entity in DIMENSION_OF if entity != "employee"}
+    lines = lines.withColumns({f"{entity}_surr_id": found for entity, found in shifted.items() if found is not None})
+    lookups = [_surrogates(warehouse, entity) for entity, found in shifted.items() if found is None]
     if rules.sellers_as_of:
         sellers = _with_surrogate(warehouse, warehouse["nf_employees_scd"].members())
         sellers = materialize(sellers.select("employee_id", "start_dt", "end_dt", "employee_surr_id"))
