@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
 from tests.made_up import landing_of
-from tillhouse.model.tables import FACT
-from tillhouse.operators.joins import join_all, possible_matches
+from tillhouse.model.tables import FACT, TableSpec
+from tillhouse.operators.joins import estimated_bytes, join_all, possible_matches
 from tillhouse.operators.layout import lay_out
 from tillhouse.operators.numbering import shift_of
 from tillhouse.operators.running import along_timeline, count_before, min_after
@@ -164,3 +164,9 @@ def test_the_fact_joins_a_large_dimension_only_if_it_lacks_members(spark, wareho
 def test_ids_whose_shifts_interleave_have_no_expression(spark):
     members = spark.range(4).withColumn("surrogate", F.col("id") + F.col("id") % 2 * 10)
     assert shift_of(members, "id", "surrogate") is None
+
+
+def test_a_stored_signature_takes_less_room_than_its_32_digits(spark, warehouse):
+    table = warehouse.table(TableSpec("lines", {"row_sig": "string", "month_key": "int"}, partition_column="month_key"))
+    table.append(spark.range(20_000).selectExpr("md5(string(id)) AS row_sig", "202401 AS month_key"))
+    assert table.read().distinct().count() == 20_000 and estimated_bytes(table.read()) < 22 * 20_000

@@ -30,6 +30,8 @@ Versions = Mapping[str, int]
 ADOPTED = "adopted"
 # A partition is compacted once it lies in more folders than this.
 MAX_PARTS = 48
+# Snappy hardly shrinks signatures and keys. Member tables still use it, as their size decides what is broadcast.
+_DENSE = {"compression": "zstd"}
 
 _CHANGED = "merge_changed"
 _FILE, _ROW = "stored_file", "stored_row"
@@ -310,7 +312,8 @@ class Table:
         observed = rows.observe(observation, *map(F.expr, measures)).selectExpr(*declared, *marker)
         if spec.sort_column:
             observed = observed.sortWithinPartitions(spec.partition_column, spec.sort_column)
-        observed.write.options(**NO_SUCCESS_FILE).parquet(path, partitionBy=marker or spec.partition_column)
+        options = NO_SUCCESS_FILE | ({} if spec.id_column else _DENSE)
+        observed.write.options(**options).parquet(path, partitionBy=marker or spec.partition_column)
         return dict(observation.get)
 
     def _parts_in(self, folder: WorkFolder, base: TableState, label: str | None, is_mixed: bool) -> list[Part]:
