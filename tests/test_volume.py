@@ -170,3 +170,9 @@ def test_a_stored_signature_takes_less_room_than_its_32_digits(spark, warehouse)
     table = warehouse.table(TableSpec("lines", {"row_sig": "string", "month_key": "int"}, partition_column="month_key"))
     table.append(spark.range(20_000).selectExpr("md5(string(id)) AS row_sig", "202401 AS month_key"))
     assert table.read().distinct().count() == 20_000 and estimated_bytes(table.read()) < 22 * 20_000
+
+
+def test_a_fact_month_with_small_lookups_is_not_gathered_again(spark, warehouse, written):
+    run_load(warehouse, landing_of(spark, [{"transaction_date": "10-01-2024 09:00"}, {}]))
+    assert rebuild_month(warehouse, 2024, 1).inserted == 1 and warehouse[FACT].read().count() == 2
+    assert not any("month_key" in shuffle for shuffle in shuffles(written(FACT)[-1]))

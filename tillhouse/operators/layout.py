@@ -32,3 +32,8 @@ def lay_out(rows: DataFrame, partition: str, sizes: Mapping[int, int], together:
     place = F.col("_start") + F.pmod(F.xxhash64(together), F.col("_size"))
     placed = rows.join(F.broadcast(spans), partition, "left").withColumn(TASK, (place / share).cast("int"))
     return placed.select(*rows.columns, TASK).repartitionById(max(1, ceil(total / share)), TASK)
+
+
+def in_place(rows: DataFrame) -> DataFrame:
+    """Mark rows that still lie as they were read from a partitioned table, and so need no gathering."""
+    return rows.withColumn(TASK, F.spark_partition_id())

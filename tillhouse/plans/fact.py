@@ -17,6 +17,7 @@ from tillhouse.model.tables import FACT
 from tillhouse.operators.dedup import smallest_ids
 from tillhouse.operators.history import join_as_of
 from tillhouse.operators.joins import Join, fits_broadcast, join_all, join_members, materialize_if_large
+from tillhouse.operators.layout import in_place
 from tillhouse.operators.numbering import shift_of
 from tillhouse.plans.dimensions import DIMENSION_OF
 from tillhouse.plans.normalized import TABLE_OF, id_lookup
@@ -91,6 +92,8 @@ def fact_rows(warehouse: Warehouse, months: Sequence[int], run_time: datetime, r
         if warehouse["nf_employees_scd"].is_adopted:
             resolved = join_all(resolved, [_sellers_sharing_an_id(warehouse, months)])
             resolved = resolved.withColumn("employee_surr_id", F.coalesce("own_surr_id", "employee_surr_id"))
+        elif fits_broadcast(active) and all(fits_broadcast(lookup.members) for lookup in lookups):
+            resolved = in_place(resolved)
     return resolved.withColumns(
         {
             **{f"{entity}_surr_id": F.coalesce(f"{entity}_surr_id", F.lit(UNKNOWN_ID)) for entity in DIMENSION_OF},
