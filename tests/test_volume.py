@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
 from tests.made_up import landing_of
+from tillhouse.model.channels import OFFLINE
 from tillhouse.model.tables import FACT, TableSpec
 from tillhouse.operators.joins import estimated_bytes, join_all, possible_matches
 from tillhouse.operators.layout import lay_out
@@ -176,3 +177,17 @@ def test_a_fact_month_with_small_lookups_is_not_gathered_again(spark, warehouse,
     run_load(warehouse, landing_of(spark, [{"transaction_date": "10-01-2024 09:00"}, {}]))
     assert rebuild_month(warehouse, 2024, 1).inserted == 1 and warehouse[FACT].read().count() == 2
     assert not any("month_key" in shuffle for shuffle in shuffles(written(FACT)[-1]))
+
+
+def test_stored_shop_observations_are_shuffled_only_for_the_comparison(spark, warehouse, monkeypatch):
+    compared = []
+
+    def recording(rows, joins, keys_like=None):
+        compared.extend(join.members for join in joins)
+        return join_all(rows, joins, keys_like)
+
+    monkeypatch.setattr(mapping, "join_all", recording)
+    run_load(warehouse, landing_of(spark, [{}]), ["mapping_employees"])
+    run_load(warehouse, landing_of(spark, [{}, {"employee_salary": "777"}]), ["mapping_employees"])
+    assert not shuffles(compared[0].where(F.col("source_table") == OFFLINE.source_table))
+    assert warehouse["mapping_employees"].read().count() == 2

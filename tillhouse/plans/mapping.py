@@ -142,7 +142,10 @@ def employees(run: StepRun) -> RowCounts:
     offered = union_all([from_shops.groupBy(columns).agg(F.bool_or("is_dated").alias("is_dated")), *feed])
     if not run.target.is_empty:
         observed = union_all([from_shops, *feed])
-        stored = same_months(run.target, observed).select(*columns).distinct()
+        stored = same_months(run.target, observed).select(*columns)
+        # Only the feed's observations are stored with their copies.
+        is_fed = F.col("source_table") == FEED_SOURCE_TABLE
+        stored = stored.where(~is_fed).union(stored.where(is_fed).distinct())
         offered = join_all(offered, [Join(stored, columns, "left_anti", nulls_equal=True)], keys_like=observed)
     return run.append(offered)
 
