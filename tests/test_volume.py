@@ -13,7 +13,7 @@ from tests.comparison import plan_of
 from tests.made_up import landing_of
 from tillhouse.model.channels import OFFLINE
 from tillhouse.model.tables import FACT, TableSpec
-from tillhouse.operators.joins import estimated_bytes, join_all, possible_matches
+from tillhouse.operators.joins import estimated_bytes, join_all, only_new, possible_matches
 from tillhouse.operators.layout import lay_out
 from tillhouse.operators.numbering import shift_of
 from tillhouse.operators.running import along_timeline, count_before, min_after
@@ -21,6 +21,7 @@ from tillhouse.plans import mapping
 from tillhouse.plans.adoption import adopt
 from tillhouse.plans.fact import rebuild_month
 from tillhouse.plans.load import run_load
+from tillhouse.quality.gate import repeats_per_file
 from tillhouse.quality.losses import unknown_references
 from tillhouse.sources.warehouse import Warehouse
 
@@ -191,3 +192,12 @@ def test_stored_shop_observations_are_shuffled_only_for_the_comparison(spark, wa
     run_load(warehouse, landing_of(spark, [{}, {"employee_salary": "777"}]), ["mapping_employees"])
     assert not shuffles(compared[0].where(F.col("source_table") == OFFLINE.source_table))
     assert warehouse["mapping_employees"].read().count() == 2
+
+
+def test_the_signatures_of_a_large_table_are_not_broadcast(spark, warehouse, settings):
+    landing, table = resent(spark, sales=6000, copies=2), warehouse["mapping_transactions"]
+    run_load(warehouse, landing, ["mapping_transactions"])
+    settings({"spark.sql.autoBroadcastJoinThreshold": str(estimated_bytes(table.read()) // 10)})
+    unseen, repeats = only_new(landing.sale_lines(), table.read(), ["row_sig"]), repeats_per_file(landing, table)
+    assert "BroadcastHashJoin" not in plan_of(unseen) + plan_of(repeats)
+    assert unseen.isEmpty() and repeats.first().repeated_signature == 6000

@@ -33,7 +33,9 @@ _BITMAP_WORDS = 65536
 class Join:
     """Members to join on equally named columns, as 'left', 'inner', 'left_semi' or 'left_anti'.
 
-    ``unique_rows`` promises that no two rows share a key, which saves looking for hot ones.
+    ``unique_rows`` promises that no two rows share a key, which saves looking for hot ones. ``cut_from`` names
+    the table that the members are a few columns of, and lets its size decide whether they are broadcast: Spark
+    takes all text columns to be equally long, and so underrates a unique key of a wide table many times over.
     """
 
     members: DataFrame
@@ -41,6 +43,7 @@ class Join:
     how: str = "left"
     nulls_equal: bool = False
     unique_rows: bool = False
+    cut_from: DataFrame | None = None
 
 
 def frequent_values(value: Column, limit: int, sketch_size: int = _SKETCH_SIZE) -> Column:
@@ -71,7 +74,7 @@ def join_all(rows: DataFrame, joins: Sequence[Join], keys_like: DataFrame | None
     salt reads every column of ``rows``, so select the needed ones first.
     """
     salts = _shuffle_tasks(rows)
-    large = {index: join for index, join in enumerate(joins) if not fits_broadcast(join.members)}
+    large = {index: join for index, join in enumerate(joins) if _is_large(join)}
     if large and fits_broadcast(rows):
         narrowed = (_narrowed(join, rows) if index in large else join for index, join in enumerate(joins))
         return reduce(_plain, list(narrowed), rows)
@@ -81,6 +84,8 @@ def join_all(rows: DataFrame, joins: Sequence[Join], keys_like: DataFrame | None
         # A retried task computes the same salt, unlike a random one. The partition id separates exact copies.
         rows = rows.withColumn("_spread", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts)))
     for index, join in enumerate(joins):
+        if index in large and fits_broadcast(join.members):
+            join = replace(join, members=join.members.hint("merge"))
         rows = _salted(rows, join, hot[index], salts) if hot.get(index) else _plain(rows, join)
     return rows.drop("_spread")
 
@@ -109,13 +114,13 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 def only_new(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch with unique keys that have no stored counterpart."""
-    return join_all(batch, [Join(stored.select(*keys), keys, "left_anti", unique_rows=True)])
+    return join_all(batch, [Join(stored.select(*keys), keys, "left_anti", unique_rows=True, cut_from=stored)])
 
 
 def without_collisions(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Like :func:`only_new`, for wide rows of which few are stored: those are found by shuffling keys alone."""
     if not fits_broadcast(stored):
-        shared = Join(stored.select(*keys), keys, "left_semi", unique_rows=True)
+        shared = Join(stored.select(*keys), keys, "left_semi", unique_rows=True, cut_from=stored)
         stored = materialize(join_all(batch.select(*keys), [shared]))
     return only_new(batch, stored, keys)
 
@@ -137,6 +142,10 @@ def _shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _is_large(join: Join) -> bool:
+    return not fits_broadcast(join.members if join.cut_from is None else join.cut_from)
+
+
 def _narrowed(join: Join, rows: DataFrame) -> Join:
     wanted = Join(rows.select(*join.on), join.on, "left_semi", join.nulls_equal)
     return replace(join, members=_plain(join.members, wanted))

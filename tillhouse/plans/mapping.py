@@ -78,8 +78,9 @@ class MappedEntity:
             control = ["source_system", self.id_column]
             if run.rules.admit_new_keys and self.key_column != self.id_column:
                 control.append(self.key_column)
-            present = run.target.read().select(*control).distinct()
-            offered = join_all(offered, [Join(present, control, "left_anti")], keys_like=described)
+            stored = run.target.read()
+            absent = Join(stored.select(*control).distinct(), control, "left_anti", cut_from=stored)
+            offered = join_all(offered, [absent], keys_like=described)
         return run.append(offered)
 
 

@@ -51,9 +51,10 @@ def repeats_per_file(landing: Landing, loaded: Table) -> DataFrame:
     """
     rows, copies = landing.sale_rows("month_key"), Window.partitionBy("row_sig")
     arrival = ["is_increment", "batch_id", "file_path"]
-    origins = same_months(loaded, rows).select("row_sig", F.col("batch_id").alias("loaded_from"))
+    stored = same_months(loaded, rows)
+    origins = stored.select("row_sig", F.col("batch_id").alias("loaded_from"))
     sightings = rows.groupBy("row_sig", *arrival).count()
-    sightings = join_all(sightings, [Join(origins, ["row_sig"], unique_rows=True)])
+    sightings = join_all(sightings, [Join(origins, ["row_sig"], unique_rows=True, cut_from=stored)])
     is_new = F.coalesce(F.bool_or(F.col("loaded_from") == F.col("batch_id")).over(copies), F.lit(True))
     is_first = is_new & (F.row_number().over(copies.orderBy(*arrival)) == 1)
     repeats = sightings.withColumn("repeated_signature", F.col("count") - is_first.cast("int"))
