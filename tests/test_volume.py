@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from hashlib import md5
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import plan_of
 from tests.made_up import landing_of
+from tillhouse.functions.packing import packed_key, unpacked_key
 from tillhouse.model.channels import OFFLINE
 from tillhouse.model.tables import FACT, TableSpec
 from tillhouse.operators.joins import estimated_bytes, join_all, only_new, possible_matches
@@ -23,6 +25,7 @@ from tillhouse.plans.fact import rebuild_month
 from tillhouse.plans.load import run_load
 from tillhouse.quality.gate import repeats_per_file
 from tillhouse.quality.losses import unknown_references
+from tillhouse.quality.suite import CHILD, MATCHED, PARENT, UNIQUE, Case, Keys, run_cases
 from tillhouse.sources.warehouse import Warehouse
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -201,3 +204,32 @@ def test_the_signatures_of_a_large_table_are_not_broadcast(spark, warehouse, set
     unseen, repeats = only_new(landing.sale_lines(), table.read(), ["row_sig"]), repeats_per_file(landing, table)
     assert "BroadcastHashJoin" not in plan_of(unseen) + plan_of(repeats)
     assert unseen.isEmpty() and repeats.first().repeated_signature == 6000
+
+
+def test_a_packed_digest_is_half_as_long_and_any_other_key_survives(spark):
+    texts = ["0f" * 16, "0F" * 16, "0f" * 16 + "\n", "\x0f" * 16, "abc", "é", "", None]
+    rows = spark.range(1).select(F.explode(F.lit(texts)).alias("text")).select(packed_key("text").alias("key"))
+    keys, restored = zip(*rows.select("key", unpacked_key("key")).collect())
+    assert list(restored) == texts and len(keys[0]) == 17 and len(set(keys)) == len(texts)
+
+
+def test_cases_of_one_domain_shuffle_their_keys_together(spark):
+    key = F.md5(F.nullif("id", F.lit(0)).cast("string"))
+    tables = {"stored": spark.range(5).union(spark.range(2)), "landed": spark.range(4).union(spark.range(4))}
+    landed = Keys("landed", key, PARENT)
+    probes = {
+        "repeated": [Keys("stored", key, UNIQUE)],
+        "missing": [Keys("stored", key, CHILD), landed],
+        "rows": [Keys("stored", key, MATCHED), landed],
+        "amounts": [Keys("stored", key, MATCHED, F.nullif("id", F.lit(2))), landed],
+    }
+    cases = [Case("stored", name, "unit", "integrity", "HIGH", own, domain="sale") for name, own in probes.items()]
+    results = run_cases(tables, cases)
+    (by_key,) = (shuffle for shuffle in shuffles(results) if "key#" in shuffle)
+    assert "case_no" not in by_key
+    assert {row.finding: (row.observed, row.checked, row.example_key) for row in results.collect()} == {
+        "repeated": (2, 5, md5(b"1").hexdigest()),
+        "missing": (1, 5, md5(b"4").hexdigest()),
+        "rows": (4, 0, None),
+        "amounts": (5, 0, None),
+    }

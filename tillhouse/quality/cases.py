@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,20 +14,19 @@ from tillhouse.functions.calendar import month_key
 from tillhouse.functions.cleaning import is_blank, is_known
 from tillhouse.functions.keys import composite_key, is_sale, row_signature
 from tillhouse.functions.measures import breaks_amount_formula, money_total
-from tillhouse.model.channels import CHANNELS, MEASURES
+from tillhouse.model.channels import CHANNELS, MEASURES, Channel
 from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.model.tables import FACT, MEMBER_TABLES, TABLES
 from tillhouse.plans.dimensions import DIMENSION_OF
 from tillhouse.plans.fact import window_start
 from tillhouse.plans.ingestion import DONE, REGISTRY
-from tillhouse.plans.landing import Landing
 from tillhouse.plans.load import STEPS
 from tillhouse.plans.normalized import PARENT_OF, SALE_PARENTS, TABLE_OF, can_refer_to
 from tillhouse.quality import columns
 from tillhouse.quality.columns import any_negative
 from tillhouse.quality.grading import CRITICAL, HIGH, MEDIUM
 from tillhouse.quality.structure import table_drift
-from tillhouse.quality.suite import CHILD, PARENT, UNIQUE, Case, Keys, Total, run_cases
+from tillhouse.quality.suite import CHILD, MATCHED, PARENT, UNIQUE, Case, Keys, Total, run_cases
 from tillhouse.sources.journal import Journal
 from tillhouse.sources.warehouse import Warehouse
 
@@ -34,8 +34,8 @@ SMOKE, UNIT, SYSTEM, INTEGRATION, ACCEPTANCE = "smoke", "unit", "system", "integ
 
 _DRIFT = "table_drift"
 _CLEAN_TABLES = [channel.clean_table for channel in CHANNELS]
-# The landing may hold only the latest delivery and the fact only a window, so they are compared where they overlap.
-_LANDED = "landed part of {}"
+# The keys that are nearly as many as the sales, and that several cases look at.
+_DOMAINS = {("row_sig",): "row_sig", ("transaction_id",): "transaction_id"}
 
 
 def _example_column(table: str) -> str:
@@ -59,12 +59,13 @@ def _not_negative(table: str, *names: str) -> Case:
 
 def _unique(table: str, *key: str, severity: str = HIGH) -> Case:
     probe = Keys(table, composite_key(*key), UNIQUE)
-    return Case(table, f"repeated {' and '.join(key)}", UNIT, "uniqueness", severity, [probe])
+    return Case(table, f"repeated {' and '.join(key)}", UNIT, "uniqueness", severity, [probe], domain=_DOMAINS.get(key))
 
 
 def _found_in(table: str, column: str, other: str, other_column: str, level: str, severity: str = HIGH) -> Case:
     probes = [Keys(table, F.col(column), CHILD), Keys(other, F.col(other_column), PARENT)]
-    return Case(table, f"{column} missing from {other}", level, "integrity", severity, probes)
+    finding = f"{column} missing from {other}"
+    return Case(table, finding, level, "integrity", severity, probes, domain=_DOMAINS.get((column,)))
 
 
 def _adds_up(table: str, upstream: Sequence[str], what: str, figure: Column, level: str, severity: str = HIGH) -> Case:
@@ -72,9 +73,20 @@ def _adds_up(table: str, upstream: Sequence[str], what: str, figure: Column, lev
     return Case(table, f"{what} differ from {' and '.join(upstream)}", level, "consistency", severity, probes)
 
 
-def _matches_landing(table: str, what: str, figure: Column, level: str) -> Case:
-    case = _adds_up(table, _CLEAN_TABLES, what, figure, level)
-    return replace(case, probes=[Total(_LANDED.format(table), -figure), *case.probes[1:]])
+@cache
+def _landed_signature(channel: Channel) -> Column:
+    return F.when(is_sale(), row_signature(channel))
+
+
+def _landed(role: str) -> list[Keys]:
+    return [Keys(channel.clean_table, _landed_signature(channel), role) for channel in CHANNELS]
+
+
+def _matches_landing(table: str, what: str, level: str, amount: Column | None = None) -> Case:
+    """The landing may hold only the latest delivery, so only the table's landed sales are counted or added up."""
+    case = _adds_up(table, _CLEAN_TABLES, what, F.count("*") if amount is None else money_total(amount), level)
+    stored = Keys(table, F.col("row_sig"), MATCHED, amount)
+    return replace(case, probes=[stored, *_landed(PARENT), *case.probes[1:]], domain="row_sig")
 
 
 def _recent(table: str, column: str, as_of: date, severity: str = MEDIUM) -> Case:
@@ -144,11 +156,10 @@ def _mapping_cases() -> Iterator[Case]:
     too_long = F.length("transaction_id") > columns.DEFAULT_LENGTH_LIMIT
     yield _never(lines, "overlong transaction_id", too_long, "accuracy", HIGH, SYSTEM)
     yield _covers_channels(lines, [channel.source_system for channel in CHANNELS])
-    landed = [Keys(channel.clean_table, F.when(is_sale(), row_signature(channel)), CHILD) for channel in CHANNELS]
-    mapped = Keys(lines, F.col("row_sig"), PARENT)
-    yield Case(lines, "landed sales that are missing", SYSTEM, "completeness", CRITICAL, [*landed, mapped])
+    signatures = [*_landed(CHILD), Keys(lines, F.col("row_sig"), PARENT)]
+    yield Case(lines, "landed sales that are missing", SYSTEM, "completeness", CRITICAL, signatures, domain="row_sig")
     # Landing may hold copies, so unequal counts alone don't block.
-    yield _matches_landing(lines, "rows", F.count("*"), SYSTEM)
+    yield _matches_landing(lines, "rows", SYSTEM)
 
 
 def _member_cases(as_of: date) -> Iterator[Case]:
@@ -189,7 +200,7 @@ def _transaction_cases(first_month: int) -> Iterator[Case]:
     yield _adds_up(lines, ["mapping_transactions"], "rows", F.count("*"), SYSTEM, CRITICAL)
     expected = Keys(lines, F.when(in_window, F.col("transaction_id")), CHILD)
     ids = [expected, Keys(FACT, F.col("transaction_src_id"), PARENT)]
-    yield Case(lines, f"transaction_id missing from {FACT}", INTEGRATION, "integrity", HIGH, ids)
+    yield Case(lines, f"transaction_id missing from {FACT}", INTEGRATION, "integrity", HIGH, ids, domain="transaction_id")
 
     yield _unique(FACT, "row_sig", severity=CRITICAL)
     # A transaction has a line per product, so repeats within a day are expected and must not block.
@@ -208,7 +219,7 @@ def _transaction_cases(first_month: int) -> Iterator[Case]:
     yield _adds_up(FACT, [lines], "rows", F.count_if(in_window), SYSTEM, CRITICAL)
     yield _adds_up(FACT, [lines], "sales", money_total(F.when(in_window, F.col("total_sales"))), SYSTEM)
     is_due = F.coalesce(month_key("transaction_dt") >= first_month, F.lit(True))
-    yield _matches_landing(FACT, "sales", money_total(F.when(is_due, F.col("total_sales"))), ACCEPTANCE)
+    yield _matches_landing(FACT, "sales", ACCEPTANCE, F.when(is_due, F.col("total_sales")))
     for entity in DIMENSION_OF:
         is_unknown = can_refer_to(entity) & (F.col(f"{entity}_surr_id") == UNKNOWN_ID)
         case = _never(FACT, f"unknown {entity}", is_unknown, "completeness", MEDIUM, ACCEPTANCE)
@@ -239,9 +250,6 @@ def run_suite(warehouse: Warehouse, as_of: date, external: Mapping[str, DataFram
         _DRIFT: table_drift(warehouse, stored),
         **external,
     }
-    landed = Landing({channel: tables[channel.clean_table] for channel in CHANNELS}).sale_rows().select("row_sig")
-    for name in ("mapping_transactions", FACT):
-        tables[_LANDED.format(name)] = tables[name].join(landed.distinct(), "row_sig", "left_semi")
     cases = [
         *_smoke_cases(stored),
         *_landing_cases(as_of),
