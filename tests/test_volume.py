@@ -15,8 +15,8 @@ from tests.made_up import landing_of
 from tillhouse.functions.packing import packed_key, unpacked_key
 from tillhouse.model.channels import OFFLINE
 from tillhouse.model.tables import FACT, TableSpec
-from tillhouse.operators.joins import estimated_bytes, join_all, only_new, possible_matches
-from tillhouse.operators.layout import lay_out
+from tillhouse.operators.joins import Join, estimated_bytes, join_all, only_new, possible_matches
+from tillhouse.operators.layout import SEAT, Seating, lay_out
 from tillhouse.operators.numbering import shift_of
 from tillhouse.operators.running import along_timeline, count_before, min_after
 from tillhouse.plans import mapping
@@ -233,3 +233,30 @@ def test_cases_of_one_domain_shuffle_their_keys_together(spark):
         "rows": (4, 0, None),
         "amounts": (5, 0, None),
     }
+
+
+def line_shuffles(rows) -> int:
+    """How many shuffles carry the amounts of sale lines."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return len(re.findall(r"\) Exchange\nInput.*total_sales", plan))
+
+
+def test_a_line_is_shuffled_once_however_many_of_its_lookups_are_large(spark, warehouse, written, settings):
+    settings(NO_BROADCAST)
+    run_load(warehouse, landing_of(spark, [{}, {"customer_id": None, "gender": None}]), ["nf_transactions"])
+    assert line_shuffles(*written("nf_transactions")) == 1
+    customers = sorted(line.customer_id for line in warehouse["nf_transactions"].read().collect())
+    assert customers == [-1, warehouse["nf_customers"].members().first().customer_id]
+
+
+def test_answers_reach_their_own_rows_even_with_a_hot_key(spark, settings, tmp_path):
+    settings(NO_BROADCAST)
+    columns = ("int(id % 3) AS month", "md5(string(id)) AS sig", "if(id % 2 = 0, 0, nullif(id, 1)) AS key")
+    spark.range(12_000).selectExpr(*columns).write.parquet(str(tmp_path / "rows"), partitionBy="month")
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    members = spark.range(9000).selectExpr("id AS key", "id + 7 AS answer")
+    seating = Seating.of(stored, "month")
+    found = join_all(seating.rows, [Join(members, ["key"], "inner")]).select(*SEAT, "answer")
+    gathered = seating.gather(seating.rows, [found], "sig").drop(*SEAT)
+    assert seating.tasks > 1 and "_salt" in plan_of(found)
+    assert Counter(gathered.collect()) == Counter(stored.join(members, "key", "left")[gathered.columns].collect())

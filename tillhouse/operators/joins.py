@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.layout import SEAT
 from tillhouse.sources.folders import materialize
 
 # At most this many keys are salted per join, which is enough for 5,000 tasks.
@@ -71,7 +72,7 @@ def join_all(rows: DataFrame, joins: Sequence[Join], keys_like: DataFrame | None
     """Apply several joins, with one pass over the key columns to find the hot keys of all of them.
 
     ``keys_like`` may name a frame that is cheaper to scan than ``rows`` and has the same hot keys. The
-    salt reads every column of ``rows``, so select the needed ones first.
+    salt reads every column of ``rows`` unless they have seats, so select the needed ones first.
     """
     salts = _shuffle_tasks(rows)
     large = {index: join for index, join in enumerate(joins) if _is_large(join)}
@@ -82,7 +83,8 @@ def join_all(rows: DataFrame, joins: Sequence[Join], keys_like: DataFrame | None
     hot = dict(zip(risky, _hot_keys(rows if keys_like is None else keys_like, list(risky.values()), salts)))
     if any(hot.values()):
         # A retried task computes the same salt, unlike a random one. The partition id separates exact copies.
-        rows = rows.withColumn("_spread", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(salts)))
+        identity = SEAT if set(SEAT) <= set(rows.columns) else (F.spark_partition_id(), *rows.columns)
+        rows = rows.withColumn("_spread", F.pmod(F.xxhash64(*identity), F.lit(salts)))
     for index, join in enumerate(joins):
         if index in large and fits_broadcast(join.members):
             join = replace(join, members=join.members.hint("merge"))

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.packing import packed_key, unpacked_key
 from tillhouse.operators.frames import literal_rows
 
 TASK = "_task"
+# A task and a number within it, which together identify a stored row.
+SEAT = (TASK, "_seat")
 # The widest rows, about a kilobyte each, are still sorted in memory at this many per task.
 MAX_TASK_ROWS = 200_000
 _MIN_TASK_ROWS = 5000
 
 
+def _share(spark: SparkSession, total: int) -> int:
+    return min(MAX_TASK_ROWS, max(_MIN_TASK_ROWS, ceil(total / spark.sparkContext.defaultParallelism)))
+
+
 def lay_out(rows: DataFrame, partition: str, sizes: Mapping[int, int], together: str) -> DataFrame:
     """Shuffle rows to the task in the new column ``TASK``, given about how many rows each partition has.
 
@@ -25,7 +33,7 @@ def lay_out(rows: DataFrame, partition: str, sizes: Mapping[int, int], together:
     columns needs no second shuffle.
     """
     spark, total = rows.sparkSession, sum(sizes.values())
-    share = min(MAX_TASK_ROWS, max(_MIN_TASK_ROWS, ceil(total / spark.sparkContext.defaultParallelism)))
+    share = _share(spark, total)
     starts = accumulate(sizes.values(), initial=0)
     spans = [{partition: value, "_start": start, "_size": size} for (value, size), start in zip(sizes.items(), starts)]
     spans = literal_rows(spark, spans, f"{partition} int, _start bigint, _size bigint")
@@ -37,3 +45,36 @@ def lay_out(rows: DataFrame, partition: str, sizes: Mapping[int, int], together:
 def in_place(rows: DataFrame) -> DataFrame:
     """Mark rows that still lie as they were read from a partitioned table, and so need no gathering."""
     return rows.withColumn(TASK, F.spark_partition_id())
+
+
+@dataclass(frozen=True)
+class Seating:
+    """Stored rows with the columns ``SEAT``, which are the same in every scan.
+
+    A large lookup then takes only seat and key of each row, and its answer meets the row in the task that writes
+    it. Whole rows are shuffled once, however many lookups there are.
+    """
+
+    rows: DataFrame
+    tasks: int
+
+    @classmethod
+    def of(cls, stored: DataFrame, partition: str) -> Seating:
+        """Line up the files that these rows are read from, partition by partition, and cut them into equal shares."""
+        spark = stored.sparkSession
+        located = stored.withColumns({"_file": F.col("_metadata.file_path"), "_index": F.col("_metadata.row_index")})
+        files = sorted(located.groupBy(partition, "_file").agg(F.max("_index") + 1).collect())
+        *starts, total = accumulate((size for _, _, size in files), initial=0)
+        spans = [{"_file": file, "_start": start} for (_, file, _), start in zip(files, starts)]
+        placed = located.join(F.broadcast(literal_rows(spark, spans, "_file string, _start bigint")), "_file", "left")
+        place, share = F.col("_start") + F.col("_index"), _share(spark, total)
+        seat = (value.cast("int").alias(name) for name, value in zip(SEAT, (place / share, place % share)))
+        # Spark would shuffle a single partition again before joining it.
+        return cls(placed.select(*stored.columns, *seat), max(2, ceil(total / share)))
+
+    def gather(self, rows: DataFrame, answers: Iterable[DataFrame], digest: str) -> DataFrame:
+        """Shuffle rows to their tasks and add what was found for their seats. The column ``digest`` travels packed."""
+        rows = rows.withColumn(digest, packed_key(digest)).repartitionById(self.tasks, TASK)
+        for found in answers:
+            rows = rows.join(found.repartitionById(self.tasks, TASK).hint("shuffle_hash"), list(SEAT), "left")
+        return rows.withColumn(digest, unpacked_key(digest))

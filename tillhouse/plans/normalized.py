@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tillhouse.functions import keys
 from tillhouse.functions.cleaning import is_known
 from tillhouse.functions.measures import or_zero
 from tillhouse.model.changes import RowCounts
-from tillhouse.model.channels import CHANNELS, FEED_SOURCE_TABLE, MEASURES, OFFLINE, ONLINE
+from tillhouse.model.channels import FEED_SOURCE_TABLE, MEASURES, OFFLINE, ONLINE
 from tillhouse.model.markers import UNKNOWN_ID
 from tillhouse.model.tables import SALE_KEY_PARTS
 from tillhouse.operators.dedup import best_per_key, first_per_key, smallest_ids
@@ -26,6 +27,7 @@ from tillhouse.operators.joins import (
     only_new,
     without_collisions,
 )
+from tillhouse.operators.layout import SEAT, Seating
 from tillhouse.operators.numbering import with_surrogates
 from tillhouse.plans.steps import Step, StepRun, step
 from tillhouse.sources.folders import materialize
@@ -293,27 +295,34 @@ def _replay_versions(run: StepRun) -> RowCounts:
     return run.overwrite_members(best_per_key(valid.unionByName(void.select(valid.columns)), version, []), *version)
 
 
-def _with_sale_parents(run: StepRun, lines: DataFrame, keys_like: DataFrame) -> DataFrame:
-    """Look up all references of sale lines. No line is shuffled for an entity that its channel doesn't know."""
+def _ids_by_seat(lines: DataFrame, parent: str, lookup: Join) -> DataFrame:
+    """The id that each seated line refers to. No line is shuffled for an entity that its channel doesn't know."""
+    return join_all(lines.where(can_refer_to(parent)), [replace(lookup, how="inner")]).select(*SEAT, f"{parent}_id")
+
+
+def _with_sale_parents(run: StepRun, mapped: DataFrame) -> DataFrame:
+    """The mapped lines that aren't stored, with ids for keys. Only keys are shuffled to the large lookups."""
     lookups = {parent: _parent_lookup(run, parent) for parent in SALE_PARENTS}
-    if all(fits_broadcast(lookups[parent].members) for parent in _ONLY_IN):
-        return join_all(lines, list(lookups.values()), keys_like)
-    parts = []
-    for channel in CHANNELS:
-        is_own = F.col("source_system") == channel.source_system
-        known = [lookup for parent, lookup in lookups.items() if _ONLY_IN.get(parent, channel) == channel]
-        parts.append(join_all(lines.where(is_own), known, keys_like.where(is_own)))
-    return union_all(parts)
+
+    def joined(lines: DataFrame, parents: Sequence[str]) -> DataFrame:
+        if run.target.is_adopted:
+            lines = without_collisions(lines, run.target.read(), ["row_sig"])
+        return _ids_for_keys(join_all(lines, [lookups[parent] for parent in parents], mapped), parents)
+
+    large = [parent for parent, lookup in lookups.items() if not fits_broadcast(lookup.members)]
+    if not large or fits_broadcast(mapped) or not mapped.inputFiles():
+        return joined(mapped, SALE_PARENTS)
+    seating = Seating.of(mapped, "month_key")
+    lines = joined(seating.rows, [parent for parent in SALE_PARENTS if parent not in large])
+    found = (_ids_by_seat(seating.rows, parent, lookups[parent]) for parent in large)
+    return _ids_for_keys(seating.gather(lines, found, "row_sig"), large)
 
 
 @step("nf_transactions", "mapping_transactions", lookups=[TABLE_OF[parent] for parent in SALE_PARENTS])
 def transactions(run: StepRun) -> RowCounts:
     """Resolve the new sale lines to ids. Mapping holds each once, so only adopted rows can collide with them."""
     mapped = run.unseen("mapping_transactions").withColumnRenamed("engagement_id_nk", "engagement_src_id")
-    lines = mapped = mapped.drop(*SALE_KEY_PARTS, "batch_id", "file_path")
-    if run.target.is_adopted:
-        lines = without_collisions(mapped, run.target.read(), ["row_sig"])
-    resolved = _ids_for_keys(_with_sale_parents(run, lines, keys_like=mapped), SALE_PARENTS)
+    resolved = _with_sale_parents(run, mapped.drop(*SALE_KEY_PARTS, "batch_id", "file_path"))
     return run.append(resolved.withColumns({name: or_zero(name) for name in MEASURES}))
 
 
