@@ -260,3 +260,14 @@ def test_answers_reach_their_own_rows_even_with_a_hot_key(spark, settings, tmp_p
     gathered = seating.gather(seating.rows, [found], "sig").drop(*SEAT)
     assert seating.tasks > 1 and "_salt" in plan_of(found)
     assert Counter(gathered.collect()) == Counter(stored.join(members, "key", "left")[gathered.columns].collect())
+
+
+def test_a_fact_month_with_large_lookups_is_shuffled_once(spark, warehouse, written, settings):
+    sale = {"transaction_date": "10-01-2024 09:00"}
+    run_load(warehouse, landing_of(spark, [sale, sale | {"employee_name": "other"}], [sale]))
+    before = sorted(warehouse[FACT].read().drop("insert_dt", "update_dt").collect())
+    settings(NO_BROADCAST)
+    rebuild_month(warehouse, 2024, 1)
+    assert line_shuffles(written(FACT)[-1]) == 1
+    assert sorted(warehouse[FACT].read().drop("insert_dt", "update_dt").collect()) == before
+    assert len({line.employee_surr_id for line in before}) == 3

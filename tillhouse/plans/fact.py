@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from tillhouse.model.tables import FACT
 from tillhouse.operators.dedup import smallest_ids
 from tillhouse.operators.history import join_as_of
 from tillhouse.operators.joins import Join, fits_broadcast, join_all, join_members, materialize_if_large
-from tillhouse.operators.layout import in_place
+from tillhouse.operators.layout import SEAT, Seating, in_place
 from tillhouse.operators.numbering import shift_of
 from tillhouse.plans.dimensions import DIMENSION_OF
 from tillhouse.plans.normalized import TABLE_OF, id_lookup
@@ -73,6 +75,22 @@ def _sellers_sharing_an_id(warehouse: Warehouse, months: Sequence[int]) -> Join:
     return Join(materialize(lines.drop("employee_src_id")), ["row_sig"], unique_rows=True)
 
 
+def _looked_up(lines: DataFrame, lookups: Sequence[Join]) -> DataFrame:
+    """Stored lines with what the lookups find. They are shuffled at most once, and large lookups get only ids."""
+    is_small = [fits_broadcast(lookup.members) for lookup in lookups]
+    if all(is_small):
+        return in_place(join_all(lines, lookups))
+    if fits_broadcast(lines) or not lines.inputFiles():
+        return join_all(lines, lookups)
+    seating = Seating.of(lines, "month_key")
+    found = (
+        join_all(seating.rows.select(*SEAT, *lookup.on), [replace(lookup, how="inner")], lines).drop(*lookup.on)
+        for lookup, fits in zip(lookups, is_small)
+        if not fits
+    )
+    return seating.gather(join_all(seating.rows, list(compress(lookups, is_small))), found, "row_sig")
+
+
 def fact_rows(warehouse: Warehouse, months: Sequence[int], run_time: datetime, rules: LoadRules) -> DataFrame:
     """The normalized sale lines of these months with their dimension surrogates and date key."""
     lines = warehouse["nf_transactions"].read().where(F.col("month_key").isin(list(months)))
@@ -88,12 +106,12 @@ def fact_rows(warehouse: Warehouse, months: Sequence[int], run_time: datetime, r
         resolved = join_all(dated, lookups, keys_like=lines)
     else:
         active = materialize_if_large(smallest_ids(_current_sellers(warehouse), "employee_id", "employee_surr_id"))
-        resolved = join_all(lines, [Join(active, ["employee_id"]), *lookups])
+        lookups = [Join(active, ["employee_id"]), *lookups]
         if warehouse["nf_employees_scd"].is_adopted:
-            resolved = join_all(resolved, [_sellers_sharing_an_id(warehouse, months)])
+            resolved = join_all(join_all(lines, lookups), [_sellers_sharing_an_id(warehouse, months)])
             resolved = resolved.withColumn("employee_surr_id", F.coalesce("own_surr_id", "employee_surr_id"))
-        elif fits_broadcast(active) and all(fits_broadcast(lookup.members) for lookup in lookups):
-            resolved = in_place(resolved)
+        else:
+            resolved = _looked_up(lines, lookups)
     return resolved.withColumns(
         {
             **{f"{entity}_surr_id": F.coalesce(f"{entity}_surr_id", F.lit(UNKNOWN_ID)) for entity in DIMENSION_OF},
