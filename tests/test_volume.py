@@ -271,3 +271,17 @@ def test_a_fact_month_with_large_lookups_is_shuffled_once(spark, warehouse, writ
     assert line_shuffles(written(FACT)[-1]) == 1
     assert sorted(warehouse[FACT].read().drop("insert_dt", "update_dt").collect()) == before
     assert len({line.employee_surr_id for line in before}) == 3
+
+
+def test_texts_cross_the_shuffle_as_one_and_come_back_unchanged(spark):
+    # Made-up texts, with the characters that packing uses itself and bytes that are not UTF-8.
+    texts = F.lit([b"plain", b"", None, b"\x1f", b"\x1e", b"a\x1fb", "é".encode(), b"\xff"]).cast("array<string>")
+    rows = spark.range(1).withColumn("month_key", F.lit(1))
+    for name in ("one", "two", "three"):
+        rows = rows.withColumn(name, F.explode(texts))
+    placed = lay_out(rows, "month_key", {1: 512}, "id")
+    plan = spark._jvm.PythonSQLUtils.explainString(placed._jdf.queryExecution(), "formatted")
+    (sent,) = re.findall(r"\) Exchange\nInput(.*)", plan)
+    assert "two#" not in sent
+    as_bytes = [F.hex(name) for name in ("one", "two", "three")]
+    assert Counter(placed.select(as_bytes).collect()) == Counter(rows.select(as_bytes).collect())

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DIGITS, _VERBATIM = b"\x00", b"\x01"
+_SEPARATOR, _NULL = "\x1f", "\x1e"
 
 
 def packed_key(name: str) -> Column:
@@ -19,3 +22,21 @@ def unpacked_key(name: str) -> Column:
     """The text that :func:`packed_key` was given."""
     form, body = F.substring(name, 1, 1), F.substr(F.col(name), F.lit(2))
     return F.when(form == F.lit(_DIGITS), F.lower(F.hex(body))).otherwise(body.cast("string"))
+
+
+def packed_texts(names: Sequence[str]) -> tuple[Column, Column]:
+    """Texts joined into one, which saves each its offset and padding; or, if they couldn't be split again, listed."""
+    joined = F.concat_ws(_SEPARATOR, *(F.coalesce(name, F.lit(_NULL)) for name in names))
+    content = F.concat_ws(" ", *names)
+    can_split = F.is_valid_utf8(content) & ~content.contains(_SEPARATOR) & ~content.contains(_NULL)
+    return F.when(can_split, joined), F.when(~can_split, F.array(*names))
+
+
+def with_unpacked_texts(rows: DataFrame, joined: str, listed: str, names: Sequence[str]) -> DataFrame:
+    """The rows with the texts that :func:`packed_texts` was given."""
+    parts = [F.col("_texts")[place] for place in range(len(names))]
+    texts = {
+        name: F.when(part != _NULL, part).otherwise(F.col(listed)[place])
+        for place, (name, part) in enumerate(zip(names, parts))
+    }
+    return rows.withColumn("_texts", F.split(joined, _SEPARATOR)).withColumns(texts).drop("_texts", joined, listed)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from math import ceil
@@ -10,7 +10,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.packing import packed_key, unpacked_key
+from tillhouse.functions.packing import packed_key, packed_texts, unpacked_key, with_unpacked_texts
 from tillhouse.operators.frames import literal_rows
 
 TASK = "_task"
@@ -25,12 +25,26 @@ def _share(spark: SparkSession, total: int) -> int:
     return min(MAX_TASK_ROWS, max(_MIN_TASK_ROWS, ceil(total / spark.sparkContext.defaultParallelism)))
 
 
-def lay_out(rows: DataFrame, partition: str, sizes: Mapping[int, int], together: str) -> DataFrame:
+def _sent_packed(rows: DataFrame, tasks: int, digests: Sequence[str]) -> DataFrame:
+    """The same rows in their ``TASK``. Their texts are packed on the way."""
+    texts = [name for name, data_type in rows.dtypes if data_type == "string" and name not in digests]
+    packed = {name: packed_key(name) for name in digests}
+    if texts:
+        packed |= dict(zip(("_joined", "_listed"), packed_texts(texts)))
+    sent = rows.withColumns(packed).drop(*texts).repartitionById(tasks, TASK)
+    if texts:
+        sent = with_unpacked_texts(sent, "_joined", "_listed", texts)
+    return sent.withColumns({name: unpacked_key(name) for name in digests}).select(rows.columns)
+
+
+def lay_out(
+    rows: DataFrame, partition: str, sizes: Mapping[int, int], together: str, digests: Sequence[str] = ()
+) -> DataFrame:
     """Shuffle rows to the task in the new column ``TASK``, given about how many rows each partition has.
 
     The partitions are lined up and cut into equal shares, so a large one gets many tasks and small ones share
     a task. Rows of a partition that agree in ``together`` stay together, and grouping by ``TASK`` and further
-    columns needs no second shuffle.
+    columns needs no second shuffle. ``digests`` names the columns that hold hex digits.
     """
     spark, total = rows.sparkSession, sum(sizes.values())
     share = _share(spark, total)
@@ -39,7 +53,7 @@ def lay_out(rows: DataFrame, partition: str, sizes: Mapping[int, int], together:
     spans = literal_rows(spark, spans, f"{partition} int, _start bigint, _size bigint")
     place = F.col("_start") + F.pmod(F.xxhash64(together), F.col("_size"))
     placed = rows.join(F.broadcast(spans), partition, "left").withColumn(TASK, (place / share).cast("int"))
-    return placed.select(*rows.columns, TASK).repartitionById(max(1, ceil(total / share)), TASK)
+    return _sent_packed(placed.select(*rows.columns, TASK), max(1, ceil(total / share)), digests)
 
 
 def in_place(rows: DataFrame) -> DataFrame:

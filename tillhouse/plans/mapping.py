@@ -170,9 +170,9 @@ def new_sale_lines(sale_rows: DataFrame, table: Table) -> DataFrame:
     sizes = {month.month_key: month.rows for month in sorted(months)}
     if table.paths(partitions=sizes) or any((month.at_one_time or 0) > MAX_TASK_ROWS / 4 for month in months):
         lines = only_new(first_arrivals(sale_rows), table.read(partitions=sizes), ["row_sig"])
-        lines = lay_out(lines, "month_key", sizes, "row_sig")
+        lines = lay_out(lines, "month_key", sizes, "row_sig", digests=["row_sig"])
     else:
-        gathered = lay_out(sale_rows, "month_key", sizes, "transaction_dt")
+        gathered = lay_out(sale_rows, "month_key", sizes, "transaction_dt", digests=["row_sig"])
         lines = first_per_key(gathered, ["month_key", "transaction_dt", "row_sig", TASK], ARRIVAL)
     if table.spec.name != "mapping_transactions":
         return lines
