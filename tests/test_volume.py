@@ -285,3 +285,11 @@ def test_texts_cross_the_shuffle_as_one_and_come_back_unchanged(spark):
     assert "two#" not in sent
     as_bytes = [F.hex(name) for name in ("one", "two", "three")]
     assert Counter(placed.select(as_bytes).collect()) == Counter(rows.select(as_bytes).collect())
+
+
+def test_gathered_copies_are_told_apart_by_one_sort(spark, warehouse):
+    table = warehouse["mapping_transactions"]
+    tied = resent(spark, sales=10, copies=3).transform(lambda rows: rows.withColumn("source_row_num", F.lit(1)))
+    lines = mapping.new_sale_lines(mapping.sale_rows_for(table, tied), table)
+    assert "SortAggregate" not in plan_of(lines) and plan_of(lines).count("- Sort [") == 1
+    assert [line.quantity for line in lines.collect()] == [0] * 10

@@ -29,6 +29,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _survivors(rows, keys, order, "min")
 
 
+def first_of_gathered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Like :func:`first_per_key`, for rows whose keys already lie together and that no shuffle awaits.
+
+    One sort finds them, whereas an aggregation would also take every wide row apart twice.
+    """
+    ranked = [*order, *(name for name in rows.columns if name not in keys and name not in order)]
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranked))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered in ``rank_no``.
 

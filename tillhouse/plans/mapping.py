@@ -15,7 +15,7 @@ from tillhouse.model.changes import RowCounts
 from tillhouse.model.channels import FEED_SOURCE_TABLE, OFFLINE
 from tillhouse.model.markers import UNKNOWN_TIME
 from tillhouse.model.tables import TABLES
-from tillhouse.operators.dedup import first_per_key
+from tillhouse.operators.dedup import first_of_gathered
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import Join, frequent_values, join_all, only_new
 from tillhouse.operators.layout import MAX_TASK_ROWS, TASK, lay_out
@@ -173,7 +173,7 @@ def new_sale_lines(sale_rows: DataFrame, table: Table) -> DataFrame:
         lines = lay_out(lines, "month_key", sizes, "row_sig", digests=["row_sig"])
     else:
         gathered = lay_out(sale_rows, "month_key", sizes, "transaction_dt", digests=["row_sig"])
-        lines = first_per_key(gathered, ["month_key", "transaction_dt", "row_sig", TASK], ARRIVAL)
+        lines = first_of_gathered(gathered, ["month_key", "transaction_dt", "row_sig", TASK], ARRIVAL)
     if table.spec.name != "mapping_transactions":
         return lines
     keyed = lines.withColumn("promotion_id", F.col("promotion_id_nk")).withColumns(keys.sale_references())
